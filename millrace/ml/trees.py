@@ -1,0 +1,63 @@
+"""Looking inside tree models: predictions after each boosting iteration, and a tree's leaves as SQL rules."""
+
+import re
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.logic import sql_text
+from millrace.ml.scoring import model_features, model_vocabulary
+
+_BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?([^})]*)\}?\)")
+_LEAF = re.compile(r" +Predict: ")
+
+
+def staged_predictions(model: GBTClassificationModel, vectors: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
+    """Each row once per tree count (``round``), with the ``prediction`` of that many of the model's first trees."""
+    weights = list(model.treeWeights)[: max(tree_counts)]
+    with_outputs = vectors
+    for number, tree in enumerate(model.trees[: len(weights)]):
+        with_outputs = tree.setPredictionCol(f"_tree_{number}").transform(with_outputs)
+    terms = [f"{weight!r}D * _tree_{number}" for number, weight in enumerate(weights)]
+    stages = [f"struct({count} AS round, double({' + '.join(terms[:count])} > 0) AS prediction)" for count in tree_counts]
+    return with_outputs.select(*vectors.columns, F.inline(F.array(*map(F.expr, stages))))
+
+
+def leaf_rules(model: PipelineModel) -> list[str]:
+    """One SQL condition on the raw columns for each leaf of a decision tree pipeline, from left to right.
+
+    Any row that the model can score meets exactly one of them.
+    """
+    features, vocabulary = model_features(model), model_vocabulary(model)
+    rules, path = [], {}
+    for line in model.stages[-1].toDebugString.splitlines():
+        if branch := _BRANCH.match(line):
+            indent, feature, relation, operand = branch.groups()
+            path = {depth: test for depth, test in path.items() if depth < len(indent)}
+            path[len(indent)] = (features[int(feature)], relation, operand)
+        elif _LEAF.match(line):
+            rules.append(_condition(list(path.values()), vocabulary))
+    return rules
+
+
+def _condition(tests: Sequence[tuple[str, str, str]], vocabulary: Mapping[str, list[str]]) -> str:
+    """Join the tests on a path from the root; a deeper test replaces the one that it narrows."""
+    allowed, conditions = dict(vocabulary), {}
+    for column, relation, operand in tests:
+        if column in vocabulary:
+            passing = {label for code, label in enumerate(vocabulary[column]) if _passes(code, relation, operand)}
+            allowed[column] = [label for label in allowed[column] if label in passing]
+            conditions[column, "in"] = f"{column} IN ({', '.join(map(sql_text, allowed[column]))})"
+        else:
+            # Thresholds lie midway between observed values, so their last binary digits are noise.
+            conditions[column, relation] = f"{column} {relation} {float(operand):.14g}"
+    return " AND ".join(conditions.values()) or "true"
+
+
+def _passes(code: int, relation: str, operand: str) -> bool:
+    if relation in ("<=", ">"):
+        return (code <= float(operand)) == (relation == "<=")
+    return (code in map(float, operand.split(","))) == (relation == "in")

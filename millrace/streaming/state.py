@@ -1,0 +1,68 @@
+"""Exactly-once state for ``foreachBatch`` jobs whose keys never expire and whose rows can be taken back.
+
+Spark may run a batch again after a stop. Every commit here notes its batch id, so a repeated batch changes nothing.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.operators.execution import cached
+from millrace.operators.merging import Transform, stored_matches
+from millrace.operators.ranking import latest_per_key
+from millrace.sources.versioned import VersionedTable
+
+BATCHES_PER_SEGMENT = 100
+
+
+def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
+    """False for a repeat of the last batch that the table took in."""
+    last = table.notes.get("batch_id", -1)
+    if batch_id < last:
+        raise RuntimeError(f"Got batch {batch_id} after batch {last}: the checkpoint does not belong to this table")
+    return batch_id > last
+
+
+def fold_batch(totals: VersionedTable, batch_id: int, deltas: DataFrame, combine: Transform) -> None:
+    """Add a batch's partial figures to a small table. ``combine`` sums rows like ``deltas`` into the table's rows."""
+    if is_new_batch(totals, batch_id):
+        totals.overwrite(combine(totals.read().select(*deltas.columns).union(deltas)), notes={"batch_id": batch_id})
+
+
+class ChangeLog:
+    """Tracks the leading row of each key, the one that sorts last by ``order``, in an append-only table.
+
+    A batch appends its new leaders with ``sign`` 1 and the rows that they displace with ``sign`` -1, so sums over
+    signed rows stay right without rewriting history. Copies of a hot key collapse map-side, which they would not
+    on their way to a state store.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Column | str):
+        segment = F.floor(F.col("batch_id") / BATCHES_PER_SEGMENT)
+        self._table = VersionedTable(spark, path, f"{schema}, sign int, batch_id bigint", partition_by=segment)
+        self._key, self._order = list(key), order
+
+    def advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Take in a batch and return its signed changes; a repeated batch gets the same ones again."""
+        if is_new_batch(self._table, batch_id):
+            self._table.compact(min_folders=BATCHES_PER_SEGMENT)
+            with cached(latest_per_key(rows, self._key, [self._order])) as incoming:
+                changes = self._changes(incoming).withColumn("batch_id", F.lit(batch_id))
+                self._table.commit(changes, notes={"batch_id": batch_id})
+        return self._table.read([str(batch_id // BATCHES_PER_SEGMENT)]).where(F.col("batch_id") == batch_id)
+
+    def _changes(self, incoming: DataFrame) -> DataFrame:
+        def packed(rows: DataFrame, name: str, sign: int) -> DataFrame:
+            signed = F.struct(*incoming.columns, F.lit(sign).alias("sign"))
+            return rows.select(*self._key, signed.alias(name), F.struct(self._order).alias(f"{name}_order"))
+
+        history = stored_matches(self._table, incoming, self._key).select(*incoming.columns)
+        leaders = latest_per_key(history, self._key, [self._order])
+        return (
+            packed(incoming, "new", 1)
+            .join(packed(leaders, "old", -1), self._key, "left")
+            .where(F.col("old").isNull() | (F.col("new_order") > F.col("old_order")))
+            .select(F.inline(F.array("new", "old")))
+            .where(F.col("sign").isNotNull())
+        )
