@@ -16,35 +16,36 @@ class EmptyInputError(ValueError):
     """A load was given no rows, which points to a broken feed."""
 
 
-def stored_matches(table: VersionedTable, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a non-null key with the incoming rows, which should be cached.
+def stored_matches(table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a non-null key with the given rows.
 
-    The incoming keys' range is applied as a filter first, so that Parquet statistics can skip most stored files.
+    The range of the given keys is applied as a filter first, so that Parquet statistics can skip most stored files.
     """
-    stored = table.read()
+    stored, keys = table.read(), rows.select(*key)
     if not table.partitions:
         return stored
     # The bounds travel as text, which leaves zone-less timestamps untouched by Python's time zone.
-    bounds = incoming.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in key)).first()
+    bounds = keys.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in key)).first()
     for name, limits in zip(key, bounds):
-        stored = stored.where(F.col(name).between(*(F.lit(limit).cast(stored.schema[name].dataType) for limit in limits)))
-    return stored.join(incoming.select(*key), list(key), "left_semi")
+        lowest, highest = (F.lit(limit).cast(stored.schema[name].dataType) for limit in limits)
+        stored = stored.where(F.col(name).between(lowest, highest))
+    return stored.join(keys.distinct(), list(key), "left_semi")
 
 
-def upsert(table: VersionedTable, rows: DataFrame, key: str, combine: Transform, notes: Mapping | None = None) -> bool:
-    """Merge rows into a table by a non-null key. Without any row, nothing is committed and the result is False.
+def upsert(table: VersionedTable, rows: DataFrame, key: str, combine: Transform, notes: Mapping | None = None) -> None:
+    """Merge rows into a table by a non-null key, rewriting only the partitions that hold one of their keys.
 
-    ``combine`` reduces any rows of the table's schema to one per key. If it ignores order and repeats, as
-    "keep the newest" does, so does the table. Only partitions that hold an incoming key are rewritten.
+    ``combine`` reduces any rows of the table's schema to one per key, which may lie in another partition than
+    before. If it ignores order and repeats, as "keep the newest" does, so does the table.
     """
-    with cached(combine(rows)) as incoming:
-        if incoming.isEmpty():
-            return False
-        matches = stored_matches(table, incoming, [key])
-        touched = {partition for (partition,) in matches.select(table.partition).distinct().collect()}
-        merged = combine(table.read(touched).unionByName(incoming)) if touched else incoming
-        table.commit(merged, replacing=touched, notes=notes)
-        return True
+    merge_into_partitions(table, rows, table.partitions_of(stored_matches(table, rows, [key])), combine, notes)
+
+
+def merge_into_partitions(
+    table: VersionedTable, rows: DataFrame, partitions: set[str], combine: Transform, notes: Mapping | None = None
+) -> None:
+    """:func:`upsert` for callers that know, without a look at the table, which partitions can hold the keys."""
+    table.commit(combine(table.read(partitions).unionByName(rows)), replacing=partitions, notes=notes)
 
 
 def append_new(table: VersionedTable, rows: DataFrame, key: str, origin: str | None = None) -> None:

@@ -23,21 +23,18 @@ def open_flight_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schemas.FLIGHTS, partition_by=month_start("scheduled_departure"))
 
 
-def merge_flights(table: VersionedTable, flights: DataFrame, notes: dict | None = None) -> bool:
-    """Merge new, corrected and repeated flights in one commit, if there are any. The latest version of each wins."""
-    return upsert(table, flights.select(*FLIGHT_COLUMNS), "flight_id", measures.current_flights, notes)
-
-
-def merge_delivery(table: VersionedTable, delivery: DataFrame, notes: dict | None = None) -> None:
-    """:func:`merge_flights` for a scheduled delivery, which must not be empty."""
-    if not merge_flights(table, delivery, notes):
-        raise EmptyInputError("The delivery holds no flights")
+def merge_flights(table: VersionedTable, flights: DataFrame, notes: dict | None = None) -> None:
+    """Merge new, corrected and repeated flights in one commit. The latest version of each wins."""
+    upsert(table, flights.select(*FLIGHT_COLUMNS), "flight_id", measures.current_flights, notes)
 
 
 def load_delivery(spark: SparkSession, delivery_path: str, table_path: str) -> DataFrame:
     """Merge one delivery into the table of current flights, all or nothing. An empty delivery is refused."""
+    delivery = read_parquet(spark, delivery_path, FLIGHT_COLUMNS)
+    if delivery.isEmpty():
+        raise EmptyInputError(f"The delivery {delivery_path} holds no flights")
     table = open_flight_table(spark, table_path)
-    merge_delivery(table, read_parquet(spark, delivery_path, FLIGHT_COLUMNS))
+    merge_flights(table, delivery)
     return table.read()
 
 
@@ -46,7 +43,7 @@ def load_deliveries(spark: SparkSession, flights_path: str, table_path: str) ->
     feed = read_parquet(spark, flights_path, FLIGHT_COLUMNS)
     table = open_flight_table(spark, table_path)
     for month, notes in pending_loads(table, feed, month_start("loaded_at"), ["flight_id", "loaded_at"]).items():
-        merge_delivery(table, feed.where(in_period(F.col("loaded_at"), month, next_month(month))), notes)
+        merge_flights(table, feed.where(in_period(F.col("loaded_at"), month, next_month(month))), notes)
     return table.read()
 
 

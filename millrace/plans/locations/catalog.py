@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import in_period
 from millrace.operators.execution import cached
-from millrace.operators.merging import upsert
+from millrace.operators.merging import merge_into_partitions
 from millrace.operators.ranking import latest_per_key
 from millrace.plans.locations.responses import (
     ENTRY_ORDER,
@@ -48,7 +48,10 @@ def upsert_entries(catalog: VersionedTable, entries: DataFrame, rejects_path: st
     rows = entries.where(fits_table()).withColumns(
         {"id": F.col("location_id").cast("string"), "first_seen": F.col("crawl_date"), "last_seen": F.col("crawl_date")}
     )
-    return upsert(catalog, rows.select(*column_names(SCHEMA)), "id", _one_row_per_location, notes)
+    buckets = catalog.partitions_of(rows)
+    if buckets:
+        merge_into_partitions(catalog, rows.select(*column_names(SCHEMA)), buckets, _one_row_per_location, notes)
+    return bool(buckets)
 
 
 def load_catalog(spark: SparkSession, pages_path: str, table_path: str, rejects_path: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.masking import mask_card
-from millrace.operators.execution import cached
 from millrace.plans.users import standards
 from millrace.quality.rules import Rule, with_violations
 from millrace.sources import schemas
 from millrace.sources.parquet import read_parquet, write_parquet
+from millrace.sources.workspace import checkpoint
 
 PUBLISHED_COLUMNS = ["id", *standards.NAME_COLUMNS, "city", "sex", "age", "total_orders", "hidden"]
 
@@ -25,6 +25,6 @@ def publish_clean_users(spark: SparkSession, data_path: str, result_path: str, q
     users = read_parquet(spark, data_path, schemas.column_names(schemas.SHOP_USERS))
     judged = with_violations(users.distinct(), standards.PUBLISHING_RULES)
     valid = F.array_size("violations") == 0
-    with cached(judged.withColumn("hidden", mask_card(F.col("card_number"))).drop("card_number")) as masked:
-        write_parquet(masked.where(~valid), quarantine_path)
-        return write_parquet(masked.where(valid).select(*PUBLISHED_COLUMNS), result_path)
+    masked = checkpoint(judged.withColumn("hidden", mask_card(F.col("card_number"))).drop("card_number"))
+    write_parquet(masked.where(~valid), quarantine_path)
+    return write_parquet(masked.where(valid).select(*PUBLISHED_COLUMNS), result_path)

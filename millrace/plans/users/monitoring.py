@@ -50,9 +50,10 @@ def quality_by_city(users: DataFrame) -> DataFrame:
         "over_100_share": standards.EXCESSIVE_AGE,
         "negative_orders_share": standards.NEGATIVE_ORDERS,
     }
+    columns = [column for column in standards.WATCHED_COLUMNS if column != "city"]
     return users.groupBy("city").agg(
         F.count("*").alias("row_count"),
-        *(completeness(column).value.alias(f"{column}_completeness") for column in standards.WATCHED_COLUMNS),
+        *(completeness(column).value.alias(f"{column}_completeness") for column in columns),
         *(compliance(name, condition).value.alias(name) for name, condition in shares.items()),
     )
 

@@ -1,5 +1,6 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,6 @@ class StoragePath:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = str(path).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -18,7 +18,9 @@ class StoragePath:
         return self._text
 
     def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        child = copy.copy(self)
+        child._text, child._path = f"{self._text}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -47,9 +47,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None):
         self.spark = spark
         self._root = StoragePath(spark, path)
-        self.partition = F.lit(_DEFAULT_PARTITION)
+        self._partition = F.lit(_DEFAULT_PARTITION)
         if partition_by is not None:
-            self.partition = F.coalesce(partition_by.cast("string"), self.partition)
+            self._partition = F.coalesce(partition_by.cast("string"), self._partition)
         self.version = _newest_version(self._root)
         if self.version is None:
             self._publish(Version(0, schema))
@@ -69,6 +69,10 @@ class VersionedTable:
         """The current rows, or those of some partitions. Later commits do not affect the returned DataFrame."""
         return _read_version(self.spark, self._root, self.version, partitions)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in."""
+        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+
     def changed_since(self, version_number: int) -> set[str]:
         """The partitions that were added, rewritten or emptied after the given version."""
         then, now = _load_version(self._root, version_number).folders, self.version.folders
@@ -79,7 +83,7 @@ class VersionedTable:
         write_folder = f"data/{uuid.uuid4().hex}"
         target = self._root / write_folder
         typed = rows.to(StructType.fromDDL(self.version.schema))
-        typed.withColumn(_PARTITION_COLUMN, self.partition).write.partitionBy(_PARTITION_COLUMN).parquet(str(target))
+        typed.withColumn(_PARTITION_COLUMN, self._partition).write.partitionBy(_PARTITION_COLUMN).parquet(str(target))
 
         folders = {name: list(kept) for name, kept in self.version.folders.items() if name not in replacing}
         for name in target.names():

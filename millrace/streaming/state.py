@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.execution import cached
 from millrace.operators.merging import Transform, stored_matches
 from millrace.operators.ranking import latest_per_key
 from millrace.sources.versioned import VersionedTable
@@ -47,21 +46,18 @@ class ChangeLog:
         """Take in a batch and return its signed changes; a repeated batch gets the same ones again."""
         if is_new_batch(self._table, batch_id):
             self._table.compact(min_folders=BATCHES_PER_SEGMENT)
-            with cached(latest_per_key(rows, self._key, [self._order])) as incoming:
-                changes = self._changes(incoming).withColumn("batch_id", F.lit(batch_id))
-                self._table.commit(changes, notes={"batch_id": batch_id})
+            self._table.commit(self._changes(rows).withColumn("batch_id", F.lit(batch_id)), notes={"batch_id": batch_id})
         return self._table.read([str(batch_id // BATCHES_PER_SEGMENT)]).where(F.col("batch_id") == batch_id)
 
-    def _changes(self, incoming: DataFrame) -> DataFrame:
-        def packed(rows: DataFrame, name: str, sign: int) -> DataFrame:
-            signed = F.struct(*incoming.columns, F.lit(sign).alias("sign"))
-            return rows.select(*self._key, signed.alias(name), F.struct(self._order).alias(f"{name}_order"))
+    def _changes(self, batch: DataFrame) -> DataFrame:
+        def leaders(rows: DataFrame, name: str, sign: int) -> DataFrame:
+            signed = F.struct(*batch.columns, F.lit(sign).alias("sign")).alias(name)
+            leading = latest_per_key(rows.select(*batch.columns), self._key, [self._order])
+            return leading.select(*self._key, signed, F.struct(self._order).alias(f"{name}_order"))
 
-        history = stored_matches(self._table, incoming, self._key).select(*incoming.columns)
-        leaders = latest_per_key(history, self._key, [self._order])
         return (
-            packed(incoming, "new", 1)
-            .join(packed(leaders, "old", -1), self._key, "left")
+            leaders(batch, "new", 1)
+            .join(leaders(stored_matches(self._table, batch, self._key), "old", -1), self._key, "left")
             .where(F.col("old").isNull() | (F.col("new_order") > F.col("old_order")))
             .select(F.inline(F.array("new", "old")))
             .where(F.col("sign").isNotNull())
