@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import ModelNotFoundError
 from millrace.functions.logic import decode
 from millrace.functions.numeric import is_finite
 from millrace.ml.tracking import FINISHED
@@ -20,10 +21,6 @@ VERSION_SCHEMA = (
 )
 
 
-class ModelNotFoundError(LookupError):
-    """A model has no version in the stage, or of the number, that was asked for."""
-
-
 def is_scored() -> Column:
     """True for a run that finished with a finite F1, and so can be compared with others."""
     return (F.col("status") == FINISHED) & is_finite(F.col("f1"))

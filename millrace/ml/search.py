@@ -14,9 +14,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.errors import NothingToLearnError
 from millrace.ml.evaluation import classification_metrics, evaluate
 from millrace.ml.task import Task
-from millrace.ml.training import Learner, NothingToLearnError, TrainingSet
+from millrace.ml.training import Learner, TrainingSet
 from millrace.ml.trees import staged_predictions
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw

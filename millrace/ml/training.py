@@ -10,6 +10,7 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import NothingToLearnError
 from millrace.ml.task import Task
 from millrace.ml.tracking import autologged_run
 from millrace.operators.categories import MAX_LABELS_IN_MEMORY, vocabularies
@@ -22,10 +23,6 @@ MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-class NothingToLearnError(ValueError):
-    """There are too few usable rows to fit a model."""
-
-
 @dataclass(frozen=True)
 class Learner:
     """An MLlib estimator class with values for its parameters."""

@@ -6,16 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import EmptyInputError
 from millrace.operators.execution import cached
 from millrace.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-class EmptyInputError(ValueError):
-    """A load was given no rows, which points to a broken feed."""
-
-
 def stored_matches(table: VersionedTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows that share a non-null key with the given rows.
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import NothingToLearnError
 from millrace.ml.inspection import feature_importance
 from millrace.ml.scoring import score
-from millrace.ml.training import NothingToLearnError, fit_if_possible
+from millrace.ml.training import fit_if_possible
 from millrace.plans.bots import detection, explanations, selection
 from millrace.plans.bots.models import BOT_TASK, STANDARD_FOREST
 from millrace.sources.parquet import read_table, table_path

@@ -8,13 +8,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import NothingToLearnError
 from millrace.functions.numeric import is_finite
 from millrace.ml import search
 from millrace.ml.evaluation import evaluate
 from millrace.ml.scoring import save_model, score_labelled
 from millrace.ml.search import Family, setting_columns
 from millrace.ml.task import Task
-from millrace.ml.training import Learner, NothingToLearnError, training_set
+from millrace.ml.training import Learner, training_set
 from millrace.sources.local import local_frame
 from millrace.sources.parquet import read_parquet
 from millrace.sources.workspace import checkpoint

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import EmptyInputError
 from millrace.functions.dates import in_period, month_label, month_start, next_month
-from millrace.operators.merging import EmptyInputError, pending_loads, refresh_summary, upsert
+from millrace.operators.merging import pending_loads, refresh_summary, upsert
 from millrace.plans.flights import measures
 from millrace.sources import schemas
 from millrace.sources.parquet import read_parquet

@@ -10,13 +10,14 @@ from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import NothingToLearnError
 from millrace.functions.logic import all_of
 from millrace.functions.numeric import is_finite
 from millrace.ml.evaluation import classification_metrics
 from millrace.ml.external import apply_model_file
 from millrace.ml.scoring import save_model
 from millrace.ml.task import Task
-from millrace.ml.training import Learner, NothingToLearnError, category_encoder, fit_model, learn_vocabulary
+from millrace.ml.training import Learner, category_encoder, fit_model, learn_vocabulary
 from millrace.operators.categories import with_category_codes
 from millrace.operators.splits import random_split, train_and_test
 from millrace.sources.parquet import read_parquet, write_parquet

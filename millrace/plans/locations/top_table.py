@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import EmptyInputError
 from millrace.functions.dates import in_period
-from millrace.operators.merging import EmptyInputError
 from millrace.operators.ranking import latest_per_key
 from millrace.plans.locations.reports import daily_top
 from millrace.plans.locations.responses import TEXT_FIELDS, fits_table, pending_crawls, read_pages

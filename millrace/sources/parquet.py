@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job needs."""
+from millrace.errors import MissingColumnsError
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import NothingToLearnError
 from millrace.ml.scoring import score
-from millrace.ml.training import NothingToLearnError
 from millrace.plans.bots.detection import train_forest
 from millrace.sources.parquet import read_parquet, table_path, table_paths
 from millrace.sources.workspace import run_folder
