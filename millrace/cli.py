@@ -6,6 +6,7 @@ A job is a function of a session and plain values. Its parameters are the option
 import argparse
 import inspect
 import logging
+import textwrap
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from millrace.errors import JobError
 from millrace.ml import inspection, registry
+from millrace.named_queries import QUERIES
 from millrace.plans.articles import schedule
 from millrace.plans.bots import detection, selection
 from millrace.plans.credit import models as credit
@@ -29,6 +31,7 @@ from millrace.plans.runs import exports
 from millrace.plans.taxi import loading, tip_model, tips
 from millrace.plans.users import cleaning, monitoring
 from millrace.session import create_session
+from millrace.sources import versioned
 from millrace.sources.parquet import write_parquet
 from millrace.streaming import bots, flights, locations, taxi, users
 
@@ -97,6 +100,8 @@ JOBS: Mapping[str, Mapping[str, Job]] = {
         "users": users.follow_user_quality,
         "bots": bots.follow_sessions,
     },
+    "table": {"read": versioned.read_versioned, "superseded": versioned.superseded_folders},
+    "query": QUERIES,
 }
 
 
@@ -122,7 +127,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("millrace", description="Reporting, loading, data-quality and model jobs.")
     subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
     for subject, jobs in JOBS.items():
-        commands = subjects.add_parser(subject, help=", ".join(jobs)).add_subparsers(required=True, metavar="JOB")
+        overview = textwrap.shorten(", ".join(jobs), 120, placeholder=" ...")
+        commands = subjects.add_parser(subject, help=overview).add_subparsers(required=True, metavar="JOB")
         for name, job in jobs.items():
             description = inspect.getdoc(job)
             summary = description.splitlines()[0].replace("%", "%%")

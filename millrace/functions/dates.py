@@ -1,6 +1,8 @@
 """Calendar expressions. On zone-less timestamps none of them depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,11 +28,8 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def in_period(moment: Column, first_day: date, end_day: date) -> Column:
-    """True from the start of ``first_day`` up to, not including, the start of ``end_day``."""
-    return (moment >= midnight(first_day)) & (moment < midnight(end_day))
-
-
-def next_month(day: date) -> date:
-    """The first day of the following month."""
-    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+def in_periods(moment: Column, starts: Collection[date], unit: Literal["day", "month"]) -> Column:
+    """True within the days or months that begin on ``starts``. Their overall range reaches the file scan."""
+    in_range = (moment >= midnight(min(starts))) & (moment < midnight(max(starts)) + F.expr(f"INTERVAL 1 {unit}"))
+    period = month_start(moment) if unit == "month" else F.to_date(moment)
+    return in_range & period.isin(*(F.lit(start.isoformat()).cast("date") for start in starts))

@@ -17,11 +17,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def share(condition: Column) -> Column:
-    """Aggregate: the fraction of all rows that meet the condition. A null condition is not met."""
-    return F.try_divide(F.count_if(condition), F.count("*"))
-
-
 def mean_parts(name: str) -> list[Column]:
     """Aggregates: the sum and count from which :func:`merged_mean` rebuilds a mean over coarser groups."""
     return [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]

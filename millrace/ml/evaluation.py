@@ -58,20 +58,23 @@ def classification_metrics(
     )
 
 
-def rmse(label: Column, prediction: Column) -> Column:
-    """Aggregate: the root mean squared error over rows that have both values."""
-    return F.sqrt(F.avg(F.pow(label - prediction, 2)))
+def regression_metrics(
+    rows: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """``row_count`` and the root mean squared error ``rmse`` of the rows that have both values, or per group."""
+    error = F.col(label) - F.col(prediction)
+    return rows.groupBy(*by).agg(F.count(error).alias("row_count"), F.sqrt(F.avg(error * error)).alias("rmse"))
 
 
-def regression_metrics(rows: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
-    """One row with ``row_count`` and ``rmse``."""
-    return rows.agg(F.count("*").alias("row_count"), rmse(F.col(label), F.col(prediction)).alias("rmse"))
+def task_metrics(predictions: DataFrame, task: Task, by: Sequence[str] = ()) -> DataFrame:
+    """Whichever metrics suit the task."""
+    measure = classification_metrics if task.classes else regression_metrics
+    return measure(predictions, task.label, by=by)
 
 
 def evaluate(predictions: DataFrame, task: Task) -> dict:
-    """The metrics that suit the task, by name."""
-    measure = classification_metrics if task.classes else regression_metrics
-    metrics = measure(predictions, task.label).first().asDict()
+    """:func:`task_metrics` by name."""
+    metrics = task_metrics(predictions, task).first().asDict()
     if run := autologged_run():
         run.log_metrics(metrics)
     return metrics

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.functions.logic import all_of
 from millrace.functions.numeric import is_finite
 from millrace.sources.files import StoragePath
@@ -24,7 +25,7 @@ def apply_model_file(rows: DataFrame, model_path: str, features: Sequence[str],
     """Add the model's prediction for the feature columns, in their order; null where one is null or non-finite."""
     file = StoragePath(rows.sparkSession, model_path)
     if file.size() > MAX_MODEL_BYTES:
-        raise ValueError(f"{model_path} is larger than {MAX_MODEL_BYTES} bytes; every task would have to hold it")
+        raise JobError(f"{model_path} is larger than {MAX_MODEL_BYTES} bytes; every task would have to hold it")
     complete = all_of(is_finite(F.col(name)) for name in features)
     if str(model_path).endswith(".json"):
         return rows.withColumn(output, F.when(complete, tree_expression(json.loads(file.read_text()), features)))

@@ -1,10 +1,11 @@
 """Descriptions of fitted pipelines, taken from the model itself and not from the settings it was trained with."""
 
-from pyspark.ml import PipelineModel, PredictionModel, Transformer
+from pyspark.ml import PredictionModel, Transformer
 from pyspark.ml.classification import ClassificationModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import JobError
 from millrace.ml.scoring import load_model, model_features
 from millrace.sources.local import local_frame
 
@@ -44,12 +45,15 @@ def describe_stage(stage: Transformer) -> dict:
 def stage_report(spark: SparkSession, model_path: str) -> DataFrame:
     """Describe each stage of a saved model: its kind, columns, learned categories and tree parameters."""
     stages = enumerate(load_model(model_path).stages)
-    return local_frame(spark, [{"stage_index": index, **describe_stage(stage)} for index, stage in stages], STAGE_SCHEMA)
+    rows = [{"stage_index": index, **describe_stage(stage)} for index, stage in stages]
+    return local_frame(spark, rows, STAGE_SCHEMA)
 
 
 def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     """Rank the features of a saved tree model by their share of its impurity reduction."""
     model = load_model(model_path)
+    if not hasattr(model.stages[-1], "featureImportances"):
+        raise JobError(f"{model_path} is no tree model, so it has no feature importances")
     shares = zip(model_features(model), model.stages[-1].featureImportances.toArray().tolist())
     ranked = enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
     rows = [{"rank": rank, "feature": feature, "importance": share} for rank, (feature, share) in ranked]

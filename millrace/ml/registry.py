@@ -50,7 +50,8 @@ def with_best_promoted(versions: DataFrame) -> DataFrame:
         .when(F.col("winner").isNotNull() & (F.col("stage") == PRODUCTION), ARCHIVED)
         .otherwise(F.col("stage"))
     )
-    return join_summary(versions, winners, "model_name", "versions").withColumn("stage", stage).select(*versions.columns)
+    with_winner = join_summary(versions, winners, "model_name", "versions")
+    return with_winner.withColumn("stage", stage).select(*versions.columns)
 
 
 class ModelRegistry:
@@ -63,7 +64,7 @@ class ModelRegistry:
         stored = self._table.read()
         return stored if name is None else stored.where(F.col("model_name") == name)
 
-    def register(self, name: str, run_id: str, model_path: str, f1: float | None = None, stage: str = UNASSIGNED) -> Row:
+    def register(self, name: str, run_id: str, model_path: str, f1: float | None, stage: str = UNASSIGNED) -> Row:
         """Add a run's model as the next version and return that version. A run is registered only once."""
         known = self.versions(name).where(F.col("run_id") == run_id).first()
         if known:

@@ -22,21 +22,19 @@ def load_model(path: str) -> PipelineModel:
 
 def model_vocabulary(model: PipelineModel) -> dict[str, list[str]]:
     """The labels, in code order, that the model knows for each category column."""
-    return {stage.getInputCol(): list(stage.labels) for stage in model.stages if isinstance(stage, StringIndexerModel)}
+    return {indexer.getInputCol(): list(indexer.labels) for indexer in _indexers(model)}
 
 
 def model_features(model: PipelineModel) -> list[str]:
     """The input columns behind the model's vector, in vector order."""
-    sources = {s.getOutputCol(): s.getInputCol() for s in model.stages if isinstance(s, StringIndexerModel)}
-    assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-    return [sources.get(name, name) for name in assembler.getInputCols()]
+    sources = {indexer.getOutputCol(): indexer.getInputCol() for indexer in _indexers(model)}
+    return [sources.get(name, name) for name in _assembled_columns(model)]
 
 
 def can_score(model: PipelineModel) -> Column:
-    """True if all of a row's numbers are finite and all of its categories were seen in training; never null."""
-    vocabulary = model_vocabulary(model)
-    known = [F.col(name).isNotNull() & F.col(name).isin(labels) for name, labels in vocabulary.items()]
-    return all_of([*known, *(is_finite(F.col(name)) for name in model_features(model) if name not in vocabulary)])
+    """On encoded rows: true if all numbers are finite and all categories were seen in training; never null."""
+    known = [F.col(indexer.getOutputCol()) < len(indexer.labels) for indexer in _indexers(model)]
+    return all_of([*known, *(is_finite(F.col(name)) for name in _assembled_columns(model))])
 
 
 def positive_probability() -> Column:
@@ -54,9 +52,17 @@ def score(model: PipelineModel | None, rows: DataFrame, probability: bool = Fals
     if model is None:
         return rows.withColumns({"scored": F.lit(False), **dict.fromkeys(outputs, F.lit(None).cast("double"))})
     results = [F.when(F.col("scored"), value).alias(name) for name, value in outputs.items()]
-    return model.transform(rows.withColumn("scored", can_score(model))).select(*rows.columns, "scored", *results)
+    return model.transform(rows).withColumn("scored", can_score(model)).select(*rows.columns, "scored", *results)
 
 
 def score_labelled(model: PipelineModel | None, rows: DataFrame, task: Task, probability: bool = False) -> DataFrame:
     """:func:`score` for the rows that a model is evaluated on: the usable ones whose categories it knows."""
     return score(model, task.usable(rows), probability).where("scored").drop("scored")
+
+
+def _indexers(model: PipelineModel) -> list[StringIndexerModel]:
+    return [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+
+
+def _assembled_columns(model: PipelineModel) -> list[str]:
+    return next(stage for stage in model.stages if isinstance(stage, VectorAssembler)).getInputCols()

@@ -1,7 +1,9 @@
 """Grid search by a validation share or by cross-validation.
 
-All candidates of all families are fitted side by side to one cached training set. Folds are drawn from row keys,
-so every candidate sees the same ones, also after a task is retried.
+All candidates of all families are fitted side by side to one prepared training set, and those of a family are scored
+together in one pass over a fold. Folds are drawn from row keys, so every candidate sees the same ones, also after
+a task is retried. MLlib's own tuners would encode the rows and scan the fold again for every candidate, and report
+only one averaged metric.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,23 +11,29 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import Column
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import NothingToLearnError
-from millrace.ml.evaluation import classification_metrics, evaluate
+from millrace.ml.evaluation import task_metrics
 from millrace.ml.task import Task
 from millrace.ml.training import Learner, TrainingSet
-from millrace.ml.trees import staged_predictions
+from millrace.ml.trees import with_staged_predictions
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw
 
 VALIDATION_SHARE = 0.2
 
 _LOWER_IS_BETTER = {"rmse", "error_rate"}
-_COLUMN_NAMES = {"maxDepth": "max_depth", "maxBins": "max_bins", "maxIter": "rounds", "numTrees": "num_trees"}
+_CLASS_SCORE_OUTPUTS = ("rawPredictionCol", "probabilityCol")
+_COLUMN_NAMES = {
+    "maxDepth": "max_depth",
+    "maxBins": "max_bins",
+    "maxIter": "rounds",
+    "numTrees": "num_trees",
+    "minInfoGain": "min_info_gain",
+}
 
 
 @dataclass(frozen=True)
@@ -78,23 +86,20 @@ def cross_validation_folds(task: Task, count: int, seed: int = DEFAULT_SEED) ->
 
 def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column]) -> list[Trial]:
     """Score every setting of every family on every fold."""
-    outside = [data.subset(~fold) for fold in folds]
+    spark, outside = data.vectors.sparkSession, data.outside(folds)
     if any(rest.size in (0, data.size) for rest in outside):
         raise NothingToLearnError(f"{data.size} usable rows are too few to both learn and validate")
 
-    def try_settings(job: tuple[Family, list[dict], int]) -> list[Trial]:
-        family, settings, fold = job
-        held_out = data.vectors.where(folds[fold])
-        model = outside[fold].fit(family.learner.with_params(**settings[-1]))
-        if len(settings) == 1:
-            return [Trial(family.name, settings[0], fold, evaluate(model.transform(held_out), data.task))]
-        staged = staged_predictions(model, held_out, [setting["maxIter"] for setting in settings])
-        by_round = {row["round"]: row for row in classification_metrics(staged, data.task.label, by=["round"]).collect()}
-        return [Trial(family.name, setting, fold, by_round[setting["maxIter"]].asDict()) for setting in settings]
+    contests = list(product(families, range(len(folds))))
+    fits = [_Fit(family, fold, settings) for family, fold in contests for settings in _shared_fits(family)]
+    fits.sort(key=lambda fit: fit.passes, reverse=True)
+    models = in_parallel(spark, lambda fit: outside[fit.fold].fit(fit.learner), fits)
 
-    jobs = [(family, group, fold) for family in families for group in _shared_fits(family) for fold in range(len(folds))]
-    jobs.sort(key=lambda job: _passes(job[0].learner.with_params(**job[1][-1])), reverse=True)
-    return [trial for trials in in_parallel(data.vectors.sparkSession, try_settings, jobs) for trial in trials]
+    def judge(contest: tuple[Family, int]) -> list[Trial]:
+        entrants = [(fit, model) for fit, model in zip(fits, models) if (fit.family, fit.fold) == contest]
+        return _score_together(entrants, data.vectors.where(folds[contest[1]]), data.task)
+
+    return [trial for trials in in_parallel(spark, judge, contests) for trial in trials]
 
 
 def mean_score(trials: Sequence[Trial], family: Family, setting: dict, metric: str) -> float:
@@ -118,12 +123,30 @@ def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column],
     return in_parallel(data.vectors.sparkSession, refit, families)
 
 
+@dataclass(frozen=True)
+class _Fit:
+    """One model to fit outside a fold. It has the last of ``settings`` and can stand in for the others."""
+
+    family: Family
+    fold: int
+    settings: list[dict]
+
+    @property
+    def learner(self) -> Learner:
+        return self.family.learner.with_params(**self.settings[-1])
+
+    @property
+    def passes(self) -> int:
+        """Roughly how often the rows are read. Starting the longest fits first keeps them off the end of a search."""
+        return self.learner.params.get("maxDepth", 1) * self.learner.params.get("maxIter", 1)
+
+
 def _shared_fits(family: Family) -> list[list[dict]]:
     """Group the settings that one fit can score, the one to fit last.
 
     A boosted model's first trees are exactly the model with fewer iterations, so only the longest is fitted.
     """
-    if family.learner.estimator is not GBTClassifier or "maxIter" not in family.grid:
+    if not family.learner.is_boosting or "maxIter" not in family.grid:
         return [[setting] for setting in family.settings]
     groups: dict[tuple, list[dict]] = {}
     for setting in sorted(family.settings, key=lambda setting: setting["maxIter"]):
@@ -131,6 +154,17 @@ def _shared_fits(family: Family) -> list[list[dict]]:
     return list(groups.values())
 
 
-def _passes(learner: Learner) -> int:
-    """Roughly how often a fit reads its rows. Starting the longest fits first keeps them off the end of the search."""
-    return learner.params.get("maxDepth", 1) * learner.params.get("maxIter", 1)
+def _score_together(entrants: Sequence[tuple[_Fit, Model]], held_out: DataFrame, task: Task) -> list[Trial]:
+    rows, candidates = held_out, {}
+    for fit, model in entrants:
+        outputs = {f"_candidate_{len(candidates) + place}": setting for place, setting in enumerate(fit.settings)}
+        candidates |= {name: (fit.family.name, setting, fit.fold) for name, setting in outputs.items()}
+        if len(outputs) == 1:
+            unused = {model.getParam(name): "" for name in _CLASS_SCORE_OUTPUTS if model.hasParam(name)}
+            rows = model.transform(rows, {model.predictionCol: next(iter(outputs)), **unused})
+        else:
+            rows = with_staged_predictions(model, rows, {name: setting["maxIter"] for name, setting in outputs.items()})
+    stacked = rows.unpivot(task.label, list(candidates), "candidate", "prediction")
+    measured = [row.asDict() for row in task_metrics(stacked, task, by=["candidate"]).collect()]
+    by_candidate = {metrics.pop("candidate"): metrics for metrics in measured}
+    return [Trial(*candidate, by_candidate[name]) for name, candidate in candidates.items()]

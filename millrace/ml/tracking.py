@@ -47,7 +47,8 @@ class Run:
         """Save the model, and log each stage's type, inputs and output, and on request all its parameters."""
         for index, stage in enumerate(model.stages):
             described = describe_stage(stage)
-            facts = {"type": type(stage).__name__, **{name: described.get(name) for name in ("inputs", "output", "label")}}
+            facts = {name: described.get(name) for name in ("inputs", "output", "label")}
+            facts["type"] = type(stage).__name__
             if all_params:
                 facts.update(stage_params(stage))
             self.log_params({f"stage_{index}_{name}": value for name, value in facts.items()})
@@ -102,8 +103,8 @@ class RunLog:
     def entries(self) -> DataFrame:
         """One searchable row per logged parameter, metric and model: ``run_id, name, kind`` and a typed value."""
         runs = self.runs()
-        params = runs.select("run_id", F.explode("params").alias("name", "text_value"), F.lit("param").alias("kind"))
-        metrics = runs.select("run_id", F.explode("metrics").alias("name", "metric_value"), F.lit("metric").alias("kind"))
+        params = runs.selectExpr("run_id", "explode(params) AS (name, text_value)", "'param' AS kind")
+        metrics = runs.selectExpr("run_id", "explode(metrics) AS (name, metric_value)", "'metric' AS kind")
         models = runs.selectExpr("run_id", "'model' AS name", "model_path AS text_value", "'artifact' AS kind").dropna()
         stacked = params.unionByName(models).unionByName(metrics, allowMissingColumns=True)
         return stacked.select("run_id", "name", "kind", "text_value", "metric_value")

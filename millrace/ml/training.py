@@ -1,24 +1,24 @@
 """Preparing training rows once and fitting any number of models to them."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import NothingToLearnError
+from millrace.errors import JobError, NothingToLearnError
 from millrace.ml.task import Task
 from millrace.ml.tracking import autologged_run
-from millrace.operators.categories import MAX_LABELS_IN_MEMORY, vocabularies
-from millrace.operators.execution import cached
+from millrace.operators.categories import MAX_LABELS_IN_MEMORY, Vocabulary, vocabularies
 from millrace.operators.splits import DEFAULT_SEED
+from millrace.sources.workspace import checkpoint
 
 # Learners make hundreds of short passes. Below the first size a task costs more to schedule than to run; the
-# second keeps a cached partition to a few hundred megabytes.
+# second keeps a partition that a learner caches to a few hundred megabytes.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -30,6 +30,10 @@ class Learner:
     estimator: type[Estimator]
     params: Mapping = field(default_factory=dict)
 
+    @property
+    def is_boosting(self) -> bool:
+        return self.estimator is GBTClassifier
+
     def with_params(self, **params) -> "Learner":
         return Learner(self.estimator, {**self.params, **params})
 
@@ -44,27 +48,38 @@ class TrainingSet:
     """Usable rows as ``key, features, label``, with the stages that turn raw columns into these features."""
 
     task: Task
-    vocabulary: Mapping[str, list[str]]
+    vocabulary: Vocabulary
     encoders: list[Transformer]
     vectors: DataFrame
     size: int
 
-    def subset(self, condition: Column) -> "TrainingSet":
-        vectors = self.vectors.where(condition)
-        return TrainingSet(self.task, self.vocabulary, self.encoders, vectors, vectors.count())
+    def outside(self, folds: Sequence[Column]) -> list["TrainingSet"]:
+        """For each fold, the rows that are not in it."""
+        sizes = self.vectors.agg(*(F.count_if(~fold) for fold in folds)).first()
+        return [replace(self, vectors=self.vectors.where(~fold), size=size) for fold, size in zip(folds, sizes)]
 
     def fit(self, learner: Learner) -> Model:
-        """Fit the predictor alone; it applies to :attr:`vectors`."""
-        if self.size == 0:
-            raise NothingToLearnError(f"Too few usable rows to learn {self.task.label} from")
+        """Fit the predictor alone; it applies to :attr:`vectors`.
+
+        Boosting reads its rows once per level of every tree. It therefore gets each different row once, weighted
+        by its copies, which leaves the loss unchanged and stops growing once the usual rows have all been seen.
+        """
+        data = self
+        if learner.is_boosting:
+            data, learner = self._weighted_distinct(), learner.with_params(weightCol="count")
         estimator = learner.build(self.task.label)
         bins = estimator.getMaxBins() if estimator.hasParam("maxBins") else 0
-        return estimator.fit(self.vectors.withMetadata("features", self._attributes(min(bins, self.size))))
+        return estimator.fit(data.vectors.withMetadata("features", self._attributes(min(bins, data.size))))
 
     def pipeline(self, predictor: Model) -> PipelineModel:
         """The predictor behind its encoders, so that it applies to raw rows and is saved with its category codes."""
         return PipelineModel([*self.encoders, predictor])
 
+    def _weighted_distinct(self) -> "TrainingSet":
+        row = ["features", self.task.label]
+        vectors = checkpoint(self.vectors.groupBy(*row).count().sortWithinPartitions(F.xxhash64(*row)))
+        return replace(self, vectors=vectors, size=vectors.count())
+
     def _attributes(self, max_categories: int) -> dict:
         """Tell trees which features are categories.
 
@@ -81,45 +96,47 @@ class TrainingSet:
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.task.features)}}
 
 
-@contextmanager
-def training_set(rows: DataFrame, task: Task) -> Iterator[TrainingSet]:
-    """Set unusable rows aside, learn the category codes from the others, and cache their vectors for the block."""
+def training_set(rows: DataFrame, task: Task) -> TrainingSet:
+    """Set unusable rows aside, learn the category codes from the others, and checkpoint their vectors.
+
+    Bagging addresses rows by position. The checkpoint gives a lost partition back in the same order, and ordering
+    by key first makes the model independent of how the input is cut into files.
+    """
     usable = task.usable(rows).select(*task.columns)
-    size = usable.count()
+    vocabulary = learn_vocabulary(usable, task.categories)
+    size = sum(vocabulary[task.categories[0]].values()) if vocabulary else usable.count()
     if size == 0:
         raise NothingToLearnError(f"No usable rows to learn {task.label} from")
-    vocabulary = learn_vocabulary(usable, task.categories)
     encoders = [
         *(category_encoder(name, labels) for name, labels in vocabulary.items()),
         VectorAssembler(inputCols=task.vector_columns, outputCol="features", handleInvalid="keep"),
     ]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, math.ceil(size / MIN_ROWS_PER_TASK)))
-    # Bagging and boosting address rows by position, so a partition that is recomputed must come back in order.
     ordered = usable.repartition(partitions, task.key).sortWithinPartitions(task.key)
     label_kind = {"ml_attr": {"type": "nominal", "num_vals": task.classes}} if task.classes else {}
     label = F.col(task.label).cast("double").alias(task.label, metadata=label_kind)
-    with cached(PipelineModel(encoders).transform(ordered).select(task.key, "features", label)) as vectors:
-        yield TrainingSet(task, vocabulary, encoders, vectors, size)
+    vectors = PipelineModel(encoders).transform(ordered).select(task.key, "features", label)
+    return TrainingSet(task, vocabulary, encoders, checkpoint(vectors), size)
 
 
-def learn_vocabulary(rows: DataFrame, columns: tuple[str, ...]) -> dict[str, list[str]]:
+def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
     """Each column's labels in code order, from one scan. They become part of the model and so must fit in memory."""
     vocabulary = vocabularies(rows, columns) if columns else {}
     if vocabulary is None:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_LABELS_IN_MEMORY} values, too many to be categories")
+        raise JobError(f"{', '.join(columns)} hold over {MAX_LABELS_IN_MEMORY} values, too many to be categories")
     return vocabulary
 
 
-def category_encoder(column: str, labels: list[str]) -> StringIndexerModel:
+def category_encoder(column: str, labels: Mapping[str, int]) -> StringIndexerModel:
     """The stage that adds ``COLUMN_index``. Null and unseen values get the code after the last label's."""
-    return StringIndexerModel.from_labels(labels, column, f"{column}_index", handleInvalid="keep")
+    return StringIndexerModel.from_labels(list(labels), column, f"{column}_index", handleInvalid="keep")
 
 
 def fit_model(rows: DataFrame, task: Task, learner: Learner) -> PipelineModel:
     """Learn a pipeline from the usable rows."""
-    with training_set(rows, task) as data:
-        model = data.pipeline(data.fit(learner))
+    data = training_set(rows, task)
+    model = data.pipeline(data.fit(learner))
     if run := autologged_run():
         run.log_metrics({"training_rows": data.size})
         run.log_model(model, all_params=True)

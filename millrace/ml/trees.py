@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from millrace.functions.logic import sql_text
 from millrace.ml.scoring import model_features, model_vocabulary
+from millrace.operators.execution import with_columns_once
 
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?([^})]*)\}?\)")
 _LEAF = re.compile(r" +Predict: ")
 
 
-def staged_predictions(model: GBTClassificationModel, vectors: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
-    """Each row once per tree count (``round``), with the ``prediction`` of that many of the model's first trees."""
-    weights = list(model.treeWeights)[: max(tree_counts)]
-    with_outputs = vectors
+def with_staged_predictions(model: GBTClassificationModel, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
+    """Add a column for each of ``outputs``: the class that the given number of the model's first trees predict."""
+    weights = list(model.treeWeights)[: max(outputs.values())]
+    with_trees = vectors
     for number, tree in enumerate(model.trees[: len(weights)]):
-        with_outputs = tree.setPredictionCol(f"_tree_{number}").transform(with_outputs)
-    terms = [f"{weight!r}D * _tree_{number}" for number, weight in enumerate(weights)]
-    stages = [f"struct({count} AS round, double({' + '.join(terms[:count])} > 0) AS prediction)" for count in tree_counts]
-    return with_outputs.select(*vectors.columns, F.inline(F.array(*map(F.expr, stages))))
+        with_trees = tree.setPredictionCol(f"_tree_{number}").transform(with_trees)
+    votes = F.expr(f"array({', '.join(f'{weight!r}D * _tree_{number}' for number, weight in enumerate(weights))})")
+    predictions = [
+        F.expr(f"double(aggregate(slice(_votes, 1, {count}), 0D, (margin, vote) -> margin + vote) > 0)").alias(name)
+        for name, count in outputs.items()
+    ]
+    return with_columns_once(with_trees, _votes=votes).select(*vectors.columns, *predictions)
 
 
 def leaf_rules(model: PipelineModel) -> list[str]:

@@ -1,6 +1,6 @@
 """Category codes: a column's non-null values numbered from 0 by falling row count, ties in code point order."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from millrace.sources.local import local_frame
 
 MAX_LABELS_IN_MEMORY = 200_000
 
+# For each column, its labels in code order with their row counts.
+Vocabulary = dict[str, dict[str, int]]
+
 
 def label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, label, row_count`` for several columns from one scan."""
@@ -25,14 +28,12 @@ def number_labels(counts: DataFrame, group: Sequence[str] = ("column_name",)) ->
     return numbered.withColumn("label_index", F.col("label_index").cast("int"))
 
 
-def vocabularies(
-    rows: DataFrame, columns: Sequence[str], max_labels: int = MAX_LABELS_IN_MEMORY
-) -> dict[str, list[str]] | None:
-    """Each column's labels in code order, or None if together they are more than ``max_labels``."""
+def vocabularies(rows: DataFrame, columns: Sequence[str], max_labels: int = MAX_LABELS_IN_MEMORY) -> Vocabulary | None:
+    """The columns' labels in memory, or None if together they are more than ``max_labels``."""
     counts = label_counts(rows, columns).orderBy(F.desc("row_count"), "label").limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         return None
-    return {column: [row.label for row in counts if row.column_name == column] for column in columns}
+    return {column: {row.label: row.row_count for row in counts if row.column_name == column} for column in columns}
 
 
 def with_category_codes(
@@ -57,7 +58,7 @@ def with_category_codes(
     return rows.select(*result_columns)
 
 
-def _join_few_codes(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
+def _join_few_codes(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFrame:
     index = f"{column}_index"
     pairs = [{"_label": label, index: code} for code, label in enumerate(labels)]
     codes = local_frame(rows.sparkSession, pairs, f"_label string, `{index}` int")

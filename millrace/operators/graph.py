@@ -6,12 +6,15 @@ positive ``weight``. Progress is checkpointed, so plans stay short and a lost ex
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.workspace import checkpoint
 
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECKPOINT = 12
+
+_LAST_ITERATE = np.eye(STEPS_PER_CHECKPOINT)[-1]
 
 
 def fewest_hops(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -20,39 +23,89 @@ def fewest_hops(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFr
     Returns ``node, hops, via`` for all nodes, where ``via`` is the smallest predecessor on a shortest path. Both
     are null for a node that cannot be reached.
     """
-    reached = checkpoint(starts.select("node", F.lit(0).alias("hops"), F.when(F.lit(False), F.col("node")).alias("via")))
+    no_predecessor = F.lit(None).cast(nodes.schema["node"].dataType)
+    reached = checkpoint(starts.select("node", F.lit(0).alias("hops"), no_predecessor.alias("via")))
     for hops in count():
         frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("source"))
         if frontier.isEmpty():
             return nodes.join(reached, "node", "left")
-        arrivals = edges.join(frontier, "source").select(
-            F.col("target").alias("node"), F.lit(hops + 1).alias("hops"), F.col("source").alias("via")
-        )
+        arrivals = edges.join(frontier, "source").selectExpr("target AS node", f"{hops + 1} AS hops", "source AS via")
         best = reached.unionByName(arrivals).groupBy("node").agg(F.min(F.struct("hops", "via")).alias("best"))
         reached = checkpoint(best.select("node", "best.*"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Weighted PageRank as ``node, score``; scores sum to 1 and their relative error is of the order of ``tolerance``.
+    """Weighted PageRank as ``node, score``. Scores sum to 1, and one more step would change none by ``tolerance``.
 
     It solves ``visits = 1 + damping * inflow(visits)`` and normalises at the end. That gives the same scores as
     spreading the mass of dead ends over all nodes at every step, without needing a global sum per step.
+
+    Each step is a shuffle, and plain iteration needs well over a hundred. So every run of steps ends with reduced
+    rank extrapolation (Sidi, 2008): its iterates are blended so that their changes cancel out as far as possible.
     """
+    moves = _moves(nodes, edges, damping)
+    current = nodes.select("node", F.lit(1.0).alias("visits"))
+    while True:
+        history = checkpoint(_iterates(current, moves))
+        # The last iterate competes with the blend, so convergence is never slower than that of plain iteration.
+        estimates = [_blend(_cancelling_weights(history)), _blend(_LAST_ITERATE)]
+        verdicts = history.agg(*(_verdict(visits, change) for visits, change in estimates)).first()
+        verdict, (visits, _) = min(zip(verdicts, estimates), key=lambda pair: pair[0].total_change or 0)
+        if (verdict.relative_change or 0) <= tolerance:
+            return history.select("node", (visits / verdict.total_visits).alias("score"))
+        current = history.select("node", visits.alias("visits"))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the ``chance`` of following it, and for each node a loop without one that keeps its row."""
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     chance = (damping * F.col("weight") / F.col("out_weight")).alias("chance")
-    moves = checkpoint(edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", chance))
-    jumps = checkpoint(nodes.select("node", F.lit(1.0).alias("visits")))
+    followed = edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", chance)
+    return checkpoint(followed.unionByName(nodes.selectExpr("node", "node AS target"), allowMissingColumns=True))
 
-    def step(visits: DataFrame) -> DataFrame:
-        inflow = visits.join(moves, "node").selectExpr("target AS node", "visits * chance AS visits")
-        return inflow.unionByName(jumps).groupBy("node").agg(F.sum("visits").alias("visits"))
 
-    current = jumps
-    while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            current = step(current)
-        current = checkpoint(current)
-        compared = current.join(step(current).withColumnRenamed("visits", "next_visits"), "node")
-        change, total = compared.agg(F.max(F.abs(F.col("next_visits") / F.col("visits") - 1)), F.sum("visits")).first()
-        if change is None or change <= tolerance * (1 - damping):
-            return current.select("node", (F.col("visits") / total).alias("score"))
+def _iterates(start: DataFrame, moves: DataFrame) -> DataFrame:
+    """``visits`` as an array, with one more value per step. A step's grouping also partitions the next one's join."""
+    so_far = F.any_value(F.when(F.col("chance").isNull(), F.col("visits")), ignoreNulls=True)
+    inflow = F.sum(F.element_at("visits", -1) * F.coalesce("chance", F.lit(0)))
+    history = start.withColumn("visits", F.array("visits"))
+    for _ in range(STEPS_PER_CHECKPOINT):
+        arriving = history.hint("shuffle_hash").join(moves, "node").groupBy(F.col("target").alias("node"))
+        history = arriving.agg(F.array_append(so_far, 1 + inflow).alias("visits"))
+    return history
+
+
+def _change(step: int) -> str:
+    return f"(visits[{step + 1}] - visits[{step}])"
+
+
+def _cancelling_weights(history: DataFrame) -> np.ndarray:
+    """The weights, summing to 1, that give the steps' changes the least sum of squares."""
+    first, second = np.triu_indices(STEPS_PER_CHECKPOINT)
+    sums = [f"coalesce(sum({_change(one)} * {_change(other)}), 0)" for one, other in zip(first, second)]
+    products = np.empty((STEPS_PER_CHECKPOINT, STEPS_PER_CHECKPOINT))
+    products[first, second] = products[second, first] = history.selectExpr(*sums).first()
+    lengths = np.sqrt(products.diagonal())
+    if not lengths.all():
+        return _LAST_ITERATE
+    # Late changes are nearly parallel, so the system is scaled and slightly regularised.
+    cosines = products / np.outer(lengths, lengths) + 1e-14 * np.eye(STEPS_PER_CHECKPOINT)
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _blend(weights: np.ndarray) -> tuple[Column, Column]:
+    """The weighted sums of the iterates and of the changes that led to them."""
+    factors = [f"{weight!r}D" for weight in weights.tolist()]
+    visits = " + ".join(f"{factor} * visits[{step + 1}]" for step, factor in enumerate(factors))
+    change = " + ".join(f"{factor} * {_change(step)}" for step, factor in enumerate(factors))
+    return F.expr(visits), F.expr(change)
+
+
+def _verdict(visits: Column, change: Column) -> Column:
+    """Aggregate: how far an estimate is from having settled, and its sum."""
+    return F.struct(
+        F.sum(F.abs(change)).alias("total_change"),
+        F.max(F.abs(change) / F.greatest(visits, F.lit(1))).alias("relative_change"),
+        F.sum(visits).alias("total_visits"),
+    )

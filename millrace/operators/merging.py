@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import EmptyInputError
-from millrace.operators.execution import cached
 from millrace.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -55,7 +53,8 @@ def append_new(table: VersionedTable, rows: DataFrame, key: str, origin: str | N
     known = table.read().select(*identity)
     if origin:
         known = known.join(rows.select(origin).distinct(), origin, "left_semi")
-    table.commit(rows if known.isEmpty() else rows.join(known, identity, "left_anti"))
+    is_all_new = not table.partitions or known.isEmpty()
+    table.commit(rows if is_all_new else rows.join(known, identity, "left_anti"))
 
 
 def pending_loads(table: VersionedTable, feed: DataFrame, period: Column, identity: Sequence[str]) -> dict[date, dict]:

@@ -8,28 +8,25 @@ from pyspark.sql import functions as F
 from millrace.sources.workspace import checkpoint
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **aggregates: Column
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the whole row that sorts last by ``order``.
 
-    Columns named in ``aggregates`` are computed over all rows of the key instead. This is an aggregation, so each
-    map task passes on at most one row per key, however many versions or copies it reads.
+    As in :func:`top_per_group`, a map task passes on one row per key, however many versions or copies it reads.
     """
-    payload = [name for name in rows.columns if name not in key and name not in aggregates]
-    latest = F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest")
-    others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*key).agg(latest, *others).select(*key, "_latest.*", *aggregates)
+    newest_first = [F.desc(column) for column in order]
+    return top_per_group(rows, key, newest_first, 1, rank="_recency").drop("_recency")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
+) -> DataFrame:
     """The first ``count`` rows of each group, with their ``rank`` from 1.
 
-    Spark plans the rank filter as a group limit on both sides of the shuffle, so a map task sends at most ``count``
-    rows per group.
+    Spark plans the rank filter as a group limit on both sides of the shuffle (for counts up to 1000, by default), so
+    a map task sends at most ``count`` rows per group and a hot group never gathers in one task.
     """
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
 def number_within_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

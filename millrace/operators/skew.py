@@ -3,27 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 100_000
-MAX_BROADCAST_KEYS = 50_000
+from millrace.sources.workspace import checkpoint
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+# What a row costs in a broadcast hash table beyond its own values.
+_ENTRY_BYTES = 64
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, size: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Left-join ``summary``, which has one row per key and that key's row count in column ``size``.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key. Here the most
-    frequent keys, at most ``MAX_BROADCAST_KEYS``, are answered from a broadcast. In the shuffle join that answers
-    all other keys, their rows and those with a null key are scattered by a salt that matches nothing.
+    The summary is computed and measured first. If it fits ``max_broadcast_bytes``, the rows are not shuffled at all.
+    Otherwise only its most frequent keys are broadcast, as many as fit. In the shuffle join that answers all other
+    keys, the rows of those keys and of null keys are scattered by a salt that matches nothing.
     """
+    stored = checkpoint(summary.where(F.col(key).isNotNull()))
+    keys, widest = stored.agg(F.count("*"), F.max(F.octet_length(F.struct("*").cast("string")))).first()
+    capacity = max_broadcast_bytes // (_ENTRY_BYTES + (widest or 0))
     facts = [name for name in summary.columns if name != key]
-    keyed = summary.where(F.col(key).isNotNull())
-    hot = keyed.where(F.col(size) >= hot_rows).orderBy(F.desc(size), key).limit(MAX_BROADCAST_KEYS)
+    if keys <= capacity:
+        return rows.join(F.broadcast(stored), key, "left").select(*rows.columns, *facts)
+
+    # At most ``capacity`` keys can each hold more than that fraction of all rows.
+    (total,) = stored.agg(F.sum(size)).first()
+    hot = stored.where(F.col(size) > total // max(capacity, 1))
     marked = rows.join(F.broadcast(hot.select(key, F.struct(*facts).alias("_hot"))), key, "left")
 
     settled = F.col("_hot").isNotNull() | F.col(key).isNull()
     salt = F.when(settled, F.spark_partition_id() + 1).otherwise(0)
     salted = marked.withColumn("_salted_key", F.struct(F.col(key), salt.alias("salt")))
-    rest = keyed.select(
-        F.struct(F.col(key), F.lit(0).alias("salt")).alias("_salted_key"), F.struct(*facts).alias("_rest")
-    )
+    unsalted = F.struct(F.col(key), F.lit(0).alias("salt")).alias("_salted_key")
+    joined = salted.join(stored.select(unsalted, F.struct(*facts).alias("_rest")), "_salted_key", "left")
     found = F.coalesce("_hot", "_rest")
-    return salted.join(rest, "_salted_key", "left").select(*rows.columns, *(found[name].alias(name) for name in facts))
+    return joined.select(*rows.columns, *(found[name].alias(name) for name in facts))

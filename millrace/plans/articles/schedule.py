@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.functions.dates import iso_weekday
 from millrace.sources.parquet import read_parquet
 from millrace.sources.workspace import checkpoint
@@ -23,12 +24,13 @@ def articles_from_documents(documents: DataFrame) -> DataFrame:
 def article_calendar(articles: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """One row per date but Sundays, with its heading and a status: found, null_heading or missing."""
     if last_date < first_date:
-        raise ValueError(f"The last run date {last_date} is before the first, {first_date}")
+        raise JobError(f"The last run date {last_date} is before the first, {first_date}")
     days = articles.sparkSession.range((last_date - first_date).days + 1, numPartitions=1)
     run_date = F.date_add(F.lit(first_date), F.col("id").cast("int"))
     runs = days.select(run_date.alias("run_date"), iso_weekday(run_date).alias("weekday"))
+    of_weekdays = articles.where(F.col("id").between(MONDAY, SATURDAY))
     # Should a store list an id twice, the smaller heading is taken, so that a date still gets one row.
-    scheduled = articles.where(F.col("id").between(MONDAY, SATURDAY)).groupBy("id").agg(F.min("heading").alias("heading"))
+    scheduled = of_weekdays.groupBy("id").agg(F.min("heading").alias("heading"))
     status = F.when(F.col("id").isNull(), "missing").when(F.col("heading").isNull(), "null_heading").otherwise("found")
     return (
         runs.where(F.col("weekday") <= SATURDAY)

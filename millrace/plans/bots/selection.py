@@ -45,8 +45,8 @@ def compare_families(
 ) -> list[dict]:
     """Tune each family, save the one that does best on the test part (the first among equals), and describe all."""
     train, test = train_and_test(BOT_TASK.usable(split_sessions))
-    with training_set(train, BOT_TASK) as data:
-        tuned = search.tune(data, families, folds, metric)
+    data = training_set(train, BOT_TASK)
+    tuned = search.tune(data, families, folds, metric)
     scores = in_parallel(test.sparkSession, lambda each: evaluate(each.model.transform(test), BOT_TASK), tuned)
     winner, _ = max(zip(tuned, scores), key=lambda pair: pair[1][metric] or 0)
     save_model(winner.model, model_path)
@@ -66,8 +66,8 @@ def compare_families(
 
 def fold_scores(sessions: DataFrame, family: Family = SINGLE_TREE) -> DataFrame:
     """How each setting of a tree family scores in each cross-validation fold of all usable sessions."""
-    with training_set(sessions, BOT_TASK) as data:
-        trials = search.run_trials(data, [family], search.cross_validation_folds(BOT_TASK, FOLDS))
+    data = training_set(sessions, BOT_TASK)
+    trials = search.run_trials(data, [family], search.cross_validation_folds(BOT_TASK, FOLDS))
     best = search.best_setting(trials, family, "f1")
     rows = [
         {

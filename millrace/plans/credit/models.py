@@ -34,7 +34,9 @@ CLOSURE_TASK = Task("credit_id", "is_credit_closed", (*CLIENT_FEATURES, "credit_
 AMOUNT_TASK = Task("credit_id", "credit_amount", CLIENT_FEATURES, categories=("sex",), classes=None)
 
 CLOSURE_FORESTS = Family(
-    "closure_forest", Learner(RandomForestClassifier, {"numTrees": 20}), {"maxDepth": [2, 3, 4, 5], "maxBins": [2, 3, 4]}
+    "closure_forest",
+    Learner(RandomForestClassifier, {"numTrees": 20}),
+    {"maxDepth": [2, 3, 4, 5], "maxBins": [2, 3, 4]},
 )
 AMOUNT_FORESTS = Family(
     "amount_forest",
@@ -79,8 +81,8 @@ def train_amount_model(spark: SparkSession, train_path: str, test_path: str, mod
 
 def grid_scores(train: DataFrame) -> DataFrame:
     """The validation accuracy of every setting of the repayment forest."""
-    with training_set(train, CLOSURE_TASK) as data:
-        trials = search.run_trials(data, [CLOSURE_FORESTS], search.validation_fold(CLOSURE_TASK))
+    data = training_set(train, CLOSURE_TASK)
+    trials = search.run_trials(data, [CLOSURE_FORESTS], search.validation_fold(CLOSURE_TASK))
     best = search.best_setting(trials, CLOSURE_FORESTS, "accuracy")
     rows = [
         {
@@ -127,8 +129,7 @@ def baseline_errors(credits: DataFrame) -> DataFrame:
 
 def _tune_and_test(train: DataFrame, test: DataFrame, task: Task, family: Family, metric: str) -> CreditFit:
     try:
-        with training_set(train, task) as data:
-            (tuned,) = search.tune(data, [family], search.validation_fold(task), metric)
+        (tuned,) = search.tune(training_set(train, task), [family], search.validation_fold(task), metric)
         model, setting = tuned.model, tuned.setting
     except NothingToLearnError:
         model, setting = None, dict.fromkeys(family.grid)

@@ -13,8 +13,8 @@ from millrace.functions.dates import midnight
 from millrace.ml.scoring import positive_probability, save_model
 from millrace.ml.training import category_encoder, learn_vocabulary
 from millrace.plans.flights.measures import current_flights
-from millrace.sources.parquet import read_parquet, write_parquet
-from millrace.sources.workspace import checkpoint, run_folder
+from millrace.sources.parquet import read_parquet
+from millrace.sources.workspace import checkpoint, staged
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def learn_delays(history: DataFrame) -> PipelineModel | None:
 def fit_delay_model(spark: SparkSession, flights_path: str, model_path: str, cutoff: date) -> DataFrame:
     """Learn from the flights scheduled before ``cutoff``, save the model, and give each later one a probability."""
     feed = read_parquet(spark, flights_path, ["flight_id", *INPUTS, "departure_delay", "loaded_at"])
-    flights = write_parquet(labelled_flights(feed), run_folder(spark, "labelled_flights"))
+    flights = staged(labelled_flights(feed), "labelled_flights")
     earlier = F.col("scheduled_departure") < midnight(cutoff)
     model = learn_delays(flights.where(earlier))
     if model is None:

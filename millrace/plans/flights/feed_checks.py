@@ -11,6 +11,9 @@ from millrace.quality.rules import ListedRule, RowRule, Rule, UniqueRule, count_
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import read_parquet, write_parquet
 
+CODE_ROLES = ["airline", *ROUTE_ENDS]
+EXTENT_COLUMNS = ["flight_rows", "first_date", "last_date"]
+
 FLIGHT_RULES = (
     RowRule("complete_tail_number", "tail_number IS NULL"),
     ListedRule("known_airline", "airline", "airlines", "iata_code"),
@@ -48,15 +51,15 @@ def publish_feed_checks(
 
 def unmatched_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """The null or unlisted codes that make flights drop out of the dashboards, by role, with their extent."""
+    extent = [F.sum("flight_rows"), F.min("first_date"), F.max("last_date")]
+    day = F.to_date("scheduled_departure")
+    # Flights collapse to their combinations of codes before each of them is spread over the three roles.
+    combinations = flights.groupBy("airline", *ROUTE).agg(F.count("*"), F.min(day), F.max(day))
     used = (
-        flights.withColumnsRenamed(dict(zip(ROUTE, ROUTE_ENDS)))
-        .unpivot("scheduled_departure", ["airline", *ROUTE_ENDS], "role", "code")
+        combinations.toDF(*CODE_ROLES, *EXTENT_COLUMNS)
+        .unpivot(EXTENT_COLUMNS, CODE_ROLES, "role", "code")
         .groupBy("role", "code")
-        .agg(
-            F.count("*").alias("flight_rows"),
-            F.to_date(F.min("scheduled_departure")).alias("first_date"),
-            F.to_date(F.max("scheduled_departure")).alias("last_date"),
-        )
+        .agg(*(figure.alias(name) for figure, name in zip(extent, EXTENT_COLUMNS)))
     )
     carrier_codes = airlines.select(F.lit("airline").alias("role"), F.col("iata_code").alias("code"))
     airport_codes = airports.select(F.explode(F.lit(ROUTE_ENDS)).alias("role"), F.col("iata_code").alias("code"))

@@ -121,7 +121,7 @@ def publish_all_reports(
         else:
             rows = report.build(*(inputs[table] for table in report.needs))
             stored = write_parquet(rows, str(folder), single_file=report.single_file)
-            marker.publish_text(provenance)
+            marker.publish(provenance.encode())
         return {"report": report.name, "row_count": stored.count()}
 
     return local_frame(spark, in_parallel(spark, publish, STANDARD_REPORTS), "report string, row_count bigint")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import EmptyInputError
-from millrace.functions.dates import in_period, month_label, month_start, next_month
+from millrace.functions.dates import in_periods, month_label, month_start
 from millrace.operators.merging import pending_loads, refresh_summary, upsert
 from millrace.plans.flights import measures
 from millrace.sources import schemas
@@ -13,20 +13,25 @@ from millrace.sources.versioned import VersionedTable
 
 FLIGHT_COLUMNS = schemas.column_names(schemas.FLIGHTS)
 
+REPORTED_FLIGHT_SCHEMA = (
+    "flight_id bigint, scheduled_departure timestamp_ntz, airline string, departure_delay int, diverted int, "
+    "cancelled int, loaded_at timestamp_ntz"
+)
 MONTHLY_REPORT_SCHEMA = (
     "iata_code string, month string, airline_name string, flight_count bigint, correct_count bigint, "
     "diverted_count bigint, cancelled_count bigint, avg_delay double"
 )
 
 
-def open_flight_table(spark: SparkSession, path: str) -> VersionedTable:
-    """One row per flight, by month of departure: corrections concern recent flights, so old months stay as they are."""
-    return VersionedTable(spark, path, schemas.FLIGHTS, partition_by=month_start("scheduled_departure"))
+def open_flight_table(spark: SparkSession, path: str, schema: str = schemas.FLIGHTS) -> VersionedTable:
+    """One row per flight, by month of departure: corrections concern recent flights, so old months stay untouched."""
+    return VersionedTable(spark, path, schema, partition_by=month_start("scheduled_departure"))
 
 
 def merge_flights(table: VersionedTable, flights: DataFrame, notes: dict | None = None) -> None:
     """Merge new, corrected and repeated flights in one commit. The latest version of each wins."""
-    upsert(table, flights.select(*FLIGHT_COLUMNS), "flight_id", measures.current_flights, notes)
+    columns = schemas.column_names(table.version.schema)
+    upsert(table, flights.select(*columns), "flight_id", measures.current_flights, notes)
 
 
 def load_delivery(spark: SparkSession, delivery_path: str, table_path: str) -> DataFrame:
@@ -40,11 +45,16 @@ def load_delivery(spark: SparkSession, delivery_path: str, table_path: str) -> D
 
 
 def load_deliveries(spark: SparkSession, flights_path: str, table_path: str) -> DataFrame:
-    """Merge a feed's new deliveries into the table of current flights, one commit per month of ``loaded_at``."""
+    """Merge a feed's new deliveries, the months of ``loaded_at``, into the table of current flights.
+
+    All pending deliveries share one commit, so catching up reads the feed and rewrites a stored month only once.
+    Deliveries that the table already holds are skipped.
+    """
     feed = read_parquet(spark, flights_path, FLIGHT_COLUMNS)
     table = open_flight_table(spark, table_path)
-    for month, notes in pending_loads(table, feed, month_start("loaded_at"), ["flight_id", "loaded_at"]).items():
-        merge_flights(table, feed.where(in_period(F.col("loaded_at"), month, next_month(month))), notes)
+    if pending := pending_loads(table, feed, month_start("loaded_at"), ["flight_id", "loaded_at"]):
+        notes = {name: checksum for delivery in pending.values() for name, checksum in delivery.items()}
+        merge_flights(table, feed.where(in_periods(F.col("loaded_at"), pending, "month")), notes)
     return table.read()
 
 
@@ -61,10 +71,13 @@ def monthly_carrier_report(current: DataFrame, airlines: DataFrame) -> DataFrame
     return named.withColumn("month", month_label("month")).select(*schemas.column_names(MONTHLY_REPORT_SCHEMA))
 
 
-def refresh_monthly_report(delivery: DataFrame, airlines: DataFrame, table_path: str, report_path: str) -> DataFrame:
-    """Merge a delivery into the current flights, then recompute only the months that gained or lost a flight."""
+def refresh_monthly_report(delivery: DataFrame, airlines: DataFrame, state_path: str, report_path: str) -> DataFrame:
+    """Merge a delivery into the report's flights, then recompute only the months that gained or lost one.
+
+    ``state_path`` holds the current version of each flight, with just the columns that the report needs.
+    """
     spark = delivery.sparkSession
-    flights = open_flight_table(spark, table_path)
+    flights = open_flight_table(spark, state_path, REPORTED_FLIGHT_SCHEMA)
     report = VersionedTable(spark, report_path, MONTHLY_REPORT_SCHEMA, partition_by=month_start("month"))
     merge_flights(flights, delivery)
     refresh_summary(report, flights, lambda current: monthly_carrier_report(current, airlines))
@@ -72,9 +85,9 @@ def refresh_monthly_report(delivery: DataFrame, airlines: DataFrame, table_path:
 
 
 def publish_monthly_report(
-    spark: SparkSession, delivery_path: str, airlines_path: str, table_path: str, report_path: str
+    spark: SparkSession, delivery_path: str, airlines_path: str, state_path: str, report_path: str
 ) -> DataFrame:
     """Bring the monthly carrier report up to date with a delivery of new, late and corrected flights."""
-    delivery = read_parquet(spark, delivery_path, FLIGHT_COLUMNS)
+    delivery = read_parquet(spark, delivery_path, schemas.column_names(REPORTED_FLIGHT_SCHEMA))
     airlines = read_parquet(spark, airlines_path, ["iata_code", "airline"])
-    return refresh_monthly_report(delivery, airlines, table_path, report_path)
+    return refresh_monthly_report(delivery, airlines, state_path, report_path)

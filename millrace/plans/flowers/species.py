@@ -65,7 +65,7 @@ def fit_species_tree(spark: SparkSession, data_path: str, model_path: str) -> Da
         raise NothingToLearnError("No labelled flowers to learn from")
     encoder = category_encoder("species", species)
     task = Task("sample_id", "species_index", MEASUREMENTS, classes=len(species))
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=species)
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=list(species))
     model = PipelineModel([*fit_model(encoder.transform(train), task, SPECIES_TREE).stages, decoder])
     save_model(model, model_path)
     _log_accuracy(model.transform(encoder.transform(test)), "prediction")

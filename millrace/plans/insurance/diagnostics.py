@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.ml.scoring import can_score, score_labelled
 from millrace.ml.task import Task
 from millrace.ml.training import fit_model
-from millrace.ml.trees import staged_predictions
+from millrace.ml.trees import with_staged_predictions
 from millrace.plans.insurance.models import ACCIDENT_TASK, SHALLOW_BOOSTING
 from millrace.sources.local import local_frame
 from millrace.sources.workspace import checkpoint
@@ -54,11 +54,13 @@ def boosting_curve(train: DataFrame, test: DataFrame) -> DataFrame:
     model = fit_model(train, ACCIDENT_TASK, SHALLOW_BOOSTING)
     *encoders, booster = model.stages
     both = train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
-    vectors = PipelineModel(encoders).transform(ACCIDENT_TASK.usable(both).where(can_score(model)))
+    vectors = PipelineModel(encoders).transform(ACCIDENT_TASK.usable(both)).where(can_score(model))
     held_out, wrong = F.col("held_out"), F.col("prediction") != F.col(ACCIDENT_TASK.label)
+    stages = {str(count): count for count in range(1, booster.getNumTrees + 1)}
     curve = (
-        staged_predictions(booster, vectors, range(1, booster.getNumTrees + 1))
-        .groupBy("round")
+        with_staged_predictions(booster, vectors, stages)
+        .unpivot(["held_out", ACCIDENT_TASK.label], list(stages), "round", "prediction")
+        .groupBy(F.col("round").cast("int").alias("round"))
         .agg(
             F.count_if(~held_out).alias("train_rows"),
             F.count_if(held_out).alias("test_rows"),

@@ -1,5 +1,7 @@
 """Training, registering, replacing and applying the accident model. State lives in a tracking folder."""
 
+from typing import NamedTuple
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +11,9 @@ from millrace.ml.evaluation import OUTCOME_SCHEMA, evaluate
 from millrace.ml.registry import ARCHIVED, PRODUCTION, UNASSIGNED, ModelRegistry
 from millrace.ml.scoring import load_model, score, score_labelled
 from millrace.ml.search import setting_columns
-from millrace.ml.tracking import RunLog
+from millrace.ml.tracking import Run, RunLog
 from millrace.ml.training import Learner, fit_model, training_set
+from millrace.operators.execution import in_parallel
 from millrace.plans.insurance.models import (
     ACCIDENT_TASK,
     BOOSTING_FAMILY,
@@ -32,8 +35,8 @@ def tune_and_register(train: DataFrame, test: DataFrame, tracking_dir: str) -> D
     """Tune by F1, evaluate the best setting on the test rows, log the run and register the model as a new version."""
     spark = train.sparkSession
     with RunLog(spark, tracking_dir).start_run(MODEL_NAME) as run:
-        with training_set(train, ACCIDENT_TASK) as data:
-            (tuned,) = search.tune(data, [BOOSTING_FAMILY], search.validation_fold(ACCIDENT_TASK), "f1")
+        data = training_set(train, ACCIDENT_TASK)
+        (tuned,) = search.tune(data, [BOOSTING_FAMILY], search.validation_fold(ACCIDENT_TASK), "f1")
         setting, metrics = setting_columns(tuned.setting), _test_metrics(tuned.model, test)
         run.log_params(setting)
         run.log_metrics(metrics)
@@ -43,23 +46,36 @@ def tune_and_register(train: DataFrame, test: DataFrame, tracking_dir: str) -> D
     return local_frame(spark, [row], FIT_SCHEMA)
 
 
-def train_version(
-    train: DataFrame, test: DataFrame, learner: Learner, tracking_dir: str, run_name: str, stage: str = UNASSIGNED
-) -> Row:
-    """Fit one setting, log and register it, and return its registry row.
+class Release(NamedTuple):
+    """A model to train under a run name, and the stage in which it enters the registry."""
+
+    run_name: str
+    learner: Learner
+    stage: str = UNASSIGNED
+
+
+def train_versions(train: DataFrame, test: DataFrame, tracking_dir: str, *releases: Release) -> list[Row]:
+    """Fit and log the releases side by side, register them in their order, and return their registry rows.
 
     A run name is trained and registered only once, so that a stopped job can simply be started again.
     """
     spark = train.sparkSession
     runs, registry = RunLog(spark, tracking_dir), ModelRegistry(spark, tracking_dir)
-    run = runs.finished_run(MODEL_NAME, run_name)
-    if run is None:
-        with runs.start_run(MODEL_NAME, run_name) as run:
-            model = fit_model(train, ACCIDENT_TASK, learner)
-            run.log_params(setting_columns(learner.params))
+
+    def logged_run(release: Release) -> Run | Row:
+        if finished := runs.finished_run(MODEL_NAME, release.run_name):
+            return finished
+        with runs.start_run(MODEL_NAME, release.run_name) as run:
+            model = fit_model(train, ACCIDENT_TASK, release.learner)
+            run.log_params(setting_columns(release.learner.params))
             run.log_metrics(_test_metrics(model, test))
             run.log_model(model)
-    return registry.register(MODEL_NAME, run.run_id, run.model_path, run.metrics.get("f1"), stage)
+        return run
+
+    return [
+        registry.register(MODEL_NAME, run.run_id, run.model_path, run.metrics.get("f1"), release.stage)
+        for release, run in zip(releases, in_parallel(spark, logged_run, releases))
+    ]
 
 
 def retrain(train: DataFrame, test: DataFrame, tracking_dir: str, cycle: str) -> DataFrame:
@@ -69,13 +85,15 @@ def retrain(train: DataFrame, test: DataFrame, tracking_dir: str, cycle: str) ->
     that confirms the winner, so there is never more or less than one version in Production.
     """
     spark = train.sparkSession
-    champion = ModelRegistry(spark, tracking_dir).find(MODEL_NAME)
-    if champion is None:
-        champion = train_version(train, test, SHALLOW_BOOSTING, tracking_dir, f"{cycle} baseline", PRODUCTION)
-    challenger = train_version(train, test, STANDARD_BOOSTING, tracking_dir, f"{cycle} challenger")
-
-    contenders = {row.model_version: row.model_path for row in (champion, challenger)}
-    results = {version: _test_metrics(load_model(path), test) for version, path in contenders.items()}
+    challenger = Release(f"{cycle} challenger", STANDARD_BOOSTING)
+    if champion := ModelRegistry(spark, tracking_dir).find(MODEL_NAME):
+        versions = [champion, *train_versions(train, test, tracking_dir, challenger)]
+    else:
+        baseline = Release(f"{cycle} baseline", SHALLOW_BOOSTING, PRODUCTION)
+        versions = train_versions(train, test, tracking_dir, baseline, challenger)
+
+    paths = {version.model_version: version.model_path for version in versions}
+    results = dict(zip(paths, in_parallel(spark, lambda path: _test_metrics(load_model(path), test), paths.values())))
     winner = max(results, key=lambda version: results[version]["f1"] or 0)
     stages = {version: PRODUCTION if version == winner else ARCHIVED for version in results}
     ModelRegistry(spark, tracking_dir).set_stages(MODEL_NAME, stages)
@@ -103,7 +121,13 @@ def predict_accidents(spark: SparkSession, data_path: str, result_path: str, tra
 
 
 def retrain_and_predict(
-    spark: SparkSession, train_path: str, test_path: str, data_path: str, result_path: str, tracking_dir: str, cycle: str
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    data_path: str,
+    result_path: str,
+    tracking_dir: str,
+    cycle: str,
 ) -> DataFrame:
     """Run a named retraining cycle, then score a file with whichever version is in Production."""
     train, test = (read_parquet(spark, path, ACCIDENT_TASK.columns) for path in (train_path, test_path))

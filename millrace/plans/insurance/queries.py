@@ -24,7 +24,8 @@ def insurance_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's accident risk according to the first Production version of a new registry."""
     train, test = read_datasets(spark, data_dir, TABLE, "train", "test")
     folder = run_folder(spark, "accident_predictions")
-    lifecycle.train_version(train, test, STANDARD_BOOSTING, f"{folder}/tracking", "first release", PRODUCTION)
+    release = lifecycle.Release("first release", STANDARD_BOOSTING, PRODUCTION)
+    lifecycle.train_versions(train, test, f"{folder}/tracking", release)
     result = lifecycle.predict_accidents(spark, table_path(data_dir, TABLE), f"{folder}/result", f"{folder}/tracking")
     return result.select("driver_id", "dataset", "model_version", "scored", "probability", "prediction")
 

@@ -1,26 +1,17 @@
 """The catalog: one current row for every location that was ever listed."""
 
 import logging
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.dates import in_period
-from millrace.operators.execution import cached
 from millrace.operators.merging import merge_into_partitions
-from millrace.operators.ranking import latest_per_key
-from millrace.plans.locations.responses import (
-    ENTRY_ORDER,
-    entries_of,
-    fits_table,
-    parse_responses,
-    pending_crawls,
-    read_pages,
-)
+from millrace.plans.locations import responses
+from millrace.plans.locations.responses import ENTRY_ORDER, fits_table
 from millrace.sources.parquet import write_parquet
 from millrace.sources.schemas import column_names
 from millrace.sources.versioned import VersionedTable
+from millrace.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -35,36 +26,52 @@ BUCKETS = 256
 
 
 def open_catalog(spark: SparkSession, path: str) -> VersionedTable:
-    bucket = F.pmod(F.shiftright(F.col("id").cast("bigint"), ID_RUN_BITS), F.lit(BUCKETS))
-    return VersionedTable(spark, path, SCHEMA, partition_by=bucket)
+    return VersionedTable(spark, path, SCHEMA, partition_by=_bucket())
+
 
+def upsert_entries(catalog: VersionedTable, entries: DataFrame) -> None:
+    """Merge the entries that fit the table in one commit, if there are any."""
+    rows = _catalog_rows(entries)
+    if buckets := catalog.partitions_of(rows):
+        merge_into_partitions(catalog, rows, buckets, _one_row_per_location)
 
-def upsert_entries(catalog: VersionedTable, entries: DataFrame, rejects_path: str, notes: dict | None = None) -> bool:
-    """Merge entries in one commit, if there are any. Those with over-long texts go to ``rejects_path``.
 
-    Rows remember where they came from, so an entry that is loaded late or twice never replaces a newer one.
+def load_catalog(
+    spark: SparkSession, pages_path: str, table_path: str, rejects_path: str, json_files: bool = False
+) -> DataFrame:
+    """Upsert every crawl day that is not loaded yet into the catalog, oldest first and one commit per day.
+
+    The pages of all these days are parsed in one pass. Entries with over-long texts go to ``rejects_path``.
     """
-    write_parquet(entries.where(~fits_table()), rejects_path)
-    rows = entries.where(fits_table()).withColumns(
-        {"id": F.col("location_id").cast("string"), "first_seen": F.col("crawl_date"), "last_seen": F.col("crawl_date")}
-    )
-    buckets = catalog.partitions_of(rows)
-    if buckets:
-        merge_into_partitions(catalog, rows.select(*column_names(SCHEMA)), buckets, _one_row_per_location, notes)
-    return bool(buckets)
-
-
-def load_catalog(spark: SparkSession, pages_path: str, table_path: str, rejects_path: str) -> DataFrame:
-    """Upsert every crawl day that is not loaded yet into the catalog, oldest first and one commit per day."""
     catalog = open_catalog(spark, table_path)
-    pages = read_pages(spark, pages_path)
-    for day, notes in pending_crawls(catalog, pages).items():
-        crawl = pages.where(in_period(F.col("fetched_at"), day, day + timedelta(days=1)))
-        with cached(entries_of(parse_responses(crawl))) as entries:
-            if not upsert_entries(catalog, entries, f"{rejects_path}/load={day}", notes):
+    pages = responses.read_pages(spark, pages_path, json_files)
+    if pending := responses.pending_crawls(catalog, pages):
+        parsed = responses.parse_responses(responses.crawls_of(pages, pending))
+        entries = staged(responses.entries_of(parsed), "location_entries", partition_by=["crawl_date"])
+        write_parquet(entries.where(~fits_table()), rejects_path, partition_by=["crawl_date"])
+        rows = _catalog_rows(entries)
+        buckets_of = dict(rows.groupBy("last_seen").agg(F.collect_set(_bucket()).cast("array<string>")).collect())
+        for day, notes in pending.items():
+            if day in buckets_of:
+                crawl = rows.where(F.col("last_seen") == day)
+                merge_into_partitions(catalog, crawl, set(buckets_of[day]), _one_row_per_location, notes)
+            else:
                 log.warning("The crawl of %s has no entries to load", day)
     return catalog.read().drop(*ENTRY_ORDER)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.shiftright(F.col("id").cast("bigint"), ID_RUN_BITS), F.lit(BUCKETS))
+
+
+def _catalog_rows(entries: DataFrame) -> DataFrame:
+    seen = F.col("crawl_date")
+    derived = {"id": F.col("location_id").cast("string"), "first_seen": seen, "last_seen": seen}
+    return entries.where(fits_table()).withColumns(derived).select(*column_names(SCHEMA))
+
+
 def _one_row_per_location(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["id"], ENTRY_ORDER, first_seen=F.min("first_seen"))
+    """Rows remember where they came from, so an entry that is loaded late or twice never replaces a newer one."""
+    latest = F.max_by(F.struct(*rows.drop("id", "first_seen").columns), F.struct(*ENTRY_ORDER)).alias("latest")
+    first_seen = F.min("first_seen").alias("first_seen")
+    return rows.groupBy("id").agg(latest, first_seen).select("id", "first_seen", "latest.*")

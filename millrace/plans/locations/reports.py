@@ -7,6 +7,7 @@ from millrace.operators.execution import cached, with_columns_once
 from millrace.operators.ranking import top_per_group
 from millrace.plans.locations.responses import (
     ENTRY_ORDER,
+    OUTCOMES,
     TEXT_FIELDS,
     entries_of,
     is_entry,
@@ -20,17 +21,20 @@ from millrace.sources.parquet import write_parquet
 TOP_COUNT = 3
 
 
-def publish_entries(spark: SparkSession, pages_path: str, result_path: str, unreadable_path: str) -> DataFrame:
+def publish_entries(
+    spark: SparkSession, pages_path: str, result_path: str, unreadable_path: str, json_files: bool = False
+) -> DataFrame:
     """Write one typed row per listed location, and the failed and broken responses apart."""
     columns = ["page_id", "position", "crawl_date", "location_id", *TEXT_FIELDS, "resident_cnt"]
-    with cached(parse_responses(read_pages(spark, pages_path))) as responses:
+    with cached(parse_responses(read_pages(spark, pages_path, json_files))) as responses:
         write_parquet(unreadable(responses), unreadable_path)
         return write_parquet(entries_of(responses).select(*columns), result_path)
 
 
 def daily_top(pages: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """Each crawl day's most populated locations with their ``rank``; ties go to the one listed earlier."""
-    daily = last_entries(entries_of(parse_responses(pages)), ["crawl_date", "location_id"], *TEXT_FIELDS, "resident_cnt")
+    entries = entries_of(parse_responses(pages))
+    daily = last_entries(entries, ["crawl_date", "location_id"], *TEXT_FIELDS, "resident_cnt")
     return top_per_group(daily, ["crawl_date"], [F.desc("resident_cnt"), *ENTRY_ORDER], count)
 
 
@@ -39,7 +43,7 @@ def crawl_audit(pages: DataFrame) -> DataFrame:
     elements = parse_responses(pages).select("*", F.posexplode_outer("results").alias("position", "location"))
     once_per_response = F.coalesce("position", F.lit(0)) == 0
     entry = is_entry(F.col("location"))
-    by_outcome = {name: once_per_response & (F.col("outcome") == name) for name in ("failed", "broken", "empty", "good")}
+    by_outcome = {name: once_per_response & (F.col("outcome") == name) for name in OUTCOMES}
     pages_asked = F.count_distinct(F.when(once_per_response, F.col("page_no")))
     pages_received = F.count_distinct(F.when(by_outcome["good"], F.col("page_no")))
     return elements.groupBy("crawl_date").agg(

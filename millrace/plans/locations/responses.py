@@ -1,21 +1,25 @@
 """Turning landed responses into entries: elements of ``results`` that have an integer id and a residents list."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import in_periods
 from millrace.operators.execution import with_columns_once
 from millrace.operators.merging import pending_loads
 from millrace.operators.ranking import latest_per_key
 from millrace.sources import schemas
 from millrace.sources.parquet import read_parquet
+from millrace.sources.text import read_whole_files
 from millrace.sources.versioned import VersionedTable
 
 PAGE_COLUMNS = schemas.column_names(schemas.LOCATION_PAGES)
 LOCATION_TYPE = "struct<id bigint, name string, type string, dimension string, residents array<string>>"
 TEXT_FIELDS = ["name", "type", "dimension"]
 ENTRY_ORDER = ["fetched_at", "page_id", "position"]
+OUTCOMES = ("failed", "broken", "empty", "good")
 HTTP_OK = 200
 
 # The width of the text columns in the location tables.
@@ -24,8 +28,25 @@ MAX_TEXT_LENGTH = 100
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, PAGE_COLUMNS)
+def read_pages(spark: SparkSession, path: str, json_files: bool = False) -> DataFrame:
+    """Responses, from a Parquet table or from a folder in which each successful one landed as a JSON file.
+
+    A file counts as fetched when it was last modified, and the last number in its name is its page.
+    """
+    if not json_files:
+        return read_parquet(spark, path, PAGE_COLUMNS)
+    return read_whole_files(spark, path).select(
+        F.xxhash64("file_path").alias("page_id"),
+        F.col("modified_at").alias("fetched_at"),
+        F.regexp_extract("file_name", r"(\d+)\D*$", 1).try_cast("bigint").alias("page_no"),
+        F.lit(HTTP_OK).alias("status_code"),
+        F.col("text").alias("body"),
+    )
+
+
+def crawls_of(pages: DataFrame, days: Collection[date]) -> DataFrame:
+    """The responses that were fetched on the given days."""
+    return pages.where(in_periods(F.col("fetched_at"), days, "day"))
 
 
 def pending_crawls(table: VersionedTable, pages: DataFrame) -> dict[date, dict]:

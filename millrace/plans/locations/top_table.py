@@ -1,16 +1,16 @@
 """The table of locations that were among a day's three most populated."""
 
 import logging
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import EmptyInputError
-from millrace.functions.dates import in_period
 from millrace.operators.ranking import latest_per_key
 from millrace.plans.locations.reports import daily_top
-from millrace.plans.locations.responses import TEXT_FIELDS, fits_table, pending_crawls, read_pages
+from millrace.plans.locations.responses import TEXT_FIELDS, crawls_of, fits_table, pending_crawls, read_pages
 from millrace.sources.versioned import VersionedTable
 from millrace.sources.workspace import checkpoint
 
@@ -19,40 +19,40 @@ log = logging.getLogger(__name__)
 SCHEMA = "id string, name string, type string, dimension string, resident_cnt int, run_date date"
 
 
-def load_top_three(spark: SparkSession, pages_path: str, table_path: str, run_date: date) -> DataFrame:
+def load_top_three(
+    spark: SparkSession, pages_path: str, table_path: str, run_date: date, json_files: bool = False
+) -> DataFrame:
     """Upsert one day's three most populated locations. A day without entries fails and changes nothing."""
     table = VersionedTable(spark, table_path, SCHEMA)
-    pages = read_pages(spark, pages_path).where(in_period(F.col("fetched_at"), run_date, run_date + timedelta(days=1)))
-    _store_picks(table, checkpoint(daily_top(pages)), run_date)
+    if _make_runs(table, read_pages(spark, pages_path, json_files), {run_date: {}}):
+        raise EmptyInputError(f"The crawl of {run_date} has no entries")
     return table.read().drop("run_date")
 
 
-def backfill_top_three(spark: SparkSession, pages_path: str, table_path: str) -> DataFrame:
+def backfill_top_three(spark: SparkSession, pages_path: str, table_path: str, json_files: bool = False) -> DataFrame:
     """Make the daily run for every crawl day that is not loaded yet, oldest first; failed days are logged."""
     table = VersionedTable(spark, table_path, SCHEMA)
-    pages = read_pages(spark, pages_path)
-    pending = pending_crawls(table, pages)
-    if pending:
-        span = in_period(F.col("fetched_at"), min(pending), max(pending) + timedelta(days=1))
-        picks = checkpoint(daily_top(pages.where(span)))
-        for run_date, notes in pending.items():
-            try:
-                _store_picks(table, picks.where(F.col("crawl_date") == run_date), run_date, notes)
-            except EmptyInputError as error:
-                log.error("Run failed: %s", error)
+    pages = read_pages(spark, pages_path, json_files)
+    if pending := pending_crawls(table, pages):
+        for run_date in _make_runs(table, pages, pending):
+            log.error("The run of %s failed: its crawl has no entries", run_date)
     return table.read().drop("run_date")
 
 
-def _store_picks(table: VersionedTable, picks: DataFrame, run_date: date, notes: dict | None = None) -> None:
-    verdicts = picks.select("location_id", fits_table()).collect()
-    if not verdicts:
-        raise EmptyInputError(f"The crawl of {run_date} has no entries")
-    for location_id, fits in verdicts:
+def _make_runs(table: VersionedTable, pages: DataFrame, runs: Mapping[date, dict]) -> list[date]:
+    """Commit the picks of each date with that date's notes, and return the dates that have no entries."""
+    picks = checkpoint(daily_top(crawls_of(pages, runs)).withColumnRenamed("crawl_date", "run_date"))
+    verdicts = picks.select("run_date", "location_id", fits_table()).collect()
+    for run_date, location_id, fits in sorted(verdicts):
         if not fits:
             log.warning("Rejected location %s of %s: one of its texts is too long", location_id, run_date)
-    rows = picks.where(fits_table()).select(
-        F.col("location_id").cast("string").alias("id"), *TEXT_FIELDS, "resident_cnt", F.lit(run_date).alias("run_date")
-    )
-    # The table gains at most three rows a day, so it is rewritten whole. Repeating an old run undoes no newer one.
-    versions = table.read().withColumn("incoming", F.lit(False)).unionByName(rows.withColumn("incoming", F.lit(True)))
-    table.overwrite(latest_per_key(versions, ["id"], ["run_date", "incoming"]), notes=notes)
+
+    location_id = F.col("location_id").cast("string").alias("id")
+    rows = picks.where(fits_table()).select(location_id, *TEXT_FIELDS, "resident_cnt", "run_date")
+    dates_with_entries = sorted({verdict.run_date for verdict in verdicts})
+    for run_date in dates_with_entries:
+        incoming = rows.where(F.col("run_date") == run_date).withColumn("incoming", F.lit(True))
+        versions = table.read().withColumn("incoming", F.lit(False)).unionByName(incoming)
+        # The table gains at most three rows a day, so one task rewrites it. Repeating an old run undoes no newer one.
+        table.overwrite(latest_per_key(versions.coalesce(1), ["id"], ["run_date", "incoming"]), notes=runs[run_date])
+    return [run_date for run_date in runs if run_date not in dates_with_entries]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.ml.evaluation import evaluate
 from millrace.ml.registry import ModelRegistry
 from millrace.ml.scoring import score
+from millrace.ml.search import setting_columns
 from millrace.ml.task import Task
 from millrace.ml.tracking import RunLog
 from millrace.ml.training import Learner, fit_model
@@ -17,6 +18,7 @@ from millrace.operators.splits import random_split, train_and_test
 from millrace.sources.parquet import read_parquet
 
 MODEL_NAME = "passenger_survival"
+LOGGED_PARAMS = ("maxDepth", "maxBins", "minInfoGain")
 
 SURVIVAL_TASK = Task(
     key="passenger_id",
@@ -51,9 +53,7 @@ def fit_survival_model(spark: SparkSession, data_path: str, tracking_dir: str) -
         forest = fit.model.stages[-1]
         headline = {name: fit.metrics[name] for name in ("accuracy", "f1")}
         run.log_metrics(headline)
-        run.log_params(
-            {"max_depth": forest.getMaxDepth(), "max_bins": forest.getMaxBins(), "min_info_gain": forest.getMinInfoGain()}
-        )
+        run.log_params(setting_columns({name: forest.getOrDefault(name) for name in LOGGED_PARAMS}))
         run.log_model(fit.model)
     ModelRegistry(spark, tracking_dir).register(MODEL_NAME, run.run_id, run.model_path, headline["f1"])
     figures = [F.lit(value).cast("double").alias(name) for name, value in headline.items()]

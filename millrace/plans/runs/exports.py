@@ -65,7 +65,7 @@ def registered_versions(export: DataFrame) -> DataFrame:
 
 
 def promote_best_versions(spark: SparkSession, export_path: str, tracking_dir: str) -> DataFrame:
-    """Add an export's model versions to the registry, promote each model's best, and list the stages before and after."""
+    """Add an export's model versions to the registry, promote each model's best, and list old and new stages."""
     registry = ModelRegistry(spark, tracking_dir)
     registry.import_versions(registered_versions(read_parquet(spark, export_path)).distinct())
     before = registry.versions().select("run_id", "model_name", "model_version", F.col("stage").alias("old_stage"))

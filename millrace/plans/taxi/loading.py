@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_label
-from millrace.operators.execution import cached
+from millrace.operators.execution import in_parallel
 from millrace.operators.merging import append_new
 from millrace.plans.taxi import records
 from millrace.plans.taxi.records import REPORT_YEAR
@@ -12,11 +12,10 @@ from millrace.sources import schemas
 from millrace.sources.parquet import write_parquet
 from millrace.sources.versioned import VersionedTable
 
-TRIP_FIELDS = (
-    "pickup_at timestamp_ntz, payment_type string, pickup_zone int, trip_distance double, fare_amount double, "
-    "tip_amount double"
+TRIP_SCHEMA = (
+    "source_file string, line_id bigint, month string, pickup_at timestamp_ntz, payment_type string, "
+    "pickup_zone int, trip_distance double, fare_amount double, tip_amount double"
 )
-TRIP_SCHEMA = f"source_file string, line_id bigint, month string, {TRIP_FIELDS}"
 REJECT_SCHEMA = f"{schemas.TAXI_LINES}, reason string"
 
 
@@ -34,11 +33,11 @@ def load_trips(
     """
     trips = VersionedTable(spark, table_path, TRIP_SCHEMA, partition_by=F.col("month"))
     rejects = VersionedTable(spark, rejects_path, REJECT_SCHEMA)
-    everything = records.parse_records(records.read_lines(spark, lines_path, csv_files), year)
-    with cached(records.slimmed(everything, *schemas.column_names(TRIP_FIELDS))) as parsed:
-        valid = records.accepted(parsed).withColumn("month", month_label("pickup_at"))
-        append_new(rejects, records.rejected(parsed), "line_id", origin="source_file")
-        append_new(trips, valid, "line_id", origin="source_file")
+    parsed = records.parse_records(records.read_lines(spark, lines_path, csv_files), year)
+    valid = records.accepted(parsed).withColumn("month", month_label("pickup_at"))
+    # Parsing the lines once for each table costs less than keeping all of them in between.
+    loads = [(trips, valid), (rejects, records.rejected(parsed))]
+    in_parallel(spark, lambda load: append_new(*load, "line_id", origin="source_file"), loads)
     return trips.read()
 
 

@@ -79,12 +79,6 @@ def parse_records(lines: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     return with_trip_fields(lines.where(is_record()), year)
 
 
-def slimmed(records: DataFrame, *trip_fields: str) -> DataFrame:
-    """Records cut down for caching: only the named fields, and the text only of rejected lines."""
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    return records.withColumn("raw_line", rejected_text).select(*LINE_COLUMNS, *trip_fields, "reason")
-
-
 def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNull())
 

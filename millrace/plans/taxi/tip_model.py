@@ -13,8 +13,7 @@ from millrace.functions.dates import midnight
 from millrace.ml.evaluation import regression_metrics
 from millrace.ml.scoring import save_model
 from millrace.plans.taxi import records
-from millrace.sources.parquet import write_parquet
-from millrace.sources.workspace import run_folder
+from millrace.sources.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +50,7 @@ def fit_tip_model(
     spark: SparkSession, lines_path: str, model_path: str, cutoff: date = LAST_QUARTER, csv_files: bool = False
 ) -> DataFrame:
     """Learn card tips from the year's trips before ``cutoff``, save the model, and predict the remaining trips."""
-    parsed = card_trips(records.read_lines(spark, lines_path, csv_files), cutoff.year)
-    trips = write_parquet(parsed, run_folder(spark, "card_trips"))
+    trips = staged(card_trips(records.read_lines(spark, lines_path, csv_files), cutoff.year), "card_trips")
     earlier = F.col("pickup_at") < midnight(cutoff)
     history, later = trips.where(earlier), trips.where(~earlier)
     if history.isEmpty():

@@ -1,20 +1,11 @@
 """Tip reports over accepted trips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_label, month_start
 from millrace.functions.sketches import quantile_estimates
-from millrace.operators.execution import cached
-from millrace.plans.taxi.records import (
-    REPORT_YEAR,
-    accepted,
-    paid_by_card,
-    parse_records,
-    read_lines,
-    rejected,
-    slimmed,
-)
+from millrace.plans.taxi.records import LINE_COLUMNS, REPORT_YEAR, paid_by_card, parse_records, read_lines
 from millrace.sources.parquet import write_parquet
 from millrace.sources.text import write_sorted_csv
 from millrace.sources.workspace import checkpoint
@@ -23,10 +14,10 @@ CSV_HEADER = ["Month", "Payment type", "Tips average amount"]
 TIP_QUANTILES = {"p50": 0.5, "p95": 0.95}
 
 
-def monthly_tips(trips: DataFrame) -> DataFrame:
+def monthly_tips(trips: DataFrame, *further_keys: Column) -> DataFrame:
     """The number of trips and their mean tip per month and payment type."""
     return (
-        trips.groupBy(month_start("pickup_at").alias("month"), "payment_type")
+        trips.groupBy(month_start("pickup_at").alias("month"), "payment_type", *further_keys)
         .agg(F.count("*").alias("trips"), F.avg("tip_amount").alias("tips_average_amount"))
         .withColumn("month", month_label("month"))
     )
@@ -45,9 +36,11 @@ def publish_tip_report(
     The file shows two decimals; the returned means are unrounded.
     """
     records = parse_records(read_lines(spark, lines_path, csv_files), year)
-    with cached(slimmed(records, "pickup_at", "payment_type", "tip_amount")) as parsed:
-        write_parquet(rejected(parsed), rejects_path)
-        report = checkpoint(monthly_tips(accepted(parsed)).drop("trips"))
+    # Each rejected line is a group of its own, so one pass yields both outputs and no accepted line is ever stored.
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*LINE_COLUMNS, "reason")).alias("reject")
+    groups = checkpoint(monthly_tips(records, reject))
+    write_parquet(groups.where(F.col("reject").isNotNull()).select("reject.*"), rejects_path)
+    report = groups.where(F.col("reject").isNull()).select("month", "payment_type", "tips_average_amount")
     printed = report.select("month", "payment_type", F.expr("format_number(tips_average_amount, '0.00')"))
     write_sorted_csv(printed.toDF(*CSV_HEADER), report_path, order=CSV_HEADER[:2])
     return report

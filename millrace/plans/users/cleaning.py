@@ -23,8 +23,8 @@ def rule_violations(users: DataFrame, rules: Sequence[Rule] = standards.ROW_RULE
 def publish_clean_users(spark: SparkSession, data_path: str, result_path: str, quarantine_path: str) -> DataFrame:
     """Drop exact copies, publish the valid customers and quarantine the others. Cards are masked in both outputs."""
     users = read_parquet(spark, data_path, schemas.column_names(schemas.SHOP_USERS))
-    judged = with_violations(users.distinct(), standards.PUBLISHING_RULES)
+    masked = users.distinct().withColumn("hidden", mask_card(F.col("card_number"))).drop("card_number")
+    judged = with_violations(checkpoint(masked), standards.PUBLISHING_RULES)
     valid = F.array_size("violations") == 0
-    masked = checkpoint(judged.withColumn("hidden", mask_card(F.col("card_number"))).drop("card_number"))
-    write_parquet(masked.where(~valid), quarantine_path)
-    return write_parquet(masked.where(valid).select(*PUBLISHED_COLUMNS), result_path)
+    write_parquet(judged.where(~valid), quarantine_path)
+    return write_parquet(judged.where(valid).select(*PUBLISHED_COLUMNS), result_path)

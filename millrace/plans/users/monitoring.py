@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sketches import distinct_estimate, distinct_sketch
 from millrace.plans.users import standards
-from millrace.quality.checks import checks_from_json, verify
+from millrace.quality.checks import checks_from_json, require_no_errors, verify
 from millrace.quality.metrics import completeness, compliance, measure, size
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import read_parquet, write_parquet
@@ -35,12 +35,20 @@ def publish_metrics(
     return write_parquet(measure(read_parquet(spark, data_path, columns), metrics).as_table(), report_path)
 
 
-def publish_checks(spark: SparkSession, data_path: str, report_dir: str, checks_path: str | None = None) -> DataFrame:
-    """Run the standard checks, or those of a JSON file; write ``checks`` and the ``metrics`` behind them."""
+def publish_checks(
+    spark: SparkSession, data_path: str, report_dir: str, checks_path: str | None = None, fail_on_error: bool = False
+) -> DataFrame:
+    """Run the standard checks, or those of a JSON file; write ``checks`` and the ``metrics`` behind them.
+
+    With ``fail_on_error``, a failed check of level Error fails the job once both reports are written.
+    """
     checks = checks_from_json(StoragePath(spark, checks_path).read_text()) if checks_path else standards.CHECKS
     verification = verify(read_parquet(spark, data_path), checks).computed()
     write_parquet(verification.metrics(), f"{report_dir}/metrics")
-    return write_parquet(verification.results(), f"{report_dir}/checks")
+    results = write_parquet(verification.results(), f"{report_dir}/checks")
+    if fail_on_error:
+        require_no_errors(results)
+    return results
 
 
 def quality_by_city(users: DataFrame) -> DataFrame:

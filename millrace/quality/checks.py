@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import ChecksFailedError
 from millrace.functions.logic import all_of, sql_text
 from millrace.quality import metrics
 from millrace.quality.metrics import Measurement, Metric, quoted
@@ -157,6 +158,13 @@ def verify(rows: DataFrame, checks: Sequence[Check]) -> Verification:
     return Verification(checks, metrics.measure(rows, [metric for metric in wanted if metric not in errors]), errors)
 
 
+def require_no_errors(results: DataFrame) -> None:
+    """Raise if :meth:`Verification.results` holds a failed constraint of level Error."""
+    failed = results.where((F.col("check_level") == Level.ERROR.value) & (F.col("constraint_status") == "Failure"))
+    if messages := [row.constraint_message for row in failed.collect()]:
+        raise ChecksFailedError("; ".join(messages))
+
+
 def _analysis_error(rows: DataFrame, metric: Metric) -> str | None:
     try:
         metric.input_from(rows).agg(metric.value)

@@ -67,6 +67,11 @@ def value_occurrences(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(value.isNotNull()).groupBy(value).agg(F.count("*").alias("occurrences"))
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """:func:`value_occurrences` for the values that occur more than once."""
+    return value_occurrences(rows, column).where(F.col("occurrences") > 1)
+
+
 @dataclass(frozen=True)
 class Measurement:
     """The values of some metrics, as a DataFrame of one row."""
@@ -81,7 +86,7 @@ class Measurement:
     def as_table(self) -> DataFrame:
         """One row per metric: ``entity, instance, name, value``."""
         records = [
-            F.struct(F.lit(metric.entity), F.lit(metric.instance), F.lit(metric.name), self.value(metric).alias("value"))
+            F.struct(*map(F.lit, (metric.entity, metric.instance, metric.name)), self.value(metric).alias("value"))
             for metric in self.columns
         ]
         record_type = "struct<entity string, instance string, name string, value double>"

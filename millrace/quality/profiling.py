@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.logic import names_where
+from millrace.operators.skew import join_summary
+from millrace.quality.metrics import repeated_values
 from millrace.sources.local import local_frame
 
 
@@ -16,7 +18,8 @@ def column_profile(rows: DataFrame, quantities: Sequence[str] = ()) -> DataFrame
     count per column and value, which collapses frequent values before the shuffle.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot([], None, "column_name", "value")
+    as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    cells = as_text.unpivot([], None, "column_name", "value")
     value, occurrences = F.col("value"), F.col("count")
     number = F.when(F.col("column_name").isin(list(quantities)), value.try_cast("bigint"))
     length = F.when(F.col("column_name").isin(texts), F.char_length(value))
@@ -41,22 +44,25 @@ def column_profile(rows: DataFrame, quantities: Sequence[str] = ()) -> DataFrame
 
 
 def repeated_keys(rows: DataFrame, key: str, loaded_at: str) -> DataFrame:
-    """For each non-null key with several rows: how many differ, in which columns, and when they were loaded."""
-    versions = rows.where(F.col(key).isNotNull()).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    """For each non-null key with several rows: how many differ, in which columns, and when they were loaded.
+
+    The key column alone tells which keys repeat, so whole rows are compared only for those.
+    """
+    repeats = join_summary(rows, repeated_values(rows, key), key, "occurrences").where(F.col("occurrences") > 1)
     conflicts = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in sorted(set(rows.columns) - {key, loaded_at})
     }
     return (
-        versions.groupBy(key)
+        repeats.distinct()
+        .groupBy(key)
         .agg(
-            F.sum("_copies").alias("row_count"),
+            F.max("occurrences").alias("row_count"),
             F.count("*").alias("distinct_rows"),
             names_where(conflicts).alias("conflicting_columns"),
             F.min(loaded_at).alias(f"first_{loaded_at}"),
             F.max(loaded_at).alias(f"last_{loaded_at}"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 

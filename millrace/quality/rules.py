@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.logic import names_where
 from millrace.operators.skew import join_summary
-from millrace.quality.metrics import side_by_side, value_occurrences
+from millrace.quality.metrics import repeated_values, side_by_side
 
 CodeLists = Mapping[str, DataFrame]
 
@@ -47,12 +47,9 @@ class UniqueRule:
     name: str
     column: str
 
-    def repeated_values(self, rows: DataFrame) -> DataFrame:
-        return value_occurrences(rows, self.column).where(F.col("occurrences") > 1)
-
     def mark(self, rows: DataFrame, flag: str, code_lists: CodeLists) -> DataFrame:
-        joined = join_summary(rows, self.repeated_values(rows).toDF(self.column, flag), self.column, size=flag)
-        return joined.withColumn(flag, F.col(flag).isNotNull())
+        repeated = repeated_values(rows, self.column).toDF(self.column, flag)
+        return join_summary(rows, repeated, self.column, size=flag).withColumn(flag, F.col(flag).isNotNull())
 
 
 Rule = RowRule | ListedRule | UniqueRule
@@ -81,12 +78,14 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule], code_lists: CodeLis
     per_row = {rule: flag for rule, flag in flags.items() if not isinstance(rule, UniqueRule)}
     tallies = [F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in per_row.values())]
     repeats = [
-        rule.repeated_values(rows).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias(flag))
+        repeated_values(rows, rule.column).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias(flag))
         for rule, flag in flags.items()
         if rule not in per_row
     ]
     counts = side_by_side([_marked(rows, per_row, code_lists).agg(*tallies), *repeats])
-    records = [F.struct(F.lit(rule.name).alias("rule"), F.col(flag).alias("violations")) for rule, flag in flags.items()]
+    records = [
+        F.struct(F.lit(rule.name).alias("rule"), F.col(flag).alias("violations")) for rule, flag in flags.items()
+    ]
     return counts.select("row_count", F.inline(F.array(*records))).select(
         "rule",
         "violations",

@@ -53,14 +53,14 @@ class StoragePath:
     def read_text(self) -> str:
         return self.read_bytes().decode()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. Raises ``FileExistsError`` if it is there."""
         if self.exists():
             raise FileExistsError(self._text)
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):

@@ -42,12 +42,17 @@ def read_datasets(spark: SparkSession, data_dir: str, table: str, *datasets: str
     return [rows.where(F.col("dataset") == dataset) for dataset in datasets]
 
 
-def write_parquet(rows: DataFrame, path: str, *, replace: bool = True, single_file: bool = False) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, path: str, *, replace: bool = True, single_file: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write a result and return it as stored.
 
-    Without ``replace`` an existing path is an error and stays untouched. ``single_file`` sends the finished rows
-    through one writer and suits small reports only; the work before it stays parallel.
+    Without ``replace`` an existing path is an error and stays untouched. With ``partition_by`` only the partitions
+    that the rows fall into are replaced. ``single_file`` sends the finished rows through one writer and suits small
+    reports only; the work before it stays parallel.
     """
-    written = rows.repartition(1) if single_file else rows
-    written.write.mode("overwrite" if replace else "errorifexists").parquet(str(path))
+    writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite" if replace else "errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

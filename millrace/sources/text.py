@@ -1,42 +1,52 @@
-"""Line-oriented text inputs and CSV reports."""
+"""Text inputs, by line or by file, and CSV reports."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.sources.workspace import staged
+
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_id, source_file, line_no, raw_line``, numbering each file's lines from 1.
 
-    Large files are still read in parallel blocks: one pass counts the lines of each block, and a line's number
-    is its place in its block plus the lines of the blocks before. ``line_id`` is stable across reads and unique
-    within a file.
+    Large files are still read in parallel blocks: a line's number is its place in its block plus the lines of the
+    blocks before. ``line_id`` follows from the file's name and the line's number, so it is stable across reads.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(str(path)).select(
+    scanned = spark.read.text(str(path)).select(
         *(F.col(f"_metadata.{name}") for name in [*block, "file_name"]),
         F.col("value").alias("raw_line"),
         F.monotonically_increasing_id().alias("scan_position"),
     )
-    earlier_blocks = (
-        Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
+    # Where blocks are cut depends on the size of the cluster at that moment, so the files are scanned only once.
+    lines = staged(scanned, "numbered_lines")
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
     shifts = (
         lines.groupBy(*block)
         .agg(F.min("scan_position").alias("first_position"), F.count("*").alias("lines"))
         .select(*block, (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
     line_no = F.col("scan_position") + F.col("shift")
-    return lines.join(shifts, block).select(
-        F.xxhash64("file_path").bitwiseXOR(line_no).alias("line_id"),
+    return lines.join(staged(shifts, "line_shifts"), block).select(
+        F.xxhash64("file_name").bitwiseXOR(line_no).alias("line_id"),
         F.col("file_name").alias("source_file"),
         line_no.alias("line_no"),
         "raw_line",
     )
 
 
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file under a folder, for small documents: ``file_path, file_name, modified_at, text``."""
+    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("text"),
+    )
+
+
 def write_sorted_csv(report: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a small report as one sorted CSV file with a header, replacing an earlier one."""
     report.repartition(1).sortWithinPartitions(*order).write.csv(str(path), mode="overwrite", header=True)

@@ -7,10 +7,12 @@ folders that now make up the table, has been published::
     TABLE/data/<write id>/part=2023-01/*.parquet
     TABLE/versions/0000000007.json
 
-Folders of a stopped write are never listed and so never read. A table has one writer at a time.
+Folders of a stopped write are never listed and so never read. A table has one writing job at a time, whose
+threads may share one ``VersionedTable``.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -20,11 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.errors import JobError
 from millrace.sources.files import StoragePath
 from millrace.sources.local import local_frame
 
 _PARTITION_COLUMN = "part"
-_DEFAULT_PARTITION = "default"
+
+# Spark's folder name for a null partition value. An unpartitioned table keeps all its rows there.
+_DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Every task writes a file to every partition it has rows for. Beyond this many, one more shuffle is cheaper.
+_MAX_FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -47,14 +55,13 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None):
         self.spark = spark
         self._root = StoragePath(spark, path)
-        self._partition = F.lit(_DEFAULT_PARTITION)
-        if partition_by is not None:
-            self._partition = F.coalesce(partition_by.cast("string"), self._partition)
+        self._partition = F.lit(None).cast("int") if partition_by is None else partition_by
+        self._publishing = threading.Lock()
         self.version = _newest_version(self._root)
         if self.version is None:
             self._publish(Version(0, schema))
         elif StructType.fromDDL(self.version.schema) != StructType.fromDDL(schema):
-            raise ValueError(f"{path} holds a table with another schema: {self.version.schema}")
+            raise JobError(f"{path} holds a table with another schema: {self.version.schema}")
 
     @property
     def partitions(self) -> set[str]:
@@ -71,7 +78,8 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
-        return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
+        values = rows.select(self._partition.alias(_PARTITION_COLUMN)).distinct()
+        return {name or _DEFAULT_PARTITION for (name,) in values.selectExpr(f"string({_PARTITION_COLUMN})").collect()}
 
     def changed_since(self, version_number: int) -> set[str]:
         """The partitions that were added, rewritten or emptied after the given version."""
@@ -82,15 +90,19 @@ class VersionedTable:
         """In one step, empty the partitions in ``replacing``, add the rows and update the notes."""
         write_folder = f"data/{uuid.uuid4().hex}"
         target = self._root / write_folder
-        typed = rows.to(StructType.fromDDL(self.version.schema))
-        typed.withColumn(_PARTITION_COLUMN, self._partition).write.partitionBy(_PARTITION_COLUMN).parquet(str(target))
-
-        folders = {name: list(kept) for name, kept in self.version.folders.items() if name not in replacing}
-        for name in target.names():
-            column, _, partition = name.partition("=")
-            if column == _PARTITION_COLUMN:
-                folders.setdefault(unquote(partition), []).append(f"{write_folder}/{name}")
-        self._publish(Version(self.version.number + 1, self.version.schema, folders, {**self.notes, **(notes or {})}))
+        placed = rows.to(StructType.fromDDL(self.version.schema)).withColumn(_PARTITION_COLUMN, self._partition)
+        if len(replacing) > _MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", _PARTITION_COLUMN)
+        placed.write.partitionBy(_PARTITION_COLUMN).parquet(str(target))
+
+        with self._publishing:
+            folders = {name: list(kept) for name, kept in self.version.folders.items() if name not in replacing}
+            for name in target.names():
+                column, _, partition = name.partition("=")
+                if column == _PARTITION_COLUMN:
+                    folders.setdefault(unquote(partition), []).append(f"{write_folder}/{name}")
+            updated_notes = {**self.notes, **(notes or {})}
+            self._publish(Version(self.version.number + 1, self.version.schema, folders, updated_notes))
 
     def overwrite(self, rows: DataFrame, *, notes: Mapping | None = None) -> None:
         """Replace all rows in one step; the new ones may be computed from :meth:`read`."""
@@ -103,19 +115,19 @@ class VersionedTable:
             self.commit(self.read(scattered), replacing=scattered)
 
     def _publish(self, version: Version) -> None:
-        _version_file(self._root, version.number).publish_text(json.dumps(asdict(version)))
+        _version_file(self._root, version.number).publish(json.dumps(asdict(version)).encode())
         self.version = version
 
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of an existing table, for consumers that do not know its schema."""
-    root = StoragePath(spark, path)
+def read_versioned(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read the current rows of a table that a job maintains."""
+    root = StoragePath(spark, table_path)
     return _read_version(spark, root, _existing_version(root), None)
 
 
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """Data folders that the current version does not use; they can expire once no job is using the table."""
-    root = StoragePath(spark, path)
+def superseded_folders(spark: SparkSession, table_path: str) -> DataFrame:
+    """List the data folders that a table's current version does not use. They can expire once no job is running."""
+    root = StoragePath(spark, table_path)
     in_use = {folder for folders in _existing_version(root).folders.values() for folder in folders}
     written = [
         f"data/{write}/{name}"
@@ -123,7 +135,8 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
         for name in (root / f"data/{write}").names()
         if name.startswith(f"{_PARTITION_COLUMN}=")
     ]
-    return [f"{root}/{folder}" for folder in written if folder not in in_use]
+    unused = [{"folder": f"{root}/{folder}"} for folder in written if folder not in in_use]
+    return local_frame(spark, unused, "folder string")
 
 
 def _version_file(root: StoragePath, number: int) -> StoragePath:
@@ -142,7 +155,7 @@ def _newest_version(root: StoragePath) -> Version | None:
 def _existing_version(root: StoragePath) -> Version:
     version = _newest_version(root)
     if version is None:
-        raise FileNotFoundError(f"{root} holds no versioned table")
+        raise JobError(f"{root} holds no versioned table")
     return version
 
 

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.parquet import write_parquet
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,3 +34,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`checkpoint` for rows as many as the input: as Parquet, so that later reads skip columns and rows."""
+    return write_parquet(rows, run_folder(rows.sparkSession, name), replace=False, partition_by=partition_by)

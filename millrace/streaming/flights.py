@@ -23,7 +23,9 @@ DASHBOARD = (
     "airline_name string, correct_count bigint, diverted_count bigint, cancelled_count bigint, avg_distance double, "
     "avg_air_time double"
 )
-DASHBOARD_SUMS = "flights bigint, distance_sum bigint, distance_count bigint, air_time_sum bigint, air_time_count bigint"
+DASHBOARD_SUMS = (
+    "flights bigint, distance_sum bigint, distance_count bigint, air_time_sum bigint, air_time_count bigint"
+)
 
 DEPARTURE_REPORT = (
     "loaded_at timestamp_ntz, flight_id bigint, origin_airport string, scheduled_departure timestamp_ntz, "

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.execution import cached
 from millrace.plans.locations.catalog import open_catalog, upsert_entries
-from millrace.plans.locations.responses import TEXT_FIELDS, entries_of, parse_responses, unreadable
+from millrace.plans.locations.responses import TEXT_FIELDS, entries_of, fits_table, parse_responses, unreadable
 from millrace.sources import schemas
 from millrace.sources.parquet import write_parquet
 from millrace.streaming.runtime import arriving_files, run_streams
@@ -17,16 +17,18 @@ def follow_locations(
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
-    """Upsert each batch into the table ``catalog``; bad responses go to ``unreadable``, over-long entries to ``rejects``.
+    """Upsert each batch of responses into the table ``catalog``.
 
-    A repeated batch replaces its own side outputs and merges to the same rows, so no batch bookkeeping is needed.
+    Failed and broken responses go to ``unreadable``, over-long entries to ``rejects``. A repeated batch replaces
+    its own side outputs and merges to the same rows, so no batch bookkeeping is needed.
     """
     catalog = open_catalog(spark, f"{output_dir}/catalog")
 
     def apply_batch(pages: DataFrame, batch_id: int) -> None:
         with cached(parse_responses(pages)) as responses:
             write_parquet(unreadable(responses), f"{output_dir}/unreadable/batch={batch_id}")
-            upsert_entries(catalog, entries_of(responses), f"{output_dir}/rejects/batch={batch_id}")
+            write_parquet(entries_of(responses).where(~fits_table()), f"{output_dir}/rejects/batch={batch_id}")
+            upsert_entries(catalog, entries_of(responses))
 
     landed = arriving_files(spark, pages_path, schemas.LOCATION_PAGES, files_per_batch)
     run_streams(output_dir, keep_running, catalog=landed.writeStream.foreachBatch(apply_batch))

@@ -46,7 +46,8 @@ class ChangeLog:
         """Take in a batch and return its signed changes; a repeated batch gets the same ones again."""
         if is_new_batch(self._table, batch_id):
             self._table.compact(min_folders=BATCHES_PER_SEGMENT)
-            self._table.commit(self._changes(rows).withColumn("batch_id", F.lit(batch_id)), notes={"batch_id": batch_id})
+            changes = self._changes(rows).withColumn("batch_id", F.lit(batch_id))
+            self._table.commit(changes, notes={"batch_id": batch_id})
         return self._table.read([str(batch_id // BATCHES_PER_SEGMENT)]).where(F.col("batch_id") == batch_id)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
