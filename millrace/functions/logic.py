@@ -1,6 +1,7 @@
 """Combinators for conditions and small literal lookups."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -25,6 +26,11 @@ def decode(code: Column, labels: Mapping) -> Column:
 
 
 def sql_text(value: str) -> str:
-    """Text as an SQL expression. Backslashes are spelt ``chr(92)``, since dialects disagree on whether they escape."""
+    """Text as an SQL expression.
+
+    Backslashes and dollar signs are spelt with ``chr``: dialects disagree on whether the first escapes, and Spark
+    reads ``${...}`` as a variable even inside quotes.
+    """
     literal = "'" + value.replace("'", "''") + "'"
-    return "(" + literal.replace("\\", "' || chr(92) || '") + ")" if "\\" in value else literal
+    spelt = re.sub(r"[\\$]", lambda sign: f"' || chr({ord(sign[0])}) || '", literal)
+    return literal if spelt == literal else f"({spelt})"

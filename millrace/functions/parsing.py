@@ -31,7 +31,7 @@ def split_csv(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def csv_field(fields: Column, position: int) -> Column:
+def csv_field(fields: Column, position: Column | int) -> Column:
     """The unquoted field at a position counted from 0, or null if the record is shorter."""
     field = F.get(fields, position)
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))

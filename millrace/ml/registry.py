@@ -55,7 +55,11 @@ def with_best_promoted(versions: DataFrame) -> DataFrame:
 
 
 class ModelRegistry:
-    """The registry of a tracking folder. Every change is one commit, so stages move together or not at all."""
+    """The registry of a tracking folder.
+
+    A version that enters Production archives those that were there. Every change is one commit, so stages move
+    together or not at all.
+    """
 
     def __init__(self, spark: SparkSession, tracking_dir: str):
         self._table = VersionedTable(spark, f"{tracking_dir}/registry", VERSION_SCHEMA)
@@ -79,7 +83,8 @@ class ModelRegistry:
             f1=f1,
             model_path=model_path,
         )
-        self._table.commit(local_frame(self._table.spark, [version.asDict()], VERSION_SCHEMA))
+        added = local_frame(self._table.spark, [version.asDict()], VERSION_SCHEMA)
+        self._table.overwrite(_with_stages(self.versions().union(added), name, {version.model_version: stage}))
         return version
 
     def import_versions(self, versions: DataFrame) -> None:
@@ -98,13 +103,11 @@ class ModelRegistry:
         return version
 
     def set_stages(self, name: str, stages: Mapping[int, str]) -> None:
-        """Move versions to new stages. A version that enters Production archives those that were there."""
+        """Move versions of a model to new stages."""
         version = F.col("model_version")
         if self.versions(name).where(version.isin(*stages)).select(version).distinct().count() < len(stages):
             raise ModelNotFoundError(f"Model {name} lacks one of the versions {sorted(stages)}")
-        displaced = F.when((F.col("stage") == PRODUCTION) & F.lit(PRODUCTION in stages.values()), ARCHIVED)
-        moved = F.when(F.col("model_name") == name, F.coalesce(decode(version, stages), displaced))
-        self._table.overwrite(self.versions().withColumn("stage", F.coalesce(moved, "stage")))
+        self._table.overwrite(_with_stages(self.versions(), name, stages))
 
     def promote_best(self) -> None:
         """Apply :func:`with_best_promoted` to all models."""
@@ -116,3 +119,9 @@ def set_model_stage(spark: SparkSession, tracking_dir: str, name: str, version:
     registry = ModelRegistry(spark, tracking_dir)
     registry.set_stages(name, {version: stage})
     return registry.versions(name)
+
+
+def _with_stages(versions: DataFrame, name: str, stages: Mapping[int, str]) -> DataFrame:
+    displaced = F.when((F.col("stage") == PRODUCTION) & F.lit(PRODUCTION in stages.values()), ARCHIVED)
+    moved = F.when(F.col("model_name") == name, F.coalesce(decode(F.col("model_version"), stages), displaced))
+    return versions.withColumn("stage", F.coalesce(moved, "stage"))

@@ -1,6 +1,6 @@
 """Saving, loading and applying fitted pipelines. Scoring is a plain projection: it refits and shuffles nothing."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,8 @@ from millrace.functions.logic import all_of
 from millrace.functions.numeric import is_finite
 from millrace.ml.task import Task
 
+_OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
+
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save all stages, and so the category codes, replacing an earlier model."""
@@ -37,6 +39,12 @@ def can_score(model: PipelineModel) -> Column:
     return all_of([*known, *(is_finite(F.col(name)) for name in _assembled_columns(model))])
 
 
+def with_outputs(predictor: Model, vectors: DataFrame, **columns: str) -> DataFrame:
+    """Add only the named ones of a predictor's outputs, such as ``predictionCol="guess"``."""
+    names = [name for name in _OUTPUT_PARAMS if predictor.hasParam(name)]
+    return predictor.transform(vectors, {predictor.getParam(name): columns.get(name, "") for name in names})
+
+
 def positive_probability() -> Column:
     """The chance of class 1 in a classifier's output."""
     return vector_to_array(F.col("probability"))[1]

@@ -1,9 +1,8 @@
 """Grid search by a validation share or by cross-validation.
 
-All candidates of all families are fitted side by side to one prepared training set, and those of a family are scored
-together in one pass over a fold. Folds are drawn from row keys, so every candidate sees the same ones, also after
-a task is retried. MLlib's own tuners would encode the rows and scan the fold again for every candidate, and report
-only one averaged metric.
+MLlib's own tuners encode the rows, fit a model and scan the fold once for every setting. Here the rows are encoded
+once, settings that are part of a larger model share its fit, all fits run side by side, and a fit's settings are
+scored in one pass. Folds are drawn from row keys, so every setting sees the same ones, also after a task is retried.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,21 +11,24 @@ from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import NothingToLearnError
 from millrace.ml.evaluation import task_metrics
+from millrace.ml.nested import with_shallow_predictions, with_staged_predictions
+from millrace.ml.scoring import with_outputs
 from millrace.ml.task import Task
 from millrace.ml.training import Learner, TrainingSet
-from millrace.ml.trees import with_staged_predictions
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw
 
 VALIDATION_SHARE = 0.2
 
 _LOWER_IS_BETTER = {"rmse", "error_rate"}
-_CLASS_SCORE_OUTPUTS = ("rawPredictionCol", "probabilityCol")
+_GROWN_BY_LEVEL = (DecisionTreeClassifier, DecisionTreeRegressor, RandomForestClassifier, RandomForestRegressor)
 _COLUMN_NAMES = {
     "maxDepth": "max_depth",
     "maxBins": "max_bins",
@@ -90,16 +92,12 @@ def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Co
     if any(rest.size in (0, data.size) for rest in outside):
         raise NothingToLearnError(f"{data.size} usable rows are too few to both learn and validate")
 
-    contests = list(product(families, range(len(folds))))
-    fits = [_Fit(family, fold, settings) for family, fold in contests for settings in _shared_fits(family)]
-    fits.sort(key=lambda fit: fit.passes, reverse=True)
-    models = in_parallel(spark, lambda fit: outside[fit.fold].fit(fit.learner), fits)
-
-    def judge(contest: tuple[Family, int]) -> list[Trial]:
-        entrants = [(fit, model) for fit, model in zip(fits, models) if (fit.family, fit.fold) == contest]
-        return _score_together(entrants, data.vectors.where(folds[contest[1]]), data.task)
+    def run(fit: _Fit) -> list[Trial]:
+        return fit.trials(outside[fit.fold].fit(fit.learner), data.vectors.where(folds[fit.fold]), data.task)
 
-    return [trial for trials in in_parallel(spark, judge, contests) for trial in trials]
+    fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold, data.task)]
+    fits.sort(key=lambda fit: fit.passes, reverse=True)
+    return [trial for trials in in_parallel(spark, run, fits) for trial in trials]
 
 
 def mean_score(trials: Sequence[Trial], family: Family, setting: dict, metric: str) -> float:
@@ -125,7 +123,7 @@ def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column],
 
 @dataclass(frozen=True)
 class _Fit:
-    """One model to fit outside a fold. It has the last of ``settings`` and can stand in for the others."""
+    """One model to fit outside a fold. It has the last of ``settings`` and contains the models of the others."""
 
     family: Family
     fold: int
@@ -140,31 +138,29 @@ class _Fit:
         """Roughly how often the rows are read. Starting the longest fits first keeps them off the end of a search."""
         return self.learner.params.get("maxDepth", 1) * self.learner.params.get("maxIter", 1)
 
+    def trials(self, model: Model, held_out: DataFrame, task: Task) -> list[Trial]:
+        settings = {f"_setting_{place}": setting for place, setting in enumerate(self.settings)}
+        if len(settings) == 1:
+            predicted = with_outputs(model, held_out, predictionCol="_setting_0")
+        else:
+            param = _nesting_param(self.learner, task)
+            predict = with_staged_predictions if self.learner.is_boosting else with_shallow_predictions
+            predicted = predict(model, held_out, {name: setting[param] for name, setting in settings.items()})
+        stacked = predicted.unpivot(task.label, list(settings), "setting", "prediction")
+        measured = [row.asDict() for row in sorted(task_metrics(stacked, task, by=["setting"]).collect())]
+        return [Trial(self.family.name, settings[metrics.pop("setting")], self.fold, metrics) for metrics in measured]
 
-def _shared_fits(family: Family) -> list[list[dict]]:
-    """Group the settings that one fit can score, the one to fit last.
 
-    A boosted model's first trees are exactly the model with fewer iterations, so only the longest is fitted.
-    """
-    if not family.learner.is_boosting or "maxIter" not in family.grid:
-        return [[setting] for setting in family.settings]
+def _nesting_param(learner: Learner, task: Task) -> str | None:
+    """The parameter, if any, whose smaller values give models that the one of its largest value contains."""
+    if learner.is_boosting:
+        return "maxIter"
+    return "maxDepth" if learner.estimator in _GROWN_BY_LEVEL and task.classes in (None, 2) else None
+
+
+def _fits(family: Family, fold: int, task: Task) -> list[_Fit]:
+    param = _nesting_param(family.learner, task)
     groups: dict[tuple, list[dict]] = {}
-    for setting in sorted(family.settings, key=lambda setting: setting["maxIter"]):
-        groups.setdefault(tuple(value for name, value in setting.items() if name != "maxIter"), []).append(setting)
-    return list(groups.values())
-
-
-def _score_together(entrants: Sequence[tuple[_Fit, Model]], held_out: DataFrame, task: Task) -> list[Trial]:
-    rows, candidates = held_out, {}
-    for fit, model in entrants:
-        outputs = {f"_candidate_{len(candidates) + place}": setting for place, setting in enumerate(fit.settings)}
-        candidates |= {name: (fit.family.name, setting, fit.fold) for name, setting in outputs.items()}
-        if len(outputs) == 1:
-            unused = {model.getParam(name): "" for name in _CLASS_SCORE_OUTPUTS if model.hasParam(name)}
-            rows = model.transform(rows, {model.predictionCol: next(iter(outputs)), **unused})
-        else:
-            rows = with_staged_predictions(model, rows, {name: setting["maxIter"] for name, setting in outputs.items()})
-    stacked = rows.unpivot(task.label, list(candidates), "candidate", "prediction")
-    measured = [row.asDict() for row in task_metrics(stacked, task, by=["candidate"]).collect()]
-    by_candidate = {metrics.pop("candidate"): metrics for metrics in measured}
-    return [Trial(*candidate, by_candidate[name]) for name, candidate in candidates.items()]
+    for setting in sorted(family.settings, key=lambda setting: setting.get(param, 0)):
+        groups.setdefault(tuple(value for name, value in setting.items() if name != param), []).append(setting)
+    return [_Fit(family, fold, settings) for settings in groups.values()]

@@ -19,7 +19,7 @@ from millrace.sources.workspace import checkpoint
 
 # Learners make hundreds of short passes. Below the first size a task costs more to schedule than to run; the
 # second keeps a partition that a learner caches to a few hundred megabytes.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -1,35 +1,17 @@
-"""Looking inside tree models: predictions after each boosting iteration, and a tree's leaves as SQL rules."""
+"""A decision tree's leaves as SQL rules."""
 
 import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.functions.logic import sql_text
 from millrace.ml.scoring import model_features, model_vocabulary
-from millrace.operators.execution import with_columns_once
 
 _BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?([^})]*)\}?\)")
 _LEAF = re.compile(r" +Predict: ")
 
 
-def with_staged_predictions(model: GBTClassificationModel, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
-    """Add a column for each of ``outputs``: the class that the given number of the model's first trees predict."""
-    weights = list(model.treeWeights)[: max(outputs.values())]
-    with_trees = vectors
-    for number, tree in enumerate(model.trees[: len(weights)]):
-        with_trees = tree.setPredictionCol(f"_tree_{number}").transform(with_trees)
-    votes = F.expr(f"array({', '.join(f'{weight!r}D * _tree_{number}' for number, weight in enumerate(weights))})")
-    predictions = [
-        F.expr(f"double(aggregate(slice(_votes, 1, {count}), 0D, (margin, vote) -> margin + vote) > 0)").alias(name)
-        for name, count in outputs.items()
-    ]
-    return with_columns_once(with_trees, _votes=votes).select(*vectors.columns, *predictions)
-
-
 def leaf_rules(model: PipelineModel) -> list[str]:
     """One SQL condition on the raw columns for each leaf of a decision tree pipeline, from left to right.
 

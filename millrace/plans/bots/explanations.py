@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.ml.training import fit_if_possible, fit_model
-from millrace.ml.trees import leaf_rules
+from millrace.ml.tree_rules import leaf_rules
 from millrace.plans.bots.models import BOT_TASK, READABLE_TREE, RIDGE_LOGISTIC
 from millrace.sources.local import local_frame
 

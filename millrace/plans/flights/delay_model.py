@@ -21,17 +21,23 @@ log = logging.getLogger(__name__)
 DELAYED_AFTER_MINUTES = 15
 INPUTS = ("scheduled_departure", "day_of_week", "airline", "origin_airport")
 
-# An unknown value is a category of its own.
+# A null is a category of its own. The prefix also names empty text, which the one-hot encoder would refuse.
 CATEGORIES = {
-    "weekday": "coalesce(string(day_of_week), '?')",
-    "carrier": "coalesce(airline, '?')",
-    "origin": "coalesce(origin_airport, '?')",
-    "hour_slot": "string(hour(scheduled_departure))",
+    name: f"coalesce('is ' || {value}, 'unknown')"
+    for name, value in {
+        "weekday": "day_of_week",
+        "carrier": "airline",
+        "origin": "origin_airport",
+        "hour_slot": "hour(scheduled_departure)",
+    }.items()
 }
 
 # The ridge penalty in units of flights: it holds back rare categories and fades as evidence grows.
 PRIOR_WEIGHT = 4.0
 
+# MLlib's default takes twice the passes and ranks flights no better.
+SOLVER_TOLERANCE = 1e-3
+
 
 def labelled_flights(flights: DataFrame) -> DataFrame:
     """Current flights with a known time and delay, and whether they were ``delayed``."""
@@ -59,7 +65,11 @@ def learn_delays(history: DataFrame) -> PipelineModel | None:
         OneHotEncoder(inputCols=codes, outputCols=indicators),
         VectorAssembler(inputCols=["hour", *indicators], outputCol="features"),
         LogisticRegression(
-            labelCol="delayed", weightCol="flights", regParam=PRIOR_WEIGHT / flights, standardization=False
+            labelCol="delayed",
+            weightCol="flights",
+            regParam=PRIOR_WEIGHT / flights,
+            standardization=False,
+            tol=SOLVER_TOLERANCE,
         ),
     ]
     return PipelineModel([derive, *Pipeline(stages=stages).fit(cells).stages])

@@ -4,10 +4,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.ml.nested import with_staged_predictions
 from millrace.ml.scoring import can_score, score_labelled
 from millrace.ml.task import Task
 from millrace.ml.training import fit_model
-from millrace.ml.trees import with_staged_predictions
 from millrace.plans.insurance.models import ACCIDENT_TASK, SHALLOW_BOOSTING
 from millrace.sources.local import local_frame
 from millrace.sources.workspace import checkpoint

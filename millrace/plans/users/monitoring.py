@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sketches import distinct_estimate, distinct_sketch
 from millrace.plans.users import standards
 from millrace.quality.checks import checks_from_json, require_no_errors, verify
-from millrace.quality.metrics import completeness, compliance, measure, size
+from millrace.quality.metrics import completeness, compliance, measure, metric_table, size
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import read_parquet, write_parquet
 from millrace.sources.versioned import VersionedTable
@@ -32,7 +32,7 @@ def publish_metrics(
 ) -> DataFrame:
     """Measure the size, the completeness of the columns and the share of rows that meet each named SQL condition."""
     metrics = [size(), *map(completeness, columns), *(compliance(name, text) for name, text in conditions.items())]
-    return write_parquet(measure(read_parquet(spark, data_path, columns), metrics).as_table(), report_path)
+    return write_parquet(metric_table(spark, measure(read_parquet(spark, data_path, columns), metrics)), report_path)
 
 
 def publish_checks(
@@ -43,7 +43,7 @@ def publish_checks(
     With ``fail_on_error``, a failed check of level Error fails the job once both reports are written.
     """
     checks = checks_from_json(StoragePath(spark, checks_path).read_text()) if checks_path else standards.CHECKS
-    verification = verify(read_parquet(spark, data_path), checks).computed()
+    verification = verify(read_parquet(spark, data_path), checks)
     write_parquet(verification.metrics(), f"{report_dir}/metrics")
     results = write_parquet(verification.results(), f"{report_dir}/checks")
     if fail_on_error:

@@ -2,22 +2,27 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.errors import ChecksFailedError
-from millrace.functions.logic import all_of, sql_text
+from millrace.errors import ChecksFailedError, JobError
+from millrace.functions.logic import sql_text
 from millrace.quality import metrics
-from millrace.quality.metrics import Measurement, Metric, quoted
-from millrace.sources.workspace import checkpoint
+from millrace.quality.metrics import Measurements, Metric, quoted
+from millrace.sources.local import local_frame
 
 # SQL text over a column named ``value``, or a function from that column to a condition.
 Assertion = str | Callable[[Column], Column]
 
+RESULT_SCHEMA = (
+    "check_name string, check_level string, check_status string, constraint_name string, constraint_status string, "
+    "value double, constraint_message string"
+)
+
 _ALL_ROWS = "value = 1"
 
 
@@ -36,11 +41,10 @@ class Constraint:
     metric: Metric
     assertion: Assertion = _ALL_ROWS
 
-    def holds(self) -> Column:
-        """Whether the column ``value`` satisfies the assertion."""
-        value = F.col("value")
-        condition = F.expr(self.assertion) if isinstance(self.assertion, str) else self.assertion(value)
-        return value.isNotNull() & condition.eqNullSafe(True)
+    @property
+    def condition(self) -> Column:
+        """The assertion, applied to a column named ``value``."""
+        return F.expr(self.assertion) if isinstance(self.assertion, str) else self.assertion(F.col("value"))
 
 
 @dataclass(frozen=True)
@@ -95,67 +99,72 @@ def checks_from_json(text: str) -> list[Check]:
     def constraint(kind: str, **arguments) -> Constraint:
         return _CONSTRAINT_KINDS[kind](**arguments)
 
-    return [
-        Check(check["name"], Level(check["level"]), [constraint(**entry) for entry in check["constraints"]])
-        for check in json.loads(text)
-    ]
+    try:
+        return [
+            Check(check["name"], Level(check["level"]), [constraint(**entry) for entry in check["constraints"]])
+            for check in json.loads(text)
+        ]
+    except (KeyError, TypeError, ValueError) as error:
+        raise JobError(f"The checks cannot be read: {error!r}") from error
 
 
 @dataclass(frozen=True)
 class Verification:
     """The outcome of running checks. ``errors`` explains the metrics that do not apply to the data."""
 
+    spark: SparkSession
     checks: Sequence[Check]
-    measurement: Measurement
+    measured: Measurements
     errors: dict[Metric, str]
 
-    def computed(self) -> "Verification":
-        """Measure now, so that :meth:`results` and :meth:`metrics` do not each scan the data."""
-        return replace(self, measurement=replace(self.measurement, row=checkpoint(self.measurement.row)))
-
     def metrics(self) -> DataFrame:
         """The metrics behind the checks: ``entity, instance, name, value``."""
-        return self.measurement.as_table()
+        return metrics.metric_table(self.spark, self.measured)
 
     def results(self) -> DataFrame:
         """One row per constraint with its value, status and message, and the status of its check."""
-        judged, records = self.measurement.row, []
-        for check in self.checks:
-            flags = [f"holds_{len(records) + place}" for place in range(len(check.constraints))]
-            check_status = F.when(all_of(map(F.col, flags)), "Success").otherwise(str(check.level))
-            for constraint, flag in zip(check.constraints, flags):
-                value = self.measurement.value(constraint.metric)
-                judged = judged.withColumn("value", value).withColumn(flag, constraint.holds())
-                records.append(
-                    F.struct(
-                        F.lit(check.name).alias("check_name"),
-                        F.lit(str(check.level)).alias("check_level"),
-                        check_status.alias("check_status"),
-                        F.lit(constraint.name).alias("constraint_name"),
-                        F.when(F.col(flag), "Success").otherwise("Failure").alias("constraint_status"),
-                        value.alias("value"),
-                        F.when(F.col(flag), "").otherwise(self._complaint(constraint)).alias("constraint_message"),
-                    )
-                )
-        return judged.select(F.inline(F.array(*records)))
-
-    def _complaint(self, constraint: Constraint) -> Column:
+        holds = self._verdicts()
+        rows = [
+            {
+                "check_name": check.name,
+                "check_level": check.level.value,
+                "check_status": "Success" if all(map(holds.get, check.constraints)) else check.level.value,
+                "constraint_name": constraint.name,
+                "constraint_status": "Success" if holds[constraint] else "Failure",
+                "value": self.measured.get(constraint.metric),
+                "constraint_message": "" if holds[constraint] else self._complaint(constraint),
+            }
+            for check in self.checks
+            for constraint in check.constraints
+        ]
+        return local_frame(self.spark, rows, RESULT_SCHEMA)
+
+    def _verdicts(self) -> dict[Constraint, bool]:
+        constraints = [constraint for check in self.checks for constraint in check.constraints]
+        values = [{"place": place, "value": self.measured.get(each.metric)} for place, each in enumerate(constraints)]
+        verdict = F.get(F.array(*(constraint.condition for constraint in constraints)), "place")
+        judged = local_frame(self.spark, values, "place int, value double").select("place", "value", verdict)
+        return {constraints[place]: value is not None and bool(holds) for place, value, holds in judged.collect()}
+
+    def _complaint(self, constraint: Constraint) -> str:
         metric = constraint.metric
         subject = f"{metric.name}({metric.instance})"
         if metric in self.errors:
-            return F.lit(f"{subject} cannot be measured: {self.errors[metric]}")
+            return f"{subject} cannot be measured: {self.errors[metric]}"
+        if self.measured[metric] is None:
+            return f"{subject} is undefined"
         expectation = constraint.assertion if isinstance(constraint.assertion, str) else "the assertion"
-        value = F.coalesce(self.measurement.value(metric).cast("string"), F.lit("undefined"))
-        return F.concat(F.lit(f"{subject} is "), value, F.lit(f", which does not satisfy {expectation}"))
+        return f"{subject} is {self.measured[metric]}, which does not satisfy {expectation}"
 
 
 def verify(rows: DataFrame, checks: Sequence[Check]) -> Verification:
-    """Evaluate every constraint. One that does not fit the data, say for a missing column, fails alone."""
+    """Measure what every constraint needs. One that does not fit the data, say for a missing column, fails alone."""
     wanted = [constraint.metric for check in checks for constraint in check.constraints]
     if not wanted:
-        raise ValueError("There is no constraint to verify")
+        raise JobError("There is no constraint to verify")
     errors = {metric: error for metric in wanted if (error := _analysis_error(rows, metric))}
-    return Verification(checks, metrics.measure(rows, [metric for metric in wanted if metric not in errors]), errors)
+    measured = metrics.measure(rows, [metric for metric in wanted if metric not in errors])
+    return Verification(rows.sparkSession, checks, measured, errors)
 
 
 def require_no_errors(results: DataFrame) -> None:

@@ -1,12 +1,15 @@
 """Dataset metrics. Any number of them share one scan; only uniqueness needs a grouping of its own."""
 
+from collections import ChainMap
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.execution import in_parallel
+from millrace.sources.local import local_frame
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -31,6 +34,9 @@ class Metric:
         return rows if self.counted_column is None else value_occurrences(rows, self.counted_column)
 
 
+Measurements = dict[Metric, float | None]
+
+
 def quoted(column: str) -> str:
     """A column name as an SQL identifier."""
     return "`" + column.replace("`", "``") + "`"
@@ -72,43 +78,20 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return value_occurrences(rows, column).where(F.col("occurrences") > 1)
 
 
-@dataclass(frozen=True)
-class Measurement:
-    """The values of some metrics, as a DataFrame of one row."""
-
-    row: DataFrame
-    columns: dict[Metric, str]
+def measure(rows: DataFrame, metrics: Sequence[Metric]) -> Measurements:
+    """Compute each different metric once. The shared scan and the groupings for uniqueness run side by side."""
+    passes: dict[str | None, list[Metric]] = {}
+    for metric in dict.fromkeys(metrics):
+        passes.setdefault(metric.counted_column, []).append(metric)
 
-    def value(self, metric: Metric) -> Column:
-        """The metric's column in :attr:`row`, or null if it was not measured."""
-        return F.col(self.columns[metric]) if metric in self.columns else F.lit(None).cast("double")
+    def run(shared: list[Metric]) -> Measurements:
+        return dict(zip(shared, shared[0].input_from(rows).agg(*(metric.value for metric in shared)).first()))
 
-    def as_table(self) -> DataFrame:
-        """One row per metric: ``entity, instance, name, value``."""
-        records = [
-            F.struct(*map(F.lit, (metric.entity, metric.instance, metric.name)), self.value(metric).alias("value"))
-            for metric in self.columns
-        ]
-        record_type = "struct<entity string, instance string, name string, value double>"
-        return self.row.select(F.inline(F.array(*records).cast(f"array<{record_type}>")))
+    values = ChainMap(*in_parallel(rows.sparkSession, run, passes.values()))
+    return {metric: values[metric] for metric in metrics}
 
 
-def measure(rows: DataFrame, metrics: Sequence[Metric]) -> Measurement:
-    """Compute each different metric once."""
-    columns = {metric: f"metric_{number}" for number, metric in enumerate(dict.fromkeys(metrics))}
-    passes: dict[str | None, list[Metric]] = {}
-    for metric in columns:
-        passes.setdefault(metric.counted_column, []).append(metric)
-    results = [
-        shared[0].input_from(rows).agg(*(metric.value.alias(columns[metric]) for metric in shared))
-        for shared in passes.values()
-    ]
-    return Measurement(side_by_side(results) if results else rows.sparkSession.range(1), columns)
-
-
-def side_by_side(single_rows: Sequence[DataFrame]) -> DataFrame:
-    """Combine one-row DataFrames with different columns into one row."""
-    if len(single_rows) == 1:
-        return single_rows[0]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
-    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+def metric_table(spark: SparkSession, measured: Measurements) -> DataFrame:
+    """One row per metric: ``entity, instance, name, value``."""
+    rows = [{**asdict(metric), "value": value} for metric, value in measured.items()]
+    return local_frame(spark, rows, "entity string, instance string, name string, value double")

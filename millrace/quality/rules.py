@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.functions.logic import names_where
 from millrace.operators.skew import join_summary
-from millrace.quality.metrics import repeated_values, side_by_side
+from millrace.quality.metrics import Metric, measure, repeated_values, size
+from millrace.sources.local import local_frame
 
 CodeLists = Mapping[str, DataFrame]
 
@@ -47,6 +49,12 @@ class UniqueRule:
     name: str
     column: str
 
+    @property
+    def violations(self) -> Metric:
+        """The number of rows that break the rule, which can be told without marking them."""
+        rows_of_repeats = "coalesce(sum(occurrences) FILTER (WHERE occurrences > 1), 0)"
+        return Metric("Column", self.name, "Violations", rows_of_repeats, self.column)
+
     def mark(self, rows: DataFrame, flag: str, code_lists: CodeLists) -> DataFrame:
         repeated = repeated_values(rows, self.column).toDF(self.column, flag)
         return join_summary(rows, repeated, self.column, size=flag).withColumn(flag, F.col(flag).isNotNull())
@@ -59,7 +67,10 @@ _RULE_KINDS = {"row": RowRule, "listed": ListedRule, "unique": UniqueRule}
 
 def rules_from_json(text: str) -> list[Rule]:
     """Read ``[{"kind": "row" | "listed" | "unique", "name": ..., ...}]`` with the fields of each kind of rule."""
-    return [_RULE_KINDS[entry.pop("kind")](**entry) for entry in json.loads(text)]
+    try:
+        return [_RULE_KINDS[entry.pop("kind")](**entry) for entry in json.loads(text)]
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise JobError(f"The rules cannot be read: {error!r}") from error
 
 
 def with_violations(rows: DataFrame, rules: Sequence[Rule], code_lists: CodeLists | None = None) -> DataFrame:
@@ -76,27 +87,27 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule], code_lists: CodeLis
     """
     flags = _flag_names(rules)
     per_row = {rule: flag for rule, flag in flags.items() if not isinstance(rule, UniqueRule)}
-    tallies = [F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in per_row.values())]
-    repeats = [
-        repeated_values(rows, rule.column).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias(flag))
+    tallies = {
+        rule: Metric("Dataset", rule.name, "Violations", f"count_if({flag})") if rule in per_row else rule.violations
         for rule, flag in flags.items()
-        if rule not in per_row
-    ]
-    counts = side_by_side([_marked(rows, per_row, code_lists).agg(*tallies), *repeats])
-    records = [
-        F.struct(F.lit(rule.name).alias("rule"), F.col(flag).alias("violations")) for rule, flag in flags.items()
+    }
+    counts = measure(_marked(rows, per_row, code_lists), [size(), *tallies.values()])
+    row_count = counts[size()]
+    report = [
+        {
+            "rule": rule.name,
+            "violations": int(counts[tally]),
+            "compliance": (row_count - counts[tally]) / row_count if row_count else None,
+            "status": "Failure" if counts[tally] else "Success",
+        }
+        for rule, tally in tallies.items()
     ]
-    return counts.select("row_count", F.inline(F.array(*records))).select(
-        "rule",
-        "violations",
-        F.try_divide(F.col("row_count") - F.col("violations"), "row_count").alias("compliance"),
-        F.when(F.col("violations") == 0, "Success").otherwise("Failure").alias("status"),
-    )
+    return local_frame(rows.sparkSession, report, "rule string, violations bigint, compliance double, status string")
 
 
 def _flag_names(rules: Sequence[Rule]) -> dict[Rule, str]:
     if not rules or len({rule.name for rule in rules}) < len(rules):
-        raise ValueError("At least one rule is needed, and no two may share a name")
+        raise JobError("At least one rule is needed, and no two may share a name")
     return {rule: f"_broken_{number}" for number, rule in enumerate(rules)}
 
 

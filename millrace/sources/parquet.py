@@ -49,9 +49,13 @@ def write_parquet(
 
     Without ``replace`` an existing path is an error and stays untouched. With ``partition_by`` only the partitions
     that the rows fall into are replaced. ``single_file`` sends the finished rows through one writer and suits small
-    reports only; the work before it stays parallel.
+    reports only; the work before it stays parallel. Rows that are held in memory always make one file.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.mode("overwrite" if replace else "errorifexists")
+    if rows.isLocal():
+        rows = rows.coalesce(1)
+    elif single_file:
+        rows = rows.repartition(1)
+    writer = rows.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(str(path))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import JobError
 from millrace.sources.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.operators.merging import Transform, stored_matches
 from millrace.operators.ranking import latest_per_key
 from millrace.sources.versioned import VersionedTable
@@ -19,7 +20,7 @@ def is_new_batch(table: VersionedTable, batch_id: int) -> bool:
     """False for a repeat of the last batch that the table took in."""
     last = table.notes.get("batch_id", -1)
     if batch_id < last:
-        raise RuntimeError(f"Got batch {batch_id} after batch {last}: the checkpoint does not belong to this table")
+        raise JobError(f"Got batch {batch_id} after batch {last}: the checkpoint does not belong to this table")
     return batch_id > last
 
 

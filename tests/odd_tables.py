@@ -46,7 +46,7 @@ RUN_PARAMETERS = [
 ]
 
 
-def taxi_line(pickup="2020-01-15 08:30:00", payment="1", tip="2.0", zone="7", distance="1.5", fare="10", flag="N") -> str:
+def taxi_line(pickup="2020-01-15 08:30:00", payment="1", tip="2", zone="7", distance="1", fare="10", flag="N") -> str:
     return f"1,{pickup},{pickup},1,{distance},1,{flag},{zone},9,{payment},{fare},0,0.5,{tip},0,0.3,12.8,0"
 
 
@@ -118,7 +118,7 @@ def _taxi_lines(random: Random, count: int) -> list[dict]:
     whole = [taxi_line(**{name: random.choice(pool) for name, pool in pools.items()}) for _ in range(count)]
     damaged = ["", TAXI_HEADER, *(taxi_line().rsplit(",", cut)[0] for cut in (4, 5)), taxi_line(flag='"open')]
     lines = _with_copies(random, whole + damaged[:count])
-    files = {"trips_2020-01.csv": lines[::3], "trips_2020-02.csv": lines[1::3], "undated.csv": lines[2::3], "bare.csv": []}
+    files = {"trips_2020-01.csv": lines[::3], "trips_2020-02.csv": lines[1::3], "x.csv": lines[2::3], "y.csv": []}
     numbered = [
         {"source_file": name, "line_no": line_no, "raw_line": line}
         for name, content in files.items()

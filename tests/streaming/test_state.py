@@ -1,0 +1,24 @@
+import pytest
+
+from millrace.errors import JobError
+from millrace.streaming import state
+from millrace.streaming.state import ChangeLog
+from tests.support import frame, tuples
+
+SCHEMA = "id int, revision int"
+
+
+def test_a_newer_row_takes_back_the_older_one_and_a_repeated_batch_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "BATCHES_PER_SEGMENT", 2)
+
+    def advance(batch_id, *rows):
+        log = ChangeLog(spark, tmp_path, SCHEMA, ["id"], order="revision")
+        return tuples(log.advance(frame(spark, SCHEMA, *rows), batch_id), "id", "revision", "sign")
+
+    assert advance(0, (1, 1), (1, 2), (1, 2), (2, 5)) == [(1, 2, 1), (2, 5, 1)]
+    for _ in range(2):
+        assert advance(1, (1, 3), (2, 4), (2, 5)) == [(1, 2, -1), (1, 3, 1)]
+    assert advance(2) == []
+    assert advance(3, (1, 4), (3, 1)) == [(1, 3, -1), (1, 4, 1), (3, 1, 1)]
+    with pytest.raises(JobError, match="does not belong"):
+        advance(0)

@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -63,6 +63,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffle_count(rows: DataFrame) -> int:
+    return physical_plan(rows).count(") Exchange\n")
+
+
+def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before
+
+
 def data_files(path: Path | str) -> list[Path]:
     return sorted(Path(path).rglob("part-*"))
 

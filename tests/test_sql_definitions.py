@@ -14,4 +14,6 @@ STATED = [name for name, query in QUERIES.items() if sql_file(query).exists()]
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     without_free_text = QUERIES[name](spark, data_dir).drop("constraint_message")
-    assert_same_rows(without_free_text, run_sql(data_dir, sql_definition(QUERIES[name])))
+    expected = run_sql(data_dir, sql_definition(QUERIES[name]))
+    assert expected.num_rows > 0 or tables == "empty_dir"
+    assert_same_rows(without_free_text, expected)
