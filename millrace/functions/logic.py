@@ -16,8 +16,9 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the mapping's order."""
-    names = [F.when(condition, F.lit(name)) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names).cast("array<string>"))
+    # Removing a blank stays in generated code; ``array_compact`` would have every condition interpreted.
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names).cast("array<string>"), "")
 
 
 def decode(code: Column, labels: Mapping) -> Column:
@@ -25,6 +26,11 @@ def decode(code: Column, labels: Mapping) -> Column:
     return F.try_element_at(F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values()))), code)
 
 
+def quoted(column: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def sql_text(value: str) -> str:
     """Text as an SQL expression.
 

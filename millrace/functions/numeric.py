@@ -1,10 +1,13 @@
 """Numeric tests and aggregates that give null, never an error or NaN, where a value is undefined."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.logic import quoted
+
 
 def is_finite(value: Column) -> Column:
     """True for ordinary numbers; false for null, NaN and the infinities."""
@@ -12,6 +15,12 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
 
 
+def all_finite(columns: Iterable[str]) -> Column:
+    """True if :func:`is_finite` holds for each of the named columns."""
+    tests = [f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in map(quoted, columns)]
+    return F.expr(" AND ".join(tests) or "true")
+
+
 def finite_or_null(value: Column) -> Column:
     """The value itself if it is finite, otherwise null."""
     return F.when(is_finite(value), value)

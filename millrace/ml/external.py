@@ -10,37 +10,39 @@ import pickle
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import JobError
-from millrace.functions.logic import all_of
-from millrace.functions.numeric import is_finite
+from millrace.functions.numeric import all_finite
 from millrace.sources.files import StoragePath
 
 MAX_MODEL_BYTES = 512 * 2**20
 
 
-def apply_model_file(rows: DataFrame, model_path: str, features: Sequence[str], output: str = "result") -> DataFrame:
-    """Add the model's prediction for the feature columns, in their order; null where one is null or non-finite."""
-    file = StoragePath(rows.sparkSession, model_path)
-    if file.size() > MAX_MODEL_BYTES:
+def model_file_prediction(spark: SparkSession, model_path: str, features: Sequence[str]) -> Column:
+    """The model's prediction for the feature columns, in their order; null where one is null or non-finite."""
+    file = StoragePath(spark, model_path)
+    if file.is_file() and file.size() > MAX_MODEL_BYTES:
         raise JobError(f"{model_path} is larger than {MAX_MODEL_BYTES} bytes; every task would have to hold it")
-    complete = all_of(is_finite(F.col(name)) for name in features)
     if str(model_path).endswith(".json"):
-        return rows.withColumn(output, F.when(complete, tree_expression(json.loads(file.read_text()), features)))
-    return rows.withColumn(output, _pickled_predictions(rows.sparkSession, file.read_bytes(), features, complete))
+        return tree_prediction(json.loads(file.read_text()), features)
+    return _pickled_prediction(spark, file.read_bytes(), features)
 
 
-def tree_expression(node: Mapping, features: Sequence[str]) -> Column:
+def tree_prediction(root: Mapping, features: Sequence[str]) -> Column:
     """A node is ``{"class": n}``, or ``{"feature": position, "threshold": x, "at_most": node, "above": node}``."""
-    if "class" in node:
-        return F.lit(float(node["class"]))
-    at_most, above = (tree_expression(node[side], features) for side in ("at_most", "above"))
-    return F.when(F.col(features[node["feature"]]) <= node["threshold"], at_most).otherwise(above)
 
+    def decide(node: Mapping) -> Column:
+        if "class" in node:
+            return F.lit(float(node["class"]))
+        is_at_most = F.col(features[node["feature"]]) <= node["threshold"]
+        return F.when(is_at_most, decide(node["at_most"])).otherwise(decide(node["above"]))
 
-def _pickled_predictions(spark: SparkSession, pickled: bytes, features: Sequence[str], complete: Column) -> Column:
+    return F.when(all_finite(features), decide(root))
+
+
+def _pickled_prediction(spark: SparkSession, pickled: bytes, features: Sequence[str]) -> Column:
     shipped = spark.sparkContext.broadcast(pickled)
 
     @F.pandas_udf("double")
@@ -52,4 +54,4 @@ def _pickled_predictions(spark: SparkSession, pickled: bytes, features: Sequence
                 predictions[usable] = model.predict(inputs[usable])
             yield predictions
 
-    return predict(F.struct(*features), complete)
+    return predict(F.struct(*features), all_finite(features))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.logic import all_of
-from millrace.functions.numeric import is_finite
+from millrace.functions.numeric import all_finite
 from millrace.ml.task import Task
 
 _OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
@@ -36,7 +36,7 @@ def model_features(model: PipelineModel) -> list[str]:
 def can_score(model: PipelineModel) -> Column:
     """On encoded rows: true if all numbers are finite and all categories were seen in training; never null."""
     known = [F.col(indexer.getOutputCol()) < len(indexer.labels) for indexer in _indexers(model)]
-    return all_of([*known, *(is_finite(F.col(name)) for name in _assembled_columns(model))])
+    return all_of([*known, all_finite(_assembled_columns(model))])
 
 
 def with_outputs(predictor: Model, vectors: DataFrame, **columns: str) -> DataFrame:

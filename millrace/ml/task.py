@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.logic import all_of
-from millrace.functions.numeric import is_finite
+from millrace.functions.numeric import all_finite, is_finite
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Task:
     def has_features(self) -> Column:
         """True if no feature is null or non-finite."""
         present = [F.col(name).isNotNull() for name in self.categories]
-        return all_of([*present, *(is_finite(F.col(name)) for name in self.numbers)])
+        return all_of([*present, all_finite(self.numbers)])
 
     def is_usable(self) -> Column:
         """True if the row has all features and a valid label; never null."""
@@ -53,4 +53,4 @@ class Task:
     def feature_array(self) -> Column:
         """The vector of a row that has its category codes, as a plain array; null if any element is missing."""
         values = [F.col(name).cast("double") for name in self.vector_columns]
-        return F.when(all_of(map(is_finite, values)), F.array(*values))
+        return F.when(all_finite(self.vector_columns), F.array(*values))

@@ -14,6 +14,9 @@ Result = TypeVar("Result")
 
 DEFAULT_PARALLEL_JOBS = 8
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row, however often later filters mention them.
@@ -24,6 +27,16 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of costly work per row, deal an input over all cores if its files may be too few to occupy them.
+
+    A large input has enough row groups of its own and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, key) if stored_bytes < cores * ROW_GROUP_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lineage stays, so blocks of a lost executor are recomputed."""

@@ -1,17 +1,19 @@
 """Graph measures as iterated joins.
 
 ``nodes`` has one row per ``node``. ``edges`` has one row per ``source`` and ``target``, both of them nodes, with a
-positive ``weight``. Progress is checkpointed, so plans stay short and a lost executor costs only the current step.
+positive ``weight``. Every node is also given a loop that carries its row forward, so a step reads its input once and
+costs one shuffle. Progress is checkpointed every few steps, which keeps plans short and a lost executor cheap.
 """
 
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from millrace.sources.workspace import checkpoint
 
+HOPS_PER_CHECKPOINT = 4
 STEPS_PER_CHECKPOINT = 12
 
 _LAST_ITERATE = np.eye(STEPS_PER_CHECKPOINT)[-1]
@@ -23,15 +25,17 @@ def fewest_hops(nodes: DataFrame, edges: DataFrame, starts: DataFrame) -> DataFr
     Returns ``node, hops, via`` for all nodes, where ``via`` is the smallest predecessor on a shortest path. Both
     are null for a node that cannot be reached.
     """
+    loops = nodes.selectExpr("node", "node AS target", "0 AS length")
+    links = checkpoint(edges.selectExpr("source AS node", "target", "1 AS length").union(loops))
+    shortest = F.expr("min(struct(hops + length AS hops, if(length = 0, via, node) AS via))").alias("path")
     no_predecessor = F.lit(None).cast(nodes.schema["node"].dataType)
-    reached = checkpoint(starts.select("node", F.lit(0).alias("hops"), no_predecessor.alias("via")))
-    for hops in count():
-        frontier = reached.where(F.col("hops") == hops).select(F.col("node").alias("source"))
-        if frontier.isEmpty():
+    reached = starts.select("node", F.lit(0).alias("hops"), no_predecessor.alias("via"))
+    for depth in count(HOPS_PER_CHECKPOINT, HOPS_PER_CHECKPOINT):
+        for _ in range(HOPS_PER_CHECKPOINT):
+            reached = _arrivals(reached, links).agg(shortest).select("node", "path.*")
+        reached = checkpoint(reached)
+        if reached.where(F.col("hops") == depth).isEmpty():
             return nodes.join(reached, "node", "left")
-        arrivals = edges.join(frontier, "source").selectExpr("target AS node", f"{hops + 1} AS hops", "source AS via")
-        best = reached.unionByName(arrivals).groupBy("node").agg(F.min(F.struct("hops", "via")).alias("best"))
-        reached = checkpoint(best.select("node", "best.*"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -56,8 +60,13 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         current = history.select("node", visits.alias("visits"))
 
 
+def _arrivals(state: DataFrame, links: DataFrame) -> GroupedData:
+    """Each node's row, sent along its links and grouped by target. That grouping also partitions the next join."""
+    return state.hint("shuffle_hash").join(links, "node").groupBy(F.col("target").alias("node"))
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """Each edge with the ``chance`` of following it, and for each node a loop without one that keeps its row."""
+    """Each edge with the ``chance`` of following it, and the nodes' loops without one."""
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     chance = (damping * F.col("weight") / F.col("out_weight")).alias("chance")
     followed = edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", chance)
@@ -65,13 +74,12 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _iterates(start: DataFrame, moves: DataFrame) -> DataFrame:
-    """``visits`` as an array, with one more value per step. A step's grouping also partitions the next one's join."""
+    """``visits`` as an array, with one more value per step."""
     so_far = F.any_value(F.when(F.col("chance").isNull(), F.col("visits")), ignoreNulls=True)
     inflow = F.sum(F.element_at("visits", -1) * F.coalesce("chance", F.lit(0)))
     history = start.withColumn("visits", F.array("visits"))
     for _ in range(STEPS_PER_CHECKPOINT):
-        arriving = history.hint("shuffle_hash").join(moves, "node").groupBy(F.col("target").alias("node"))
-        history = arriving.agg(F.array_append(so_far, 1 + inflow).alias("visits"))
+        history = _arrivals(history, moves).agg(F.array_append(so_far, 1 + inflow).alias("visits"))
     return history
 
 

@@ -1,8 +1,9 @@
 """Species classifiers."""
 
+import json
 import logging
 from collections.abc import Sequence
-from pathlib import Path
+from importlib import resources
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -11,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import NothingToLearnError
-from millrace.functions.logic import all_of
-from millrace.functions.numeric import is_finite
+from millrace.functions.numeric import all_finite
 from millrace.ml.evaluation import classification_metrics
-from millrace.ml.external import apply_model_file
+from millrace.ml.external import model_file_prediction, tree_prediction
 from millrace.ml.scoring import save_model
 from millrace.ml.task import Task
 from millrace.ml.training import Learner, category_encoder, fit_model, learn_vocabulary
@@ -25,24 +25,32 @@ from millrace.sources.parquet import read_parquet, write_parquet
 log = logging.getLogger(__name__)
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
-READY_MADE_MODEL = f"file://{Path(__file__).with_name('species_tree.json')}"
 SPECIES_TREE = Learner(DecisionTreeClassifier, {"maxDepth": 3})
 SHARES = {"train": 0.75, "test": 0.25}
 
 
+def ready_made_tree() -> dict:
+    """The model that ships with the package, for jobs that name no other."""
+    return json.loads(resources.files(__package__).joinpath("species_tree.json").read_text())
+
+
 def with_model_result(
-    flowers: DataFrame, model_path: str = READY_MADE_MODEL, features: Sequence[str] = MEASUREMENTS
+    flowers: DataFrame, model_path: str | None = None, features: Sequence[str] = MEASUREMENTS
 ) -> DataFrame:
     """``sample_id``, the species' frequency code ``species_index``, and the ``result`` of a model file."""
-    coded = apply_model_file(with_category_codes(flowers, ["species"]), model_path, features)
-    return coded.select("sample_id", F.col("species_index").cast("double"), "result")
+    if model_path:
+        result = model_file_prediction(flowers.sparkSession, model_path, features)
+    else:
+        result = tree_prediction(ready_made_tree(), features)
+    coded = with_category_codes(flowers, ["species"])
+    return coded.select("sample_id", F.col("species_index").cast("double"), result.alias("result"))
 
 
 def score_with_model_file(
     spark: SparkSession,
     data_path: str,
     result_path: str,
-    model_path: str = READY_MADE_MODEL,
+    model_path: str | None = None,
     features: Sequence[str] = MEASUREMENTS,
 ) -> DataFrame:
     """Classify every flower with a model file, write the result, and log how well it agrees with the species."""
@@ -55,7 +63,7 @@ def score_with_model_file(
 def fit_species_tree(spark: SparkSession, data_path: str, model_path: str) -> DataFrame:
     """Learn a tree from three quarters of the labelled flowers, save it, and classify all that are fully measured."""
     flowers = read_parquet(spark, data_path, ["sample_id", "species", *MEASUREMENTS])
-    measured = flowers.where(all_of(is_finite(F.col(name)) for name in MEASUREMENTS))
+    measured = flowers.where(all_finite(MEASUREMENTS))
     part = F.when(F.col("species").isNull(), "unlabelled").otherwise(F.col("split"))
     split = random_split(measured, ["sample_id"], SHARES).withColumn("split", part)
     train, test = train_and_test(split)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import in_periods
-from millrace.operators.execution import with_columns_once
+from millrace.operators.execution import spread_if_small, with_columns_once
 from millrace.operators.merging import pending_loads
 from millrace.operators.ranking import latest_per_key
 from millrace.sources import schemas
@@ -84,7 +84,8 @@ def parse_responses(pages: DataFrame, keep_residents: bool = False) -> DataFrame
         return counted if keep_residents else counted.dropFields("residents")
 
     succeeded, results = F.col("status_code") == HTTP_OK, F.col("results")
-    parsed = with_columns_once(pages, results=F.when(succeeded, F.transform(parse_results(F.col("body")), with_count)))
+    locations = F.when(succeeded, F.transform(parse_results(F.col("body")), with_count))
+    parsed = with_columns_once(spread_if_small(pages, "page_id"), results=locations)
     outcome = F.when(~succeeded, "failed").when(results.isNull(), "broken").when(F.array_size(results) == 0, "empty")
     return parsed.withColumns(
         {

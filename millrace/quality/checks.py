@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import ChecksFailedError, JobError
-from millrace.functions.logic import sql_text
+from millrace.functions.logic import quoted, sql_text
 from millrace.quality import metrics
-from millrace.quality.metrics import Measurements, Metric, quoted
+from millrace.quality.metrics import Measurements, Metric
 from millrace.sources.local import local_frame
 
 # SQL text over a column named ``value``, or a function from that column to a condition.

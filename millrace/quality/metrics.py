@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.logic import quoted
 from millrace.operators.execution import in_parallel
 from millrace.sources.local import local_frame
 
@@ -37,11 +38,6 @@ class Metric:
 Measurements = dict[Metric, float | None]
 
 
-def quoted(column: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 def size() -> Metric:
     """The number of rows."""
     return Metric("Dataset", "*", "Size", "count(*)")

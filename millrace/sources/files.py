@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from millrace.errors import JobError
+
 
 class StoragePath:
     """A file or folder on the cluster's storage."""
@@ -44,6 +46,8 @@ class StoragePath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def read_bytes(self) -> bytes:
+        if not self.is_file():
+            raise JobError(f"There is no file {self}")
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes())

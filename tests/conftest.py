@@ -31,7 +31,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Enough rows for accuracy and error bounds to mean something."""
+    """Enough rows for sketches to start approximating."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -40,6 +40,12 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"), rows_per_table=400)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(odd_dir) -> str:
+    """The tables on which models have to reach their accuracy."""
+    return odd_dir
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("empty"), rows_per_table=0)

@@ -17,11 +17,15 @@ def rows(spark):
     return frame(spark, "id int, a double, b double", (1, 2.0, 9.0), (2, 2.1, 0.0), (3, 1.0, None), (4, math.inf, 1.0))
 
 
+def scored_by(rows, model_path):
+    return rows.select("id", external.model_file_prediction(rows.sparkSession, model_path, ["b", "a"]))
+
+
 def test_a_tree_file_runs_without_python_on_the_features_in_their_given_order(tmp_path, rows):
     (tmp_path / "tree.json").write_text(json.dumps(TREE))
-    scored = external.apply_model_file(rows, tmp_path / "tree.json", ["b", "a"])
+    scored = scored_by(rows, tmp_path / "tree.json")
     assert "Python" not in physical_plan(scored)
-    assert tuples(scored, "id", "result") == EXPECTED
+    assert tuples(scored) == EXPECTED
 
 
 def test_a_pickled_model_sees_only_complete_rows(tmp_path, rows):
@@ -32,12 +36,13 @@ def test_a_pickled_model_sees_only_complete_rows(tmp_path, rows):
 
     (tmp_path / "model.pkl").write_bytes(cloudpickle.dumps(Threshold()))
     for batches in (rows, rows.coalesce(1)):
-        scored = external.apply_model_file(batches, tmp_path / "model.pkl", ["b", "a"])
-        assert tuples(scored, "id", "result") == EXPECTED
+        assert tuples(scored_by(batches, tmp_path / "model.pkl")) == EXPECTED
 
 
-def test_a_model_too_large_to_broadcast_is_refused(tmp_path, rows, monkeypatch):
+def test_a_model_that_is_missing_or_too_large_to_broadcast_is_refused(tmp_path, rows, monkeypatch):
+    with pytest.raises(JobError, match="no file"):
+        scored_by(rows, tmp_path / "tree.json")
     (tmp_path / "tree.json").write_text(json.dumps(TREE))
     monkeypatch.setattr(external, "MAX_MODEL_BYTES", 10)
     with pytest.raises(JobError, match="larger than"):
-        external.apply_model_file(rows, tmp_path / "tree.json", ["b", "a"])
+        scored_by(rows, tmp_path / "tree.json")

@@ -1,4 +1,7 @@
-"""Small tables full of nulls, ties, extremes, hot keys and corrupt text. All content is made up for the tests."""
+"""Small tables full of nulls, ties, extremes, hot keys and corrupt text. All content is made up for the tests.
+
+Labels follow simple rules with some noise, so that models have something to learn.
+"""
 
 import json
 import math
@@ -72,6 +75,11 @@ def _drawn(random: Random, count: int, key: str | None, **pools: Sequence) -> li
     return [{key: value, **{name: random.choice(pool) for name, pool in pools.items()}} for value in keys]
 
 
+def _label(random: Random, positive: bool) -> int | None:
+    """Mostly the truth, and now and then wrong, invalid or missing."""
+    return random.choice([*[int(positive)] * 50, int(not positive), 2, None, None])
+
+
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
     return random.sample(rows + rows[::10], len(rows) + len(rows[::10]))
 
@@ -97,6 +105,8 @@ def _flights(random: Random, count: int) -> list[dict]:
     )
     lags = [timedelta(hours=hours) for hours in (-1, *range(1, 49, 4), 48, 900)] + [timedelta(hours=48, microseconds=1)]
     for row in rows:
+        if random.random() < 0.7:
+            row["departure_delay"] = 30 if row["origin_airport"] == "HUB" else 0
         row["loaded_at"] = (row["scheduled_departure"] or MOMENTS[0]) + random.choice(lags)
     return _with_copies(random, list({(row["flight_id"], row["loaded_at"]): row for row in rows}.values()))
 
@@ -117,7 +127,9 @@ def _taxi_lines(random: Random, count: int) -> list[dict]:
     pools = {"pickup": TAXI_TIMES, "payment": TAXI_CODES, "zone": TAXI_CODES, "flag": flags, **amounts}
     whole = [taxi_line(**{name: random.choice(pool) for name, pool in pools.items()}) for _ in range(count)]
     damaged = ["", TAXI_HEADER, *(taxi_line().rsplit(",", cut)[0] for cut in (4, 5)), taxi_line(flag='"open')]
-    lines = _with_copies(random, whole + damaged[:count])
+    fares = range(10, 10 + count // 2)
+    tipped = [taxi_line(random.choice(TAXI_TIMES[:10]), fare=str(fare), tip=str(fare // 5)) for fare in fares]
+    lines = _with_copies(random, whole + tipped + damaged[:count])
     files = {"trips_2020-01.csv": lines[::3], "trips_2020-02.csv": lines[1::3], "x.csv": lines[2::3], "y.csv": []}
     numbered = [
         {"source_file": name, "line_no": line_no, "raw_line": line}
@@ -172,14 +184,20 @@ def _shop_users(random: Random, count: int) -> list[dict]:
 def _session_stats(random: Random, count: int) -> list[dict]:
     counts = dict.fromkeys(["duration", "item_info_events", "select_item_events", "make_order_events"], COUNTS)
     pools = {"started_at": [*MOMENTS, None], "user_type": TEXTS, "platform": TEXTS, "events_per_min": AMOUNTS}
-    rows = _drawn(random, count, "session_id", **pools, **counts, is_bot=FLAGS)
-    return [{**row, "platform": "unlabelled only"} if row["is_bot"] is None else row for row in rows]
+    rows = _drawn(random, 3 * count, "session_id", **pools, **counts)
+    for row in rows:
+        row["is_bot"] = _label(random, (row["events_per_min"] or 0) > 6000)
+    for row in rows[::50]:
+        row.update(is_bot=None, platform="unlabelled only")
+    return rows
 
 
 def _insured_drivers(random: Random, count: int) -> list[dict]:
     numbers = dict.fromkeys(["age", "speeding_penalties", "parking_penalties", "total_car_accident"], COUNTS)
     pools = {"dataset": ["train", "train", "test", "score", "Train"], "sex": TEXTS, "car_class": TEXTS}
-    rows = _drawn(random, count, "driver_id", **pools, **numbers, driving_experience=range(9), has_car_accident=FLAGS)
+    rows = _drawn(random, 3 * count, "driver_id", **pools, **numbers, driving_experience=range(9))
+    for row in rows:
+        row["has_car_accident"] = _label(random, (row["speeding_penalties"] or 0) > row["driving_experience"])
     for row in rows[::7]:
         row.update(dataset="test", car_class="never trained", driving_experience=random.choice([-1, 99]))
     return rows
@@ -189,7 +207,10 @@ def _credit_records(random: Random, count: int) -> list[dict]:
     counts = dict.fromkeys(["age", "successfully_credit_completed", "active_credits"], COUNTS)
     amounts = dict.fromkeys(["salary", "credit_completed_amount", "active_credits_amount", "credit_amount"], AMOUNTS)
     pools = {"dataset": ["train", "train", "test", "other"], "sex": TEXTS, "married": [*[True, False] * 4, None]}
-    rows = _drawn(random, count, "credit_id", **pools, **counts, **amounts, is_credit_closed=FLAGS)
+    rows = _drawn(random, 4 * count, "credit_id", **pools, **counts, **amounts)
+    for row in rows:
+        row["is_credit_closed"] = _label(random, (row["salary"] or 0) > 5000)
+        row["credit_amount"] = row["credit_amount"] and row["credit_amount"] + 5 * (row["salary"] or 0)
     for row in rows[::13]:
         row.update(dataset="test", sex="never trained")
     return rows
@@ -197,14 +218,19 @@ def _credit_records(random: Random, count: int) -> list[dict]:
 
 def _passengers(random: Random, count: int) -> list[dict]:
     counts = dict.fromkeys(["pclass", "sibsp", "parch", "family_size"], COUNTS)
-    pools = {"sex": TEXTS, "embarked": TEXTS, "age": AMOUNTS, "fare": AMOUNTS, "survived": FLAGS}
-    return _drawn(random, count, "passenger_id", **pools, **counts)
+    rows = _drawn(random, 2 * count, "passenger_id", sex=TEXTS, embarked=TEXTS, age=AMOUNTS, fare=AMOUNTS, **counts)
+    for row in rows[::40]:
+        row["embarked"] = f"port of one, {row['passenger_id']}"
+    return [{**row, "survived": _label(random, (row["fare"] or 0) > 5000)} for row in rows]
 
 
 def _flowers(random: Random, count: int) -> list[dict]:
     lengths = [*[1.0, 1.75, 1.76, 3.15, 4.65, 4.66, 6.55, 6.85, 70.0] * 4, *NON_FINITE]
     measurements = dict.fromkeys(["sepal_length", "sepal_width", "petal_length", "petal_width"], lengths)
-    return _drawn(random, count, "sample_id", **measurements, species=TEXTS)
+    rows = _drawn(random, count, "sample_id", **measurements, species=TEXTS)
+    for row in rows[count // 10 :]:
+        row["species"] = "a" if (row["petal_width"] or 0) < 2 else "A" if (row["petal_length"] or 0) < 5 else ""
+    return rows
 
 
 def _model_runs(random: Random, count: int) -> list[dict]:

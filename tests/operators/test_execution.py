@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.execution import cached, in_parallel, with_columns_once
-from tests.support import Stop, physical_plan
+from millrace.operators.execution import cached, in_parallel, spread_if_small, with_columns_once
+from tests.support import Stop, physical_plan, shuffle_count
 
 
 def test_a_costly_column_is_not_copied_into_later_filters(spark):
@@ -10,6 +10,11 @@ def test_a_costly_column_is_not_copied_into_later_filters(spark):
     assert physical_plan(rows.where("digest > '1' AND digest < 'c'")).count("sha1(") == 1
 
 
+def test_only_a_small_input_is_spread(spark):
+    assert shuffle_count(spread_if_small(spark.range(1000, numPartitions=1), "id")) == 1
+    assert shuffle_count(spread_if_small(spark.range(10**13), "id")) == 0
+
+
 def test_a_cache_is_released_when_its_block_fails(spark):
     rows = spark.range(10)
     with pytest.raises(Stop), cached(rows):

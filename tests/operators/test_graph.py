@@ -22,8 +22,10 @@ def test_page_rank_of_no_nodes_is_empty(spark):
     assert tuples(page_rank(frame(spark, "node string"), frame(spark, EDGES))) == []
 
 
-def test_hops_follow_edge_directions_and_name_the_smallest_predecessor(spark):
-    edges = frame(spark, EDGES, *((*link, 1) for link in ["sc", "sb", "cd", "bd", "da", "ad", "as", "xs"]))
+@pytest.mark.parametrize("hops_per_checkpoint", [1, 3, 4])
+def test_hops_follow_edge_directions_and_name_the_smallest_predecessor(spark, monkeypatch, hops_per_checkpoint):
+    monkeypatch.setattr("millrace.operators.graph.HOPS_PER_CHECKPOINT", hops_per_checkpoint)
+    edges = frame(spark, EDGES, *((*link, 1) for link in ["sc", "sb", "cd", "bd", "da", "ad", "aa", "as", "xs"]))
     hops = fewest_hops(frame(spark, "node string", *"abcdsx"), edges, frame(spark, "node string", "s"))
     expected = [("a", 3, "d"), ("b", 1, "s"), ("c", 1, "s"), ("d", 2, "b"), ("s", 0, None), ("x", None, None)]
     assert tuples(hops) == expected

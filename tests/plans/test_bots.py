@@ -28,9 +28,9 @@ def a_fifth_of(count):
 
 
 @pytest.mark.slow
-def test_the_most_accurate_of_four_tuned_families_is_saved(spark, tmp_path, medium_dir):
-    families = dicts(selection.select_model(spark, f"{medium_dir}/session_stats.parquet", tmp_path / "model"))
-    size = len(usable_sessions(medium_dir))
+def test_the_most_accurate_of_four_tuned_families_is_saved(spark, tmp_path, learnable_dir):
+    families = dicts(selection.select_model(spark, f"{learnable_dir}/session_stats.parquet", tmp_path / "model"))
+    size = len(usable_sessions(learnable_dir))
     assert len(families) == 4
     for row in families:
         assert (row["usable_rows"], row["test_rows"]) == (size, a_fifth_of(size))
@@ -44,9 +44,9 @@ def test_the_most_accurate_of_four_tuned_families_is_saved(spark, tmp_path, medi
 
 
 @pytest.mark.slow
-def test_cross_validated_families_are_compared_on_a_fifth_of_each_class(spark, medium_dir):
-    families = dicts(queries.bot_model_selection_cv(spark, medium_dir))
-    classes = Counter(row["is_bot"] for row in usable_sessions(medium_dir))
+def test_cross_validated_families_are_compared_on_a_fifth_of_each_class(spark, learnable_dir):
+    families = dicts(queries.bot_model_selection_cv(spark, learnable_dir))
+    classes = Counter(row["is_bot"] for row in usable_sessions(learnable_dir))
     assert [row["family"] for row in families] == ["dt", "rf", "gbt"]
     for row in families:
         assert (row["tp"] + row["fn"], row["tn"] + row["fp"]) == (a_fifth_of(classes[1]), a_fifth_of(classes[0]))
@@ -55,10 +55,8 @@ def test_cross_validated_families_are_compared_on_a_fifth_of_each_class(spark, m
     assert [row for row in families if row["is_best"]] == [max(families, key=lambda row: row["f1"])]
 
 
-@pytest.mark.parametrize(("tables", "least_f1"), [("medium_dir", GOOD_SCORE), ("odd_dir", 0)])
-def test_each_tree_setting_is_scored_on_both_folds(spark, request, tables, least_f1):
-    data_dir = request.getfixturevalue(tables)
-    rows, size, means = dicts(queries.bot_cv_fold_scores(spark, data_dir)), len(usable_sessions(data_dir)), {}
+def test_each_tree_setting_is_scored_on_both_folds(spark, learnable_dir):
+    rows, size, means = dicts(queries.bot_cv_fold_scores(spark, learnable_dir)), len(usable_sessions(learnable_dir)), {}
     for setting in product([2, 5, 10], [10, 20, 40]):
         folds = [row for row in rows if (row["max_depth"], row["max_bins"]) == setting]
         assert sorted(row["fold"] for row in folds) == [0, 1]
@@ -67,10 +65,10 @@ def test_each_tree_setting_is_scored_on_both_folds(spark, request, tables, least
         means[setting] = folds[0]["mean_f1"]
     best = max(means, key=means.get)
     assert [(row["max_depth"], row["max_bins"]) for row in rows if row["is_best"]] == [best, best]
-    assert means[best] >= least_f1
+    assert means[best] >= GOOD_SCORE
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["learnable_dir", "empty_dir"])
 def test_exactly_the_complete_sessions_with_known_categories_are_scored(spark, request, caplog, tables):
     caplog.set_level(logging.INFO, "millrace")
     data_dir = request.getfixturevalue(tables)
@@ -79,7 +77,7 @@ def test_exactly_the_complete_sessions_with_known_categories_are_scored(spark, r
     found = tuples(queries.bot_predict(spark, data_dir))
     assert [row[:2] for row in found] == sorted((row["session_id"], row["session_id"] in judged) for row in sessions)
     assert all(prediction in ((0, 1) if scored else (None,)) for _, scored, prediction in found)
-    if tables == "medium_dir":
+    if tables == "learnable_dir":
         bots = {session_id for session_id, _, prediction in found if prediction}
         errors = sum((row["session_id"] in bots) != row["is_bot"] for row in training)
         assert errors <= 0.5 * errors_of_guessing(row["is_bot"] for row in training)
@@ -102,16 +100,15 @@ def test_daily_traffic_adds_up_the_predictions(spark, odd_dir):
     assert {(row.pop("session_date"), row.pop("platform")): tuple(row.values()) for row in traffic} == expected
 
 
-def test_feature_importances_are_ranked_shares(spark, small_dir):
-    ranks, features, shares = zip(*tuples(queries.bot_feature_importance(spark, small_dir)))
+def test_feature_importances_are_ranked_shares(spark, odd_dir):
+    ranks, features, shares = zip(*tuples(queries.bot_feature_importance(spark, odd_dir)))
     assert (list(ranks), set(features)) == (list(range(1, 8)), set(BOT_TASK.features))
+    assert features[0] == "events_per_min"
     assert list(shares) == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    sessions = usable_sessions(data_dir)
+def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark, learnable_dir):
+    sessions = usable_sessions(learnable_dir)
     codes = {name: frequency_order(row[name] for row in sessions).index for name in BOT_TASK.categories}
     inputs = np.array([[1, *(codes.get(name, float)(row[name]) for name in BOT_TASK.features)] for row in sessions])
     labels, penalty = np.array([row["is_bot"] for row in sessions]), 0.01 * inputs.var(axis=0, ddof=1)
@@ -126,7 +123,7 @@ def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark
         curvature = (inputs.T * chances * (1 - chances)) @ inputs / len(labels) + np.diag(penalty)
         best -= np.linalg.solve(curvature, inputs.T @ (chances - labels) / len(labels) + penalty * best)
 
-    terms = dicts(queries.bot_logistic_fit(spark, data_dir))
+    terms = dicts(queries.bot_logistic_fit(spark, learnable_dir))
     assert [row["term"] for row in terms] == ["intercept", *BOT_TASK.features]
     reached = objective(np.array([row["coefficient"] for row in terms]))
     assert (terms[0]["objective"], objective(best)) == pytest.approx((reached, reached), rel=1e-6)
@@ -138,7 +135,7 @@ def test_one_class_alone_gives_no_coefficients(spark, tmp_path, odd_dir):
     assert tuples(queries.bot_logistic_fit(spark, tmp_path).drop("term")) == [(None, len(bots), None)] * 8
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["learnable_dir", "empty_dir"])
 def test_every_usable_session_meets_exactly_one_exported_rule_in_another_engine(spark, tmp_path, request, tables):
     data_dir = request.getfixturevalue(tables)
     sessions, leaves = usable_sessions(data_dir), dicts(queries.bot_tree_rules(spark, data_dir))
@@ -150,5 +147,5 @@ def test_every_usable_session_meets_exactly_one_exported_rule_in_another_engine(
         met += matching["session_id"]
         errors += sum(label != leaf["prediction"] for label in matching["is_bot"])
     assert sorted(met) == sorted(row["session_id"] for row in sessions)
-    if tables == "medium_dir":
+    if tables == "learnable_dir":
         assert errors <= 0.4 * errors_of_guessing(row["is_bot"] for row in sessions)

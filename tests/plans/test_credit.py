@@ -19,33 +19,30 @@ def training_and_test(data_dir, task):
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_the_repayment_forest_predicts_every_scorable_test_credit(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    _, test = training_and_test(data_dir, CLOSURE_TASK)
-    found = tuples(queries.credit_closure_fit(spark, data_dir))
+def test_the_repayment_forest_predicts_every_scorable_test_credit(spark, learnable_dir):
+    _, test = training_and_test(learnable_dir, CLOSURE_TASK)
+    found = tuples(queries.credit_closure_fit(spark, learnable_dir))
     errors = sum(label != prediction for _, label, prediction, *_ in found)
     ((depth, bins, accuracy),) = {row[3:] for row in found}
     assert [row[:2] for row in found] == test
     assert 2 <= depth <= 5 and 2 <= bins <= 4 and accuracy == pytest.approx(1 - errors / len(test))
-    if tables == "medium_dir":
-        assert errors <= 0.75 * errors_of_guessing(label for _, label in test)
+    assert errors <= 0.75 * errors_of_guessing(label for _, label in test)
 
 
 @pytest.mark.slow
-def test_the_amount_forest_beats_the_training_mean(spark, medium_dir):
-    training, test = training_and_test(medium_dir, AMOUNT_TASK)
+def test_the_amount_forest_beats_the_training_mean(spark, learnable_dir):
+    training, test = training_and_test(learnable_dir, AMOUNT_TASK)
     mean = fmean(row["credit_amount"] for row in training)
-    found = tuples(queries.credit_amount_fit(spark, medium_dir))
+    found = tuples(queries.credit_amount_fit(spark, learnable_dir))
     ((depth, bins, error),) = {row[3:] for row in found}
     assert [row[:2] for row in found] == test
     assert 5 <= depth <= 9 and 4 <= bins <= 7 and error == pytest.approx(rmse(row[1:3] for row in found))
     assert error <= 0.7 * rmse((amount, mean) for _, amount in test)
 
 
-def test_all_settings_are_scored_on_the_same_fifth(spark, medium_dir):
-    size = len(training_and_test(medium_dir, CLOSURE_TASK)[0])
-    grid = sorted(queries.credit_grid_scores(spark, medium_dir).collect())
+def test_all_settings_are_scored_on_the_same_fifth(spark, learnable_dir):
+    size = len(training_and_test(learnable_dir, CLOSURE_TASK)[0])
+    grid = sorted(queries.credit_grid_scores(spark, learnable_dir).collect())
     best = max(grid, key=lambda row: row.accuracy)
     assert [row[:2] for row in grid] == list(product([2, 3, 4, 5], [2, 3, 4]))
     assert {(row.usable_rows, row.validation_rows) for row in grid} == {(size, best.validation_rows)}

@@ -9,9 +9,9 @@ def assert_a_fifth_is_held_out(splits):
     assert abs(splits.count("test") - len(splits) / 5) <= 2 * math.sqrt(len(splits))
 
 
-def test_passengers_are_split_evenly_across_ids_and_classes(spark, medium_dir):
-    passengers = sorted(table_rows(medium_dir, "passengers"), key=lambda row: row["passenger_id"])
-    found = tuples(queries.passengers_random_split(spark, medium_dir))
+def test_passengers_are_split_evenly_across_ids_and_classes(spark, odd_dir):
+    passengers = sorted(table_rows(odd_dir, "passengers"), key=lambda row: row["passenger_id"])
+    found = tuples(queries.passengers_random_split(spark, odd_dir))
     assert [row[:2] for row in found] == [(row["passenger_id"], row["survived"]) for row in passengers]
     splits = [split for *_, split in found]
     by_class = [[split for split, row in zip(splits, passengers) if row["pclass"] == pclass] for pclass in (1, 2, 3)]

@@ -138,19 +138,19 @@ def test_a_refresh_replaces_affected_months_also_after_a_stop(spark, tmp_path, i
     assert after.version.folders["2023-01-01"] == before.version.folders["2023-01-01"]
 
 
-def test_airport_scores_equal_the_solved_walk(spark, medium_dir):
-    airports = [row["iata_code"] for row in table_rows(medium_dir, "airports")]
-    flown = [row for row in table_rows(medium_dir, "flights") if row["cancelled"] == 0]
+def test_airport_scores_equal_the_solved_walk(spark, learnable_dir):
+    airports = [row["iata_code"] for row in table_rows(learnable_dir, "airports")]
+    flown = [row for row in table_rows(learnable_dir, "flights") if row["cancelled"] == 0]
     routes = Counter((row["origin_airport"], row["destination_airport"]) for row in flown)
     edges = [(*route, flights) for route, flights in routes.items() if set(route) <= set(airports)]
     scores = solved_page_rank(airports, edges)
     departures = {code: sum(flights for origin, _, flights in edges if origin == code) for code in airports}
     expected = [(code, departures[code], pytest.approx(scores[code], rel=1e-8)) for code in sorted(airports)]
-    assert tuples(queries.airport_rank(spark, medium_dir)) == expected
+    assert tuples(queries.airport_rank(spark, learnable_dir)) == expected
 
 
-@pytest.mark.parametrize(("tables", "least_area"), [("medium_dir", 0.65), ("odd_dir", 0), ("empty_dir", None)])
-def test_every_later_flight_gets_a_chance_of_delay(spark, request, tables, least_area):
+@pytest.mark.parametrize("tables", ["learnable_dir", "empty_dir"])
+def test_every_later_flight_gets_a_chance_of_delay(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     current = run_sql(data_dir, sql_definition(queries.flights_latest_upsert)).to_pylist()
     usable = [row for row in current if None not in (row["scheduled_departure"], row["departure_delay"])]
@@ -158,5 +158,5 @@ def test_every_later_flight_gets_a_chance_of_delay(spark, request, tables, least
     predicted = tuples(queries.flight_delay_fit(spark, data_dir))
     assert [row[:2] for row in predicted] == sorted((row["flight_id"], row["departure_delay"] > 15) for row in later)
     assert all(0 <= chance <= 1 for *_, chance in predicted)
-    if least_area:
-        assert area_under_roc([row[1:] for row in predicted]) >= least_area
+    if tables == "learnable_dir":
+        assert area_under_roc([row[1:] for row in predicted]) >= 0.65

@@ -2,21 +2,17 @@ import logging
 import math
 from statistics import fmean
 
-import pytest
-
 from millrace.ml.scoring import load_model
 from millrace.plans.flowers import species
 from millrace.sources.parquet import read_table
 from tests.support import dicts, table_rows, tuples
 
 
-@pytest.mark.parametrize(("tables", "least_accuracy"), [("medium_dir", 0.85), ("odd_dir", 0)])
-def test_the_saved_tree_names_a_trained_species_for_each_flower(spark, tmp_path, request, tables, least_accuracy):
-    data_dir = request.getfixturevalue(tables)
-    result = species.fit_species_tree(spark, f"{data_dir}/flowers.parquet", tmp_path / "model")
+def test_the_saved_tree_names_a_trained_species_for_each_flower(spark, tmp_path, learnable_dir):
+    result = species.fit_species_tree(spark, f"{learnable_dir}/flowers.parquet", tmp_path / "model")
     measured = [
         (row["sample_id"], row["species"])
-        for row in table_rows(data_dir, "flowers")
+        for row in table_rows(learnable_dir, "flowers")
         if all(row[name] is not None and math.isfinite(row[name]) for name in species.MEASUREMENTS)
     ]
     assert tuples(result, "sample_id", "species") == sorted(measured)
@@ -26,9 +22,9 @@ def test_the_saved_tree_names_a_trained_species_for_each_flower(spark, tmp_path,
     assert all((row["split"] == "unlabelled") == (row["species"] is None) for row in rows)
     assert abs(len(test) - len(train + test) / 4) <= 2.5 * math.sqrt(len(train + test))
     assert {row["predicted_species"] for row in rows} <= {row["species"] for row in train}
-    assert fmean(row["predicted_species"] == row["species"] for row in test) >= least_accuracy
+    assert fmean(row["predicted_species"] == row["species"] for row in test) >= 0.85
 
-    reloaded = load_model(tmp_path / "model").transform(read_table(spark, data_dir, "flowers"))
+    reloaded = load_model(tmp_path / "model").transform(read_table(spark, learnable_dir, "flowers"))
     columns = ["sample_id", "predicted_species"]
     assert set(tuples(result, *columns)) <= set(tuples(reloaded, *columns))
 

@@ -31,9 +31,9 @@ def output_dir(tmp_path, monkeypatch):
 
 
 @pytest.mark.slow
-def test_the_tuned_model_is_evaluated_logged_and_registered(spark, medium_dir, output_dir):
-    training, test = training_and_test(medium_dir)
-    (fit,) = dicts(queries.insurance_fit(spark, medium_dir))
+def test_the_tuned_model_is_evaluated_logged_and_registered(spark, learnable_dir, output_dir):
+    training, test = training_and_test(learnable_dir)
+    (fit,) = dicts(queries.insurance_fit(spark, learnable_dir))
     positives = sum(row["has_car_accident"] for row in test)
     assert (fit["train_rows"], fit["test_rows"], fit["test_positives"]) == (len(training), len(test), positives)
     assert fit["f1"] == pytest.approx(weighted_f1(fit)) and fit["fp"] + fit["fn"] <= tolerable_errors(test)
@@ -63,13 +63,13 @@ def test_scoring_fails_without_a_production_version(spark, tmp_path, odd_dir):
 
 
 @pytest.mark.slow
-def test_a_stopped_retraining_goes_on_without_training_or_registering_twice(spark, medium_dir, output_dir, monkeypatch):
+def test_a_restarted_cycle_trains_and_registers_nothing_twice(spark, learnable_dir, output_dir, monkeypatch):
     stop_at_call(monkeypatch, ModelRegistry, "register", 2)
     with pytest.raises(Stop):
-        queries.insurance_retrain_cycle(spark, medium_dir)
-    versions = dicts(queries.insurance_retrain_cycle(spark, medium_dir))
+        queries.insurance_retrain_cycle(spark, learnable_dir)
+    versions = dicts(queries.insurance_retrain_cycle(spark, learnable_dir))
 
-    _, test = training_and_test(medium_dir)
+    _, test = training_and_test(learnable_dir)
     assert all(row["test_rows"] == len(test) and row["fp"] + row["fn"] <= tolerable_errors(test) for row in versions)
     winner = max(versions, key=weighted_f1)["model_version"]
     stages = [(version, PRODUCTION if version == winner else ARCHIVED) for version in (1, 2)]
@@ -81,10 +81,10 @@ def test_a_stopped_retraining_goes_on_without_training_or_registering_twice(spar
 
 
 @pytest.mark.slow
-def test_a_challenger_that_only_ties_does_not_replace_the_production_version(spark, tmp_path, small_dir, monkeypatch):
+def test_a_challenger_that_only_ties_does_not_replace_the_production_version(spark, tmp_path, odd_dir, monkeypatch):
     for contender in ("SHALLOW_BOOSTING", "STANDARD_BOOSTING"):
         monkeypatch.setattr(lifecycle, contender, STANDARD_BOOSTING.with_params(maxIter=1))
-    outcome = lifecycle.retrain(*read_datasets(spark, small_dir, queries.TABLE, "train", "test"), tmp_path, "weekly")
+    outcome = lifecycle.retrain(*read_datasets(spark, odd_dir, queries.TABLE, "train", "test"), tmp_path, "weekly")
     assert tuples(outcome, "model_version", "stage") == [(1, PRODUCTION), (2, ARCHIVED)]
 
 
@@ -102,20 +102,20 @@ def test_the_stage_report_describes_the_saved_model(spark, odd_dir):
 
 
 @pytest.mark.slow
-def test_errors_fall_as_trees_are_added(spark, medium_dir):
-    training, test = training_and_test(medium_dir)
-    curve = sorted(queries.insurance_boosting_curve(spark, medium_dir).collect())
+def test_errors_fall_as_trees_are_added(spark, learnable_dir):
+    training, test = training_and_test(learnable_dir)
+    curve = sorted(queries.insurance_boosting_curve(spark, learnable_dir).collect())
     assert [point[:3] for point in curve] == [(trees, len(training), len(test)) for trees in range(1, 31)]
     assert curve[-1].train_errors < curve[0].train_errors and curve[-1].test_errors <= tolerable_errors(test)
     assert [point for point in curve if point.is_best] == [min(curve, key=lambda point: point.test_errors)]
 
 
 @pytest.mark.slow
-def test_predicted_rates_are_close_to_observed_ones_in_every_segment(spark, medium_dir):
-    _, test = training_and_test(medium_dir)
+def test_predicted_rates_are_close_to_observed_ones_in_every_segment(spark, learnable_dir):
+    _, test = training_and_test(learnable_dir)
     sizes = Counter((row["sex"], row["car_class"]) for row in test)
     accidents = Counter((row["sex"], row["car_class"]) for row in test if row["has_car_accident"])
-    segments = sorted(queries.insurance_segment_risk(spark, medium_dir).collect())
+    segments = sorted(queries.insurance_segment_risk(spark, learnable_dir).collect())
     assert [row[:4] for row in segments] == [(*key, size, accidents[key]) for key, size in sorted(sizes.items())]
     assert all(abs(row.predicted_rate - row.observed_rate) <= 0.1 + 2 / math.sqrt(row.drivers) for row in segments)
     assert sum(row.drivers - row.correct_rows for row in segments) <= tolerable_errors(test)

@@ -13,11 +13,9 @@ from tests.support import table_rows, tuples
 OUTCOME_NAMES = {(1, 1): "tp", (0, 1): "fp", (1, 0): "fn", (0, 0): "tn"}
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_the_forest_is_evaluated_on_a_fifth_then_logged_and_registered(spark, tmp_path, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    passengers = usable(table_rows(data_dir, "passengers"), SURVIVAL_TASK)
-    found = sorted(survival.fit_survival_model(spark, f"{data_dir}/passengers.parquet", tmp_path).collect())
+def test_the_forest_is_evaluated_on_a_fifth_then_logged_and_registered(spark, tmp_path, learnable_dir):
+    passengers = usable(table_rows(learnable_dir, "passengers"), SURVIVAL_TASK)
+    found = sorted(survival.fit_survival_model(spark, f"{learnable_dir}/passengers.parquet", tmp_path).collect())
     assert [row[:2] for row in found] == sorted((row["passenger_id"], row["survived"]) for row in passengers)
 
     test = [row for row in found if row.split == "test" and row.prediction is not None]
@@ -26,8 +24,7 @@ def test_the_forest_is_evaluated_on_a_fifth_then_logged_and_registered(spark, tm
     ((accuracy, f1),) = {(row.accuracy, row.f1) for row in found}
     assert abs(len(test) - len(found) / 5) <= 2 * math.sqrt(len(found))
     assert (accuracy, f1) == pytest.approx((1 - errors / len(test), weighted_f1(outcomes)))
-    if tables == "medium_dir":
-        assert errors <= 0.7 * errors_of_guessing(row.survived for row in test)
+    assert errors <= 0.7 * errors_of_guessing(row.survived for row in test)
 
     (run,) = RunLog(spark, tmp_path).runs().collect()
     logged = {"max_depth": "5", "max_bins": "32", "min_info_gain": "0.0", "stage_2_type": "VectorAssembler"}
@@ -35,8 +32,8 @@ def test_the_forest_is_evaluated_on_a_fifth_then_logged_and_registered(spark, tm
     assert tuples(ModelRegistry(spark, tmp_path).versions(), "model_version", "model_path") == [(1, run.model_path)]
 
 
-def test_automatic_logging_records_the_whole_run(spark, small_dir):
-    entries = {row.name: row for row in queries.passenger_survival_autolog(spark, small_dir).collect()}
+def test_automatic_logging_records_the_whole_run(spark, odd_dir):
+    entries = {row.name: row for row in queries.passenger_survival_autolog(spark, odd_dir).collect()}
     assert entries["stage_3_numTrees"].text_value == "20"
     assert 0.5 < entries["f1"].metric_value <= 1
     assert entries["model"].kind == "artifact"

@@ -1,8 +1,6 @@
 import math
 from statistics import fmean
 
-import pytest
-
 from millrace.ml.scoring import load_model
 from millrace.plans.taxi import loading, queries, records, tip_model, tips
 from millrace.sources.versioned import read_versioned
@@ -63,21 +61,18 @@ def test_loading_a_file_again_adds_nothing_and_a_later_file_adds_its_late_trips(
     assert tuples(read_versioned(spark, tmp_path / "rejects"), "raw_line") == [("cut",)]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_late_card_tips_are_predicted_better_than_by_the_mean(spark, tmp_path, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    trips = run_sql(data_dir, sql_definition(queries.taxi_trips_load)).to_pylist()
+def test_late_card_tips_are_predicted_better_than_by_the_mean(spark, tmp_path, learnable_dir):
+    trips = run_sql(learnable_dir, sql_definition(queries.taxi_trips_load)).to_pylist()
     by_card = [trip for trip in trips if trip["payment_type"] == "Credit card"]
     usable = [trip for trip in by_card if None not in (trip["trip_distance"], trip["fare_amount"])]
     later = sorted((trip["line_id"], trip["tip_amount"]) for trip in usable if trip["month"] >= "2020-10")
     mean = fmean(trip["tip_amount"] for trip in usable if trip["month"] < "2020-10")
 
-    predicted = tuples(tip_model.fit_tip_model(spark, f"{data_dir}/taxi_lines.parquet", tmp_path / "model"))
+    predicted = tuples(tip_model.fit_tip_model(spark, f"{learnable_dir}/taxi_lines.parquet", tmp_path / "model"))
     assert [row[:2] for row in predicted] == later
     assert all(math.isfinite(prediction) for *_, prediction in predicted)
     assert load_model(tmp_path / "model").stages[-1].numFeatures == 3
-    if tables == "medium_dir":
-        assert rmse(row[1:] for row in predicted) <= 0.85 * rmse((tip, mean) for _, tip in later)
+    assert rmse(row[1:] for row in predicted) <= 0.85 * rmse((tip, mean) for _, tip in later)
 
 
 def test_without_earlier_trips_predictions_are_null(spark, tmp_path):
