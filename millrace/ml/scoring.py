@@ -3,18 +3,20 @@
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.logic import all_of
 from millrace.functions.numeric import all_finite
 from millrace.ml.task import Task
+from millrace.sources.files import require_replaceable
 
 _OUTPUT_PARAMS = ("predictionCol", "rawPredictionCol", "probabilityCol", "leafCol")
 
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save all stages, and so the category codes, replacing an earlier model."""
+    require_replaceable(SparkSession.active(), path, "metadata|stages")
     model.write().overwrite().save(str(path))
 
 

@@ -1,9 +1,11 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
 
 import copy
+import re
 import uuid
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import JobError
 
@@ -13,7 +15,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(self._text)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
@@ -43,7 +46,14 @@ class StoragePath:
         """The sorted names directly inside the folder; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        children = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        return sorted(child.rpartition("/")[2] for child in self._texts(children))
+
+    def holds_input_of(self, rows: DataFrame) -> bool:
+        """Whether the rows are read from a file under this folder."""
+        folder = urlsplit(self._fs.makeQualified(self._path).toUri().toString())
+        files = map(urlsplit, self._texts(rows._jdf.inputFiles()))
+        return any(file.netloc == folder.netloc and file.path.startswith(f"{folder.path}/") for file in files)
 
     def read_bytes(self) -> bytes:
         if not self.is_file():
@@ -69,3 +79,21 @@ class StoragePath:
             stream.close()
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(self._text)
+
+    def _texts(self, java_array) -> list[str]:
+        """The elements as text, fetched in one call: a folder may hold a million files."""
+        return self._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n").splitlines()
+
+
+def require_replaceable(spark: SparkSession, path: str, own_names: str, rows: DataFrame | None = None) -> None:
+    """Guard an overwrite, with which Spark deletes whatever lies at a path, against a mistyped argument.
+
+    The path must be missing or an earlier output: a folder whose entries are hidden or match the pattern
+    ``own_names``, and from which the new ``rows`` are not read.
+    """
+    target = StoragePath(spark, path)
+    entries = [name for name in target.names() if not name.startswith(("_", "."))]
+    if target.is_file() or not all(re.fullmatch(own_names, name) for name in entries):
+        raise JobError(f"{path} is not replaced, because it holds something other than an earlier result")
+    if entries and rows is not None and target.holds_input_of(rows):
+        raise JobError(f"{path} is not replaced, because the job reads from it")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import MissingColumnsError
+from millrace.sources.files import require_replaceable
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -47,10 +48,13 @@ def write_parquet(
 ) -> DataFrame:
     """Write a result and return it as stored.
 
-    Without ``replace`` an existing path is an error and stays untouched. With ``partition_by`` only the partitions
-    that the rows fall into are replaced. ``single_file`` sends the finished rows through one writer and suits small
+    ``replace`` allows an earlier result, and nothing else, to be overwritten; with ``partition_by`` only its
+    partitions that the rows fall into are. ``single_file`` sends the finished rows through one writer and suits small
     reports only; the work before it stays parallel. Rows that are held in memory always make one file.
     """
+    if replace:
+        own_names = f"{partition_by[0]}=.*" if partition_by else r"part-.*\.parquet"
+        require_replaceable(rows.sparkSession, path, own_names, rows)
     if rows.isLocal():
         rows = rows.coalesce(1)
     elif single_file:

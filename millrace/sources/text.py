@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.sources.files import require_replaceable
 from millrace.sources.workspace import staged
 
 
@@ -49,4 +50,5 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_sorted_csv(report: DataFrame, path: str, order: Sequence[str]) -> None:
     """Write a small report as one sorted CSV file with a header, replacing an earlier one."""
+    require_replaceable(report.sparkSession, path, r"part-.*\.csv")
     report.repartition(1).sortWithinPartitions(*order).write.csv(str(path), mode="overwrite", header=True)

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 
-from millrace.errors import NothingToLearnError
+from millrace.errors import JobError, NothingToLearnError
 from millrace.ml.scoring import load_model, model_features, model_vocabulary, save_model, score
 from millrace.ml.training import Learner, fit_if_possible, fit_model, training_set
 from millrace.ml.tree_rules import leaf_rules
@@ -59,6 +59,8 @@ def test_a_loaded_model_keeps_its_codes_and_declines_rows_it_cannot_judge(spark,
     for depth in (1, 3):
         save_model(data.pipeline(data.fit(TREE.with_params(maxDepth=depth))), tmp_path / "model")
     model = load_model(tmp_path / "model")
+    with pytest.raises(JobError, match="is not replaced"):
+        save_model(model, tmp_path)
     assert model_features(model) == ["colour", "size"]
     assert model_vocabulary(model) == {"colour": list(data.vocabulary["colour"])}
     rows = frame(spark, SCHEMA, (1, "green", 1.0), (2, "green", 9.0), (3, "pink", 1.0), (4, "red", math.nan), (5,))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from millrace.errors import MissingColumnsError
+from millrace.errors import JobError, MissingColumnsError
 from millrace.sources.parquet import read_parquet, write_parquet
 from tests.support import data_files, frame, tuples, write_rows
 
@@ -22,6 +22,15 @@ def test_an_earlier_result_is_replaced_only_if_allowed(spark, tmp_path):
     assert data_files(tmp_path) == [file]
 
 
+@pytest.mark.parametrize("target", ["", "input dir", "notes.txt"])
+def test_a_mistyped_result_path_deletes_nothing(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    rows = write_parquet(spark.range(5), tmp_path / "input dir")
+    with pytest.raises(JobError, match="is not replaced"):
+        write_parquet(rows.groupBy().count(), tmp_path / target)
+    assert (rows.count(), (tmp_path / "notes.txt").read_text()) == (5, "keep")
+
+
 def test_a_partitioned_write_replaces_only_its_own_partitions(spark, tmp_path):
     write_parquet(frame(spark, "id int, day int", (1, 1), (2, 2)), tmp_path, partition_by=["day"])
     stored = write_parquet(frame(spark, "id int, day int", (3, 2)), tmp_path, partition_by=["day"])
