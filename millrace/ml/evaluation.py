@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.ml.task import Task
@@ -11,50 +11,91 @@ from millrace.ml.tracking import autologged_run
 OUTCOME_SCHEMA = "tp bigint, fp bigint, fn bigint, tn bigint"
 
 
-def classification_metrics(
-    rows: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
-) -> DataFrame:
-    """Accuracy, error rate, and precision, recall and F1 weighted by each label's rows, for any number of classes.
+def class_report(rows: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """Per ``class``: its ``labelled`` and ``predicted`` rows, the ``hits`` among them, precision, recall and F1.
 
-    Rows without a label or prediction are left out, and an undefined figure of a class counts as 0. ``tp``, ``fp``,
-    ``fn`` and ``tn`` take class 1 as positive. There is one result row, or one per group of ``by``.
+    Rows without a label or prediction are left out, and an undefined figure counts as 0.
     """
     truth, guess = F.col(label).cast("double"), F.col(prediction).cast("double")
     pairs = rows.groupBy(*by, truth.alias("truth"), guess.alias("guess")).count()
     # Incomplete pairs are given no weight here: a filter would be pushed below the model and run it twice.
-    weight = F.when(F.col("truth").isNotNull() & F.col("guess").isNotNull(), F.col("count")).otherwise(0)
-    sides = pairs.select("*", weight.alias("weight"), (F.col("truth") == F.col("guess")).alias("hit"))
-    per_class = (
-        sides.unpivot([*by, "weight", "hit"], ["truth", "guess"], "side", "class")
+    weighed = pairs.selectExpr("*", "if(truth IS NULL OR guess IS NULL, 0, count) AS weight", "truth = guess AS hit")
+    return (
+        weighed.unpivot([*by, "weight", "hit"], ["truth", "guess"], "side", "class")
         .groupBy(*by, "class")
         .agg(
-            _total("weight", F.col("side") == "truth").alias("labelled"),
-            _total("weight", F.col("side") == "guess").alias("predicted"),
-            _total("weight", (F.col("side") == "truth") & F.col("hit")).alias("hits"),
+            F.expr("sum(if(side = 'truth', weight, 0)) AS labelled"),
+            F.expr("sum(if(side = 'guess', weight, 0)) AS predicted"),
+            F.expr("sum(if(side = 'truth' AND hit, weight, 0)) AS hits"),
+        )
+        .where("labelled + predicted > 0")
+        .selectExpr(
+            "*",
+            "coalesce(try_divide(hits, predicted), 0) AS precision",
+            "coalesce(try_divide(hits, labelled), 0) AS recall",
+            "2 * hits / (labelled + predicted) AS f1",
         )
     )
 
-    labelled, predicted, hits = F.col("labelled"), F.col("predicted"), F.col("hits")
-    row_count, correct_rows = _total("labelled"), _total("hits")
-    positive = F.col("class") == 1
-    tp = _total("hits", positive)
-    fp, fn = _total("predicted", positive) - tp, _total("labelled", positive) - tp
-
-    def weighted(figure: Column) -> Column:
-        return F.try_divide(F.sum(labelled * F.coalesce(figure, F.lit(0.0))), row_count)
-
-    return per_class.groupBy(*by).agg(
-        row_count.alias("row_count"),
-        correct_rows.alias("correct_rows"),
-        F.try_divide(correct_rows, row_count).alias("accuracy"),
-        F.try_divide(row_count - correct_rows, row_count).alias("error_rate"),
-        weighted(F.try_divide(hits, predicted)).alias("weighted_precision"),
-        F.try_divide(correct_rows, row_count).alias("weighted_recall"),
-        weighted(F.try_divide(2 * hits, labelled + predicted)).alias("f1"),
-        tp.alias("tp"),
-        fp.alias("fp"),
-        fn.alias("fn"),
-        (row_count - tp - fp - fn).alias("tn"),
+
+def classification_metrics(
+    rows: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
+    """Accuracy, error rate, and the figures of :func:`class_report` weighted by each label's rows.
+
+    ``tp``, ``fp``, ``fn`` and ``tn`` take class 1 as positive. There is one result row, or one per group of ``by``.
+    """
+    terms = {
+        "row_count": "labelled",
+        "correct_rows": "hits",
+        "precision_sum": "labelled * precision",
+        "f1_sum": "labelled * f1",
+        "tp": "if(class = 1, hits, 0)",
+        "fp": "if(class = 1, predicted - hits, 0)",
+        "fn": "if(class = 1, labelled - hits, 0)",
+    }
+    totals = [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()]
+    return (
+        class_report(rows, label, prediction, by)
+        .groupBy(*by)
+        .agg(*totals)
+        .selectExpr(
+            *by,
+            "row_count",
+            "correct_rows",
+            "try_divide(correct_rows, row_count) AS accuracy",
+            "try_divide(row_count - correct_rows, row_count) AS error_rate",
+            "try_divide(precision_sum, row_count) AS weighted_precision",
+            "try_divide(correct_rows, row_count) AS weighted_recall",
+            "try_divide(f1_sum, row_count) AS f1",
+            "tp",
+            "fp",
+            "fn",
+            "row_count - tp - fp - fn AS tn",
+        )
+    )
+
+
+def threshold_curve(rows: DataFrame, label: str, steps: int = 20) -> DataFrame:
+    """What follows from calling a row positive if its ``probability`` exceeds each of some evenly spaced thresholds."""
+    band = F.ceil(F.col("probability") * steps).alias("band")
+    cells = rows.groupBy((F.col(label) == 1).alias("positive"), band).count()
+    outcomes = {
+        "tp": "positive AND band > step",
+        "fp": "NOT positive AND band > step",
+        "fn": "positive AND band <= step",
+        "tn": "NOT positive AND band <= step",
+    }
+    return (
+        cells.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
+        .groupBy((F.col("step") / steps).alias("threshold"))
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in outcomes.items()))
+        .selectExpr(
+            "*",
+            "try_divide(tp, tp + fp) AS precision",
+            "try_divide(tp, tp + fn) AS recall",
+            "try_divide(fp, fp + tn) AS false_alarm_rate",
+        )
     )
 
 
@@ -78,7 +119,3 @@ def evaluate(predictions: DataFrame, task: Task) -> dict:
     if run := autologged_run():
         run.log_metrics(metrics)
     return metrics
-
-
-def _total(column: str, condition: Column | None = None) -> Column:
-    return F.coalesce(F.sum(column if condition is None else F.when(condition, F.col(column))), F.lit(0))

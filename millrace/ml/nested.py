@@ -23,16 +23,12 @@ Nodes = dict[int, dict]
 
 def with_staged_predictions(model: GBTClassificationModel, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
     """Add a column for each of ``outputs``: the class that the given number of the model's first trees predict."""
-    weights = list(model.treeWeights)[: max(outputs.values())]
-    with_trees = vectors
-    for number, tree in enumerate(model.trees[: len(weights)]):
-        with_trees = tree.setPredictionCol(f"_tree_{number}").transform(with_trees)
-    votes = ", ".join(f"{weight!r}D * _tree_{number}" for number, weight in enumerate(weights))
-    predictions = [
-        F.expr(f"double(aggregate(slice(_votes, 1, {count}), 0D, (total, vote) -> total + vote) > 0)").alias(name)
-        for name, count in outputs.items()
-    ]
-    return with_columns_once(with_trees, _votes=F.expr(f"array({votes})")).select(*vectors.columns, *predictions)
+    rows = vectors.withColumn("_margin_0", F.lit(0.0))
+    for count, tree, weight in zip(range(1, max(outputs.values()) + 1), model.trees, model.treeWeights):
+        margin = f"_margin_{count - 1} + {weight!r}D * _tree_{count} AS _margin_{count}"
+        rows = tree.setPredictionCol(f"_tree_{count}").transform(rows).selectExpr("*", margin)
+    predictions = [F.expr(f"double(_margin_{count} > 0)").alias(name) for name, count in outputs.items()]
+    return rows.select(*vectors.columns, *predictions)
 
 
 def with_shallow_predictions(model: Model, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:

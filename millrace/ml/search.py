@@ -5,6 +5,7 @@ once, settings that are part of a larger model share its fit, all fits run side
 scored in one pass. Folds are drawn from row keys, so every setting sees the same ones, also after a task is retried.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -25,6 +26,8 @@ from millrace.ml.training import Learner, TrainingSet
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw
 
+log = logging.getLogger(__name__)
+
 VALIDATION_SHARE = 0.2
 
 _LOWER_IS_BETTER = {"rmse", "error_rate"}
@@ -97,7 +100,7 @@ def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Co
 
     fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold, data.task)]
     fits.sort(key=lambda fit: fit.passes, reverse=True)
-    return [trial for trials in in_parallel(spark, run, fits) for trial in trials]
+    return [trial for trials in in_parallel(spark, run, fits, data.parallel_fits) for trial in trials]
 
 
 def mean_score(trials: Sequence[Trial], family: Family, setting: dict, metric: str) -> float:
@@ -111,14 +114,18 @@ def best_setting(trials: Sequence[Trial], family: Family, metric: str) -> dict:
 
 
 def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column], metric: str) -> list[Tuned]:
-    """Find each family's best setting and refit it on the whole training set."""
-    trials = run_trials(data, families, folds)
+    """Find each family's best setting, or its first if the rows are too few to tell, and refit it on all rows."""
+    try:
+        trials = run_trials(data, families, folds)
+    except NothingToLearnError as error:
+        log.warning("No setting was tuned: %s", error)
+        trials = []
 
     def refit(family: Family) -> Tuned:
-        setting = best_setting(trials, family, metric)
+        setting = best_setting(trials, family, metric) if trials else family.settings[0]
         return Tuned(family.name, setting, data.pipeline(data.fit(family.learner.with_params(**setting))))
 
-    return in_parallel(data.vectors.sparkSession, refit, families)
+    return in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from millrace.errors import JobError, NothingToLearnError
 from millrace.ml.task import Task
 from millrace.ml.tracking import autologged_run
 from millrace.operators.categories import MAX_LABELS_IN_MEMORY, Vocabulary, vocabularies
+from millrace.operators.execution import DEFAULT_PARALLEL_JOBS
 from millrace.operators.splits import DEFAULT_SEED
 from millrace.sources.workspace import checkpoint
 
@@ -53,6 +54,12 @@ class TrainingSet:
     vectors: DataFrame
     size: int
 
+    @property
+    def parallel_fits(self) -> int:
+        """How many fits may run side by side. Each caches a copy of the rows, and a large one fills the cluster."""
+        room = self.vectors.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+        return min(max(room // self.size, 1), DEFAULT_PARALLEL_JOBS)
+
     def outside(self, folds: Sequence[Column]) -> list["TrainingSet"]:
         """For each fold, the rows that are not in it."""
         sizes = self.vectors.agg(*(F.count_if(~fold) for fold in folds)).first()

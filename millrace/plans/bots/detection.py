@@ -6,8 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.ml.scoring import load_model, save_model, score
-from millrace.ml.training import fit_model
+from millrace.ml.evaluation import threshold_curve
+from millrace.ml.scoring import load_model, save_model, score, score_labelled
+from millrace.ml.training import fit_if_possible, fit_model
+from millrace.operators.splits import stratified_split, train_and_test
 from millrace.plans.bots.models import BOT_TASK, STANDARD_FOREST
 from millrace.sources.parquet import read_parquet, write_parquet
 
@@ -27,6 +29,13 @@ def predict_bots(spark: SparkSession, data_path: str, model_path: str, result_pa
     return written.select("session_id", F.col("prediction").isNotNull().alias("scored"), "prediction")
 
 
+def blocking_thresholds(sessions: DataFrame) -> DataFrame:
+    """For each probability at which sessions could be blocked, the bots caught and the people hit among unseen ones."""
+    train, test = train_and_test(stratified_split(sessions, [BOT_TASK.key], BOT_TASK.label))
+    model = fit_if_possible(train, BOT_TASK, STANDARD_FOREST)
+    return threshold_curve(score_labelled(model, test, BOT_TASK, probability=True), BOT_TASK.label)
+
+
 def daily_traffic(model: PipelineModel | None, sessions: DataFrame) -> DataFrame:
     """Per day and platform, the sessions that the model flags, next to what the labels say."""
     flagged, usable, bot = F.col("prediction") == 1, BOT_TASK.is_usable(), F.col(BOT_TASK.label) == 1

@@ -46,6 +46,11 @@ def bot_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.daily_traffic(fit_if_possible(sessions, BOT_TASK, STANDARD_FOREST), sessions)
 
 
+def bot_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out precision, recall and false alarms of the forest at each probability threshold."""
+    return detection.blocking_thresholds(read_table(spark, data_dir, TABLE))
+
+
 def bot_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session features ranked by how much the saved forest relies on them."""
     model_path = run_folder(spark, "bot_model")

@@ -55,7 +55,10 @@ def learn_delays(history: DataFrame) -> PipelineModel | None:
     derived = {**CATEGORIES, "hour": "hour(scheduled_departure)"}
     expressions = ", ".join(f"{expression} AS {name}" for name, expression in derived.items())
     derive = SQLTransformer(statement=f"SELECT *, {expressions} FROM __THIS__")
-    cells = checkpoint(derive.transform(history).groupBy(*derived, "delayed").agg(F.count("*").alias("flights")))
+    departure_hour = F.hour("scheduled_departure").alias("departure_hour")
+    alike = history.groupBy(departure_hour, "day_of_week", "airline", "origin_airport", "delayed")
+    any_departure = F.min("scheduled_departure").alias("scheduled_departure")
+    cells = checkpoint(derive.transform(alike.agg(any_departure, F.count("*").alias("flights"))))
     (flights,) = cells.agg(F.sum("flights")).first()
     if not flights:
         return None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.ml.evaluation import classification_metrics
+from millrace.ml.evaluation import class_report, classification_metrics
 from millrace.plans.flowers import species
 from millrace.sources.parquet import read_table, table_path
 from millrace.sources.workspace import run_folder
@@ -22,6 +22,11 @@ def flower_classification_metrics(spark: SparkSession, data_dir: str) -> DataFra
     return metrics.select("row_count", "accuracy", "error_rate", "weighted_precision", "weighted_recall", "f1")
 
 
+def flower_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the ready-made model for each species code, to show where it errs."""
+    return class_report(species.with_model_result(read_table(spark, data_dir, TABLE)), "species_index", "result")
+
+
 def flower_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The species that a tree trained on the cluster predicts for every fully measured flower."""
     return species.fit_species_tree(spark, table_path(data_dir, TABLE), run_folder(spark, "species_model"))

@@ -1,5 +1,7 @@
 """Checks of the accident model's inputs, of its learning curve and of its calibration."""
 
+from collections import Counter
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,10 @@ from millrace.plans.insurance.models import ACCIDENT_TASK, SHALLOW_BOOSTING
 from millrace.sources.local import local_frame
 from millrace.sources.workspace import checkpoint
 
+CURVE_SCHEMA = (
+    "round int, train_rows bigint, test_rows bigint, train_errors bigint, test_errors bigint, is_best boolean"
+)
+
 
 def input_checks(rows: DataFrame, task: Task = ACCIDENT_TASK) -> DataFrame:
     """Per dataset and feature, the nulls and the values that the ``train`` dataset does not cover.
@@ -50,28 +56,31 @@ def input_checks(rows: DataFrame, task: Task = ACCIDENT_TASK) -> DataFrame:
 
 
 def boosting_curve(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Training and test errors after each boosting iteration, from one fit and one pass over the rows."""
+    """Training and test errors after each boosting iteration, from one fit and one pass over the different rows."""
     model = fit_model(train, ACCIDENT_TASK, SHALLOW_BOOSTING)
     *encoders, booster = model.stages
-    both = train.withColumn("held_out", F.lit(False)).unionByName(test.withColumn("held_out", F.lit(True)))
-    vectors = PipelineModel(encoders).transform(ACCIDENT_TASK.usable(both)).where(can_score(model))
-    held_out, wrong = F.col("held_out"), F.col("prediction") != F.col(ACCIDENT_TASK.label)
-    stages = {str(count): count for count in range(1, booster.getNumTrees + 1)}
-    curve = (
-        with_staged_predictions(booster, vectors, stages)
-        .unpivot(["held_out", ACCIDENT_TASK.label], list(stages), "round", "prediction")
-        .groupBy(F.col("round").cast("int").alias("round"))
-        .agg(
-            F.count_if(~held_out).alias("train_rows"),
-            F.count_if(held_out).alias("test_rows"),
-            F.count_if(~held_out & wrong).alias("train_errors"),
-            F.count_if(held_out & wrong).alias("test_errors"),
-        )
-    )
-    points = sorted(curve.collect())
-    best = min(points, key=lambda point: point.test_errors)
-    rows = [{**point.asDict(), "is_best": point is best} for point in points]
-    return local_frame(train.sparkSession, rows, f"{curve.schema.toDDL()}, is_best boolean")
+    both = train.withColumn("part", F.lit("train")).unionByName(test.withColumn("part", F.lit("test")))
+    different = ACCIDENT_TASK.usable(both).groupBy("part", *ACCIDENT_TASK.features, ACCIDENT_TASK.label).count()
+    vectors = PipelineModel(encoders).transform(different).where(can_score(model))
+
+    stages = {f"after_{trees}": trees for trees in range(1, booster.getNumTrees + 1)}
+    errors = [F.expr(f"sum(count * int({stage} != {ACCIDENT_TASK.label})) AS {stage}") for stage in stages]
+    tallies = {"train": Counter(), "test": Counter()}
+    predicted = with_staged_predictions(booster, vectors, stages)
+    for part, *counts in predicted.groupBy("part").agg(F.sum("count"), *errors).collect():
+        tallies[part].update(dict(zip(["rows", *stages], counts)))
+
+    best = min(stages, key=lambda stage: tallies["test"][stage])
+    points = [
+        {
+            "round": trees,
+            **{f"{part}_rows": tally["rows"] for part, tally in tallies.items()},
+            **{f"{part}_errors": tally[stage] for part, tally in tallies.items()},
+            "is_best": stage == best,
+        }
+        for stage, trees in stages.items()
+    ]
+    return local_frame(train.sparkSession, points, CURVE_SCHEMA)
 
 
 def segment_risk(model: PipelineModel | None, test: DataFrame) -> DataFrame:

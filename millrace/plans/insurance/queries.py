@@ -8,6 +8,7 @@ from millrace.ml.scoring import save_model
 from millrace.ml.training import fit_if_possible, fit_model
 from millrace.plans.insurance import diagnostics, lifecycle
 from millrace.plans.insurance.models import ACCIDENT_TASK, STANDARD_BOOSTING
+from millrace.quality.profiling import distribution_drift
 from millrace.sources.parquet import read_datasets, read_table, table_path, write_parquet
 from millrace.sources.workspace import run_folder
 
@@ -52,6 +53,11 @@ def insurance_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.input_checks(read_table(spark, data_dir, TABLE))
 
 
+def insurance_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the test and scoring files has moved from that in training."""
+    return distribution_drift(read_table(spark, data_dir, TABLE), ACCIDENT_TASK.features, "dataset", "train")
+
+
 def insurance_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test errors after each boosting iteration."""
     return diagnostics.boosting_curve(*read_datasets(spark, data_dir, TABLE, "train", "test"))

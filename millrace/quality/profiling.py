@@ -9,6 +9,7 @@ from millrace.functions.logic import names_where
 from millrace.operators.skew import join_summary
 from millrace.quality.metrics import repeated_values
 from millrace.sources.local import local_frame
+from millrace.sources.workspace import checkpoint
 
 
 def column_profile(rows: DataFrame, quantities: Sequence[str] = ()) -> DataFrame:
@@ -66,5 +67,24 @@ def repeated_keys(rows: DataFrame, key: str, loaded_at: str) -> DataFrame:
     )
 
 
+def distribution_drift(rows: DataFrame, columns: Sequence[str], part: str, baseline: str) -> DataFrame:
+    """How far each column's values in each other ``part`` of the rows are from those in the ``baseline`` part.
+
+    ``drift`` is the total variation distance: the share of a part's rows that would need another value to match the
+    baseline. Null is a value like any other. It suits categories and small counts; bin other numbers first.
+    """
+    as_text = rows.select(part, *(F.col(name).cast("string") for name in columns))
+    cells = as_text.unpivot(part, list(columns), "column_name", "value")
+    counts = checkpoint(cells.groupBy(part, "column_name", "value").count())
+    sizes = counts.groupBy(part, "column_name").agg(F.sum("count").alias("row_count"))
+    shares = counts.join(sizes, [part, "column_name"]).withColumns(
+        {"cell": F.struct("column_name", "value"), "share": F.col("count") / F.col("row_count")}
+    )
+    expected = shares.where(F.col(part) == baseline).select("cell", F.col("share").alias("expected"))
+    surplus = F.greatest(F.col("share") - F.coalesce("expected", F.lit(0)), F.lit(0))
+    compared = shares.where(F.col(part) != baseline).join(expected, "cell", "left")
+    return compared.groupBy(part, "column_name", "row_count").agg(F.sum(surplus).alias("drift"))
+
+
 def _column_names(rows: DataFrame) -> DataFrame:
     return local_frame(rows.sparkSession, [{"column_name": name} for name in rows.columns], "column_name string")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 
-from millrace.ml.evaluation import classification_metrics, regression_metrics
+from millrace.ml.evaluation import classification_metrics, regression_metrics, threshold_curve
 from tests.support import frame, tuples
 
 SCHEMA = "label double, prediction double"
@@ -31,6 +31,15 @@ def test_without_rows_the_counts_are_zero_and_the_metrics_null(spark):
     assert (found.row_count, found.tp, found.accuracy, found.f1) == (0, 0, None, None)
 
 
+def test_a_row_counts_as_positive_only_above_the_threshold(spark):
+    rows = frame(spark, "label int, probability double", (0, 0.0), (0, 0.25), (0, 0.6), (1, 0.26), (1, 0.5), (1, 0.75))
+    assert tuples(threshold_curve(rows, "label", steps=4)) == [
+        (0.25, 3, 1, 0, 2, 3 / 4, 1, 1 / 3),
+        (0.5, 1, 1, 2, 2, 1 / 2, 1 / 3, 1 / 3),
+        (0.75, 0, 0, 3, 3, None, 0, 0),
+    ]
+
+
 def test_rmse_equals_that_of_mllib(spark):
     found = regression_metrics(frame(spark, SCHEMA, *PAIRS, *INCOMPLETE), "label").first()
     assert found == (9, pytest.approx(RegressionEvaluator().evaluate(frame(spark, SCHEMA, *PAIRS))))

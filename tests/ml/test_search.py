@@ -51,6 +51,8 @@ def test_errors_are_minimised_and_ties_go_to_the_earlier_setting():
     assert search.best_setting(trials, TREES, "rmse") == {"maxDepth": 2}
 
 
-def test_one_row_cannot_be_both_learned_from_and_validated_on(samples, task):
+def test_one_row_cannot_be_validated_on_but_still_gives_a_model_of_the_first_setting(samples, task):
+    arguments = training_set(samples.limit(1), task), [TREES], search.validation_fold(task)
     with pytest.raises(NothingToLearnError):
-        search.run_trials(training_set(samples.limit(1), task), [TREES], search.validation_fold(task))
+        search.run_trials(*arguments)
+    assert [tuned.setting for tuned in search.tune(*arguments, "f1")] == [{"maxDepth": 1}]

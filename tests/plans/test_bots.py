@@ -100,6 +100,15 @@ def test_daily_traffic_adds_up_the_predictions(spark, odd_dir):
     assert {(row.pop("session_date"), row.pop("platform")): tuple(row.values()) for row in traffic} == expected
 
 
+def test_higher_thresholds_flag_fewer_of_the_same_held_out_sessions(spark, learnable_dir):
+    curve = sorted(queries.bot_threshold_curve(spark, learnable_dir).collect())
+    (held_out,) = {sum(point[name] for name in OUTCOMES) for point in curve}
+    flagged = [point.tp + point.fp for point in curve]
+    assert held_out == a_fifth_of(len(usable_sessions(learnable_dir)))
+    assert flagged == sorted(flagged, reverse=True) and flagged[0] > flagged[-1]
+    assert curve[9].threshold == 0.5 and weighted_f1(curve[9]) >= GOOD_SCORE
+
+
 def test_feature_importances_are_ranked_shares(spark, odd_dir):
     ranks, features, shares = zip(*tuples(queries.bot_feature_importance(spark, odd_dir)))
     assert (list(ranks), set(features)) == (list(range(1, 8)), set(BOT_TASK.features))
