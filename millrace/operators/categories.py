@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import number_within_groups
-from millrace.operators.skew import join_summary
+from millrace.operators.skew import MAX_BROADCAST_BYTES, join_summary
 from millrace.sources.local import local_frame
 
 MAX_LABELS_IN_MEMORY = 200_000
@@ -30,9 +30,10 @@ def number_labels(counts: DataFrame, group: Sequence[str] = ("column_name",)) ->
 
 def vocabularies(rows: DataFrame, columns: Sequence[str], max_labels: int = MAX_LABELS_IN_MEMORY) -> Vocabulary | None:
     """The columns' labels in memory, or None if together they are more than ``max_labels``."""
-    counts = label_counts(rows, columns).orderBy(F.desc("row_count"), "label").limit(max_labels + 1).collect()
+    counts = label_counts(rows, columns).limit(max_labels + 1).collect()
     if len(counts) > max_labels:
         return None
+    counts.sort(key=lambda row: (-row.row_count, row.label))
     return {column: {row.label: row.row_count for row in counts if row.column_name == column} for column in columns}
 
 
@@ -44,14 +45,14 @@ def with_category_codes(
 ) -> DataFrame:
     """Add ``COLUMN_index`` for each column, null for a null or unseen value.
 
-    Codes come from ``learn_from``, by default the rows themselves. Up to ``max_labels`` labels are broadcast, which
-    leaves the rows unshuffled; more are numbered and joined by shuffles.
+    Codes come from ``learn_from``, by default the rows themselves. Up to ``max_labels`` labels are numbered in memory
+    and broadcast if their text is small enough. Otherwise they are numbered and joined on the cluster.
     """
     source = rows if learn_from is None else learn_from
     known = vocabularies(source, columns, max_labels)
     result_columns = [*rows.columns, *(f"{column}_index" for column in columns)]
     for column in columns:
-        if known is None:
+        if known is None or sum(len(label.encode()) for label in known[column]) > MAX_BROADCAST_BYTES:
             rows = _join_many_codes(rows, column, source)
         else:
             rows = _join_few_codes(rows, column, known[column])

@@ -54,4 +54,7 @@ def in_parallel(
     with ThreadPoolExecutor(jobs) as pool:
         # Wrapping per item gives each thread its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
