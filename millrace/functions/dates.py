@@ -23,13 +23,18 @@ def month_label(moment: Column | str) -> Column:
     return F.date_format(F.to_date(moment), "yyyy-MM")
 
 
+def date_literal(day: date) -> Column:
+    """A date as a literal. ``lit`` goes through Java's old calendar, which shifts or refuses early dates."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a zone-less timestamp literal, so that comparisons with it reach the file scan."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return date_literal(day).cast("timestamp_ntz")
 
 
 def in_periods(moment: Column, starts: Collection[date], unit: Literal["day", "month"]) -> Column:
     """True within the days or months that begin on ``starts``. Their overall range reaches the file scan."""
     in_range = (moment >= midnight(min(starts))) & (moment < midnight(max(starts)) + F.expr(f"INTERVAL 1 {unit}"))
     period = month_start(moment) if unit == "month" else F.to_date(moment)
-    return in_range & period.isin(*(F.lit(start.isoformat()).cast("date") for start in starts))
+    return in_range & period.isin(*map(date_literal, starts))

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.dates import date_literal
 from millrace.operators.merging import merge_into_partitions
 from millrace.plans.locations import responses
 from millrace.plans.locations.responses import ENTRY_ORDER, fits_table
@@ -53,7 +54,7 @@ def load_catalog(
         buckets_of = dict(rows.groupBy("last_seen").agg(F.collect_set(_bucket()).cast("array<string>")).collect())
         for day, notes in pending.items():
             if day in buckets_of:
-                crawl = rows.where(F.col("last_seen") == day)
+                crawl = rows.where(F.col("last_seen") == date_literal(day))
                 merge_into_partitions(catalog, crawl, set(buckets_of[day]), _one_row_per_location, notes)
             else:
                 log.warning("The crawl of %s has no entries to load", day)

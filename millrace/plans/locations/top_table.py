@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import EmptyInputError
+from millrace.functions.dates import date_literal
 from millrace.operators.ranking import latest_per_key
 from millrace.plans.locations.reports import daily_top
 from millrace.plans.locations.responses import TEXT_FIELDS, crawls_of, fits_table, pending_crawls, read_pages
@@ -51,7 +52,7 @@ def _make_runs(table: VersionedTable, pages: DataFrame, runs: Mapping[date, dict
     rows = picks.where(fits_table()).select(location_id, *TEXT_FIELDS, "resident_cnt", "run_date")
     dates_with_entries = sorted({verdict.run_date for verdict in verdicts})
     for run_date in dates_with_entries:
-        incoming = rows.where(F.col("run_date") == run_date).withColumn("incoming", F.lit(True))
+        incoming = rows.where(F.col("run_date") == date_literal(run_date)).withColumn("incoming", F.lit(True))
         versions = table.read().withColumn("incoming", F.lit(False)).unionByName(incoming)
         # The table gains at most three rows a day, so one task rewrites it. Repeating an old run undoes no newer one.
         table.overwrite(latest_per_key(versions.coalesce(1), ["id"], ["run_date", "incoming"]), notes=runs[run_date])

@@ -68,6 +68,14 @@ def test_a_stopped_backfill_resumes_to_the_same_table(spark, tmp_path, odd_dir,
     assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, sql_definition(query)))
 
 
+@pytest.mark.parametrize("query", [queries.locations_top_three_load, queries.locations_catalog_upsert])
+def test_placeholder_dates_are_loaded_like_any_other(spark, tmp_path, query):
+    moments = [datetime.min, datetime(1582, 10, 10), datetime.max]
+    pages = [page(number, moment, location(number, 1)) for number, moment in enumerate(moments)]
+    write_rows(tmp_path / "location_pages.parquet", schemas.LOCATION_PAGES, pages)
+    assert_same_rows(query(spark, tmp_path), run_sql(tmp_path, sql_definition(query)))
+
+
 def test_a_response_that_lands_late_is_loaded_without_undoing_newer_rows(spark, tmp_path):
     def load(response):
         write_rows(tmp_path / f"pages/{response['page_id']}.parquet", schemas.LOCATION_PAGES, [response])
