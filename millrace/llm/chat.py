@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.llm.corpus import map_batches
+
 # The opening and closing marker of each role.
 INSTRUCTION_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 
@@ -208,4 +210,4 @@ def _map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
         for portion in _in_portions(results, _OUTPUT_BATCH_CHARS):
             yield pa.RecordBatch.from_pylist(portion, arrow_schema)
 
-    return rows.mapInArrow(on_batches, schema)
+    return map_batches(rows, on_batches, schema)

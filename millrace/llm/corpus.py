@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _ENTRY_BYTES = 32
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
@@ -91,3 +92,19 @@ def number_across_tasks(rows: DataFrame, *groups: str) -> DataFrame:
     offsets = counts.select("task", *groups, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("earlier"))
     placed = rows.join(lookup_table(offsets, "task-offsets"), ["task", *groups])
     return placed.withColumn("position", F.col("position") + F.col("earlier")).drop("task", "earlier")
+
+
+def map_batches(rows: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches."""
+    use_small_batches(rows)
+    return rows.mapInArrow(function, schema)
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Unless the session says otherwise, have Spark hand 2 MB at a time to Python.
+
+    Its default of 64 MB is buffered several times over outside the heap, which is more than a small executor has.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, "2m")

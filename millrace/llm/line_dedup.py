@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import lookup_table, stored, texts_of
+from millrace.llm.corpus import lookup_table, map_batches, stored, texts_of
 from millrace.llm.line_index import LineIndex
 from millrace.llm.words import sliced
 from millrace.operators.execution import with_columns_once
@@ -64,7 +64,7 @@ def _repeats(lines: DataFrame, index: LineIndex, batch: str) -> DataFrame:
 
 def _line_hashes(texts: DataFrame, min_chars: int) -> DataFrame:
     known = texts.where(F.col("doc_id").isNotNull()).select("identity.*", "text")
-    return stored(known.mapInArrow(partial(_hash_lines, min_chars), _LINES), "lines")
+    return stored(map_batches(known, partial(_hash_lines, min_chars), _LINES), "lines")
 
 
 def _hash_lines(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

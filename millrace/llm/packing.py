@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import number_across_tasks, stored, texts_of
+from millrace.llm.corpus import map_batches, number_across_tasks, stored, texts_of
 from millrace.llm.tokenizing import BatchTokenizer
 from millrace.llm.words import bounds_of, owners_of, sliced
 from millrace.sources.parquet import write_parquet
@@ -41,7 +41,7 @@ def pack_documents(
     buckets = max_length.bit_length()
     decompose = partial(_decompose, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, buckets)
     texts = texts_of(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
-    pieces = number_across_tasks(stored(texts.mapInArrow(decompose, _PIECES), "pieces"), "bucket")
+    pieces = number_across_tasks(stored(map_batches(texts, decompose, _PIECES), "pieces"), "bucket")
     return pieces.selectExpr(
         f"position * {buckets} + bucket AS sequence_id",
         "bucket",

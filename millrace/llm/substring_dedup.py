@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import lookup_table, number_across_tasks, stored, texts_of
+from millrace.llm.corpus import lookup_table, map_batches, number_across_tasks, stored, texts_of
 from millrace.llm.recompression import MAX_WINDOW, window_anchors
 from millrace.llm.words import Words, bounds_of, combine, gram_hashes, list_array, owners_of, sliced, split_words
 
@@ -48,11 +48,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     ranks = _rank_distinct_texts(texts)
 
     ranked = texts.join(lookup_table(ranks, "ranks"), "identity").select("rank", "text")
-    anchors = ranked.mapInArrow(partial(_anchors, window), "name long, place long, windows int")
+    anchors = map_batches(ranked, partial(_anchors, window), "name long, place long, windows int")
     settled = stored(ranks.join(_as_ranges(_unshared(anchors)), "rank", "left"), "settled")
 
     unsettled = texts.join(lookup_table(settled, "unsettled"), "identity").select("rank", "text", "starts", "ends")
-    windows = unsettled.mapInArrow(partial(_fingerprints, window), "high long, low int, place long")
+    windows = map_batches(unsettled, partial(_fingerprints, window), "high long, low int, place long")
     earliest = windows.groupBy("high", "low").agg(F.min("place").alias("place"), F.lit(1).alias("windows"))
     verified = _as_ranges(earliest).toDF("rank", "more_starts", "more_ends")
 
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         *(F.flatten(F.array_compact(F.array(edge, f"more_{edge}"))).alias(edge) for edge in ("starts", "ends")),
     )
     judged = texts.join(lookup_table(_coalesced(originals), "originals"), "identity", "left")
-    return judged.drop("identity").mapInArrow(partial(_remove, window), _RESULT)
+    return map_batches(judged.drop("identity"), partial(_remove, window), _RESULT)
 
 
 def _rank_distinct_texts(texts: DataFrame) -> DataFrame:

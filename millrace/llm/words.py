@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# A task works on this much text at a time, or on one text if that is longer.
-SLICE_BYTES = 2 * 2**20
+# A task works on at most this much text at a time, or on one text if that is longer.
+SLICE_BYTES = 3 * 2**20
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
