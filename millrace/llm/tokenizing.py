@@ -1,20 +1,19 @@
 """Token ids of many texts at once."""
 
-import json
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from millrace.llm.words import utf8_bytes
+from millrace.llm.words import bounds_of, utf8_bytes
 
-_MAX_REMEMBERED_BYTES = 64 * 2**20
+# When either limit is passed, the newer half of what is remembered is forgotten. Frequent words are met early.
+_MAX_KNOWN_FRAGMENTS, _MAX_KNOWN_BYTES = 400_000, 16 * 2**20
 
-# What Python spends on a remembered fragment beyond its characters and ids.
-_ENTRY_BYTES = 140
-
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 256
 
 
 class BatchTokenizer:
@@ -28,51 +27,75 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._may_cut = _stops_at_word_ends(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = _token_bytes(self._tokenizer) if _stops_at_word_ends(self._tokenizer) else None
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
+        if self._token_bytes is None:
+            return self._encode_whole(texts)
         data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _is_word_end(data)
         is_cut[bounds] = True
-        if self._may_cut:
-            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        fragments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = fragments.dictionary_encode()
-        packed = pa.array(self._packed_ids(distinct.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        id_bytes, byte_bounds = utf8_bytes(packed.take(distinct.indices))
-        return id_bytes.view(np.uint32), byte_bounds[np.searchsorted(cuts, bounds)] // 4
-
-    def _packed_ids(self, fragments: np.ndarray) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            some = new[start : start + _FRAGMENTS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed = [array("I", encoding.ids).tobytes() for encoding in encodings]
-            known.update(zip(some, packed))
-            self._known_bytes += _ENTRY_BYTES * len(some) + sum(map(len, some)) + sum(map(len, packed))
-        return [known[fragment] for fragment in fragments]
+        ids = self._look_up(_strings(data, cuts))
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, fragments: pa.Array) -> pa.LargeListArray:
+        kept = len(self._known)
+        while kept > _MAX_KNOWN_FRAGMENTS or self._known[:kept].nbytes > _MAX_KNOWN_BYTES:
+            kept //= 2
+        numbered = pa.concat_arrays([self._known[:kept], fragments]).dictionary_encode()
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids[:kept], self._encode_fragments(self._known[kept:])])
+        return self._known_ids.take(numbered.indices[kept:])
+
+    def _encode_fragments(self, fragments: pa.Array) -> pa.LargeListArray:
+        """Fragments that meet at a word end are encoded in one call, and told apart by the bytes their tokens cover."""
+        data, bounds = utf8_bytes(fragments)
+        breaks = ~_is_word_end(data)[bounds]
+        breaks[::_FRAGMENTS_PER_CALL] = True
+        ids, _ = self._encode_whole(_strings(data, bounds[breaks]))
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = self._tokenizer.encode_batch_fast
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.array([*map(len, ids)], np.int64))
 
 
 def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    plain_splitter = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    added = tokenizer.get_added_tokens_decoder().values()
-    takes_space = any(token.rstrip or token.content.split() != [token.content] for token in added)
-    return plain_splitter and tokenizer.normalizer is None and not takes_space
+    """Whether the tokenizer splits as GPT-2 does, and its tokens cover every byte of a text exactly once."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.normalizer is not None or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
+        return False
+    return (
+        splitter.use_regex
+        and not (splitter.add_prefix_space or model.dropout)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(tokenizer.token_to_id(letter) is not None for letter in ByteLevel.alphabet())
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. A byte-level vocabulary spells every byte as one letter."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow a character which is surely no white space.
+def _is_word_end(data: np.ndarray) -> np.ndarray:
+    """Marks the spaces and line feeds that follow a character which is surely no white space.
 
     In UTF-8, white space outside ASCII begins with byte C2 (two bytes long) or E1 to E3 (three bytes long).
     """
     gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     third_last = data[gaps - 3]
-    return gaps[(data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))]
+    marks = np.zeros(len(data) + 1, bool)
+    marks[gaps] = (data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    return marks
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
