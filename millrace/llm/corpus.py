@@ -1,5 +1,7 @@
 """Reading documents, and the stored intermediate tables through which the corpus operators work."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -17,13 +19,16 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null and the row's ``identity``, spread out if the files are very few."""
-    texts = docs.select(
-        F.col("doc_id").cast("long"), whole_text(docs).alias("text"), identity(docs).alias("identity"), *further
-    )
-    spread = spread_if_small(texts, "doc_id")
-    too_few_files = spread is not texts and len(docs.inputFiles()) < docs.sparkSession.sparkContext.defaultParallelism
-    return spread if too_few_files else texts
+    """``doc_id``, a ``text`` that is never null, and the row's ``identity``."""
+    doc_id = F.col("doc_id").cast("long")
+    return spread(docs).select(doc_id, whole_text(docs).alias("text"), identity(docs).alias("identity"), *further)
+
+
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal a corpus over all cores if it is both small and in too few files to occupy them."""
+    dealt = spread_if_small(docs, "doc_id")
+    too_few_files = dealt is not docs and len(docs.inputFiles()) < docs.sparkSession.sparkContext.defaultParallelism
+    return dealt if too_few_files else docs
 
 
 def whole_text(docs: DataFrame) -> Column:
@@ -41,6 +46,19 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(listed, identity(docs) == listed["identity"], "left_anti")
 
 
+def keep_one_row_each(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Like :func:`without`, but of a listed ``identity`` that ``stays``, exactly one row is kept."""
+    duplicates = stored(duplicates.select("identity", "stays"), "duplicates")
+    others, staying = without(docs, duplicates), duplicates.where("stays").select("identity")
+    if staying.isEmpty():
+        return others
+    listed = lookup_table(staying.distinct(), "repeated")
+    repeated = docs.join(listed, identity(docs) == listed["identity"], "left_semi")
+    rank = f"rank_{uuid.uuid4().hex}"
+    order = Window.partitionBy(identity(docs)).orderBy(F.struct("*").cast("string"))
+    return others.union(repeated.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank))
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared folder, where they outlive any executor, and let Spark free the shuffles behind them.
 

@@ -4,13 +4,11 @@ Each step keeps only the rows that still have company, so whole texts are digest
 with partial aggregation and joined back around their hot keys. Finding the copies never shuffles a text.
 """
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import corpus
-from millrace.llm.corpus import fits_broadcast, identity, lookup_table, stored, texts_of, without
+from millrace.llm.corpus import fits_broadcast, keep_one_row_each, stored, texts_of
 from millrace.operators.skew import join_summary
 
 PREFIX_CHARS = 256
@@ -31,10 +29,8 @@ def drop_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
 
     Among rows that agree in id and text, the other columns decide, in the same way on every run.
     """
-    dropped = stored(_verdicts(docs, prefix_chars, digest_all=False).where(~F.col("kept")), "copies")
-    others = without(docs, dropped)
-    tied = dropped.where(F.col("doc_id") == F.col("keep_id")).select("identity")
-    return others if tied.isEmpty() else others.union(_one_row_each(docs, tied))
+    copies = _verdicts(docs, prefix_chars, digest_all=False).where("NOT kept")
+    return keep_one_row_each(docs, copies.selectExpr("identity", "doc_id = keep_id AS stays"))
 
 
 def _verdicts(docs: DataFrame, prefix_chars: int, digest_all: bool) -> DataFrame:
@@ -83,11 +79,3 @@ def _digests(texts: DataFrame, suspects: DataFrame, digest_all: bool) -> DataFra
         F.when(F.col("suspect"), F.col("identity")).alias("identity"),
         F.when(F.col("suspect") | digest_all, digest).alias("text_sha256"),
     )
-
-
-def _one_row_each(docs: DataFrame, identities: DataFrame) -> DataFrame:
-    listed = lookup_table(identities.distinct(), "tied")
-    rows = docs.join(listed, identity(docs) == listed["identity"], "left_semi")
-    rank = f"rank_{uuid.uuid4().hex}"
-    order = Window.partitionBy(identity(docs)).orderBy(F.struct("*").cast("string"))
-    return rows.withColumn(rank, F.row_number().over(order)).where(F.col(rank) == 1).drop(rank)

@@ -5,11 +5,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm import toxicity
+from millrace.llm.decontamination import find_leaks
 from millrace.llm.exact_dedup import copy_groups
+from millrace.llm.jaccard_join import similarity_classes
+from millrace.llm.learning import is_held_out
+from millrace.llm.licenses import scan_licenses
 from millrace.llm.line_dedup import dedup_lines
 from millrace.llm.packing import pack_documents
+from millrace.llm.quality import fit_quality, score_quality
 from millrace.llm.substring_dedup import remove_repeats
-from millrace.sources.parquet import read_table
+from millrace.sources.parquet import read_table, read_tables
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
@@ -20,11 +26,29 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The documents, and the labels that are not held out."""
+    docs, labels = read_tables(spark, sf_dir, "documents", "labels")
+    return docs, labels.where(~is_held_out(F.col("doc_id")))
+
+
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces of up to 2048 tokens. A piece fills its sequence, so its offset there is 0."""
+    sequences = pack_documents(docs, tokenizer_path(), END_OF_DOCUMENT_ID)
+    checksum, offset = F.crc32("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
+    return sequences.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "bucket", "batch", "ids"
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every piece of every document. A piece fills its sequence, so its offset there is 0."""
-    sequences = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), END_OF_DOCUMENT_ID)
-    digest, offset = F.crc32("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
-    return sequences.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", offset, "bucket", "batch")
+    """Where every token of every document lies in the training sequences."""
+    return checksummed_pieces(read_table(spark, sf_dir, "documents")).drop("ids")
+
+
+def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, and the sentences that show it."""
+    return scan_licenses(read_table(spark, sf_dir, "documents"))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,12 +57,39 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, judged by its text and its declared size."""
+    docs, labels = training_tables(spark, sf_dir)
+    return _decisions(score_quality(docs, fit_quality(docs, labels, metadata=["n_chars"])), 0.5)
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the largest id with the identical text."""
     return copy_groups(read_table(spark, sf_dir, "documents"), digest_all=True)
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document's worst passage is."""
+    docs, labels = training_tables(spark, sf_dir)
+    return _decisions(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), toxicity.THRESHOLD)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, where documents are linked if they share 85% of their four-word shingles."""
+    return similarity_classes(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
 def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the passages of 20 words that occurred before."""
     cleaned = remove_repeats(read_table(spark, sf_dir, "documents"), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the item and its place."""
+    return find_leaks(*read_tables(spark, sf_dir, "documents", "benchmark"))
+
+
+def _decisions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
