@@ -1,25 +1,11 @@
-"""Predictions of the smaller models that a fitted tree model contains.
+"""Predictions of a boosted model after each iteration: its first trees are the model with fewer iterations."""
 
-A boosted model's first trees are the model with fewer iterations. Trees and forests grow level by level, so with the
-same seed their upper levels are the model of a smaller depth. One fit thus answers for a whole axis of a grid.
-"""
-
-import json
 from collections.abc import Mapping
 
-from pyspark.ml import Model
-from pyspark.ml.classification import ClassificationModel, GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.ml.scoring import with_outputs
-from millrace.operators.execution import with_columns_once
-from millrace.sources.workspace import run_folder
-
-# A tree's nodes by id, as MLlib saves them. The root has id 0 and a leaf's children are -1.
-Nodes = dict[int, dict]
-
 
 def with_staged_predictions(model: GBTClassificationModel, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
     """Add a column for each of ``outputs``: the class that the given number of the model's first trees predict."""
@@ -29,51 +15,3 @@ def with_staged_predictions(model: GBTClassificationModel, vectors: DataFrame, o
         rows = tree.setPredictionCol(f"_tree_{count}").transform(rows).selectExpr("*", margin)
     predictions = [F.expr(f"double(_margin_{count} > 0)").alias(name) for name, count in outputs.items()]
     return rows.select(*vectors.columns, *predictions)
-
-
-def with_shallow_predictions(model: Model, vectors: DataFrame, outputs: Mapping[str, int]) -> DataFrame:
-    """Add a column for each of ``outputs``: what a tree or forest predicts when it is cut off at the given depth.
-
-    The model is a regressor or a classifier of two classes.
-    """
-    trees, classifies = _saved_trees(vectors.sparkSession, model), isinstance(model, ClassificationModel)
-
-    def prediction(depth: int) -> Column:
-        votes = [[_vote(node, classifies) for node in _stand_ins(nodes, nodes[0], depth)] for nodes in trees]
-        by_leaf = F.from_json(F.lit(json.dumps(votes)), "array<array<double>>")
-        cast = F.zip_with(by_leaf, "_leaves", lambda tree, leaf: tree[leaf.cast("int")])
-        total = F.aggregate(cast, F.lit(0.0), lambda so_far, vote: so_far + vote)
-        return (total > 0).cast("double") if classifies else total / len(trees)
-
-    leaves = vector_to_array(F.col("_leaf")) if hasattr(model, "trees") else F.array("_leaf")
-    with_leaves = with_columns_once(with_outputs(model, vectors, leafCol="_leaf"), _leaves=leaves)
-    return with_leaves.select(*vectors.columns, *(prediction(depth).alias(name) for name, depth in outputs.items()))
-
-
-def _saved_trees(spark: SparkSession, model: Model) -> list[Nodes]:
-    """PySpark shows the figures of inner nodes only in a saved model."""
-    path = run_folder(spark, "tree_nodes")
-    model.save(path)
-    trees: dict[int, Nodes] = {}
-    for row in spark.read.parquet(f"{path}/data").toArrow().to_pylist():
-        node = row.get("nodeData", row)
-        trees.setdefault(row.get("treeID", 0), {})[node["id"]] = node
-    return [trees[number] for number in sorted(trees)]
-
-
-def _stand_ins(nodes: Nodes, node: dict, levels: int) -> list[dict]:
-    """For each leaf below a node, from left to right, the node that is the leaf if only ``levels`` more may follow."""
-    if node["leftChild"] < 0:
-        return [node]
-    left, right = (_stand_ins(nodes, nodes[node[side]], levels - 1) for side in ("leftChild", "rightChild"))
-    # MLlib merges two sibling leaves that predict the same.
-    merged = left[0] is left[-1] and right[0] is right[-1] and left[0]["prediction"] == right[0]["prediction"]
-    return [node] * (len(left) + len(right)) if levels <= 0 or merged else left + right
-
-
-def _vote(node: dict, classifies: bool) -> float:
-    """A regression leaf's value, or by how much the share of class 1 in a leaf exceeds that of class 0."""
-    if not classifies:
-        return node["prediction"]
-    negatives, positives = node["impurityStats"]
-    return (positives - negatives) / (positives + negatives or 1)

@@ -1,37 +1,32 @@
 """Grid search by a validation share or by cross-validation.
 
-MLlib's own tuners encode the rows, fit a model and scan the fold once for every setting. Here the rows are encoded
-once, settings that are part of a larger model share its fit, all fits run side by side, and a fit's settings are
-scored in one pass. Folds are drawn from row keys, so every setting sees the same ones, also after a task is retried.
+MLlib's own tuners encode the rows once for every setting. Here they are encoded once, and all fits run side by side.
+Every setting gets its own fit, except that a boosted model is also scored after fewer iterations. Folds are drawn
+from row keys, so every setting sees the same ones, also after a task is retried.
 """
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.errors import NothingToLearnError
 from millrace.ml.evaluation import task_metrics
-from millrace.ml.nested import with_shallow_predictions, with_staged_predictions
+from millrace.ml.nested import with_staged_predictions
 from millrace.ml.scoring import with_outputs
 from millrace.ml.task import Task
+from millrace.ml.tracking import autolog_model
 from millrace.ml.training import Learner, TrainingSet
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw
 
-log = logging.getLogger(__name__)
-
 VALIDATION_SHARE = 0.2
 
 _LOWER_IS_BETTER = {"rmse", "error_rate"}
-_GROWN_BY_LEVEL = (DecisionTreeClassifier, DecisionTreeRegressor, RandomForestClassifier, RandomForestRegressor)
 _COLUMN_NAMES = {
     "maxDepth": "max_depth",
     "maxBins": "max_bins",
@@ -71,6 +66,7 @@ class Tuned:
 
     family: str
     setting: dict
+    validation_score: float
     model: PipelineModel
 
 
@@ -89,16 +85,26 @@ def cross_validation_folds(task: Task, count: int, seed: int = DEFAULT_SEED) ->
     return [F.floor(uniform_draw([task.key], seed, "fold") * count) == fold for fold in range(count)]
 
 
+def deal_folds(data: TrainingSet, folds: Sequence[Column]) -> list[Column]:
+    """Seat one row in each fold, and one outside a single fold, so that chance leaves no side of a trial empty."""
+    seats, key = max(2, len(folds)), data.task.key
+    drawn = data.vectors.select(F.xxhash64(key).alias("draw")).orderBy("draw").take(seats)
+    seated = sorted({row.draw for row in drawn})
+    if len(seated) < seats:
+        raise NothingToLearnError(f"{data.size} usable rows are too few to both learn and validate")
+    draw = F.xxhash64(key)
+    return [F.when(draw.isin(seated), draw == own).otherwise(fold) for own, fold in zip(seated, folds)]
+
+
 def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column]) -> list[Trial]:
-    """Score every setting of every family on every fold."""
+    """Score every setting of every family on every fold. Fails if there are too few rows to fill the folds."""
+    folds = deal_folds(data, folds)
     spark, outside = data.vectors.sparkSession, data.outside(folds)
-    if any(rest.size in (0, data.size) for rest in outside):
-        raise NothingToLearnError(f"{data.size} usable rows are too few to both learn and validate")
 
     def run(fit: _Fit) -> list[Trial]:
         return fit.trials(outside[fit.fold].fit(fit.learner), data.vectors.where(folds[fit.fold]), data.task)
 
-    fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold, data.task)]
+    fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold)]
     fits.sort(key=lambda fit: fit.passes, reverse=True)
     return [trial for trials in in_parallel(spark, run, fits, data.parallel_fits) for trial in trials]
 
@@ -109,28 +115,30 @@ def mean_score(trials: Sequence[Trial], family: Family, setting: dict, metric: s
 
 
 def best_setting(trials: Sequence[Trial], family: Family, metric: str) -> dict:
-    pick = min if metric in _LOWER_IS_BETTER else max
-    return pick(family.settings, key=lambda setting: mean_score(trials, family, setting, metric))
+    return _best_by(metric)(family.settings, key=lambda setting: mean_score(trials, family, setting, metric))
 
 
 def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column], metric: str) -> list[Tuned]:
-    """Find each family's best setting, or its first if the rows are too few to tell, and refit it on all rows."""
-    try:
-        trials = run_trials(data, families, folds)
-    except NothingToLearnError as error:
-        log.warning("No setting was tuned: %s", error)
-        trials = []
+    """Find each family's best setting and refit it on all rows. Automatic logging records the best of them."""
+    trials = run_trials(data, families, folds)
 
     def refit(family: Family) -> Tuned:
-        setting = best_setting(trials, family, metric) if trials else family.settings[0]
-        return Tuned(family.name, setting, data.pipeline(data.fit(family.learner.with_params(**setting))))
+        setting = best_setting(trials, family, metric)
+        model = data.pipeline(data.fit(family.learner.with_params(**setting)))
+        return Tuned(family.name, setting, mean_score(trials, family, setting, metric), model)
 
-    return in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
+    tuned = in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
+    autolog_model(_best_by(metric)(tuned, key=lambda each: each.validation_score).model, data.size)
+    return tuned
+
+
+def _best_by(metric: str) -> Callable:
+    return min if metric in _LOWER_IS_BETTER else max
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """One model to fit outside a fold. It has the last of ``settings`` and contains the models of the others."""
+    """One model to fit outside a fold. It has the last of ``settings``; any others stop boosting earlier."""
 
     family: Family
     fold: int
@@ -150,23 +158,15 @@ class _Fit:
         if len(settings) == 1:
             predicted = with_outputs(model, held_out, predictionCol="_setting_0")
         else:
-            param = _nesting_param(self.learner, task)
-            predict = with_staged_predictions if self.learner.is_boosting else with_shallow_predictions
-            predicted = predict(model, held_out, {name: setting[param] for name, setting in settings.items()})
+            rounds = {name: setting["maxIter"] for name, setting in settings.items()}
+            predicted = with_staged_predictions(model, held_out, rounds)
         stacked = predicted.unpivot(task.label, list(settings), "setting", "prediction")
         measured = [row.asDict() for row in sorted(task_metrics(stacked, task, by=["setting"]).collect())]
         return [Trial(self.family.name, settings[metrics.pop("setting")], self.fold, metrics) for metrics in measured]
 
 
-def _nesting_param(learner: Learner, task: Task) -> str | None:
-    """The parameter, if any, whose smaller values give models that the one of its largest value contains."""
-    if learner.is_boosting:
-        return "maxIter"
-    return "maxDepth" if learner.estimator in _GROWN_BY_LEVEL and task.classes in (None, 2) else None
-
-
-def _fits(family: Family, fold: int, task: Task) -> list[_Fit]:
-    param = _nesting_param(family.learner, task)
+def _fits(family: Family, fold: int) -> list[_Fit]:
+    param = "maxIter" if family.learner.is_boosting else None
     groups: dict[tuple, list[dict]] = {}
     for setting in sorted(family.settings, key=lambda setting: setting.get(param, 0)):
         groups.setdefault(tuple(value for name, value in setting.items() if name != param), []).append(setting)

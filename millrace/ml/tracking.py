@@ -61,6 +61,13 @@ def autologged_run() -> Run | None:
     return _autologged.get()
 
 
+def autolog_model(model: PipelineModel, training_rows: int) -> None:
+    """Record a fitted model with all its parameters, if a run is being logged automatically."""
+    if run := autologged_run():
+        run.log_metrics({"training_rows": training_rows})
+        run.log_model(model, all_params=True)
+
+
 class RunLog:
     """The runs of a tracking folder."""
 
@@ -84,7 +91,7 @@ class RunLog:
 
     @contextmanager
     def autolog(self, experiment: str, run_name: str | None = None) -> Iterator[Run]:
-        """A run that records the parameters, metrics and model of the ``fit_model`` and ``evaluate`` calls in it."""
+        """A run that records the parameters, metrics and model of ``fit_model``, ``tune`` and ``evaluate``."""
         with self.start_run(experiment, run_name) as run:
             token = _autologged.set(run)
             try:

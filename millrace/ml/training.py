@@ -10,10 +10,10 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.errors import JobError, NothingToLearnError
+from millrace.errors import NothingToLearnError
 from millrace.ml.task import Task
-from millrace.ml.tracking import autologged_run
-from millrace.operators.categories import MAX_LABELS_IN_MEMORY, Vocabulary, vocabularies
+from millrace.ml.tracking import autolog_model
+from millrace.operators.categories import Vocabulary, vocabularies
 from millrace.operators.execution import DEFAULT_PARALLEL_JOBS
 from millrace.operators.splits import DEFAULT_SEED
 from millrace.sources.workspace import checkpoint
@@ -66,51 +66,24 @@ class TrainingSet:
         return [replace(self, vectors=self.vectors.where(~fold), size=size) for fold, size in zip(folds, sizes)]
 
     def fit(self, learner: Learner) -> Model:
-        """Fit the predictor alone; it applies to :attr:`vectors`.
-
-        Boosting reads its rows once per level of every tree. It therefore gets each different row once, weighted
-        by its copies, which leaves the loss unchanged and stops growing once the usual rows have all been seen.
-        """
-        data = self
-        if learner.is_boosting:
-            data, learner = self._weighted_distinct(), learner.with_params(weightCol="count")
-        estimator = learner.build(self.task.label)
-        bins = estimator.getMaxBins() if estimator.hasParam("maxBins") else 0
-        return estimator.fit(data.vectors.withMetadata("features", self._attributes(min(bins, data.size))))
+        """Fit the predictor alone, straight on :attr:`vectors`."""
+        return learner.build(self.task.label).fit(self.vectors)
 
     def pipeline(self, predictor: Model) -> PipelineModel:
         """The predictor behind its encoders, so that it applies to raw rows and is saved with its category codes."""
         return PipelineModel([*self.encoders, predictor])
 
-    def _weighted_distinct(self) -> "TrainingSet":
-        row = ["features", self.task.label]
-        vectors = checkpoint(self.vectors.groupBy(*row).count().sortWithinPartitions(F.xxhash64(*row)))
-        return replace(self, vectors=vectors, size=vectors.count())
-
-    def _attributes(self, max_categories: int) -> dict:
-        """Tell trees which features are categories.
-
-        MLlib refuses a category with more values than bins; such a one is split as a frequency rank instead.
-        """
-        kinds = {"nominal": [], "numeric": []}
-        for index, name in enumerate(self.task.features):
-            labels = len(self.vocabulary.get(name, ()))
-            if 2 <= labels <= max_categories:
-                kinds["nominal"].append({"idx": index, "name": name, "num_vals": labels})
-            else:
-                kinds["numeric"].append({"idx": index, "name": name})
-        attributes = {kind: members for kind, members in kinds.items() if members}
-        return {"ml_attr": {"attrs": attributes, "num_attrs": len(self.task.features)}}
-
 
 def training_set(rows: DataFrame, task: Task) -> TrainingSet:
     """Set unusable rows aside, learn the category codes from the others, and checkpoint their vectors.
 
     Bagging addresses rows by position. The checkpoint gives a lost partition back in the same order, and ordering
     by key first makes the model independent of how the input is cut into files.
+
+    Every learner sees a category as one number, its rank by frequency, whatever the number of labels or bins.
     """
     usable = task.usable(rows).select(*task.columns)
-    vocabulary = learn_vocabulary(usable, task.categories)
+    vocabulary = vocabularies(usable, task.categories) if task.categories else {}
     size = sum(vocabulary[task.categories[0]].values()) if vocabulary else usable.count()
     if size == 0:
         raise NothingToLearnError(f"No usable rows to learn {task.label} from")
@@ -118,21 +91,19 @@ def training_set(rows: DataFrame, task: Task) -> TrainingSet:
         *(category_encoder(name, labels) for name, labels in vocabulary.items()),
         VectorAssembler(inputCols=task.vector_columns, outputCol="features", handleInvalid="keep"),
     ]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, math.ceil(size / MIN_ROWS_PER_TASK)))
-    ordered = usable.repartition(partitions, task.key).sortWithinPartitions(task.key)
+    ordered = usable.repartition(partitions_for(size), task.key).sortWithinPartitions(task.key)
+    numbers = [{"idx": index, "name": name} for index, name in enumerate(task.features)]
+    feature_kinds = {"ml_attr": {"attrs": {"numeric": numbers}, "num_attrs": len(numbers)}}
+    features = F.col("features").alias("features", metadata=feature_kinds)
     label_kind = {"ml_attr": {"type": "nominal", "num_vals": task.classes}} if task.classes else {}
     label = F.col(task.label).cast("double").alias(task.label, metadata=label_kind)
-    vectors = PipelineModel(encoders).transform(ordered).select(task.key, "features", label)
+    vectors = PipelineModel(encoders).transform(ordered).select(task.key, features, label)
     return TrainingSet(task, vocabulary, encoders, checkpoint(vectors), size)
 
 
-def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """Each column's labels in code order, from one scan. They become part of the model and so must fit in memory."""
-    vocabulary = vocabularies(rows, columns) if columns else {}
-    if vocabulary is None:
-        raise JobError(f"{', '.join(columns)} hold over {MAX_LABELS_IN_MEMORY} values, too many to be categories")
-    return vocabulary
+def partitions_for(size: int) -> int:
+    """Bagging is seeded per partition, so their number follows from the rows alone and not from the cluster."""
+    return math.ceil(max(math.sqrt(size / MIN_ROWS_PER_TASK), size / MAX_ROWS_PER_TASK))
 
 
 def category_encoder(column: str, labels: Mapping[str, int]) -> StringIndexerModel:
@@ -144,9 +115,7 @@ def fit_model(rows: DataFrame, task: Task, learner: Learner) -> PipelineModel:
     """Learn a pipeline from the usable rows."""
     data = training_set(rows, task)
     model = data.pipeline(data.fit(learner))
-    if run := autologged_run():
-        run.log_metrics({"training_rows": data.size})
-        run.log_model(model, all_params=True)
+    autolog_model(model, data.size)
     return model
 
 

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from millrace.functions.logic import sql_text
 from millrace.ml.scoring import model_features, model_vocabulary
 
-_BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>|in|not in) \{?([^})]*)\}?\)")
+_BRANCH = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) ([^)]*)\)")
 _LEAF = re.compile(r" +Predict: ")
 
 
@@ -34,16 +34,11 @@ def _condition(tests: Sequence[tuple[str, str, str]], vocabulary: Mapping[str, l
     allowed, conditions = dict(vocabulary), {}
     for column, relation, operand in tests:
         if column in vocabulary:
-            passing = {label for code, label in enumerate(vocabulary[column]) if _passes(code, relation, operand)}
+            ranked = enumerate(vocabulary[column])
+            passing = {label for rank, label in ranked if (rank <= float(operand)) == (relation == "<=")}
             allowed[column] = [label for label in allowed[column] if label in passing]
             conditions[column, "in"] = f"{column} IN ({', '.join(map(sql_text, allowed[column]))})"
         else:
             # Thresholds lie midway between observed values, so their last binary digits are noise.
             conditions[column, relation] = f"{column} {relation} {float(operand):.14g}"
     return " AND ".join(conditions.values()) or "true"
-
-
-def _passes(code: int, relation: str, operand: str) -> bool:
-    if relation in ("<=", ">"):
-        return (code <= float(operand)) == (relation == "<=")
-    return (code in map(float, operand.split(","))) == (relation == "in")

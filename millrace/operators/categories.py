@@ -28,10 +28,11 @@ def number_labels(counts: DataFrame, group: Sequence[str] = ("column_name",)) ->
     return numbered.withColumn("label_index", F.col("label_index").cast("int"))
 
 
-def vocabularies(rows: DataFrame, columns: Sequence[str], max_labels: int = MAX_LABELS_IN_MEMORY) -> Vocabulary | None:
-    """The columns' labels in memory, or None if together they are more than ``max_labels``."""
-    counts = label_counts(rows, columns).limit(max_labels + 1).collect()
-    if len(counts) > max_labels:
+def vocabularies(rows: DataFrame, columns: Sequence[str], max_labels: int | None = None) -> Vocabulary | None:
+    """The columns' labels in memory, from one scan; or None if together they are more than a given ``max_labels``."""
+    counted = label_counts(rows, columns)
+    counts = (counted if max_labels is None else counted.limit(max_labels + 1)).collect()
+    if max_labels is not None and len(counts) > max_labels:
         return None
     counts.sort(key=lambda row: (-row.row_count, row.label))
     return {column: {row.label: row.row_count for row in counts if row.column_name == column} for column in columns}

@@ -129,10 +129,12 @@ def baseline_errors(credits: DataFrame) -> DataFrame:
 
 def _tune_and_test(train: DataFrame, test: DataFrame, task: Task, family: Family, metric: str) -> CreditFit:
     try:
-        (tuned,) = search.tune(training_set(train, task), [family], search.validation_fold(task), metric)
-        model, setting = tuned.model, tuned.setting
+        data = training_set(train, task)
     except NothingToLearnError:
         model, setting = None, dict.fromkeys(family.grid)
+    else:
+        (tuned,) = search.tune(data, [family], search.validation_fold(task), metric)
+        model, setting = tuned.model, tuned.setting
     predictions = score_labelled(model, test, task).select(task.key, task.label, "prediction")
     score = evaluate(predictions, task)[metric]
     chosen = {name: F.lit(value).cast("int") for name, value in setting_columns(setting).items()}

@@ -5,13 +5,12 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import midnight
 from millrace.ml.scoring import positive_probability, save_model
-from millrace.ml.training import category_encoder, learn_vocabulary
 from millrace.plans.flights.measures import current_flights
 from millrace.sources.parquet import read_parquet
 from millrace.sources.workspace import checkpoint, staged
@@ -21,7 +20,7 @@ log = logging.getLogger(__name__)
 DELAYED_AFTER_MINUTES = 15
 INPUTS = ("scheduled_departure", "day_of_week", "airline", "origin_airport")
 
-# A null is a category of its own. The prefix also names empty text, which the one-hot encoder would refuse.
+# A null is a category of its own. The prefix keeps it apart from a code that reads 'unknown'.
 CATEGORIES = {
     name: f"coalesce('is ' || {value}, 'unknown')"
     for name, value in {
@@ -35,8 +34,8 @@ CATEGORIES = {
 # The ridge penalty in units of flights: it holds back rare categories and fades as evidence grows.
 PRIOR_WEIGHT = 4.0
 
-# MLlib's default takes twice the passes and ranks flights no better.
-SOLVER_TOLERANCE = 1e-3
+# Categories are coded by hashing into this many slots, so the model has one size however many codes a feed holds.
+FEATURE_SLOTS = 2**15
 
 
 def labelled_flights(flights: DataFrame) -> DataFrame:
@@ -62,18 +61,10 @@ def learn_delays(history: DataFrame) -> PipelineModel | None:
     (flights,) = cells.agg(F.sum("flights")).first()
     if not flights:
         return None
-    codes, indicators = [f"{name}_index" for name in CATEGORIES], [f"{name}_flags" for name in CATEGORIES]
+    penalty = PRIOR_WEIGHT / flights
     stages = [
-        *(category_encoder(name, labels) for name, labels in learn_vocabulary(cells, tuple(CATEGORIES)).items()),
-        OneHotEncoder(inputCols=codes, outputCols=indicators),
-        VectorAssembler(inputCols=["hour", *indicators], outputCol="features"),
-        LogisticRegression(
-            labelCol="delayed",
-            weightCol="flights",
-            regParam=PRIOR_WEIGHT / flights,
-            standardization=False,
-            tol=SOLVER_TOLERANCE,
-        ),
+        FeatureHasher(inputCols=list(derived), outputCol="features", numFeatures=FEATURE_SLOTS),
+        LogisticRegression(labelCol="delayed", weightCol="flights", regParam=penalty, standardization=False),
     ]
     return PipelineModel([derive, *Pipeline(stages=stages).fit(cells).stages])
 

@@ -7,6 +7,12 @@ from millrace.session import create_session
 from tests import odd_tables
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -14,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time shows up any job that converts zone-less timestamps.
         "spark.sql.session.timeZone": "America/New_York",
@@ -26,13 +33,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough rows for sketches to start approximating."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

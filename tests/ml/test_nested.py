@@ -1,31 +1,17 @@
-import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier
 
-from millrace.ml.nested import with_shallow_predictions, with_staged_predictions
+from millrace.ml.nested import with_staged_predictions
 from millrace.ml.training import Learner, training_set
-from millrace.plans.credit.models import AMOUNT_TASK, CLOSURE_TASK
+from millrace.plans.credit.models import CLOSURE_TASK
 from millrace.sources.parquet import read_table
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize(
-    ("task", "learner", "param", "predict"),
-    [
-        (CLOSURE_TASK, Learner(DecisionTreeClassifier), "maxDepth", with_shallow_predictions),
-        (CLOSURE_TASK, Learner(RandomForestClassifier), "maxDepth", with_shallow_predictions),
-        (AMOUNT_TASK, Learner(RandomForestRegressor), "maxDepth", with_shallow_predictions),
-        (CLOSURE_TASK, Learner(GBTClassifier, {"maxDepth": 1, "stepSize": 1.0}), "maxIter", with_staged_predictions),
-    ],
-    ids=["tree", "forest", "regression forest", "boosting"],
-)
-def test_contained_models_predict_every_row_like_separately_fitted_ones(
-    spark, medium_dir, task, learner, param, predict
-):
-    data = training_set(read_table(spark, medium_dir, "credit_records"), task)
-    sizes = {"small": 2, "middle": 5, "whole": 8}
-    models = {name: data.fit(learner.with_params(**{param: size})) for name, size in sizes.items()}
-    contained = predict(models["whole"], data.vectors, sizes)
+def test_the_first_trees_predict_every_row_like_a_shorter_fit(spark, medium_dir):
+    data = training_set(read_table(spark, medium_dir, "credit_records"), CLOSURE_TASK)
+    learner, rounds = Learner(GBTClassifier, {"maxDepth": 1, "stepSize": 1.0}), {"few": 2, "some": 5, "whole": 8}
+    models = {name: data.fit(learner.with_params(maxIter=count)) for name, count in rounds.items()}
+    staged = with_staged_predictions(models["whole"], data.vectors, rounds)
     for name, model in models.items():
         separate = model.transform(data.vectors).selectExpr("credit_id", f"prediction AS {name}")
-        assert_same_rows(contained.select("credit_id", name), separate.toArrow())
+        assert_same_rows(staged.select("credit_id", name), separate.toArrow())

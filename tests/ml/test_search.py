@@ -9,6 +9,7 @@ from millrace.errors import NothingToLearnError
 from millrace.ml import search
 from millrace.ml.evaluation import evaluate
 from millrace.ml.search import Family, Trial
+from millrace.ml.tracking import RunLog
 from millrace.ml.training import Learner, training_set
 
 TREES = Family("tree", Learner(DecisionTreeClassifier), {"maxDepth": [1, 2]})
@@ -22,7 +23,7 @@ LOGISTIC = Family("logistic", Learner(LogisticRegression, {"maxIter": 3}), {"reg
 def test_every_setting_scores_as_its_own_fit_would(samples, task, family):
     task = replace(task, classes=None) if family is REGRESSION else task
     data = training_set(samples, task)
-    (fold,) = search.validation_fold(task, share=0.5)
+    (fold,) = search.deal_folds(data, search.validation_fold(task, share=0.5))
     (rest,) = data.outside([fold])
     trials = search.run_trials(data, [family], [fold])
     assert len(trials) == len(family.settings)
@@ -51,8 +52,20 @@ def test_errors_are_minimised_and_ties_go_to_the_earlier_setting():
     assert search.best_setting(trials, TREES, "rmse") == {"maxDepth": 2}
 
 
-def test_one_row_cannot_be_validated_on_but_still_gives_a_model_of_the_first_setting(samples, task):
-    arguments = training_set(samples.limit(1), task), [TREES], search.validation_fold(task)
-    with pytest.raises(NothingToLearnError):
-        search.run_trials(*arguments)
-    assert [tuned.setting for tuned in search.tune(*arguments, "f1")] == [{"maxDepth": 1}]
+def test_one_row_cannot_be_validated_on_so_no_setting_is_chosen(samples, task):
+    with pytest.raises(NothingToLearnError, match="too few"):
+        search.tune(training_set(samples.limit(1), task), [TREES], search.validation_fold(task), "f1")
+
+
+def test_no_fold_is_empty_as_soon_as_there_are_enough_rows(samples, task):
+    for rows, folds in [(2, search.validation_fold(task, share=0.001)), (4, search.cross_validation_folds(task, 4))]:
+        trials = search.run_trials(training_set(samples.limit(rows), task), [TREES], folds)
+        assert [trial.metrics["row_count"] for trial in trials] == [1] * 2 * len(folds)
+
+
+def test_automatic_logging_records_a_tuned_model(spark, tmp_path, data, task):
+    with RunLog(spark, tmp_path).autolog("tuning") as run:
+        logistic, forest = search.tune(data, [LOGISTIC, FORESTS], search.validation_fold(task), "accuracy")
+    assert forest.validation_score > logistic.validation_score
+    assert run.params["stage_2_maxDepth"] == str(forest.setting["maxDepth"])
+    assert run.metrics["training_rows"] == 600 and run.model_path

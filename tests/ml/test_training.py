@@ -1,13 +1,15 @@
 import math
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 
 from millrace.errors import JobError, NothingToLearnError
+from millrace.ml import training
 from millrace.ml.scoring import load_model, model_features, model_vocabulary, save_model, score
 from millrace.ml.training import Learner, fit_if_possible, fit_model, training_set
 from millrace.ml.tree_rules import leaf_rules
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import frame, tuples
 
 SCHEMA = "id bigint, colour string, size double, label int"
 UNUSABLE = [(-1, None, 1.0, 1), (-2, "pink", math.nan, 1), (-3, "pink", math.inf, 0), (-4, "pink", 1.0, 2)]
@@ -36,8 +38,10 @@ def test_copies_of_one_row_are_enough_to_learn_from(spark, task, learner):
     assert set(tuples(score(fit_model(rows, task, learner), rows), "prediction")) == {(1.0,)}
 
 
-def test_a_category_may_have_more_values_than_the_tree_has_bins(data):
-    assert data.fit(TREE.with_params(maxBins=2)).numNodes > 1
+@pytest.mark.parametrize("bins", [2, 32])
+def test_a_category_is_split_by_rank_whether_it_has_more_or_fewer_values_than_bins(data, bins):
+    tree = data.fit(TREE.with_params(maxBins=bins)).toDebugString
+    assert "feature 0 <=" in tree and "feature 0 in" not in tree
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(samples, task):
@@ -46,13 +50,19 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(samples, task):
     assert tuples(score(first, samples, probability=True)) == tuples(score(second, samples, probability=True))
 
 
-def test_boosting_on_weighted_distinct_rows_equals_boosting_on_all_rows(samples, data, monkeypatch):
-    boosting = Learner(GBTClassifier, {"maxIter": 3, "maxDepth": 2})
-    weighted = data.pipeline(data.fit(boosting))
-    monkeypatch.setattr(Learner, "is_boosting", False)
-    plain = data.pipeline(data.fit(boosting))
-    assert weighted.stages[-1].isSet("weightCol") and not plain.stages[-1].isSet("weightCol")
-    assert_same_rows(score(weighted, samples, probability=True), score(plain, samples, probability=True).toArrow())
+def test_the_partitions_of_a_training_set_do_not_depend_on_the_cores(samples, task, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_TASK", 24)
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        assert training_set(samples, task).vectors.rdd.getNumPartitions() == 5
+
+
+def test_boosting_reads_the_prepared_vectors_as_they_are_partitioned(samples, task, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda _, rows: rows)
+    data = training_set(samples, task)
+    seen = data.fit(Learner(GBTClassifier))
+    assert seen is data.vectors and seen.rdd.getNumPartitions() == 3
 
 
 def test_a_loaded_model_keeps_its_codes_and_declines_rows_it_cannot_judge(spark, tmp_path, data):
@@ -68,7 +78,7 @@ def test_a_loaded_model_keeps_its_codes_and_declines_rows_it_cannot_judge(spark,
     assert tuples(score(model, rows), "id", "scored", "prediction") == expected
 
 
-@pytest.mark.parametrize("bins", [2, 32], ids=["categories as ranks", "categories as sets"])
+@pytest.mark.parametrize("bins", [2, 32])
 def test_each_exported_rule_selects_exactly_the_rows_of_its_leaf(samples, data, bins):
     model = data.pipeline(data.fit(TREE.with_params(maxBins=bins, leafCol="leaf")))
     rules = leaf_rules(model)

@@ -1,10 +1,12 @@
 import math
 from itertools import product
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
 from millrace.errors import NothingToLearnError
+from millrace.ml.training import TrainingSet
 from millrace.plans.credit import models, queries
 from millrace.plans.credit.models import AMOUNT_TASK, CLOSURE_TASK
 from tests.brute_force import errors_of_guessing, rmse, scorable, usable
@@ -40,9 +42,11 @@ def test_the_amount_forest_beats_the_training_mean(spark, learnable_dir):
     assert error <= 0.7 * rmse((amount, mean) for _, amount in test)
 
 
-def test_all_settings_are_scored_on_the_same_fifth(spark, learnable_dir):
+def test_all_settings_are_fitted_and_scored_on_the_same_fifth(spark, learnable_dir):
     size = len(training_and_test(learnable_dir, CLOSURE_TASK)[0])
-    grid = sorted(queries.credit_grid_scores(spark, learnable_dir).collect())
+    with patch.object(TrainingSet, "fit", autospec=True, side_effect=TrainingSet.fit) as fit:
+        grid = sorted(queries.credit_grid_scores(spark, learnable_dir).collect())
+    assert len(fit.call_args_list) == 12
     best = max(grid, key=lambda row: row.accuracy)
     assert [row[:2] for row in grid] == list(product([2, 3, 4, 5], [2, 3, 4]))
     assert {(row.usable_rows, row.validation_rows) for row in grid} == {(size, best.validation_rows)}

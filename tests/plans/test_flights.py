@@ -1,12 +1,12 @@
 import json
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from millrace.errors import EmptyInputError, MissingColumnsError
-from millrace.plans.flights import feed_checks, publishing, queries, reports, store
+from millrace.plans.flights import delay_model, feed_checks, publishing, queries, reports, store
 from millrace.sources import schemas
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import read_table, read_tables, table_paths
@@ -160,3 +160,17 @@ def test_every_later_flight_gets_a_chance_of_delay(spark, request, tables):
     assert all(0 <= chance <= 1 for *_, chance in predicted)
     if tables == "learnable_dir":
         assert area_under_roc([row[1:] for row in predicted]) >= 0.65
+
+
+def test_the_delay_model_takes_any_number_of_origin_codes(spark, tmp_path):
+    spark.range(250_100).selectExpr(
+        "id AS flight_id",
+        "make_timestamp_ntz(2023, if(id < 250000, 1, 11), 1, int(id % 2), 0, 0) AS scheduled_departure",
+        "scheduled_departure AS loaded_at",
+        "1 AS day_of_week",
+        "'AA' AS airline",
+        "string(id) AS origin_airport",
+        "int(id % 2 * 60) AS departure_delay",
+    ).write.parquet(str(tmp_path / "flights"))
+    predicted = tuples(delay_model.fit_delay_model(spark, tmp_path / "flights", tmp_path / "model", date(2023, 10, 1)))
+    assert [round(probability) for *_, probability in predicted] == [0, 1] * 50
