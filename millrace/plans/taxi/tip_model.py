@@ -1,17 +1,22 @@
-"""A model of card tips. Tips are close to a share of the fare, so least squares, solved in one pass, fits well."""
+"""A model of card tips.
+
+Meter faults give absurd amounts. A regression tree uses only the order of fares and distances and predicts means of
+observed tips, so no such amount can tilt it or make a prediction overflow, in whatever currency the amounts are.
+"""
 
 import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import midnight
 from millrace.ml.evaluation import regression_metrics
 from millrace.ml.scoring import save_model
+from millrace.operators.splits import DEFAULT_SEED
 from millrace.plans.taxi import records
 from millrace.sources.workspace import staged
 
@@ -19,13 +24,10 @@ log = logging.getLogger(__name__)
 
 LAST_QUARTER = date(records.REPORT_YEAR, 10, 1)
 
-# Meter faults give absurd amounts. The model sees them clamped, so that one line cannot tilt or overflow the fit.
-PLAUSIBLE_AMOUNT = 1000
-RIDGE_PENALTY = 1e-4
-
+TREE = {"maxDepth": 6, "maxBins": 128, "minInstancesPerNode": 20, "seed": DEFAULT_SEED}
 
-def _clamped(column: str) -> str:
-    return f"greatest({-PLAUSIBLE_AMOUNT}, least({PLAUSIBLE_AMOUNT}, {column}))"
+# A tip beyond this multiple of the 99th percentile of all tips weighs less the larger it is.
+OUTLIER_FACTOR = 10
 
 
 def card_trips(lines: DataFrame, year: int) -> DataFrame:
@@ -36,14 +38,16 @@ def card_trips(lines: DataFrame, year: int) -> DataFrame:
 
 def learn_tips(trips: DataFrame) -> PipelineModel:
     """Fit ``tip_amount`` to distance, fare and hour of the day."""
-    inputs = {"distance": _clamped("trip_distance"), "fare": _clamped("fare_amount"), "hour": "hour(pickup_at)"}
-    derived = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
+    size = F.abs("tip_amount")
+    (large,) = trips.where(size > 0).agg(F.percentile_approx(size, 0.99)).first()
+    usual = F.lit(large).cast("double") * OUTLIER_FACTOR
     stages = [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
+        SQLTransformer(statement="SELECT *, hour(pickup_at) AS hour FROM __THIS__"),
+        VectorAssembler(inputCols=["trip_distance", "fare_amount", "hour"], outputCol="features"),
+        DecisionTreeRegressor(labelCol="tip_amount", weightCol="weight", **TREE),
     ]
-    return Pipeline(stages=stages).fit(trips.withColumn("label", F.expr(_clamped("tip_amount"))))
+    weight = F.when(size > usual, (usual / size) ** 2).otherwise(1.0)
+    return Pipeline(stages=stages).fit(trips.withColumn("weight", weight))
 
 
 def fit_tip_model(

@@ -79,3 +79,15 @@ def test_without_earlier_trips_predictions_are_null(spark, tmp_path):
     lines = write_csv(tmp_path / "trips.csv", taxi_line("2020-10-01 00:00:00"))
     predicted = tip_model.fit_tip_model(spark, lines, tmp_path / "model", csv_files=True)
     assert tuples(predicted, "tip_amount", "prediction") == [(2.0, None)]
+
+
+def test_large_fares_are_learned_as_they_are_and_absurd_amounts_do_no_harm(spark, tmp_path):
+    def trips(month, fares):
+        return [taxi_line(f"2020-{month}-01 00:00:00", fare=str(fare), tip=str(fare / 5)) for fare in fares]
+
+    faults = [taxi_line(fare="1e308", tip="1"), taxi_line(fare="700", tip="1e308"), taxi_line(fare="800", tip="-1e9")]
+    lines = [*trips(1, range(500, 9000, 5)), *faults, *trips(11, [*range(503, 9000, 50), 1.7e308])]
+    path = write_csv(tmp_path / "trips.csv", *lines)
+    predicted = tip_model.fit_tip_model(spark, path, tmp_path / "model", csv_files=True)
+    *ordinary, (_, extreme) = tuples(predicted, "tip_amount", "prediction")
+    assert rmse(ordinary) < 25 and math.isfinite(extreme)
