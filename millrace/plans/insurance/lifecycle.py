@@ -47,11 +47,12 @@ def tune_and_register(train: DataFrame, test: DataFrame, tracking_dir: str) -> D
 
 
 class Release(NamedTuple):
-    """A model to train under a run name, and the stage in which it enters the registry."""
+    """A model to train under a run name, the stage in which it enters the registry, and the run it challenges."""
 
     run_name: str
     learner: Learner
     stage: str = UNASSIGNED
+    champion_run: str | None = None
 
 
 def train_versions(train: DataFrame, test: DataFrame, tracking_dir: str, *releases: Release) -> list[Row]:
@@ -67,7 +68,7 @@ def train_versions(train: DataFrame, test: DataFrame, tracking_dir: str, *releas
             return finished
         with runs.start_run(MODEL_NAME, release.run_name) as run:
             model = fit_model(train, ACCIDENT_TASK, release.learner)
-            run.log_params(setting_columns(release.learner.params))
+            run.log_params({**setting_columns(release.learner.params), "champion_run": release.champion_run})
             run.log_metrics(_test_metrics(model, test))
             run.log_model(model)
         return run
@@ -82,11 +83,17 @@ def retrain(train: DataFrame, test: DataFrame, tracking_dir: str, cycle: str) ->
     """Train the cycle's challenger, and let it replace the Production version only if its F1 on ``test`` is higher.
 
     An empty registry first gets a shallow model as its Production version. The loser is archived in the same commit
-    that confirms the winner, so there is never more or less than one version in Production.
+    that confirms the winner, so there is never more or less than one version in Production. The challenger's run
+    records whom it challenges, so a cycle that is started again compares the same two versions and decides only once.
     """
     spark = train.sparkSession
-    challenger = Release(f"{cycle} challenger", STANDARD_BOOSTING)
-    if champion := ModelRegistry(spark, tracking_dir).find(MODEL_NAME):
+    registry, challenger = ModelRegistry(spark, tracking_dir), Release(f"{cycle} challenger", STANDARD_BOOSTING)
+    if begun := RunLog(spark, tracking_dir).finished_run(MODEL_NAME, challenger.run_name):
+        champion = registry.versions(MODEL_NAME).where(F.col("run_id") == begun.params.get("champion_run")).first()
+    else:
+        champion = registry.find(MODEL_NAME)
+    if champion:
+        challenger = challenger._replace(champion_run=champion.run_id)
         versions = [champion, *train_versions(train, test, tracking_dir, challenger)]
     else:
         baseline = Release(f"{cycle} baseline", SHALLOW_BOOSTING, PRODUCTION)
@@ -96,7 +103,8 @@ def retrain(train: DataFrame, test: DataFrame, tracking_dir: str, cycle: str) ->
     results = dict(zip(paths, in_parallel(spark, lambda path: _test_metrics(load_model(path), test), paths.values())))
     winner = max(results, key=lambda version: results[version]["f1"] or 0)
     stages = {version: PRODUCTION if version == winner else ARCHIVED for version in results}
-    ModelRegistry(spark, tracking_dir).set_stages(MODEL_NAME, stages)
+    if versions[-1].stage == UNASSIGNED:
+        ModelRegistry(spark, tracking_dir).set_stages(MODEL_NAME, stages)
     rows = [{"model_version": version, **results[version], "stage": stage} for version, stage in stages.items()]
     return local_frame(spark, rows, CYCLE_SCHEMA)
 

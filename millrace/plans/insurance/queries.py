@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.errors import NothingToLearnError
 from millrace.ml.inspection import stage_report
 from millrace.ml.registry import PRODUCTION
-from millrace.ml.scoring import save_model
+from millrace.ml.scoring import save_model, score
 from millrace.ml.training import fit_if_possible, fit_model
 from millrace.plans.insurance import diagnostics, lifecycle
 from millrace.plans.insurance.models import ACCIDENT_TASK, STANDARD_BOOSTING
@@ -22,12 +23,17 @@ def insurance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insurance_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row's accident risk according to the first Production version of a new registry."""
+    """Every row's accident risk by the first Production version of a new registry; unscored if none can be learned."""
     train, test = read_datasets(spark, data_dir, TABLE, "train", "test")
     folder = run_folder(spark, "accident_predictions")
-    release = lifecycle.Release("first release", STANDARD_BOOSTING, PRODUCTION)
-    lifecycle.train_versions(train, test, f"{folder}/tracking", release)
-    result = lifecycle.predict_accidents(spark, table_path(data_dir, TABLE), f"{folder}/result", f"{folder}/tracking")
+    tracking_dir, release = f"{folder}/tracking", lifecycle.Release("first release", STANDARD_BOOSTING, PRODUCTION)
+    try:
+        lifecycle.train_versions(train, test, tracking_dir, release)
+    except NothingToLearnError:
+        rows = read_table(spark, data_dir, TABLE).selectExpr("*", "CAST(NULL AS INT) AS model_version")
+        result = score(None, rows, probability=True)
+    else:
+        result = lifecycle.predict_accidents(spark, table_path(data_dir, TABLE), f"{folder}/result", tracking_dir)
     return result.select("driver_id", "dataset", "model_version", "scored", "probability", "prediction")
 
 

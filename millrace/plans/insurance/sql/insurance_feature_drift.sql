@@ -13,7 +13,7 @@ SELECT
     other.dataset,
     other.column_name,
     CAST(sum(other.rows) AS BIGINT) AS row_count,
-    sum(greatest(other.share - coalesce(training.share, 0), 0)) AS drift
+    CASE WHEN EXISTS (FROM training) THEN sum(greatest(other.share - coalesce(training.share, 0), 0)) END AS drift
 FROM shares AS other
 LEFT JOIN training ON other.column_name = training.column_name AND other.value IS NOT DISTINCT FROM training.value
 WHERE other.dataset <> 'train'

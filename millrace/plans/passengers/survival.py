@@ -13,7 +13,7 @@ from millrace.ml.scoring import score
 from millrace.ml.search import setting_columns
 from millrace.ml.task import Task
 from millrace.ml.tracking import RunLog
-from millrace.ml.training import Learner, fit_model
+from millrace.ml.training import Learner, fit_if_possible
 from millrace.operators.splits import random_split, train_and_test
 from millrace.sources.parquet import read_parquet
 
@@ -31,9 +31,12 @@ SURVIVAL_FOREST = Learner(RandomForestClassifier, {"numTrees": 20, "maxDepth": 5
 
 @dataclass(frozen=True)
 class SurvivalFit:
-    """The model, all usable passengers with their split and prediction, and the metrics on the test part."""
+    """The model, all usable passengers with their split and prediction, and the metrics on the test part.
 
-    model: PipelineModel
+    Without a passenger to learn from there is no model, and predictions and metrics are null.
+    """
+
+    model: PipelineModel | None
     predictions: DataFrame
     metrics: dict
 
@@ -42,20 +45,22 @@ def train_and_evaluate(passengers: DataFrame) -> SurvivalFit:
     """Learn from a random four fifths of the usable passengers and evaluate on the rest."""
     split = random_split(SURVIVAL_TASK.usable(passengers), [SURVIVAL_TASK.key])
     train, test = train_and_test(split)
-    model = fit_model(train, SURVIVAL_TASK, SURVIVAL_FOREST)
+    model = fit_if_possible(train, SURVIVAL_TASK, SURVIVAL_FOREST)
     return SurvivalFit(model, score(model, split), evaluate(score(model, test), SURVIVAL_TASK))
 
 
 def fit_survival_model(spark: SparkSession, data_path: str, tracking_dir: str) -> DataFrame:
-    """Train and evaluate the survival forest, log the run, and register the model as a new version."""
+    """Train and evaluate the survival forest, log the run, and register the model, if any, as a new version."""
     with RunLog(spark, tracking_dir).start_run(MODEL_NAME) as run:
         fit = train_and_evaluate(read_parquet(spark, data_path, SURVIVAL_TASK.columns))
-        forest = fit.model.stages[-1]
         headline = {name: fit.metrics[name] for name in ("accuracy", "f1")}
         run.log_metrics(headline)
-        run.log_params(setting_columns({name: forest.getOrDefault(name) for name in LOGGED_PARAMS}))
-        run.log_model(fit.model)
-    ModelRegistry(spark, tracking_dir).register(MODEL_NAME, run.run_id, run.model_path, headline["f1"])
+        if fit.model:
+            forest = fit.model.stages[-1]
+            run.log_params(setting_columns({name: forest.getOrDefault(name) for name in LOGGED_PARAMS}))
+            run.log_model(fit.model)
+    if fit.model:
+        ModelRegistry(spark, tracking_dir).register(MODEL_NAME, run.run_id, run.model_path, headline["f1"])
     figures = [F.lit(value).cast("double").alias(name) for name, value in headline.items()]
     return fit.predictions.select("passenger_id", "survived", "split", "prediction", *figures)
 

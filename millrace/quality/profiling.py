@@ -72,6 +72,7 @@ def distribution_drift(rows: DataFrame, columns: Sequence[str], part: str, basel
 
     ``drift`` is the total variation distance: the share of a part's rows that would need another value to match the
     baseline. Null is a value like any other. It suits categories and small counts; bin other numbers first.
+    Without baseline rows there is nothing to drift from, and ``drift`` is null.
     """
     as_text = rows.select(part, *(F.col(name).cast("string") for name in columns))
     cells = as_text.unpivot(part, list(columns), "column_name", "value")
@@ -83,7 +84,8 @@ def distribution_drift(rows: DataFrame, columns: Sequence[str], part: str, basel
     expected = shares.where(F.col(part) == baseline).select("cell", F.col("share").alias("expected"))
     surplus = F.greatest(F.col("share") - F.coalesce("expected", F.lit(0)), F.lit(0))
     compared = shares.where(F.col(part) != baseline).join(expected, "cell", "left")
-    return compared.groupBy(part, "column_name", "row_count").agg(F.sum(surplus).alias("drift"))
+    drift = F.when(F.lit(not counts.where(F.col(part) == baseline).isEmpty()), F.sum(surplus))
+    return compared.groupBy(part, "column_name", "row_count").agg(drift.alias("drift"))
 
 
 def _column_names(rows: DataFrame) -> DataFrame:

@@ -80,6 +80,30 @@ def test_a_restarted_cycle_trains_and_registers_nothing_twice(spark, learnable_d
     assert set(tuples(scored, "dataset", "model_version")) == {("score", winner)}
 
 
+def test_a_cycle_stopped_after_its_challenger_won_gives_both_versions_again(spark, tmp_path, odd_dir, monkeypatch):
+    monkeypatch.setattr(lifecycle, "SHALLOW_BOOSTING", STANDARD_BOOSTING.with_params(maxIter=1, maxDepth=0))
+    monkeypatch.setattr(lifecycle, "STANDARD_BOOSTING", STANDARD_BOOSTING.with_params(maxIter=1))
+    train, test = read_datasets(spark, odd_dir, queries.TABLE, "train", "test")
+    unbroken = tuples(lifecycle.retrain(train, test, tmp_path / "unbroken", "first"))
+    assert [(row[0], row[-1]) for row in unbroken] == [(1, ARCHIVED), (2, PRODUCTION)]
+
+    stop_at_call(monkeypatch, lifecycle, "local_frame", 1)
+    with pytest.raises(Stop):
+        lifecycle.retrain(train, test, tmp_path, "first")
+    assert tuples(lifecycle.retrain(train, test, tmp_path, "first")) == unbroken
+    for _ in range(2):
+        later = lifecycle.retrain(train, test, tmp_path, "second")
+        assert tuples(later, "model_version", "stage") == [(2, PRODUCTION), (3, ARCHIVED)]
+
+
+def test_without_training_rows_nothing_is_scored_and_there_is_no_drift(spark, tmp_path, odd_dir):
+    (unlabelled,) = read_datasets(spark, odd_dir, queries.TABLE, "score")
+    unlabelled.write.parquet(str(tmp_path / "insured_drivers.parquet"))
+    predicted = tuples(queries.insurance_predict(spark, tmp_path), "model_version", "scored", "prediction")
+    assert predicted == [(None, False, None)] * unlabelled.count()
+    assert tuples(queries.insurance_feature_drift(spark, tmp_path), "drift") == [(None,)] * 7
+
+
 @pytest.mark.slow
 def test_a_challenger_that_only_ties_does_not_replace_the_production_version(spark, tmp_path, odd_dir, monkeypatch):
     for contender in ("SHALLOW_BOOSTING", "STANDARD_BOOSTING"):

@@ -37,3 +37,8 @@ def test_automatic_logging_records_the_whole_run(spark, odd_dir):
     assert entries["stage_3_numTrees"].text_value == "20"
     assert 0.5 < entries["f1"].metric_value <= 1
     assert entries["model"].kind == "artifact"
+
+
+def test_without_usable_passengers_the_result_is_empty_and_no_model_is_registered(spark, tmp_path, empty_dir):
+    assert survival.fit_survival_model(spark, f"{empty_dir}/passengers.parquet", tmp_path).isEmpty()
+    assert ModelRegistry(spark, tmp_path).versions().isEmpty()
