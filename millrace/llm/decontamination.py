@@ -11,7 +11,7 @@ and are not fingerprinted; the result is the same as if they were.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import simhash
@@ -120,10 +120,8 @@ def _promising_tiles(
 def _tile_shingles(texts: DataFrame, width: int, longest: int) -> DataFrame:
     """``identity, tile, offset, shingle`` for the shingles of all windows that start in each tile."""
     tiles = _with_words(texts, width).select("identity", "words", F.explode("tiles").alias("tile"))
-    first = F.col("tile") * longest
-    offsets = F.sequence(first, F.least(first + 2 * longest - 2, F.size("words") - width))
-    placed = tiles.withColumn("offset", F.explode(offsets))
-    return placed.select("identity", "tile", "offset", _shingle_at(F.col("offset"), width).alias("shingle"))
+    cut = tiles.withColumn("words", F.slice("words", F.col("tile") * longest + 1, 2 * longest + width - 2))
+    return _shingles_of_words(cut.dropDuplicates(["identity", "tile"]), width)
 
 
 def _running_sums(shingles: DataFrame, rarest_weight: int) -> DataFrame:
@@ -187,9 +185,10 @@ def _with_words(texts: DataFrame, width: int) -> DataFrame:
 
 def _all_shingles(texts: DataFrame, width: int) -> DataFrame:
     """Replace ``text`` by one row per ``offset`` with its ``shingle``."""
-    placed = _with_words(texts, width).withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    return placed.withColumn("shingle", _shingle_at(F.col("offset"), width)).drop("words")
+    return _shingles_of_words(_with_words(texts, width), width)
 
 
-def _shingle_at(offset: Column, width: int) -> Column:
-    return F.xxhash64(*(F.get("words", offset + word) for word in range(width)))
+def _shingles_of_words(rows: DataFrame, width: int) -> DataFrame:
+    placed = rows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
+    shingle = F.xxhash64(*(F.get("words", F.col("offset") + word) for word in range(width)))
+    return placed.withColumn("shingle", shingle).drop("words")
