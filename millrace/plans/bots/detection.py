@@ -11,16 +11,19 @@ from millrace.ml.scoring import load_model, save_model, score, score_labelled
 from millrace.ml.training import fit_if_possible, fit_model
 from millrace.operators.splits import stratified_split, train_and_test
 from millrace.plans.bots.models import BOT_TASK, STANDARD_FOREST
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
 
+@overwrites("model_path")
 def train_forest(spark: SparkSession, data_path: str, model_path: str) -> None:
     """Learn the standard bot forest from all usable sessions and save it."""
     save_model(fit_model(read_parquet(spark, data_path, BOT_TASK.columns), BOT_TASK, STANDARD_FOREST), model_path)
 
 
+@overwrites("result_path")
 def predict_bots(spark: SparkSession, data_path: str, model_path: str, result_path: str) -> DataFrame:
     """Score all sessions with a saved model, write ``session_id, prediction``, and log the number of bots."""
     sessions = read_parquet(spark, data_path, [BOT_TASK.key, *BOT_TASK.features])

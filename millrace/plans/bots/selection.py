@@ -13,10 +13,12 @@ from millrace.ml.training import training_set
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import random_split, stratified_split, train_and_test
 from millrace.plans.bots.models import BOT_TASK, CROSS_VALIDATED_FAMILIES, FOLDS, SINGLE_TREE, VALIDATED_FAMILIES
+from millrace.sources.files import overwrites
 from millrace.sources.local import local_frame
 from millrace.sources.parquet import read_parquet
 
 
+@overwrites("model_path")
 def select_model(spark: SparkSession, data_path: str, model_path: str) -> DataFrame:
     """Tune four kinds of classifier on a validation share, compare their held-out accuracy and save the best."""
     sessions = random_split(read_parquet(spark, data_path, BOT_TASK.columns), [BOT_TASK.key])
@@ -29,6 +31,7 @@ def select_model(spark: SparkSession, data_path: str, model_path: str) -> DataFr
     )
 
 
+@overwrites("model_path")
 def select_model_by_cross_validation(spark: SparkSession, data_path: str, model_path: str) -> DataFrame:
     """Cross-validate three kinds of tree model on a class-wise split, compare their held-out F1 and save the best."""
     sessions = stratified_split(read_parquet(spark, data_path, BOT_TASK.columns), [BOT_TASK.key], BOT_TASK.label)

@@ -16,6 +16,7 @@ from millrace.ml.scoring import save_model, score_labelled
 from millrace.ml.search import Family, setting_columns
 from millrace.ml.task import Task
 from millrace.ml.training import Learner, training_set
+from millrace.sources.files import overwrites
 from millrace.sources.local import local_frame
 from millrace.sources.parquet import read_parquet
 from millrace.sources.workspace import checkpoint
@@ -67,12 +68,14 @@ def fit_amount(train: DataFrame, test: DataFrame) -> CreditFit:
     return _tune_and_test(train, test, AMOUNT_TASK, AMOUNT_FORESTS, "rmse")
 
 
+@overwrites("model_path")
 def train_closure_model(spark: SparkSession, train_path: str, test_path: str, model_path: str) -> DataFrame:
     """Tune and save the repayment model, and predict the test file."""
     files = (read_parquet(spark, path, CLOSURE_TASK.columns) for path in (train_path, test_path))
     return _saved(fit_closure(*files), model_path)
 
 
+@overwrites("model_path")
 def train_amount_model(spark: SparkSession, train_path: str, test_path: str, model_path: str) -> DataFrame:
     """Tune and save the credit amount model, and predict the test file."""
     files = (read_parquet(spark, path, AMOUNT_TASK.columns) for path in (train_path, test_path))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import midnight
 from millrace.ml.scoring import positive_probability, save_model
 from millrace.plans.flights.measures import current_flights
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import read_parquet
 from millrace.sources.workspace import checkpoint, staged
 
@@ -69,6 +70,7 @@ def learn_delays(history: DataFrame) -> PipelineModel | None:
     return PipelineModel([derive, *Pipeline(stages=stages).fit(cells).stages])
 
 
+@overwrites("model_path")
 def fit_delay_model(spark: SparkSession, flights_path: str, model_path: str, cutoff: date) -> DataFrame:
     """Learn from the flights scheduled before ``cutoff``, save the model, and give each later one a probability."""
     feed = read_parquet(spark, flights_path, ["flight_id", *INPUTS, "departure_delay", "loaded_at"])

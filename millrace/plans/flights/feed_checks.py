@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.logic import sql_text
 from millrace.plans.flights.measures import CANCELLATION_CAUSES, ROUTE, ROUTE_ENDS
 from millrace.quality.rules import ListedRule, RowRule, Rule, UniqueRule, count_violations, rules_from_json
-from millrace.sources.files import StoragePath
+from millrace.sources.files import StoragePath, overwrites
 from millrace.sources.parquet import read_parquet, write_parquet
 
 CODE_ROLES = ["airline", *ROUTE_ENDS]
@@ -35,6 +35,7 @@ def check_feed(
     return count_violations(flights, rules, {"airlines": airlines, "airports": airports})
 
 
+@overwrites("report_path")
 def publish_feed_checks(
     spark: SparkSession,
     flights_path: str,

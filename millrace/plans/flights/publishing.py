@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.operators.execution import in_parallel
 from millrace.plans.flights import reports
 from millrace.plans.flights.measures import ROUTE
-from millrace.sources.files import StoragePath
+from millrace.sources.files import StoragePath, overwrites
 from millrace.sources.local import local_frame
 from millrace.sources.parquet import read_parquet, write_parquet
 
@@ -60,22 +60,26 @@ CARRIER_DASHBOARD = Report(
 STANDARD_REPORTS = (TOP_TAILS, TOP_ROUTES, LONG_DELAYS, FLIGHT_DASHBOARD, CARRIER_DASHBOARD)
 
 
+@overwrites("result_path")
 def publish_top_tails(spark: SparkSession, flights_path: str, result_path: str | None = None) -> DataFrame:
     """Find the ten aircraft with the most flights, and write them as one file if a result path is given."""
     report = TOP_TAILS.from_paths(spark, flights_path)
     return write_parquet(report, result_path, single_file=True) if result_path else report
 
 
+@overwrites("result_path")
 def publish_top_routes(spark: SparkSession, flights_path: str, result_path: str) -> DataFrame:
     """Write the ten busiest routes as one file, replacing an earlier result."""
     return write_parquet(TOP_ROUTES.from_paths(spark, flights_path), result_path, single_file=True)
 
 
+@overwrites("result_path")
 def publish_long_delay_stats(spark: SparkSession, flights_path: str, result_path: str) -> DataFrame:
     """Write each origin's long-delay statistics as one file, replacing an earlier result."""
     return write_parquet(LONG_DELAYS.from_paths(spark, flights_path), result_path, single_file=True)
 
 
+@overwrites("result_path")
 def publish_flight_dashboard(
     spark: SparkSession,
     flights_path: str,
@@ -92,6 +96,7 @@ def publish_flight_dashboard(
     return write_parquet(report, result_path, single_file=single_file)
 
 
+@overwrites("result_path")
 def publish_carrier_dashboard(
     spark: SparkSession, flights_path: str, airlines_path: str, result_path: str, replace: bool = False
 ) -> DataFrame:
@@ -100,6 +105,7 @@ def publish_carrier_dashboard(
     return write_parquet(report, result_path, replace=replace, single_file=True)
 
 
+@overwrites(*(f"output_dir/{report.name}" for report in STANDARD_REPORTS))
 def publish_all_reports(
     spark: SparkSession, flights_path: str, airlines_path: str, airports_path: str, output_dir: str
 ) -> DataFrame:

@@ -17,9 +17,10 @@ from millrace.ml.evaluation import classification_metrics
 from millrace.ml.external import model_file_prediction, tree_prediction
 from millrace.ml.scoring import save_model
 from millrace.ml.task import Task
-from millrace.ml.training import Learner, category_encoder, fit_model, learn_vocabulary
-from millrace.operators.categories import with_category_codes
+from millrace.ml.training import Learner, category_encoder, fit_model
+from millrace.operators.categories import vocabularies, with_category_codes
 from millrace.operators.splits import random_split, train_and_test
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ def with_model_result(
     return coded.select("sample_id", F.col("species_index").cast("double"), result.alias("result"))
 
 
+@overwrites("result_path")
 def score_with_model_file(
     spark: SparkSession,
     data_path: str,
@@ -60,6 +62,7 @@ def score_with_model_file(
     return result
 
 
+@overwrites("model_path")
 def fit_species_tree(spark: SparkSession, data_path: str, model_path: str) -> DataFrame:
     """Learn a tree from three quarters of the labelled flowers, save it, and classify all that are fully measured."""
     flowers = read_parquet(spark, data_path, ["sample_id", "species", *MEASUREMENTS])
@@ -68,7 +71,7 @@ def fit_species_tree(spark: SparkSession, data_path: str, model_path: str) -> Da
     split = random_split(measured, ["sample_id"], SHARES).withColumn("split", part)
     train, test = train_and_test(split)
 
-    species = learn_vocabulary(train, ("species",))["species"]
+    species = vocabularies(train, ("species",))["species"]
     if not species:
         raise NothingToLearnError("No labelled flowers to learn from")
     encoder = category_encoder("species", species)

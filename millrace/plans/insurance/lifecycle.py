@@ -21,6 +21,7 @@ from millrace.plans.insurance.models import (
     SHALLOW_BOOSTING,
     STANDARD_BOOSTING,
 )
+from millrace.sources.files import overwrites
 from millrace.sources.local import local_frame
 from millrace.sources.parquet import read_parquet, write_parquet
 
@@ -122,12 +123,14 @@ def fit_accident_model(spark: SparkSession, train_path: str, test_path: str, tra
     return tune_and_register(train, test, tracking_dir)
 
 
+@overwrites("result_path")
 def predict_accidents(spark: SparkSession, data_path: str, result_path: str, tracking_dir: str) -> DataFrame:
     """Write the input columns with the predictions of the Production model, replacing an earlier result."""
     rows = read_parquet(spark, data_path, ACCIDENT_TASK.features)
     return write_parquet(score_with_production(rows, tracking_dir), result_path)
 
 
+@overwrites("result_path")
 def retrain_and_predict(
     spark: SparkSession,
     train_path: str,

@@ -9,6 +9,7 @@ from millrace.functions.dates import date_literal
 from millrace.operators.merging import merge_into_partitions
 from millrace.plans.locations import responses
 from millrace.plans.locations.responses import ENTRY_ORDER, fits_table
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import write_parquet
 from millrace.sources.schemas import column_names
 from millrace.sources.versioned import VersionedTable
@@ -37,6 +38,7 @@ def upsert_entries(catalog: VersionedTable, entries: DataFrame) -> None:
         merge_into_partitions(catalog, rows, buckets, _one_row_per_location)
 
 
+@overwrites("rejects_path")
 def load_catalog(
     spark: SparkSession, pages_path: str, table_path: str, rejects_path: str, json_files: bool = False
 ) -> DataFrame:

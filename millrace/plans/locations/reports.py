@@ -16,11 +16,13 @@ from millrace.plans.locations.responses import (
     read_pages,
     unreadable,
 )
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import write_parquet
 
 TOP_COUNT = 3
 
 
+@overwrites("result_path", "unreadable_path")
 def publish_entries(
     spark: SparkSession, pages_path: str, result_path: str, unreadable_path: str, json_files: bool = False
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from millrace.operators.merging import append_new
 from millrace.plans.taxi import records
 from millrace.plans.taxi.records import REPORT_YEAR
 from millrace.sources import schemas
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import write_parquet
 from millrace.sources.versioned import VersionedTable
 
@@ -41,6 +42,7 @@ def load_trips(
     return trips.read()
 
 
+@overwrites("quarantine_path")
 def quarantine_lines(
     spark: SparkSession, lines_path: str, quarantine_path: str, year: int = REPORT_YEAR, csv_files: bool = False
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from millrace.ml.evaluation import regression_metrics
 from millrace.ml.scoring import save_model
 from millrace.operators.splits import DEFAULT_SEED
 from millrace.plans.taxi import records
+from millrace.sources.files import overwrites
 from millrace.sources.workspace import staged
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ def learn_tips(trips: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(trips.withColumn("weight", weight))
 
 
+@overwrites("model_path")
 def fit_tip_model(
     spark: SparkSession, lines_path: str, model_path: str, cutoff: date = LAST_QUARTER, csv_files: bool = False
 ) -> DataFrame:

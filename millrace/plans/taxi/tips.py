@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import month_label, month_start
 from millrace.functions.sketches import quantile_estimates
 from millrace.plans.taxi.records import LINE_COLUMNS, REPORT_YEAR, paid_by_card, parse_records, read_lines
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import write_parquet
 from millrace.sources.text import write_sorted_csv
 from millrace.sources.workspace import checkpoint
@@ -23,6 +24,7 @@ def monthly_tips(trips: DataFrame, *further_keys: Column) -> DataFrame:
     )
 
 
+@overwrites("report_path", "rejects_path")
 def publish_tip_report(
     spark: SparkSession,
     lines_path: str,

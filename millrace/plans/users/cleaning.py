@@ -9,6 +9,7 @@ from millrace.functions.masking import mask_card
 from millrace.plans.users import standards
 from millrace.quality.rules import Rule, with_violations
 from millrace.sources import schemas
+from millrace.sources.files import overwrites
 from millrace.sources.parquet import read_parquet, write_parquet
 from millrace.sources.workspace import checkpoint
 
@@ -20,6 +21,7 @@ def rule_violations(users: DataFrame, rules: Sequence[Rule] = standards.ROW_RULE
     return with_violations(users, rules).where(F.array_size("violations") > 0).select("id", "loaded_at", "violations")
 
 
+@overwrites("result_path", "quarantine_path")
 def publish_clean_users(spark: SparkSession, data_path: str, result_path: str, quarantine_path: str) -> DataFrame:
     """Drop exact copies, publish the valid customers and quarantine the others. Cards are masked in both outputs."""
     users = read_parquet(spark, data_path, schemas.column_names(schemas.SHOP_USERS))

@@ -9,7 +9,7 @@ from millrace.functions.sketches import distinct_estimate, distinct_sketch
 from millrace.plans.users import standards
 from millrace.quality.checks import checks_from_json, require_no_errors, verify
 from millrace.quality.metrics import completeness, compliance, measure, metric_table, size
-from millrace.sources.files import StoragePath
+from millrace.sources.files import StoragePath, overwrites
 from millrace.sources.parquet import read_parquet, write_parquet
 from millrace.sources.versioned import VersionedTable
 from millrace.sources.workspace import checkpoint
@@ -23,6 +23,7 @@ def load_date() -> Column:
     return F.to_date("loaded_at").alias("load_date")
 
 
+@overwrites("report_path")
 def publish_metrics(
     spark: SparkSession,
     data_path: str,
@@ -35,6 +36,7 @@ def publish_metrics(
     return write_parquet(metric_table(spark, measure(read_parquet(spark, data_path, columns), metrics)), report_path)
 
 
+@overwrites("report_dir/metrics", "report_dir/checks")
 def publish_checks(
     spark: SparkSession, data_path: str, report_dir: str, checks_path: str | None = None, fail_on_error: bool = False
 ) -> DataFrame:

@@ -1,8 +1,12 @@
 """Small-file access through Hadoop's file system API, so that any path Spark can read works here too."""
 
 import copy
+import functools
+import inspect
+import os
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +59,13 @@ class StoragePath:
         files = map(urlsplit, self._texts(rows._jdf.inputFiles()))
         return any(file.netloc == folder.netloc and file.path.startswith(f"{folder.path}/") for file in files)
 
+    def holds(self, other: "StoragePath") -> bool:
+        """Whether the other path, or anything that it matches as a pattern, is this folder or lies under it."""
+        matches = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(other._fs.globStatus(other._path))
+        places = [other._fs.makeQualified(other._path).toString(), *(self._texts(matches) if matches else [])]
+        folder = _canonical(self._fs.makeQualified(self._path).toString())
+        return any(_canonical(place).startswith(folder) for place in places)
+
     def read_bytes(self) -> bytes:
         if not self.is_file():
             raise JobError(f"There is no file {self}")
@@ -85,6 +96,36 @@ class StoragePath:
         return self._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n").splitlines()
 
 
+def _canonical(qualified: str) -> str:
+    """A qualified path with local links resolved, ending in a slash."""
+    is_local = qualified.startswith("file:")
+    return (os.path.realpath(qualified.removeprefix("file:")) if is_local else qualified).rstrip("/") + "/"
+
+
+def overwrites(*outputs: str) -> Callable:
+    """Declare the paths that a job replaces: names of its parameters, optionally followed by ``/SUBFOLDER``.
+
+    Before any work, the job refuses an output that is or contains another of its ``*_path`` and ``*_dir`` arguments.
+    """
+
+    def guard(job: Callable) -> Callable:
+        @functools.wraps(job)
+        def guarded(spark: SparkSession, *arguments, **options):
+            given = inspect.signature(job).bind(spark, *arguments, **options).arguments.items()
+            paths = {name: StoragePath(spark, it) for name, it in given if it and name.endswith(("_path", "_dir"))}
+            for output, _, subfolder in (output.partition("/") for output in outputs):
+                if output not in paths:
+                    continue
+                target = paths[output] / subfolder if subfolder else paths[output]
+                if held := [name for name, path in paths.items() if name != output and target.holds(path)]:
+                    raise JobError(f"{target} is not replaced, because it holds the job's {held[0]}")
+            return job(spark, *arguments, **options)
+
+        return guarded
+
+    return guard
+
+
 def require_replaceable(spark: SparkSession, path: str, own_names: str, rows: DataFrame | None = None) -> None:
     """Guard an overwrite, with which Spark deletes whatever lies at a path, against a mistyped argument.
 
