@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.sources.versioned import VersionedTable
+from millrace.sources.workspace import staged
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -43,16 +44,16 @@ def merge_into_partitions(
     table.commit(combine(table.read(partitions).unionByName(rows)), replacing=partitions, notes=notes)
 
 
-def append_new(table: VersionedTable, rows: DataFrame, key: str, origin: str | None = None) -> None:
-    """Add the rows whose key is not stored yet. No stored file is rewritten.
+def append_new(table: VersionedTable, rows: DataFrame, key: str, origins: DataFrame | None = None) -> None:
+    """Add the rows whose key is not stored yet, computing them once. No stored file is rewritten.
 
-    ``origin`` names a column, such as the source file, within which the key is unique. Only stored rows of the
-    incoming origins are compared, so rows of new origins are appended without a shuffle.
+    ``origins`` lists the incoming values of a column, such as the source file, within which the key is unique. Only
+    stored rows of these origins are compared, so rows of new origins are appended without a shuffle.
     """
-    identity = [origin, key] if origin else [key]
+    identity = [key] if origins is None else [*origins.columns, key]
     known = table.read().select(*identity)
-    if origin:
-        known = known.join(rows.select(origin).distinct(), origin, "left_semi")
+    if origins is not None and table.partitions:
+        known = known.join(staged(origins.distinct(), "origins"), origins.columns, "left_semi")
     is_all_new = not table.partitions or known.isEmpty()
     table.commit(rows if is_all_new else rows.join(known, identity, "left_anti"))
 

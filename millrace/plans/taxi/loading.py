@@ -34,11 +34,12 @@ def load_trips(
     """
     trips = VersionedTable(spark, table_path, TRIP_SCHEMA, partition_by=F.col("month"))
     rejects = VersionedTable(spark, rejects_path, REJECT_SCHEMA)
-    parsed = records.parse_records(records.read_lines(spark, lines_path, csv_files), year)
+    lines = records.read_lines(spark, lines_path, csv_files)
+    parsed = records.parse_records(lines, year)
     valid = records.accepted(parsed).withColumn("month", month_label("pickup_at"))
     # Parsing the lines once for each table costs less than keeping all of them in between.
     loads = [(trips, valid), (rejects, records.rejected(parsed))]
-    in_parallel(spark, lambda load: append_new(*load, "line_id", origin="source_file"), loads)
+    in_parallel(spark, lambda load: append_new(*load, "line_id", origins=lines.select("source_file")), loads)
     return trips.read()
 
 

@@ -8,7 +8,7 @@ from millrace.functions.parsing import csv_field, is_integer, parse_finite, pars
 from millrace.operators.execution import with_columns_once
 from millrace.sources import schemas
 from millrace.sources.parquet import read_parquet
-from millrace.sources.text import read_numbered_lines
+from millrace.sources.text import read_lines_after_header, read_numbered_lines
 
 LINE_COLUMNS = schemas.column_names(schemas.TAXI_LINES)
 REPORT_YEAR = 2020
@@ -26,6 +26,14 @@ def read_lines(spark: SparkSession, path: str, csv_files: bool = False) -> DataF
     return read_numbered_lines(spark, path) if csv_files else read_parquet(spark, path, LINE_COLUMNS)
 
 
+def read_records(spark: SparkSession, path: str, csv_files: bool = False) -> DataFrame:
+    """All lines but the headers. Those of CSV files get no ``line_id`` or ``line_no``, which would take a copy."""
+    if not csv_files:
+        return read_lines(spark, path).where(is_record())
+    unnumbered = dict.fromkeys(["line_id", "line_no"], F.lit(None).cast("bigint"))
+    return read_lines_after_header(spark, path).withColumns(unnumbered)
+
+
 def is_record() -> Column:
     """True for every line but a file's header."""
     return F.col("line_no") > 1

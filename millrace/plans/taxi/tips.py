@@ -1,11 +1,12 @@
 """Tip reports over accepted trips."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_label, month_start
 from millrace.functions.sketches import quantile_estimates
-from millrace.plans.taxi.records import LINE_COLUMNS, REPORT_YEAR, paid_by_card, parse_records, read_lines
+from millrace.operators.execution import in_parallel
+from millrace.plans.taxi.records import REPORT_YEAR, accepted, paid_by_card, read_records, rejected, with_trip_fields
 from millrace.sources.files import overwrites
 from millrace.sources.parquet import write_parquet
 from millrace.sources.text import write_sorted_csv
@@ -15,10 +16,10 @@ CSV_HEADER = ["Month", "Payment type", "Tips average amount"]
 TIP_QUANTILES = {"p50": 0.5, "p95": 0.95}
 
 
-def monthly_tips(trips: DataFrame, *further_keys: Column) -> DataFrame:
+def monthly_tips(trips: DataFrame) -> DataFrame:
     """The number of trips and their mean tip per month and payment type."""
     return (
-        trips.groupBy(month_start("pickup_at").alias("month"), "payment_type", *further_keys)
+        trips.groupBy(month_start("pickup_at").alias("month"), "payment_type")
         .agg(F.count("*").alias("trips"), F.avg("tip_amount").alias("tips_average_amount"))
         .withColumn("month", month_label("month"))
     )
@@ -35,14 +36,15 @@ def publish_tip_report(
 ) -> DataFrame:
     """Write a year's mean tips by month and payment type as one sorted CSV file, and the rejected lines apart.
 
-    The file shows two decimals; the returned means are unrounded.
+    The file shows two decimals; the returned means are unrounded. Rejected lines go from the scan straight to their
+    files, and only one sum and count per month, payment type and task is shuffled.
     """
-    records = parse_records(read_lines(spark, lines_path, csv_files), year)
-    # Each rejected line is a group of its own, so one pass yields both outputs and no accepted line is ever stored.
-    reject = F.when(F.col("reason").isNotNull(), F.struct(*LINE_COLUMNS, "reason")).alias("reject")
-    groups = checkpoint(monthly_tips(records, reject))
-    write_parquet(groups.where(F.col("reject").isNotNull()).select("reject.*"), rejects_path)
-    report = groups.where(F.col("reject").isNull()).select("month", "payment_type", "tips_average_amount")
+    records = with_trip_fields(read_records(spark, lines_path, csv_files), year)
+    outputs = [
+        lambda: checkpoint(monthly_tips(accepted(records)).drop("trips")),
+        lambda: write_parquet(rejected(records), rejects_path),
+    ]
+    report, _ = in_parallel(spark, lambda produce: produce(), outputs)
     printed = report.select("month", "payment_type", F.expr("format_number(tips_average_amount, '0.00')"))
     write_sorted_csv(printed.toDF(*CSV_HEADER), report_path, order=CSV_HEADER[:2])
     return report

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from millrace.sources.files import require_replaceable
 from millrace.sources.workspace import staged
 
+# With a separator that no text holds and without quoting, the CSV reader gives each line as one field.
+_WHOLE_LINES = {"sep": "\x1f\x1e\x1d\x1c", "quote": ""}
+
+
+def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as ``source_file, raw_line`` in a plain scan that skips blank lines and each file's header."""
+    lines = spark.read.csv(str(path), "raw_line string", header=True, **_WHOLE_LINES)
+    return lines.select(F.col("_metadata.file_path").alias("source_file"), "raw_line")
+
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``line_id, source_file, line_no, raw_line``, numbering each file's lines from 1.
 
     Large files are still read in parallel blocks: a line's number is its place in its block plus the lines of the
-    blocks before. ``line_id`` follows from the file's name and the line's number, so it is stable across reads.
+    blocks before. A file is known by its full path. ``line_id`` follows from that and the line's number, so it is
+    stable across reads.
     """
     block = ["file_path", "file_block_start"]
     scanned = spark.read.text(str(path)).select(
-        *(F.col(f"_metadata.{name}") for name in [*block, "file_name"]),
+        *(F.col(f"_metadata.{name}") for name in block),
         F.col("value").alias("raw_line"),
         F.monotonically_increasing_id().alias("scan_position"),
     )
@@ -31,8 +41,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     line_no = F.col("scan_position") + F.col("shift")
     return lines.join(staged(shifts, "line_shifts"), block).select(
-        F.xxhash64("file_name").bitwiseXOR(line_no).alias("line_id"),
-        F.col("file_name").alias("source_file"),
+        F.xxhash64("file_path").bitwiseXOR(line_no).alias("line_id"),
+        F.col("file_path").alias("source_file"),
         line_no.alias("line_no"),
         "raw_line",
     )

@@ -35,7 +35,8 @@ def test_an_upsert_moves_rows_between_partitions_and_leaves_others_unwritten(spa
 
 @pytest.mark.parametrize(("origin", "added"), [(None, [(9, "north")]), ("region", [(1, "east"), (9, "north")])])
 def test_appending_skips_known_keys(spark, table, origin, added):
-    append_new(table, frame(spark, SCHEMA, (1, "north", 7), (1, "east", 7), (9, "north", 7)), "id", origin)
+    rows = frame(spark, SCHEMA, (1, "north", 7), (1, "east", 7), (9, "north", 7))
+    append_new(table, rows, "id", origin and rows.select(origin))
     assert tuples(table.read().where("revision = 7"), "id", "region") == added
 
 

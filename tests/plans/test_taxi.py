@@ -1,5 +1,9 @@
 import math
+import re
 from statistics import fmean
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
 
 from millrace.ml.scoring import load_model
 from millrace.plans.taxi import loading, queries, records, tip_model, tips
@@ -7,7 +11,7 @@ from millrace.sources.versioned import read_versioned
 from millrace.sql_definitions import sql_definition
 from tests.brute_force import rmse
 from tests.odd_tables import TAXI_HEADER, taxi_line
-from tests.support import data_files, frame, run_sql, tuples
+from tests.support import data_files, frame, physical_plan, run_sql, shuffle_count, tuples
 
 # The damaged lines are made up for the test.
 REASONS = {
@@ -48,8 +52,36 @@ def test_csv_files_become_one_sorted_report_with_two_decimals(spark, tmp_path):
         "2020-10,Credit card,1234.50",
     ]
     assert ("2020-01", "Credit card", 2 / 3) in tuples(report)
-    rejects = spark.read.parquet(str(tmp_path / "rejects")).drop("line_id")
-    assert tuples(rejects) == [("b.csv", line_no, "cut", "too_few_fields") for line_no in (3, 5)]
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).drop("line_id", "line_no")
+    assert tuples(rejects) == [(f"file:{tmp_path}/in/b.csv", "cut", "too_few_fields")] * 2
+
+
+def test_the_report_reads_csv_files_in_place_and_shuffles_no_line(spark, tmp_path):
+    path = write_csv(tmp_path / "in/a.csv", taxi_line(), "cut")
+    with patch.object(tips, "checkpoint", wraps=tips.checkpoint) as means:
+        with patch.object(tips, "write_parquet", wraps=tips.write_parquet) as rejects:
+            tips.publish_tip_report(spark, path, tmp_path / "report", tmp_path / "rejects", csv_files=True)
+    means, rejects = means.call_args.args[0], rejects.call_args.args[0]
+    assert means.inputFiles() == rejects.inputFiles() == [path.as_uri()]
+    exchanged = re.findall(r"\) Exchange\n(.*)", physical_plan(means))
+    assert exchanged and "raw_line" not in str(exchanged) and shuffle_count(rejects) == 0
+
+
+def test_files_of_the_same_name_in_two_folders_both_load_and_only_once(spark, tmp_path):
+    files = [write_csv(tmp_path / f"{month}/trips.csv", taxi_line(f"2020-{month}-01 00:00:00")) for month in (1, 2)]
+    for path in files * 2:
+        trips = loading.load_trips(spark, path, tmp_path / "trips", tmp_path / "rejects", csv_files=True)
+    assert tuples(trips, "month") == [("2020-01",), ("2020-02",)]
+
+
+def test_a_repeated_load_parses_each_line_at_most_once_per_table(spark, tmp_path, monkeypatch):
+    parses, split_csv = spark.sparkContext.accumulator(0), records.split_csv
+    counted = F.udf(lambda line: parses.add(1) or line).asNondeterministic()
+    monkeypatch.setattr(records, "split_csv", lambda line: F.when(counted(line).isNotNull(), split_csv(line)))
+    path = write_csv(tmp_path / "in/trips.csv", taxi_line(), taxi_line(), "cut")
+    for loads in (1, 2):
+        loading.load_trips(spark, path, tmp_path / "trips", tmp_path / "rejects", csv_files=True)
+        assert parses.value == loads * 2 * 3
 
 
 def test_loading_a_file_again_adds_nothing_and_a_later_file_adds_its_late_trips(spark, tmp_path):

@@ -1,6 +1,6 @@
 import gzip
 
-from millrace.sources.text import read_numbered_lines
+from millrace.sources.text import read_lines_after_header, read_numbered_lines
 from tests.support import tuples
 
 
@@ -13,7 +13,16 @@ def test_lines_keep_their_numbers_and_ids_however_files_are_cut_into_blocks(spar
     in_small_blocks.conf.set("spark.sql.files.openCostInBytes", "0")
 
     numbered = tuples(read_numbered_lines(in_small_blocks, tmp_path))
-    expected = [(name, *line) for name in ("packed.csv.gz", "plain.csv") for line in enumerate(lines, start=1)]
+    paths = [f"file:{tmp_path}/{name}" for name in ("packed.csv.gz", "plain.csv")]
+    expected = [(path, *line) for path in paths for line in enumerate(lines, start=1)]
     assert sorted(row[1:] for row in numbered) == expected
     assert len({line_id for line_id, *_ in numbered}) == len(expected)
     assert tuples(read_numbered_lines(spark, tmp_path)) == numbered
+
+
+def test_only_the_header_is_skipped_and_other_lines_come_as_they_are(spark, tmp_path):
+    lines = ['"quoted, and never closed', " padded ", "# no comment", "back\\slash\t", "header", '""'] * 100
+    (tmp_path / "plain.csv").write_text("\n".join(["header", *lines]))
+    in_small_blocks = spark.newSession()
+    in_small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert tuples(read_lines_after_header(in_small_blocks, tmp_path), "raw_line") == sorted(zip(lines))
