@@ -22,9 +22,9 @@ SCHEMA = (
     "fetched_at timestamp_ntz, page_id bigint, position int"
 )
 
-# A page lists neighbouring ids. Runs of 2**20 ids share a bucket, so a few pages touch few buckets.
-ID_RUN_BITS = 20
-BUCKETS = 256
+# A page lists neighbouring ids. Runs of 1,024 ids share a bucket, so a few pages touch few buckets.
+ID_RUN_BITS = 10
+BUCKETS = 1024
 
 
 def open_catalog(spark: SparkSession, path: str) -> VersionedTable:

@@ -25,20 +25,27 @@ HTTP_OK = 200
 # The width of the text columns in the location tables.
 MAX_TEXT_LENGTH = 100
 
+# The bits of a landed file's id that tell apart the files of one page.
+_PATH_BITS = 36
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def read_pages(spark: SparkSession, path: str, json_files: bool = False) -> DataFrame:
     """Responses, from a Parquet table or from a folder in which each successful one landed as a JSON file.
 
-    A file counts as fetched when it was last modified, and the last number in its name is its page.
+    A file counts as fetched when it was last modified, and the last number in its name is its page. Ids rise
+    with the page, so files of the same time are in page order.
     """
     if not json_files:
         return read_parquet(spark, path, PAGE_COLUMNS)
+    page_no = F.regexp_extract("file_name", r"(\d+)\D*$", 1).try_cast("bigint")
+    page_rank = F.least(page_no, F.lit(2 ** (63 - _PATH_BITS) - 1))
+    path_hash = F.pmod(F.xxhash64("file_path"), F.lit(2**_PATH_BITS))
     return read_whole_files(spark, path).select(
-        F.xxhash64("file_path").alias("page_id"),
+        (F.shiftleft(page_rank, _PATH_BITS) + path_hash).alias("page_id"),
         F.col("modified_at").alias("fetched_at"),
-        F.regexp_extract("file_name", r"(\d+)\D*$", 1).try_cast("bigint").alias("page_no"),
+        page_no.alias("page_no"),
         F.lit(HTTP_OK).alias("status_code"),
         F.col("text").alias("body"),
     )
@@ -68,8 +75,16 @@ def parse_results(body: Column) -> Column:
 
     One element of the wrong type would spoil the whole list, so such pages are read again element by element.
     """
-    one_by_one = F.transform(_parse_page(body, "string"), lambda text: F.from_json(text, LOCATION_TYPE, _STRICT_JSON))
-    return F.coalesce(_parse_page(body, LOCATION_TYPE), one_by_one)
+
+    def location(text: Column, outline: Column) -> Column:
+        return F.when(outline.contains('"'), F.from_json(text, LOCATION_TYPE, _STRICT_JSON))
+
+    # Read as text, a string that spells an object looks like that object. Without its escapes it has no quote left.
+    outlines = _parse_page(F.regexp_replace(body, r"\\.", "_"), "string")
+    one_by_one = F.zip_with(_parse_page(body, "string"), outlines, location)
+    # Whatever could follow the first value inside the envelope, an object, would make a list longer or malformed.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(is_one_value, F.coalesce(_parse_page(body, LOCATION_TYPE), one_by_one))
 
 
 def parse_responses(pages: DataFrame, keep_residents: bool = False) -> DataFrame:

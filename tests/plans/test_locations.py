@@ -3,9 +3,10 @@ import os
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.errors import EmptyInputError
-from millrace.plans.locations import catalog, queries, reports, top_table
+from millrace.plans.locations import catalog, queries, reports, responses, top_table
 from millrace.sources import schemas
 from millrace.sources.files import StoragePath
 from millrace.sources.versioned import read_versioned
@@ -88,3 +89,32 @@ def test_a_response_that_lands_late_is_loaded_without_undoing_newer_rows(spark,
         ("2", "Place 2", 1, date(2024, 6, 3), date(2024, 6, 3)),
     ]
     assert tuples(spark.read.parquet(str(tmp_path / "rejects")), "location_id") == [(2,), (3,)]
+
+
+def test_a_body_must_be_exactly_one_value_and_an_entry_must_be_an_object(spark, tmp_path):
+    whole, spelt = page(0, MONDAY, location(9))["body"], json.dumps(location(8))
+    # These corrupt bodies are made up for the test.
+    bodies = [whole + tail for tail in (',"x":1', ',"whole":true} junk', "] junk", f",{whole}")]
+    pages = [page(number, MONDAY, body=body) for number, body in enumerate(bodies)]
+    pages.append(page(7, MONDAY, spelt, [location(6)], location(5, name='\\"')))
+    path = write_rows(tmp_path / "pages.parquet", schemas.LOCATION_PAGES, pages)
+    entries = reports.publish_entries(spark, path, tmp_path / "entries", tmp_path / "unreadable")
+    assert tuples(entries, "position", "location_id", "name") == [(2, 5, '\\"')]
+    assert tuples(spark.read.parquet(str(tmp_path / "unreadable")), "outcome") == [("broken",)] * len(bodies)
+
+
+def test_files_that_landed_at_the_same_time_are_in_page_order(spark, tmp_path):
+    for number in range(1, 13):
+        (tmp_path / f"page_{number}.json").write_text("{}")
+    pages = tuples(responses.read_pages(spark, tmp_path, json_files=True), "page_id", "page_no")
+    assert [page_no for _, page_no in pages] == list(range(1, 13))
+
+
+def test_one_page_leaves_nearly_all_of_a_large_catalog_untouched(spark, tmp_path):
+    path = write_rows(tmp_path / "pages.parquet", schemas.LOCATION_PAGES, [page(1, MONDAY, location(0))])
+    entry = responses.entries_of(responses.parse_responses(responses.read_pages(spark, path)))
+    table = catalog.open_catalog(spark, tmp_path / "catalog")
+    catalog.upsert_entries(table, entry.withColumn("location_id", F.expr("explode(sequence(1L, 400000))")))
+    before = table.version.number
+    catalog.upsert_entries(table, entry.withColumn("location_id", F.expr("explode(sequence(5110L, 5129))")))
+    assert table.read(table.changed_since(before)).count() < table.read().count() / 100 == 4000
