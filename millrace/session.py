@@ -1,4 +1,4 @@
-"""The session of the command line. The library itself runs on any session and changes no SQL setting."""
+"""The session of the command line. The jobs themselves run on any session and change no SQL setting."""
 
 from collections.abc import Mapping
 
@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A hub's flights are split over tasks even where that takes a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The state of streams, such as every customer id seen so far, is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

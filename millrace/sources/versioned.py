@@ -108,12 +108,6 @@ class VersionedTable:
         """Replace all rows in one step; the new ones may be computed from :meth:`read`."""
         self.commit(rows, replacing=self.partitions, notes=notes)
 
-    def compact(self, min_folders: int) -> None:
-        """Rewrite each partition that appends have spread over at least ``min_folders`` folders into one."""
-        scattered = [name for name, folders in self.version.folders.items() if len(folders) >= min_folders]
-        if scattered:
-            self.commit(self.read(scattered), replacing=scattered)
-
     def _publish(self, version: Version) -> None:
         _version_file(self._root, version.number).publish(json.dumps(asdict(version)).encode())
         self.version = version

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over arriving Parquet files.
 
-Each job keeps its checkpoint and its outputs in one folder and resumes from there. None uses a watermark: results
-do not depend on the order of arrival or on batch boundaries, and no row is ever dropped for being late.
+Each job keeps its checkpoint and its outputs in one folder and resumes from there. Results do not depend on batch
+boundaries. Only the delay windows, whose state expires by a watermark, need their files roughly in order.
 """

@@ -1,41 +1,41 @@
 """Live views of the flight feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import mean_parts
+from millrace.functions.dates import month_start
+from millrace.operators.execution import cached
+from millrace.operators.merging import merge_into_partitions, refresh_summary
+from millrace.operators.ranking import latest_per_key
 from millrace.plans.flights import measures
-from millrace.plans.flights.measures import OUTCOME_COUNTS
-from millrace.plans.flights.reports import carrier_totals
+from millrace.plans.flights.reports import carrier_totals, totals_by_carrier_name
+from millrace.plans.flights.store import merge_flights, open_flight_table
 from millrace.sources import schemas
 from millrace.sources.parquet import read_parquet
 from millrace.sources.schemas import column_names
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.runtime import arriving_files, parquet_sink, run_streams
-from millrace.streaming.state import ChangeLog, fold_batch
 
 LATE_AFTER_HOURS = 48
 
 FLIGHT_OUTCOME = (
-    "flight_id bigint, loaded_at timestamp_ntz, airline string, diverted int, cancelled int, distance int, air_time int"
+    "flight_id bigint, loaded_at timestamp_ntz, scheduled_departure timestamp_ntz, airline string, diverted int, "
+    "cancelled int, distance int, air_time int"
+)
+MONTHLY_TOTALS = (
+    "month date, airline string, correct_count bigint, diverted_count bigint, cancelled_count bigint, "
+    "distance_sum bigint, distance_count bigint, air_time_sum bigint, air_time_count bigint"
 )
 DASHBOARD = (
     "airline_name string, correct_count bigint, diverted_count bigint, cancelled_count bigint, avg_distance double, "
     "avg_air_time double"
 )
-DASHBOARD_SUMS = (
-    "flights bigint, distance_sum bigint, distance_count bigint, air_time_sum bigint, air_time_count bigint"
-)
 
-DEPARTURE_REPORT = (
-    "loaded_at timestamp_ntz, flight_id bigint, origin_airport string, scheduled_departure timestamp_ntz, "
-    "departure_delay int, cancelled int"
-)
+WINDOW_KEY = ["origin_airport", "window_date"]
 WINDOWS = (
     "origin_airport string, window_date date, reports bigint, cancelled_count bigint, long_delay_count bigint, "
     "avg_delay double, max_delay int"
 )
-WINDOW_SUMS = "departure_delay_sum bigint, departure_delay_count bigint"
 
 
 def follow_carrier_dashboard(
@@ -46,27 +46,27 @@ def follow_carrier_dashboard(
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
-    """Keep the table ``dashboard`` current. A correction, however late, takes back what the older version added."""
-    airlines = read_parquet(spark, airlines_path, ["iata_code", "airline"])
-    versions = ChangeLog(spark, f"{output_dir}/versions", FLIGHT_OUTCOME, ["flight_id"], order="loaded_at")
-    dashboard = VersionedTable(spark, f"{output_dir}/dashboard", f"{DASHBOARD}, {DASHBOARD_SUMS}")
-    additive = [*OUTCOME_COUNTS, *column_names(DASHBOARD_SUMS)]
+    """Keep the table ``dashboard`` current. A correction, however late, replaces the older version of its flight.
 
-    def combine(parts: DataFrame) -> DataFrame:
-        sums = parts.groupBy("airline_name").agg(*(F.sum(name).alias(name) for name in additive))
-        return sums.where(F.col("flights") > 0).withColumns({f"avg_{c}": _mean(c) for c in ("distance", "air_time")})
+    A batch is merged into the table of current flights, and only the months that it changes are summed again. Each
+    step can be repeated without effect, so a batch that runs again after a stop does no harm.
+    """
+    airlines = read_parquet(spark, airlines_path, ["iata_code", "airline"])
+    current = open_flight_table(spark, f"{output_dir}/flights", FLIGHT_OUTCOME)
+    totals = VersionedTable(spark, f"{output_dir}/monthly_totals", MONTHLY_TOTALS, partition_by=F.col("month"))
+    dashboard = VersionedTable(spark, f"{output_dir}/dashboard", DASHBOARD)
+    month = month_start("scheduled_departure").alias("month")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = versions.advance(batch, batch_id)
-        per_sign = changes.groupBy("airline", "sign").agg(F.count("*").alias("flights"), *carrier_totals())
-        signed = [(F.col("sign") * F.col(name)).alias(name) for name in additive]
-        deltas = measures.with_airline_name(per_sign, airlines).select("airline_name", *signed)
-        fold_batch(dashboard, batch_id, deltas, combine)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            merge_flights(current, batch)
+        refresh_summary(totals, current, lambda rows: rows.groupBy(month, "airline").agg(*carrier_totals()))
+        dashboard.overwrite(totals_by_carrier_name(totals.read(), airlines))
 
     flights = arriving_files(spark, flights_path, schemas.FLIGHTS, files_per_batch)
     outcomes = flights.select(*column_names(FLIGHT_OUTCOME))
     run_streams(output_dir, keep_running, dashboard=outcomes.writeStream.foreachBatch(apply_batch))
-    return dashboard.read().select(*column_names(DASHBOARD))
+    return dashboard.read()
 
 
 def follow_airport_delays(
@@ -75,48 +75,55 @@ def follow_airport_delays(
     output_dir: str,
     files_per_batch: int | None = None,
     keep_running: bool = False,
+    disorder_days: int = 7,
 ) -> DataFrame:
     """Keep the table ``windows`` of delays per origin and day current; late and undated rows go to ``set_aside``.
 
     Lateness is a fact of the row, delivery more than 48 hours after departure, and not of the stream's progress.
     Exact copies count once, and a correction that comes in time counts as a further report.
+
+    Files are expected in the order of ``loaded_at``, give or take ``disorder_days``: for that long Spark remembers a
+    row in order to recognise its copies. A row that comes later than that is not counted, and fails the job.
     """
-    seen = ChangeLog(spark, f"{output_dir}/reports", DEPARTURE_REPORT, ["loaded_at", "flight_id"], order="loaded_at")
-    windows = VersionedTable(spark, f"{output_dir}/windows", f"{WINDOWS}, {WINDOW_SUMS}")
-    additive = ["reports", "cancelled_count", "long_delay_count", *column_names(WINDOW_SUMS)]
-
-    def combine(parts: DataFrame) -> DataFrame:
-        figures = [*(F.sum(name).alias(name) for name in additive), F.max("max_delay").alias("max_delay")]
-        sums = parts.groupBy("origin_airport", "window_date").agg(*figures)
-        return sums.withColumn("avg_delay", _mean("departure_delay"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        deltas = (
-            seen.advance(batch, batch_id)
-            .groupBy("origin_airport", F.to_date("scheduled_departure").alias("window_date"))
-            .agg(
-                F.count("*").alias("reports"),
-                measures.cancelled_count(),
-                F.count_if(measures.is_long_delay()).alias("long_delay_count"),
-                F.max("departure_delay").alias("max_delay"),
-                *mean_parts("departure_delay"),
-            )
-        )
-        fold_batch(windows, batch_id, deltas, combine)
+    windows = VersionedTable(spark, f"{output_dir}/windows", WINDOWS, partition_by=month_start("window_date"))
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, WINDOW_KEY, ["reports"])
+
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        with cached(changed):
+            if months := windows.partitions_of(changed):
+                merge_into_partitions(windows, changed, months, fullest)
 
     departure = F.col("scheduled_departure")
     is_late = F.col("loaded_at") > departure + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     reason = F.when(departure.isNull(), "undated").when(is_late, "late")
     flights = arriving_files(spark, flights_path, schemas.FLIGHTS, files_per_batch).withColumn("reason", reason)
-    on_time = flights.where(F.col("reason").isNull()).select(*column_names(DEPARTURE_REPORT))
+    on_time = flights.where(F.col("reason").isNull())
+    delays = _delay_windows(on_time, disorder_days).writeStream.outputMode("update")
     run_streams(
         output_dir,
         keep_running,
-        windows=on_time.writeStream.foreachBatch(apply_batch),
+        windows=delays.foreachBatch(apply_batch),
         set_aside=parquet_sink(flights.where(F.col("reason").isNotNull()), f"{output_dir}/set_aside"),
     )
-    return windows.read().select(*column_names(WINDOWS))
-
-
-def _mean(name: str) -> Column:
-    return F.try_divide(f"{name}_sum", f"{name}_count")
+    return windows.read()
+
+
+def _delay_windows(reports: DataFrame, disorder_days: int) -> DataFrame:
+    # A watermark needs an instant. Counting from year 0 gives one that no change of clocks makes ambiguous, and that
+    # lies after the first watermark, 1970, even for a placeholder date.
+    delivered = F.expr("timestamp_seconds(CAST(loaded_at - TIMESTAMP_NTZ'0000-01-01' AS BIGINT))")
+    return (
+        reports.withColumn("delivered", delivered)
+        .withWatermark("delivered", f"{disorder_days} days 1 second")
+        .dropDuplicates(["flight_id", "loaded_at", "delivered"])
+        .groupBy("origin_airport", F.to_date("scheduled_departure").alias("window_date"))
+        .agg(
+            F.count("*").alias("reports"),
+            measures.cancelled_count(),
+            F.count_if(measures.is_long_delay()).alias("long_delay_count"),
+            F.avg("departure_delay").alias("avg_delay"),
+            F.max("departure_delay").alias("max_delay"),
+        )
+    )

@@ -1,8 +1,9 @@
 """Reading arriving files and running the queries on them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.errors import JobError
 from millrace.sources.files import StoragePath
 
 # Bounds the work that a failure can undo while a large backlog is caught up.
@@ -36,6 +37,14 @@ def run_streams(output_dir: str, keep_running: bool, **writers: DataStreamWriter
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            _require_no_dropped_rows(queries)
     finally:
         for query in queries:
             query.stop()
+
+
+def _require_no_dropped_rows(queries: list[StreamingQuery]) -> None:
+    """Spark discards rows that are behind a watermark without a word."""
+    operators = (operator for query in queries for batch in query.recentProgress for operator in batch.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        raise JobError(f"{dropped} rows came too far out of order to be counted")

@@ -1,8 +1,9 @@
 """The quality of each day's customer rows, kept current as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.functions.logic import all_of
 from millrace.plans.users import standards
 from millrace.plans.users.monitoring import load_date
@@ -10,13 +11,14 @@ from millrace.quality.checks import Level
 from millrace.sources import schemas
 from millrace.sources.versioned import VersionedTable
 from millrace.streaming.runtime import arriving_files, run_streams
-from millrace.streaming.state import ChangeLog, fold_batch
 
 METRICS = (
     "load_date date, row_count bigint, bad_age bigint, incomplete_names bigint, bad_sex bigint, repeated_ids bigint, "
     "status string"
 )
+ID_COUNTS = "rows_with_id bigint, new_ids bigint"
 WARNING_COUNTS = ("bad_age", "incomplete_names", "bad_sex")
+ROW_COUNTS = ("row_count", *WARNING_COUNTS, "rows_with_id")
 
 
 def follow_user_quality(
@@ -26,20 +28,28 @@ def follow_user_quality(
     files_per_batch: int | None = None,
     keep_running: bool = False,
 ) -> DataFrame:
-    """Keep the table ``metrics`` current: per load date, the flawed rows and those that repeat any earlier id."""
-    earliest = -F.unix_date("load_date")
-    first_rows = ChangeLog(spark, f"{output_dir}/first_seen", "id bigint, load_date date", ["id"], order=earliest)
-    metrics = VersionedTable(spark, f"{output_dir}/metrics", METRICS)
+    """Keep the table ``metrics`` current: per load date, the flawed rows and those that repeat any earlier id.
 
-    def apply_batch(flagged: DataFrame, batch_id: int) -> None:
-        # Every row with an id was flagged as a repeat; each id's first row is credited back.
-        firsts = first_rows.advance(flagged.select("id", "load_date").dropna(), batch_id)
-        credits = firsts.select("load_date", (-F.col("sign")).alias("repeated_ids"))
-        fold_batch(metrics, batch_id, flagged.drop("id").unionByName(credits, allowMissingColumns=True), _daily_status)
+    The ids seen so far are the state of a streaming aggregate, so a batch touches only its own ids, and the rows of
+    a hot id are combined before the shuffle. The order in which files arrive does not matter.
+    """
+    metrics = VersionedTable(spark, f"{output_dir}/metrics", f"{METRICS}, {ID_COUNTS}")
+
+    def apply_batch(updated: DataFrame, batch_id: int) -> None:
+        last = metrics.notes.get("batch_id", -1)
+        if batch_id < last:
+            raise JobError(f"Got batch {batch_id} after batch {last}: the checkpoint does not belong to this table")
+        if batch_id == last:
+            # The table has this batch already, but Spark saves its own state only when the batch is computed.
+            updated.write.format("noop").mode("overwrite").save()
+            return
+        parts = metrics.read().unionByName(_daily_changes(updated), allowMissingColumns=True)
+        metrics.overwrite(_daily_status(parts), notes={"batch_id": batch_id})
 
     users = arriving_files(spark, users_path, schemas.SHOP_USERS, files_per_batch)
-    run_streams(output_dir, keep_running, metrics=_flagged(users).writeStream.foreachBatch(apply_batch))
-    return metrics.read()
+    updates = _running_totals(_flagged(users)).writeStream.outputMode("update")
+    run_streams(output_dir, keep_running, metrics=updates.foreachBatch(apply_batch))
+    return metrics.read().select(*schemas.column_names(METRICS))
 
 
 def _flagged(users: DataFrame) -> DataFrame:
@@ -48,16 +58,47 @@ def _flagged(users: DataFrame) -> DataFrame:
         "bad_age": F.col("age").isNull() | ~F.col("age").between(0, standards.MAX_AGE),
         "incomplete_names": ~all_of(F.col(name).isNotNull() for name in standards.NAME_COLUMNS),
         "bad_sex": ~F.col("sex").isin(*standards.ALLOWED_SEXES),
-        "repeated_ids": F.col("id").isNotNull(),
+        "rows_with_id": F.col("id").isNotNull(),
     }
     return users.select("id", load_date(), *(F.when(flag, 1).otherwise(0).alias(name) for name, flag in flags.items()))
 
 
+def _running_totals(flagged: DataFrame) -> DataFrame:
+    """Each ``day`` with its counts and each ``user`` with its sightings, in the one aggregate that a stream allows."""
+    groups = F.expr("stack(2, load_date, NULL, NULL, id)").alias("day", "user")
+    # The current time is that of the batch, and stays the same if the batch is run again.
+    sighting = F.struct("load_date", F.current_timestamp().alias("batch"))
+    return (
+        flagged.select("*", groups, sighting.alias("sighting"))
+        .dropna(how="all", subset=["day", "user"])
+        .groupBy("day", "user")
+        .agg(
+            *(F.sum(name).alias(name) for name in ROW_COUNTS),
+            F.collect_set(F.when(F.col("user").isNotNull(), F.col("sighting"))).alias("sightings"),
+        )
+        .withColumn("batch", F.current_timestamp())
+    )
+
+
+def _daily_changes(updated: DataFrame) -> DataFrame:
+    """A day's counts so far; or, in ``new_ids``, an id's move from the first day it had to the one it has now."""
+
+    def change(day: Column, new_ids: int) -> Column:
+        return F.struct(day.alias("load_date"), F.lit(new_ids).alias("new_ids"))
+
+    before = F.filter("sightings", lambda sighting: sighting["batch"] != F.col("batch"))
+    first_before, first_now = F.array_min(before["load_date"]), F.array_min("sightings.load_date")
+    changes = F.array(change(F.col("day"), 0), change(first_before, -1), change(first_now, 1))
+    counts = [F.when(F.col("day").isNotNull(), F.col(name)).alias(name) for name in ROW_COUNTS]
+    return updated.select(F.inline(changes), *counts).dropna(subset=["load_date"])
+
+
 def _daily_status(parts: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("row_count", *WARNING_COUNTS, "repeated_ids")]
+    figures = [*(F.max(name).alias(name) for name in ROW_COUNTS), F.sum("new_ids").alias("new_ids")]
+    days = parts.groupBy("load_date").agg(*figures).withColumn("repeated_ids", F.expr("rows_with_id - new_ids"))
     status = (
         F.when(F.col("repeated_ids") > 0, Level.ERROR.value)
         .when(F.greatest(*WARNING_COUNTS) > 0, Level.WARNING.value)
         .otherwise("Success")
     )
-    return parts.groupBy("load_date").agg(*sums).withColumn("status", status)
+    return days.withColumn("status", status)

@@ -59,9 +59,8 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path, table):
 
 def test_threads_that_share_a_table_lose_no_commit(spark, table):
     in_parallel(spark, lambda number: table.commit(frame(spark, SCHEMA, (number, "a"))), [2, 3, 4])
-    table.compact(min_folders=4)
     assert tuples(table.read(), "id") == [(1,), (2,), (3,), (4,)]
-    assert len(table.version.folders["a"]) == 1
+    assert len(table.version.folders["a"]) == 4
 
 
 def test_partitions_may_be_null_or_hold_reserved_characters(spark, table):

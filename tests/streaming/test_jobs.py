@@ -1,21 +1,24 @@
 """Streams reach the result of one batch run, whatever the order of arrival and wherever they are stopped."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.errors import JobError
 from millrace.ml.scoring import load_model, score
 from millrace.plans.bots.detection import train_forest
 from millrace.plans.locations.queries import location_crawl_audit
 from millrace.plans.taxi.queries import taxi_rejected_lines
+from millrace.sources import schemas
 from millrace.sources.parquet import read_table
 from millrace.sources.versioned import VersionedTable
 from millrace.sql_definitions import sql_definition
 from millrace.streaming import bots, flights, locations, queries, taxi, users
-from tests.support import Stop, assert_same_rows, run_sql, table_rows, tuples
+from tests.support import Stop, assert_same_rows, rows_read_by, run_sql, table_rows, tuples, write_rows
 
 
 @pytest.fixture
@@ -34,15 +37,15 @@ def land(tmp_path, odd_dir):
 
 @pytest.fixture
 def follow_with_stops(spark, tmp_path, odd_dir, land, monkeypatch):
-    """Runs a job file by file, stops it right after its second and third commits, and checks the final result."""
+    """Runs a job file by file, stops it right after two of its commits, and checks the final result."""
     commit, commits = VersionedTable.commit, []
 
-    def commit_and_stop(*arguments, **options):
-        commits.append(commit(*arguments, **options))
-        if len(commits) in (2, 3):
-            raise Stop
+    def run(query, job, table: str, *further_inputs: str, stops: tuple[int, int] = (2, 3)) -> None:
+        def commit_and_stop(*arguments, **options):
+            commits.append(commit(*arguments, **options))
+            if len(commits) in stops:
+                raise Stop
 
-    def run(query, job, table: str, *further_inputs: str) -> None:
         def follow(*parts: int):
             return job(spark, land(table, *parts), *further_inputs, output_dir=tmp_path, files_per_batch=1)
 
@@ -61,19 +64,51 @@ def test_tips_and_rejected_lines(spark, tmp_path, odd_dir, follow_with_stops):
     assert_same_rows(rejects, run_sql(odd_dir, sql_definition(taxi_rejected_lines)))
 
 
-def test_carrier_dashboard(odd_dir, follow_with_stops):
-    airlines = f"{odd_dir}/airlines.parquet"
-    follow_with_stops(queries.stream_carrier_dashboard, flights.follow_carrier_dashboard, "flights", airlines)
+@pytest.mark.parametrize("stops", [(1, 3), (3, 7)])
+def test_carrier_dashboard(odd_dir, follow_with_stops, stops):
+    job, airlines = flights.follow_carrier_dashboard, f"{odd_dir}/airlines.parquet"
+    follow_with_stops(queries.stream_carrier_dashboard, job, "flights", airlines, stops=stops)
 
 
 def test_delay_windows_and_rows_set_aside(spark, tmp_path, odd_dir, follow_with_stops):
-    follow_with_stops(queries.stream_airport_delay_windows, flights.follow_airport_delays, "flights")
+    in_any_order = partial(flights.follow_airport_delays, disorder_days=4_000_000)
+    follow_with_stops(queries.stream_airport_delay_windows, in_any_order, "flights")
     times = [(row["scheduled_departure"], row["loaded_at"]) for row in table_rows(odd_dir, "flights")]
     lags = [loaded_at - departure for departure, loaded_at in times if departure]
     expected = [("late", sum(lag > timedelta(hours=48) for lag in lags)), ("undated", len(times) - len(lags))]
     assert tuples(spark.read.parquet(str(tmp_path / "set_aside")).groupBy("reason").count()) == expected
 
 
+def test_the_watermark_keeps_every_row_that_comes_in_order_and_reports_any_other(spark, tmp_path):
+    def follow(*reports):
+        rows = [{"flight_id": flight, "scheduled_departure": time, "loaded_at": time} for flight, time in reports]
+        write_rows(tmp_path / f"landing/{reports[-1][0]}.parquet", schemas.FLIGHTS, rows)
+        return tuples(flights.follow_airport_delays(spark, tmp_path / "landing", tmp_path, disorder_days=0), "reports")
+
+    # In the session's time zone, clocks skip the first of these times and take it for the second.
+    skipped, after = datetime(2023, 3, 12, 2, 30), datetime(2023, 3, 12, 3, 30)
+    assert follow((1, datetime(1900, 1, 1)), (2, skipped), (2, after)) == [(1,), (2,)]
+    assert follow((2, after), (3, after)) == [(1,), (3,)]
+    assert follow((3, after), (4, after)) == [(1,), (4,)]
+    with pytest.raises(JobError, match="1 rows came too far out of order"):
+        follow((5, skipped))
+
+
+@pytest.mark.parametrize(
+    "job", [flights.follow_carrier_dashboard, flights.follow_airport_delays, users.follow_user_quality]
+)
+def test_the_rows_read_for_a_batch_do_not_grow_with_history(spark, tmp_path, odd_dir, job):
+    further_inputs = [f"{odd_dir}/airlines.parquet"] if job is flights.follow_carrier_dashboard else []
+    schema = schemas.SHOP_USERS if job is users.follow_user_quality else schemas.FLIGHTS
+    rows_read = []
+    for month in range(1, 5):
+        times = dict.fromkeys(["scheduled_departure", "loaded_at"], datetime(2023, month, 1))
+        rows = [{"flight_id": 1000 * month + number, "id": 10 * number + month, **times} for number in range(1000)]
+        landing = Path(write_rows(tmp_path / f"landing/{month}.parquet", schema, rows)).parent
+        rows_read.append(rows_read_by(spark, partial(job, spark, landing, *further_inputs, tmp_path)))
+    assert 1000 <= rows_read[-1] < rows_read[1] + 100
+
+
 def test_location_catalog_and_unreadable_responses(spark, tmp_path, odd_dir, follow_with_stops):
     follow_with_stops(queries.stream_location_upsert, locations.follow_locations, "location_pages")
     audit = run_sql(odd_dir, sql_definition(location_crawl_audit)).to_pydict()
@@ -82,7 +117,7 @@ def test_location_catalog_and_unreadable_responses(spark, tmp_path, odd_dir, fol
 
 
 def test_user_quality(follow_with_stops):
-    follow_with_stops(queries.stream_users_quality, users.follow_user_quality, "shop_users")
+    follow_with_stops(queries.stream_users_quality, users.follow_user_quality, "shop_users", stops=(1, 2))
 
 
 def test_streamed_predictions_equal_those_of_a_batch_run(spark, tmp_path, odd_dir, land):

@@ -74,6 +74,17 @@ def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
     return scheduler.numTotalJobs() - before
 
 
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the scans of some work read."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def data_files(path: Path | str) -> list[Path]:
     return sorted(Path(path).rglob("part-*"))
 
