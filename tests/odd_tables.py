@@ -69,6 +69,13 @@ def write_all(folder: Path, rows_per_table: int) -> str:
     return str(folder)
 
 
+def write_some(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Write the given rows as tables with their usual columns; absent values become null."""
+    for table, rows in tables.items():
+        write_rows(folder / f"{table}.parquet", _TABLES[table][0], rows)
+    return str(folder)
+
+
 def _drawn(random: Random, count: int, key: str | None, **pools: Sequence) -> list[dict]:
     """Rows with a value from each pool, and with a unique ``key`` that includes the extremes."""
     keys = [LONG_MIN, LONG_MAX, *range(count)][:count]
