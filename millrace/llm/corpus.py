@@ -1,13 +1,16 @@
 """Reading documents, and the stored intermediate tables through which the corpus operators work."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from millrace.operators.execution import spread_if_small
-from millrace.sources.workspace import staged
+from millrace.sources.workspace import run_folder, staged
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -60,17 +63,51 @@ def keep_one_row_each(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to the shared folder, where they outlive any executor, and let Spark free the shuffles behind them.
+    """Write rows to the shared folder, where they outlive any executor, and return them as stored."""
+    with _freeing_shuffles(rows.sparkSession):
+        return staged(rows, name)
 
-    An operator's peak use of executor disks is thus that of its largest step, not the sum over its steps.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+
+def stored_in_buckets(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """:func:`stored` for rows that are joined on ``key`` several times: they are shuffled now, and never again."""
+    spark = rows.sparkSession
+    path, buckets = run_folder(spark, name), shuffle_partitions(spark)
+    write_bucketed(rows.repartition(buckets, key), path, key, buckets)
+    return read_bucketed(spark, path, rows.schema.toNullable().toDDL(), key, buckets)
+
+
+def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write sorted buckets. Spark does so only through its catalog; dropping an external table leaves its files."""
+    table = f"bucketed_{uuid.uuid4().hex}"
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table, format="parquet", path=path)
+    rows.sparkSession.sql(f"DROP TABLE {table}")
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
+    table = f"bucketed_{uuid.uuid4().hex}"
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
+    location = re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", path)
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION '{location}'")
     try:
-        return staged(rows, name)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffles behind a write, so that an operator needs disk for its largest step, not for all."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def lookup_table(rows: DataFrame, name: str) -> DataFrame:

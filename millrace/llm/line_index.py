@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.corpus import read_bucketed, shuffle_partitions, write_bucketed
 from millrace.sources.files import StoragePath
 
 
@@ -29,7 +30,7 @@ class LineIndex:
         self._spark, self._folder, self._runs_per_level = spark, StoragePath(spark, folder), runs_per_level
         manifests = [name for name in (self._folder / "manifests").names() if name.endswith(".json")]
         state = json.loads((self._folder / "manifests" / manifests[-1]).read_text()) if manifests else {}
-        self._buckets: int = state.get("buckets") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets: int = state.get("buckets") or buckets or shuffle_partitions(spark)
         self._levels: dict[str, int] = state.get("levels", {})
         self._batches: dict[str, str] = state.get("batches", {})
 
@@ -65,24 +66,12 @@ class LineIndex:
         self._levels, self._batches = levels, batches
 
     def _write(self, rows: DataFrame) -> str:
-        """Spark writes and reads buckets only through its catalog. Dropping an external table leaves its files."""
-        run = f"line_run_{uuid.uuid4().hex}"
-        writer = rows.write.bucketBy(self._buckets, "hash").sortBy("hash")
-        writer.saveAsTable(run, format="parquet", path=str(self._folder / run))
-        self._spark.sql(f"DROP TABLE {run}")
+        run = f"run-{uuid.uuid4().hex}"
+        write_bucketed(rows, str(self._folder / run), "hash", self._buckets)
         return run
 
     def _read(self, run: str) -> DataFrame:
-        table = f"line_run_{uuid.uuid4().hex}"
-        location = str(self._folder / run).replace("\\", "\\\\").replace("'", "\\'")
-        self._spark.sql(
-            f"CREATE TABLE {table} (hash BINARY, doc_id BIGINT) USING parquet "
-            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self._buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            return self._spark.table(table)
-        finally:
-            self._spark.sql(f"DROP TABLE {table}")
+        return read_bucketed(self._spark, str(self._folder / run), "hash binary, doc_id long", "hash", self._buckets)
 
 
 def _merge(older: DataFrame, newer: DataFrame) -> DataFrame:

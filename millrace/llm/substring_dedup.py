@@ -7,7 +7,8 @@
 4. Every other window repeats an earlier one, and its words are removed.
 
 Steps 2 and 3 are plain aggregations that return originals only. Nothing is joined on an anchor or a fingerprint, so a
-passage that a third of the corpus has costs one row per task.
+passage that a third of the corpus has costs one row per task. The texts are shuffled once, into buckets that the
+findings of each step are brought to.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import lookup_table, map_batches, number_across_tasks, stored, texts_of
+from millrace.llm.corpus import map_batches, number_across_tasks, stored, stored_in_buckets, texts_of
 from millrace.llm.recompression import MAX_WINDOW, window_anchors
 from millrace.llm.words import Words, bounds_of, combine, gram_hashes, list_array, owners_of, sliced, split_words
 
@@ -44,14 +45,14 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"window must be between 1 and {MAX_WINDOW}")
-    texts = texts_of(docs)
+    texts = stored_in_buckets(texts_of(docs), "texts", "identity")
     ranks = _rank_distinct_texts(texts)
 
-    ranked = texts.join(lookup_table(ranks, "ranks"), "identity").select("rank", "text")
+    ranked = texts.join(ranks.hint("merge"), "identity").select("rank", "text")
     anchors = map_batches(ranked, partial(_anchors, window), "name long, place long, windows int")
     settled = stored(ranks.join(_as_ranges(_unshared(anchors)), "rank", "left"), "settled")
 
-    unsettled = texts.join(lookup_table(settled, "unsettled"), "identity").select("rank", "text", "starts", "ends")
+    unsettled = texts.join(settled.hint("merge"), "identity").select("rank", "text", "starts", "ends")
     windows = map_batches(unsettled, partial(_fingerprints, window), "high long, low int, place long")
     earliest = windows.groupBy("high", "low").agg(F.min("place").alias("place"), F.lit(1).alias("windows"))
     verified = _as_ranges(earliest).toDF("rank", "more_starts", "more_ends")
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         "identity",
         *(F.flatten(F.array_compact(F.array(edge, f"more_{edge}"))).alias(edge) for edge in ("starts", "ends")),
     )
-    judged = texts.join(lookup_table(_coalesced(originals), "originals"), "identity", "left")
+    judged = texts.join(stored(_coalesced(originals), "originals").hint("merge"), "identity", "left")
     return map_batches(judged.drop("identity"), partial(_remove, window), _RESULT)
 
 
