@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from millrace.llm.components import smallest_reachable
 from millrace.llm.corpus import keep_one_row_each, lookup_table, map_batches, stored, texts_of
 from millrace.llm.count_tree import connect_similar, is_similar
-from millrace.llm.words import bounds_of, gram_hashes, list_array, sliced, split_words
+from millrace.llm.words import bounds_of, combine, gram_hashes, list_array, sliced, split_words
 
 # A tree has at most this many sets, and fewer if they hold more than this many shingles. So has a group of visitors.
 TREE_SETS = 128
@@ -224,8 +224,10 @@ def _shingle(width: int, greatest: int, batches: Iterator[pa.RecordBatch]) -> It
         grams = gram_hashes(hashes, width)
         sizes, listed = [], []
         for start, count in zip(words.bounds.tolist(), words.counts.tolist()):
-            whole = count >= width
-            own = grams[start : start + count - width + 1] if whole else gram_hashes(hashes[start:][:count], count)
+            if count >= width:
+                own = grams[start : start + count - width + 1]
+            else:
+                own = combine(gram_hashes(hashes[start : start + count], count), count)
             own = np.sort(own.view(np.int64))
             own = np.delete(own, np.flatnonzero(own[1:] == own[:-1]))
             sizes.append(len(own))

@@ -64,7 +64,7 @@ def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
 
 
 def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive values, in a logarithmic number of passes."""
+    """A hash of every ``width`` consecutive values, in logarithmically many passes. Only one width's are comparable."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
