@@ -10,6 +10,7 @@ and learning from those (multiple-instance learning).
 
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +38,8 @@ THRESHOLD = 0.7
 WINDOW_WORDS, WINDOW_STRIDE = 64, 48
 
 _WORD_FEATURES, _CHAR_FEATURES, _HIDDEN = 8, 4, 12
-_MAX_VOCABULARY = 2**17
-_GRAM_BYTES, _GRAM_SLOTS = (4, 7), 2**18
+_MAX_VOCABULARY = 2**18
+_GRAM_BYTES = (4, 7)
 _PUNCTUATION = string.punctuation + "«»„“”‘’¡¿…–—"
 
 _WINDOWS_PER_PASS = 512
@@ -51,55 +52,59 @@ _WORD_DROPOUT = 0.1
 
 
 class _Encoded(NamedTuple):
-    """Texts as windows of word numbers, and each distinct word's hash and n-gram slots. The last word is padding."""
+    """Texts as windows of numbers for their distinct ``words``, of which the last is padding, and their ``grams``.
+
+    Words and n-grams are hashes at first, and rows of the embeddings once a model has resolved them.
+    """
 
     windows: np.ndarray
     window_bounds: np.ndarray
-    hashes: np.ndarray
+    words: np.ndarray
     grams: np.ndarray
     gram_bounds: np.ndarray
 
+    def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of the numbered words, and how many each has."""
+        counts = self.gram_bounds[words + 1] - self.gram_bounds[words]
+        return self.grams[ranges(self.gram_bounds[words], counts)], counts
 
-class ToxicityModel:
-    """Word ``vocabulary[i]`` has row ``i + 1`` of ``word_vectors``; row 0 stands for all other words and stays zero."""
 
-    def __init__(self, vocabulary: np.ndarray, random: np.random.Generator):
-        self.vocabulary = vocabulary
-        self.word_vectors = np.zeros((len(vocabulary) + 1, _WORD_FEATURES), np.float32)
-        self.gram_vectors = np.zeros((_GRAM_SLOTS, _CHAR_FEATURES), np.float32)
-        self.network = AttentiveGru(_WORD_FEATURES + _CHAR_FEATURES, _HIDDEN, random)
+class Embedding(NamedTuple):
+    """The hash ``vocabulary[i]`` has row ``i + 1`` of ``vectors``. Row 0 stands for all others and stays zero."""
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        encoded = _encode(texts)
-        return sigmoid(np.maximum.reduceat(self.window_logits(encoded), encoded.window_bounds[:-1]).astype(float))
-
-    def window_logits(self, encoded: _Encoded) -> np.ndarray:
-        vectors = _Lookup(self, encoded, np.arange(len(encoded.hashes))).vectors()
-        passes = np.split(encoded.windows, range(_WINDOWS_PER_PASS, len(encoded.windows), _WINDOWS_PER_PASS))
-        return np.concatenate([self.network.logits(vectors.take(windows.T, axis=0)) for windows in passes])
+    vocabulary: np.ndarray
+    vectors: np.ndarray
 
     def rows_of(self, hashes: np.ndarray) -> np.ndarray:
-        rows = np.searchsorted(self.vocabulary, hashes, "right")
-        return rows * (np.append(np.uint64(0), self.vocabulary)[rows] == hashes)
+        return pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy() + 1
+
+    def move(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        np.add.at(self.vectors, rows, changes)
+        self.vectors[0] = 0
 
 
-class _Lookup:
-    """The embedding rows behind some distinct words, for reading their input vectors and for updating them."""
+class ToxicityModel(NamedTuple):
+    words: Embedding
+    grams: Embedding
+    network: AttentiveGru
 
-    def __init__(self, model: ToxicityModel, encoded: _Encoded, words: np.ndarray):
-        counts = encoded.gram_bounds[words + 1] - encoded.gram_bounds[words]
-        self.model, self.rows = model, model.rows_of(encoded.hashes[words])
-        self.grams, self.gram_owner = encoded.grams[ranges(encoded.gram_bounds[words], counts)], owners_of(counts)
-        self.pooling = (np.maximum(counts, 1) ** -1.0).astype(np.float32)[:, None]
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        encoded = self.resolve(_encode(texts))
+        return sigmoid(np.maximum.reduceat(self.window_logits(encoded), encoded.window_bounds[:-1]).astype(float))
 
-    def vectors(self) -> np.ndarray:
-        spelling = sum_by(self.gram_owner, self.model.gram_vectors.take(self.grams, axis=0), len(self.rows))
-        return np.hstack([self.model.word_vectors[self.rows], spelling * self.pooling])
+    def resolve(self, encoded: _Encoded) -> _Encoded:
+        return encoded._replace(words=self.words.rows_of(encoded.words), grams=self.grams.rows_of(encoded.grams))
+
+    def window_logits(self, encoded: _Encoded) -> np.ndarray:
+        vectors = self.inputs(encoded.words, encoded.grams, np.diff(encoded.gram_bounds))
+        passes = np.split(encoded.windows, range(_WINDOWS_PER_PASS, len(encoded.windows), _WINDOWS_PER_PASS))
+        return np.concatenate([self.network.logits(vectors.take(windows.T, axis=0)) for windows in passes])
 
-    def move(self, change: np.ndarray) -> None:
-        known = self.rows > 0
-        self.model.word_vectors[self.rows[known]] += change[known, :_WORD_FEATURES]
-        np.add.at(self.model.gram_vectors, self.grams, (change[:, _WORD_FEATURES:] * self.pooling)[self.gram_owner])
+    def inputs(self, words: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> np.ndarray:
+        """Each word's own vector beside the mean vector of its n-grams."""
+        spelling = sum_by(owners_of(gram_counts), self.grams.vectors.take(grams, axis=0), len(words))
+        spelling /= np.maximum(gram_counts, 1)[:, None]
+        return np.hstack([self.words.vectors[words], spelling])
 
 
 def fit_toxicity(
@@ -147,53 +152,96 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 def train(texts: pa.Array, labels: np.ndarray, seed: int = 0, phases: int = 4, steps: int = 80) -> ToxicityModel:
     """Fit a model to a sample. Each of the ``phases`` finds the worst windows anew and takes ``steps`` on them."""
     random = np.random.default_rng(seed)
+    shares = np.array_split(random.permutation(len(texts)), max(1, len(list(slices_of(texts)))))
+    parts, verdicts = [_encode(texts.take(share)) for share in shares], [labels[share] for share in shares]
+    model = _primed_model(parts, verdicts, random)
     if not len(texts):
-        return ToxicityModel(np.empty(0, np.uint64), random)
-    encoded = _encode(texts)
-    model = _primed_model(encoded, labels, random)
-    optimiser = Adam(model.network.parameters)
-    firsts, counts = encoded.window_bounds[:-1], np.diff(encoded.window_bounds)
-    chances = np.bincount(labels)[labels] ** -0.5
-
+        return model
+    parts, optimiser = [model.resolve(part) for part in parts], Adam(model.network.parameters)
     for phase in range(phases):
-        suspicion = model.window_logits(encoded) if phase else _strongest_evidence(model, encoded)
-        worst = np.lexsort([-suspicion, owners_of(counts)])[firsts]
+        worst = [_worst_windows(model, part, trained=phase > 0) for part in parts]
         for step in range(phase * steps, (phase + 1) * steps):
-            picked = random.choice(len(labels), _WINDOWS_PER_STEP, p=chances / chances.sum())
-            # Every window of a clean document is clean, so half of the time any of them stands in for the worst.
-            anywhere = (labels[picked] == 0) & (random.random(len(picked)) < 0.5)
-            chosen = np.where(anywhere, firsts[picked] + random.integers(counts[picked]), worst[picked])
-            words, places = np.unique(encoded.windows[chosen].T, return_inverse=True)
-            lookup = _Lookup(model, encoded, words)
-            lookup.rows[random.random(len(words)) < _WORD_DROPOUT] = 0
-
-            slopes, by_input = model.network.gradients(lookup.vectors()[places], labels[picked])
-            by_word = sum_by(places.ravel(), by_input.reshape(places.size, -1), len(words))
-            pace = min(1.0, 2 * (1 - step / (phases * steps)))
-            optimiser.step(slopes, _NETWORK_RATE * pace)
-            lookup.move(-_EMBEDDING_RATE * pace * by_word)
+            part, pace = step % len(parts), min(1.0, 2 * (1 - step / (phases * steps)))
+            windows, targets = _draw_windows(parts[part], worst[part], verdicts[part], random)
+            _descend(model, optimiser, parts[part]._replace(windows=windows), targets, pace, random)
     return model
 
 
-def _primed_model(encoded: _Encoded, labels: np.ndarray, random: np.random.Generator) -> ToxicityModel:
-    """A model of the words in two or more documents, whose embeddings start from each word's and n-gram's evidence.
+def _worst_windows(model: ToxicityModel, encoded: _Encoded, trained: bool) -> np.ndarray:
+    """Each text's worst window; before the network has learned anything, that with the most suspicious word."""
+    if trained:
+        suspicion = model.window_logits(encoded)
+    else:
+        evidence = model.inputs(encoded.words, encoded.grams, np.diff(encoded.gram_bounds)).sum(axis=1)
+        suspicion = evidence[encoded.windows].max(axis=1)
+    return np.lexsort([-suspicion, owners_of(np.diff(encoded.window_bounds))])[encoded.window_bounds[:-1]]
+
+
+def _draw_windows(
+    encoded: _Encoded, worst: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """A batch of windows with their labels, in which the rarer class has more than its share."""
+    chances = np.bincount(labels)[labels] ** -0.5
+    picked = random.choice(len(labels), _WINDOWS_PER_STEP, p=chances / chances.sum())
+    # Every window of a clean document is clean, so half of the time any of them stands in for the worst.
+    stands_in = (labels[picked] == 0) & (random.random(len(picked)) < 0.5)
+    anywhere = random.integers(encoded.window_bounds[picked], encoded.window_bounds[picked + 1])
+    return encoded.windows[np.where(stands_in, anywhere, worst[picked])], labels[picked]
+
+
+def _descend(
+    model: ToxicityModel, optimiser: Adam, batch: _Encoded, labels: np.ndarray, pace: float, random: np.random.Generator
+) -> None:
+    """One step. Embeddings get plain gradient descent, under which rare words hardly move."""
+    distinct, places = np.unique(batch.windows.T, return_inverse=True)
+    words = batch.words[distinct] * (random.random(len(distinct)) >= _WORD_DROPOUT)
+    grams, gram_counts = batch.grams_of(distinct)
+    slopes, by_input = model.network.gradients(model.inputs(words, grams, gram_counts)[places], labels)
+    optimiser.step(slopes, _NETWORK_RATE * pace)
+
+    change = -_EMBEDDING_RATE * pace * sum_by(places.ravel(), by_input.reshape(places.size, -1), len(words))
+    model.words.move(words, change[:, :_WORD_FEATURES])
+    owner = owners_of(gram_counts)
+    model.grams.move(grams, change[owner, _WORD_FEATURES:] / gram_counts[owner, None].astype(np.float32))
+
+
+def _primed_model(parts: list[_Encoded], labels: list[np.ndarray], random: np.random.Generator) -> ToxicityModel:
+    """A model whose embeddings start from the evidence that each word and n-gram gives by itself.
 
     From random embeddings, a network with few labels would memorise its documents before it found what they share.
     """
-    padding, gram_counts = len(encoded.hashes) - 1, np.diff(encoded.gram_bounds)
-    word_holders, gram_holders = np.zeros((2, padding)), np.zeros((2, _GRAM_SLOTS))
-    for label, windows in zip(labels, np.split(encoded.windows, encoded.window_bounds[1:-1])):
-        words = np.unique(windows[windows != padding])
-        word_holders[label, words] += 1
-        gram_holders[label, encoded.grams[ranges(encoded.gram_bounds[words], gram_counts[words])]] += 1
-
-    documents = word_holders.sum(axis=0)
-    common = np.argsort(-documents, kind="stable")[: min(_MAX_VOCABULARY, np.count_nonzero(documents > 1))]
-    common = common[np.argsort(encoded.hashes[common])]
-    model = ToxicityModel(encoded.hashes[common], random)
-    model.word_vectors[1:, 0] = _evidence(word_holders)[common]
-    model.gram_vectors[:, 0] = _evidence(gram_holders)
-    return model
+    words, grams = _Holders(np.uint64), _Holders(np.uint32)
+    for part, own_labels in zip(parts, labels):
+        held = [np.unique(part.windows[start:end]) for start, end in pairwise(part.window_bounds)]
+        held = [own[own < len(part.words) - 1] for own in held]
+        words.add([part.words[own] for own in held], own_labels)
+        grams.add([np.unique_counts(part.grams_of(own)[0]).values for own in held], own_labels)
+    network = AttentiveGru(_WORD_FEATURES + _CHAR_FEATURES, _HIDDEN, random)
+    return ToxicityModel(words.embedding(_WORD_FEATURES), grams.embedding(_CHAR_FEATURES), network)
+
+
+class _Holders:
+    """Counts how many clean and how many toxic documents have each hash."""
+
+    def __init__(self, dtype: type):
+        self._hashes, self._counts = np.empty(0, dtype), np.empty((2, 0), np.int32)
+
+    def add(self, held: list[np.ndarray], labels: np.ndarray) -> None:
+        for label in set(labels.tolist()):
+            new, counts = np.unique_counts(np.concatenate([own for own, it in zip(held, labels) if it == label]))
+            hashes = np.unique_counts(np.concatenate([self._hashes, new])).values
+            merged = np.zeros((2, len(hashes)), np.int32)
+            merged[:, np.searchsorted(hashes, self._hashes)] = self._counts
+            merged[label, np.searchsorted(hashes, new)] += counts
+            self._hashes, self._counts = hashes, merged
+
+    def embedding(self, features: int) -> Embedding:
+        """For the hashes in two or more documents, with their evidence as the first feature."""
+        documents = self._counts.sum(axis=0)
+        common = np.argsort(-documents, kind="stable")[: min(_MAX_VOCABULARY, np.count_nonzero(documents > 1))]
+        vectors = np.zeros((len(common) + 1, features), np.float32)
+        vectors[1:, 0] = _evidence(self._counts)[common]
+        return Embedding(self._hashes[common], vectors)
 
 
 def _evidence(holders: np.ndarray, purity: float = 0.98, prior_odds: float = 1e-3) -> np.ndarray:
@@ -208,12 +256,6 @@ def _evidence(holders: np.ndarray, purity: float = 0.98, prior_odds: float = 1e-
     return 2 * sigmoid(log_odds / 1.5)
 
 
-def _strongest_evidence(model: ToxicityModel, encoded: _Encoded) -> np.ndarray:
-    """Ranks windows for a primed model, whose network has learned nothing yet."""
-    evidence = _Lookup(model, encoded, np.arange(len(encoded.hashes))).vectors().sum(axis=1)
-    return evidence[encoded.windows].max(axis=1)
-
-
 def _encode(texts: pa.Array) -> _Encoded:
     words = split_words(texts)
     written = words.values.dictionary_encode()
@@ -235,10 +277,10 @@ def _encode(texts: pa.Array) -> _Encoded:
 
 
 def _character_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the n-grams of each word between end marks, word after word, and their number per word."""
+    """The hashes of the n-grams of each word between end marks, word after word, and their number per word."""
     data, bounds = utf8_bytes(pc.binary_join_element_wise("<", words, ">", ""))
     padded = np.append(data, np.zeros(max(_GRAM_BYTES), np.uint8)).astype(np.uint64)
-    slots = np.column_stack([gram_hashes(padded, width)[: len(data)].astype(np.uint32) for width in _GRAM_BYTES])
+    grams = np.column_stack([gram_hashes(padded, width)[: len(data)].astype(np.uint32) for width in _GRAM_BYTES])
     bytes_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
     counts = np.maximum(np.diff(bounds)[:, None] - _GRAM_BYTES + 1, 0).sum(axis=1)
-    return slots[bytes_left[:, None] >= _GRAM_BYTES] % _GRAM_SLOTS, counts
+    return grams[bytes_left[:, None] >= _GRAM_BYTES], counts
