@@ -105,9 +105,9 @@ JOBS: Mapping[str, Mapping[str, Job]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Mapping[str, Job]] = JOBS) -> int:
     """Run one job, print the first rows of its result, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, settings, shown_rows, save_to = (options.pop(name) for name in ("job", "conf", "show", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
@@ -123,10 +123,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Mapping[str, Job]] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("millrace", description="Reporting, loading, data-quality and model jobs.")
     subjects = parser.add_subparsers(required=True, metavar="SUBJECT")
-    for subject, jobs in JOBS.items():
+    for subject, jobs in offered.items():
         overview = textwrap.shorten(", ".join(jobs), 120, placeholder=" ...")
         commands = subjects.add_parser(subject, help=overview).add_subparsers(required=True, metavar="JOB")
         for name, job in jobs.items():

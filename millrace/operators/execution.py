@@ -33,8 +33,12 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     A large input has enough row groups of its own and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, key) if stored_bytes < cores * ROW_GROUP_BYTES else rows
+    return rows.repartition(cores, key) if stored_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a plain table is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 @contextmanager
