@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from millrace.operators.execution import spread_if_small
+from millrace.operators.execution import spread_if_small, stored_bytes
 from millrace.sources.workspace import run_folder, staged
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -121,8 +121,11 @@ def lookup_table(rows: DataFrame, name: str) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table. Only one whose files are small enough is read for that, by a single task."""
+    if stored_bytes(table) > MAX_BROADCAST_BYTES:
+        return False
     row_bytes = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(_ENTRY_BYTES))
-    (total,) = table.agg(F.sum(row_bytes)).first()
+    (total,) = table.coalesce(1).agg(F.sum(row_bytes)).first()
     return (total or 0) <= MAX_BROADCAST_BYTES
 
 

@@ -46,7 +46,7 @@ class FactorizationMachine:
         """
         if not rows.size:
             return
-        random = np.random.default_rng(seed)
+        random, batch_rows = np.random.default_rng(seed), min(batch_rows, rows.size)
         seen = np.unique(rows.feature)
         self.factors[seen] = random.normal(0, 0.03, (len(seen), self.factors.shape[1]))
         by_row = np.argsort(rows.row, kind="stable")

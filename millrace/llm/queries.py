@@ -26,9 +26,9 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+def training_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The documents, and the labels that are not held out."""
-    docs, labels = read_tables(spark, sf_dir, "documents", "labels")
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
     return docs, labels.where(~is_held_out(F.col("doc_id")))
 
 
@@ -41,53 +41,53 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every token of every document lies in the training sequences."""
-    return checksummed_pieces(read_table(spark, sf_dir, "documents")).drop("ids")
+    return checksummed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that show it."""
-    return scan_licenses(read_table(spark, sf_dir, "documents"))
+    return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
-def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that a smaller id has too."""
-    cleaned = dedup_lines(read_table(spark, sf_dir, "documents"))
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, judged by its text and its declared size."""
-    docs, labels = training_tables(spark, sf_dir)
+    docs, labels = training_tables(spark, data_dir)
     return _decisions(score_quality(docs, fit_quality(docs, labels, metadata=["n_chars"])), 0.5)
 
 
-def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id with the identical text."""
-    return copy_groups(read_table(spark, sf_dir, "documents"), digest_all=True)
+    return copy_groups(read_table(spark, data_dir, "documents"), digest_all=True)
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document's worst passage is."""
-    docs, labels = training_tables(spark, sf_dir)
+    docs, labels = training_tables(spark, data_dir)
     return _decisions(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), toxicity.THRESHOLD)
 
 
-def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class, where documents are linked if they share 85% of their four-word shingles."""
-    return similarity_classes(read_table(spark, sf_dir, "documents"), shingle_words=4, threshold=0.85)
+    return similarity_classes(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
-def deduplicated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 20 words that occurred before."""
-    cleaned = remove_repeats(read_table(spark, sf_dir, "documents"), window=20)
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and its place."""
-    return find_leaks(*read_tables(spark, sf_dir, "documents", "benchmark"))
+    return find_leaks(*read_tables(spark, data_dir, "documents", "benchmark"))
 
 
 def _decisions(scores: DataFrame, threshold: float) -> DataFrame:
