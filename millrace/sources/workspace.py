@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """:func:`checkpoint` for rows as many as the input: as Parquet, so that later reads skip columns and rows."""
     return write_parquet(rows, run_folder(rows.sparkSession, name), replace=False, partition_by=partition_by)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A :func:`run_folder` for what nothing reads after the block. It is created here, and removed when that ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(run_folder(spark, job))
+    file_system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system.mkdirs(folder)
+    try:
+        yield folder.toString()
+    finally:
+        file_system.delete(folder, True)

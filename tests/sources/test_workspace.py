@@ -4,7 +4,8 @@ from unittest.mock import Mock
 import pytest
 
 from millrace.errors import JobError
-from millrace.sources.workspace import CHECKPOINT_SETTING, checkpoint, run_folder, shared_folder, staged
+from millrace.sources.files import StoragePath
+from millrace.sources.workspace import CHECKPOINT_SETTING, checkpoint, run_folder, scratch_folder, shared_folder, staged
 from tests.support import data_files
 
 
@@ -23,3 +24,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(JobError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_a_scratch_folder_alone_is_removed_when_its_block_ends(spark):
+    lasting = staged(spark.range(3), "lasting")
+    with scratch_folder(spark, "brief") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert not StoragePath(spark, folder).exists() and lasting.count() == 3
