@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from millrace.operators.execution import spread_if_small, stored_bytes
-from millrace.sources.workspace import run_folder, staged
+from millrace.sources.parquet import write_parquet
+from millrace.sources.workspace import run_folder, scratch_folder, staged
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -68,6 +69,15 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
         return staged(rows, name)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """:func:`stored` for a large table that is needed only within the block."""
+    with scratch_folder(rows.sparkSession, name) as folder:
+        with _freeing_shuffles(rows.sparkSession):
+            table = write_parquet(rows, f"{folder}/rows", replace=False)
+        yield table
+
+
 def stored_in_buckets(rows: DataFrame, name: str, key: str) -> DataFrame:
     """:func:`stored` for rows that are joined on ``key`` several times: they are shuffled now, and never again."""
     spark = rows.sparkSession

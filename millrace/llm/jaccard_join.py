@@ -5,7 +5,7 @@ against all documents would be quadratic, so this module decides which trees the
 the prefix principle, which loses no link: with shingles ordered from rare to frequent, two similar sets share one of
 their first few.
 
-1. A document with too many shingles that nobody else has cannot be similar to any. Identical texts become one set.
+1. Identical texts become one set. A set with too many shingles that no other has cannot be similar to any.
 2. Each remaining set lives in one *cell*, named after the most popular shingle of its prefix, and visits the cells
    whose residents share a prefix shingle with it.
 3. The most central residents of a cell, usually all, form its first tree. Everyone else in the cell searches it.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import smallest_reachable
-from millrace.llm.corpus import keep_one_row_each, lookup_table, map_batches, stored, texts_of
+from millrace.llm.corpus import keep_one_row_each, lookup_table, map_batches, stored, stored_briefly, texts_of
 from millrace.llm.count_tree import connect_similar, is_similar
 from millrace.llm.words import bounds_of, combine, gram_hashes, list_array, sliced, split_words
 
@@ -33,6 +33,8 @@ from millrace.llm.words import bounds_of, combine, gram_hashes, list_array, slic
 TREE_SETS = 128
 TREE_SHINGLES = 2**20
 
+_LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
+
 
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tree_sets: int = TREE_SETS
@@ -66,41 +68,42 @@ def _classes(docs: DataFrame, shingle_words: int, similarity: float, tree_sets:
     # Counting this share of all hash values finds enough unshared shingles in most documents to rule them out.
     share = min(1, (1 - threshold) * 3 / 2 + Fraction(1, 40))
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    outlines = stored(_with_shingles(digested, shingle_words, share), "outlines")
-    members = stored(_number_distinct_texts(_possibly_linked(outlines, threshold)), "members")
-
-    nodes = members.where("identity = first").select("identity", "node")
-    distinct = texts.join(lookup_table(nodes, "nodes"), "identity").select("node", "text")
-    sets = stored(_with_shingles(distinct, shingle_words, 1).dropDuplicates(["node"]), "sets")
-    roots = smallest_reachable(_links(sets, _cell_visits(sets, threshold), threshold, tree_sets))
-
-    rooted = members.join(lookup_table(roots, "roots"), "node", "left")
-    firsts = rooted.select("identity", F.coalesce("root", "node").alias("root")).join(
-        lookup_table(nodes.toDF("first", "root"), "firsts"), "root"
-    )
-    found = outlines.join(lookup_table(firsts.drop("root"), "classes"), "identity", "left")
-    return found.select("doc_id", "identity", "n_shingles", F.coalesce("first", "identity").alias("first"))
-
-
-def _possibly_linked(outlines: DataFrame, threshold: Fraction) -> DataFrame:
-    """``identity, digest`` of the rows that could still be similar to another after losing their unshared shingles."""
-    known = outlines.where("doc_id IS NOT NULL AND n_shingles > 0")
-    holders = known.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    with stored_briefly(_with_shingles(digested, shingle_words, share), "sketches") as sketches:
+        outlines = stored(sketches.drop("shingles"), "outlines")
+        copies = lookup_table(_later_copies(outlines.where(_LINKABLE)), "copies")
+        originals = sketches.where(_LINKABLE).join(copies, "identity", "left_anti")
+        # Nodes rise with the id, so the smallest node of a component is its first row.
+        suspects = stored(_possibly_linked(originals, threshold), "suspects").orderBy("identity")
+        nodes = lookup_table(suspects.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+    shingled = _with_shingles(texts.join(nodes, "identity").select("node", "text"), shingle_words, 1)
+    with stored_briefly(shingled.dropDuplicates(["node"]), "sets") as sets:
+        roots = smallest_reachable(_links(sets, _cell_visits(sets, threshold), threshold, tree_sets))
+
+    linked = roots.join(nodes.toDF("original", "node"), "node").join(nodes.toDF("first", "root"), "root")
+    traced = outlines.join(copies, "identity", "left").withColumn("original", F.coalesce("original", "identity"))
+    found = traced.join(lookup_table(linked.select("original", "first"), "classes"), "original", "left")
+    return found.select("doc_id", "identity", "n_shingles", F.coalesce("first", "original").alias("first"))
+
+
+def _later_copies(outlines: DataFrame) -> DataFrame:
+    """Each ``identity`` whose text an earlier one, its ``original``, has too."""
+    groups = outlines.groupBy("digest").agg(F.min("identity").alias("original"), F.count("*").alias("count"))
+    members = outlines.join(lookup_table(groups.where("count > 1"), "copy-groups"), "digest")
+    return members.where("identity != original").select("identity", "original").distinct()
+
+
+def _possibly_linked(sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``identity`` that could still be similar to another after losing its unshared shingles."""
+    holders = sketches.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id")).where("count = 1")
     ledger = unshared.selectExpr("doc_id", "-1L AS shingles", "NULL AS size").union(
-        known.select("doc_id", "n_shingles", "n_shingles")
+        sketches.select("doc_id", "n_shingles", "n_shingles")
     )
     # Texts under one id are pooled, which can only overstate what each of them may share.
     totals = ledger.groupBy("doc_id").agg(F.sum("shingles").alias("shared"), F.min("size").alias("size"))
     possible = totals.where(is_similar(F.col("shared"), F.col("shared") + F.col("size"), threshold))
-    return known.join(lookup_table(possible.select("doc_id"), "possible"), "doc_id").select("identity", "digest")
-
-
-def _number_distinct_texts(rows: DataFrame) -> DataFrame:
-    """Each ``identity`` with the ``first`` that has its text, and that text's ``node``, which rises with the id."""
-    firsts = rows.groupBy("digest").agg(F.min("identity").alias("first"))
-    numbered = firsts.orderBy("first").withColumn("node", F.monotonically_increasing_id())
-    return rows.join(lookup_table(numbered, "numbered"), "digest").drop("digest").distinct()
+    return sketches.select("doc_id", "identity").distinct().join(possible, "doc_id").select("identity")
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
