@@ -1,17 +1,8 @@
 """The exact Jaccard self-join on word shingles, reported as classes of linked documents.
 
-Links are found by :mod:`millrace.llm.count_tree`. One tree over the whole corpus would fit no task, and all trees
-against all documents would be quadratic, so this module decides which trees there are and who searches them. It uses
-the prefix principle, which loses no link: with shingles ordered from rare to frequent, two similar sets share one of
-their first few.
-
-1. Identical texts become one set. A set with too many shingles that no other has cannot be similar to any.
-2. Each remaining set lives in one *cell*, named after the most popular shingle of its prefix, and visits the cells
-   whose residents share a prefix shingle with it.
-3. The most central residents of a cell, usually all, form its first tree. Everyone else in the cell searches it.
-4. The other residents of a crowded cell form further trees. A visitor skips those it is already connected with, so a
-   huge group of near copies costs one search per member.
-5. The links that were needed to connect the sets, at most one per search, are closed into components.
+Identical texts become one set. A set with too many shingles that no other has cannot be similar to any, which is
+counted over the whole corpus and settles most documents. The others are linked by the count-vector R-trees of
+:mod:`millrace.llm.tree_search`.
 """
 
 from collections.abc import Iterator
@@ -21,18 +12,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.components import smallest_reachable
 from millrace.llm.corpus import keep_one_row_each, lookup_table, map_batches, stored, stored_briefly, texts_of
-from millrace.llm.count_tree import connect_similar, is_similar
+from millrace.llm.count_tree import is_similar
+from millrace.llm.tree_search import TREE_SETS, linked_components
 from millrace.llm.words import bounds_of, combine, gram_hashes, list_array, sliced, split_words
 
-# A tree has at most this many sets, and fewer if they hold more than this many shingles. So has a group of visitors.
-TREE_SETS = 128
-TREE_SHINGLES = 2**20
-
 _LINKABLE = "doc_id IS NOT NULL AND n_shingles > 0"
 
 
@@ -78,7 +65,7 @@ def _classes(docs: DataFrame, shingle_words: int, similarity: float, tree_sets:
 
     shingled = _with_shingles(texts.join(nodes, "identity").select("node", "text"), shingle_words, 1)
     with stored_briefly(shingled.dropDuplicates(["node"]), "sets") as sets:
-        roots = smallest_reachable(_links(sets, _cell_visits(sets, threshold), threshold, tree_sets))
+        roots = linked_components(sets, threshold, tree_sets)
 
     linked = roots.join(nodes.toDF("original", "node"), "node").join(nodes.toDF("first", "root"), "root")
     traced = outlines.join(copies, "identity", "left").withColumn("original", F.coalesce("original", "identity"))
@@ -106,114 +93,6 @@ def _possibly_linked(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return sketches.select("doc_id", "identity").distinct().join(possible, "doc_id").select("identity")
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The shared shingles that could be a set's rarest one in common with a similar set.
-
-    ``remaining`` counts the set's shingles from that one on, which bounds the overlap in that case.
-    """
-    held = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
-    shared = stored(held.groupBy("shingle").count().where("count > 1"), "shared-shingles").hint("merge")
-    most_frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = held.join(shared, "shingle").withColumn("remaining", F.row_number().over(most_frequent_first).cast("long"))
-    enough = is_similar(F.col("remaining"), F.col("remaining") + F.col("n_shingles"), threshold)
-    return ranked.where(enough).drop("count")
-
-
-def _cell_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``cell, node`` for each cell in which a set has to search; in its own it is ``home`` and has a ``centrality``."""
-    prefixes = stored(_prefixes(sets, threshold), "prefixes")
-    usage = prefixes.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("n_shingles").alias("smallest"))
-    postings = prefixes.join(lookup_table(usage.where("sets > 1"), "prefix-usage"), "shingle").where(
-        is_similar(F.col("remaining"), F.col("n_shingles") + F.col("smallest"), threshold)
-    )
-    cell = F.max(F.struct("sets", "shingle")).over(Window.partitionBy("node"))
-    postings = stored(postings.withColumn("own_cell", cell), "postings")
-
-    cells = lookup_table(postings.select("shingle", F.col("own_cell").alias("other_cell")).distinct(), "cells")
-    # Of two cells that have to meet, the members of the less popular one travel.
-    away = postings.join(cells, "shingle").where("other_cell > own_cell")
-    visits = away.selectExpr("other_cell.shingle AS cell", "node", "n_shingles", "false AS home", "0D AS centrality")
-    homes = postings.where("shingle = own_cell.shingle")
-    return visits.distinct().union(homes.selectExpr("shingle", "node", "n_shingles", "true", "remaining / n_shingles"))
-
-
-def _links(sets: DataFrame, visits: DataFrame, threshold: Fraction, tree_sets: int) -> DataFrame:
-    """``node, root`` pairs that connect exactly the sets which links connect."""
-    load = F.greatest(F.lit(1 / tree_sets), F.col("n_shingles") / TREE_SHINGLES)
-    visits = stored(visits.withColumn("load", F.least(load, F.lit(1.0))), "visits")
-
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("centrality"), "node"))
-    central = visits.where("home").withColumn("rank", rank).where(F.col("rank") <= tree_sets)
-    central = central.where("(rank - 1) * load < 1").select("cell", "node", F.lit(True).alias("indexed"))
-    first_trees = visits.join(central, ["cell", "node"], "left").fillna({"indexed": False})
-    first_trees = stored(first_trees.withColumn("tree", F.col("cell")), "first-trees")
-    found = stored(_search(first_trees, sets, threshold), "found")
-
-    rest = first_trees.where("NOT indexed")
-    if rest.where("home").isEmpty():
-        return found.select("node", "root")
-    rest = stored(rest.join(found, ["tree", "node"], "left").select("cell", "node", "home", "load", "root"), "rest")
-    return found.union(_search(stored(_further_trees(rest), "further-trees"), sets, threshold)).select("node", "root")
-
-
-def _further_trees(rest: DataFrame) -> DataFrame:
-    """Deal a cell's other residents into trees by the ``root`` they reached in its first tree, and add the visitors.
-
-    Residents that reached none, or one that too few others reached to fill a tree, are mixed in family -1.
-    """
-    residents = rest.where("home")
-    large = residents.groupBy("cell", "root").agg(F.sum("load").alias("load")).where("load >= 1")
-    families = lookup_table(large.select("cell", "root", F.col("root").alias("family")), "families")
-    members = rest.join(families, ["cell", "root"], "left").fillna({"family": -1})
-
-    sizes = members.where("home").groupBy("cell", "family").agg(F.ceil(F.sum("load")).alias("parts"))
-    parts = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    trees = lookup_table(parts.withColumn("tree", F.monotonically_increasing_id()), "trees")
-    sizes = lookup_table(trees.where("part = 0").select("cell", "family", "parts"), "family-sizes")
-
-    # A set meets the families that it is not yet connected with. Two residents need to meet only once.
-    meetings = members.withColumnRenamed("family", "own_family").join(sizes, "cell")
-    own_part = F.pmod(F.xxhash64("node"), "parts")
-    at_home = F.col("home") & (F.col("family") == F.col("own_family"))
-    mixed = F.col("family") == -1
-    foreign = F.when(F.col("home"), F.col("family") > F.col("own_family")).otherwise(
-        mixed | (F.col("family") != F.col("own_family"))
-    )
-    wanted = (
-        F.when(at_home & mixed, F.sequence(own_part, F.col("parts") - 1))
-        .when(at_home, F.array(own_part))
-        .when(foreign, F.sequence(F.lit(0), F.col("parts") - 1))
-    )
-    dealt = meetings.withColumn("part", F.explode(wanted)).withColumn("indexed", at_home & (F.col("part") == own_part))
-    return dealt.join(trees.drop("parts"), ["cell", "family", "part"]).select("tree", "node", "load", "indexed")
-
-
-def _search(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Build each ``tree`` from its ``indexed`` members and let all members search it; gives ``tree, node, root``.
-
-    Visitors are salted into lanes of bounded size, each with a copy of the tree.
-    """
-    crowds = members.where("NOT indexed").groupBy("tree").agg(F.ceil(F.sum("load")).alias("lanes"))
-    counted = members.join(lookup_table(crowds.where("lanes > 1"), "lanes"), "tree", "left").fillna({"lanes": 1})
-    every_lane, one_lane = F.sequence(F.lit(0), F.col("lanes") - 1), F.array(F.pmod(F.hash("node"), "lanes"))
-    lane = F.explode(F.when(F.col("indexed"), every_lane).otherwise(one_lane))
-    seated = counted.select("tree", lane.alias("lane"), "node", "indexed")
-    lanes = seated.join(sets.select("node", "shingles").hint("merge"), "node").groupBy("tree", "lane")
-
-    def search_lane(lane: pa.Table) -> pa.Table:
-        nodes, indexed = lane["node"].to_numpy(), lane["indexed"].to_numpy()
-        order = np.lexsort([nodes, ~indexed])
-        shingles = lane["shingles"].combine_chunks()
-        values, bounds = shingles.values.to_numpy(), shingles.offsets.to_numpy()
-        ordered = [values[bounds[member] : bounds[member + 1]] for member in order]
-        nodes = nodes[order]
-        roots = nodes[connect_similar(ordered, indexed.sum(), threshold)]
-        linked = roots != nodes
-        return pa.table({"tree": lane["tree"].filter(linked), "node": nodes[linked], "root": roots[linked]})
-
-    return lanes.applyInArrow(search_lane, "tree long, node long, root long")
-
-
 def _with_shingles(texts: DataFrame, width: int, share: Fraction | int) -> DataFrame:
     """Replace ``text`` by ``n_shingles`` and the sorted ``shingles`` in the lowest ``share`` of all hashes."""
     result = texts.drop("text").schema.toDDL() + ", n_shingles long, shingles array<long>"

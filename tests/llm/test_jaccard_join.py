@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from millrace.llm import jaccard_join
+from millrace.llm import tree_search
 from millrace.llm.components import smallest_reachable
 from millrace.llm.count_tree import CountTree, count_vectors, is_similar
 from millrace.llm.jaccard_join import drop_near_copies, similarity_classes
@@ -88,13 +88,13 @@ def test_one_row_of_each_class_stays(spark):
 
 
 def test_a_large_group_of_near_copies_costs_a_few_searches_per_member(spark, monkeypatch):
-    original, searches, search = prose(Random(4), 150), [], jaccard_join._search
+    original, searches, search = prose(Random(4), 150), [], tree_search._search
 
     def counted(members, *arguments):
         searches.append(members.count())
         return search(members, *arguments)
 
-    monkeypatch.setattr(jaccard_join, "_search", counted)
+    monkeypatch.setattr(tree_search, "_search", counted)
     rows = [(number, " ".join([*original, f"signed{number}"])) for number in range(600)]
     assert set(tuples(similarity_classes(documents(spark, rows), tree_sets=8), "component_id")) == {(0,)}
     assert sum(searches) <= 2 * len(rows)
