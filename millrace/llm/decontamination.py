@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import simhash
-from millrace.llm.corpus import lookup_table, stored, texts_of, whole_text, without
+from millrace.llm.corpus import lookup_table, shuffle_partitions, stored, texts_of, whole_text, without
 from millrace.operators.execution import with_columns_once
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -61,10 +61,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float,
     lightest = dict(items.groupBy("size").min("item_weight").orderBy("size").collect()) or {1: 1}
 
     texts = texts_of(docs).drop("doc_id")
-    tiles = lookup_table(_promising_tiles(texts, weights, width, threshold, min(lightest), max(lightest)), "tiles")
-    shingles = _tile_shingles(texts.join(tiles, "identity"), width, max(lightest))
-    windows = _windows(_running_sums(shingles.join(weights, "shingle", "left"), rarest_weight), lightest, threshold)
-    candidates = _within_radius(windows, items, radius, blocks, flips)
+    promising = _promising_tiles(texts, weights, width, threshold, min(lightest), max(lightest))
+    shingles = _tile_shingles(texts.join(lookup_table(promising, "promising"), "identity"), width, max(lightest))
+    tiles = stored(_tile_features(shingles.join(weights, "shingle", "left"), rarest_weight), "tiles")
+
+    votes = simhash.Votes(capacity=2 * max(lightest) * rarest_weight)
+    windows = _windows(_running_sums(tiles, votes), lightest, threshold, votes)
+    candidates = _within_radius(windows, items, radius, blocks, flips).join(tiles.hint("merge"), "tile_id")
     matches = _with_similarity(candidates, items).where(F.col("similarity") >= threshold)
 
     start = (F.col("tile") * max(lightest) + F.col("start")).cast("long").alias("start_word")
@@ -87,14 +90,15 @@ def _weighted_items(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFr
     weights = lookup_table(shingles.groupBy("shingle").agg(rarity.alias("weight")), "weights")
     feature = simhash.feature(F.col("shingle"), F.col("weight"))
     weighted = shingles.join(weights, "shingle").withColumn("feature", feature)
+    votes = simhash.Votes(capacity=2**31 - 1)
     summed = weighted.groupBy("item", "item_id").agg(
         F.count("*").cast("int").alias("size"),
         F.sum("weight").alias("item_weight"),
         F.sort_array(F.collect_list("feature")).alias("ordered"),
-        simhash.vote_sums("feature").alias("votes"),
+        votes.sum_of("feature").alias("votes"),
     )
     items = summed.withColumns(
-        {"item_bits": simhash.fingerprint("votes"), "item_features": simhash.as_set(F.col("ordered"))}
+        {"item_bits": votes.fingerprint("item_weight", "votes"), "item_features": simhash.as_set(F.col("ordered"))}
     )
     return stored(items.drop("votes", "ordered"), "items"), weights, min(count.bit_length(), simhash.MAX_WEIGHT)
 
@@ -124,54 +128,60 @@ def _tile_shingles(texts: DataFrame, width: int, longest: int) -> DataFrame:
     return _shingles_of_words(cut.dropDuplicates(["identity", "tile"]), width)
 
 
-def _running_sums(shingles: DataFrame, rarest_weight: int) -> DataFrame:
-    """One row per tile with its ``features`` and, before each and after the last, the ``sums`` of all so far."""
-    in_tile = "OVER (PARTITION BY identity, tile ORDER BY offset ROWS UNBOUNDED PRECEDING)"
-    weight = F.coalesce("weight", F.lit(rarest_weight))
-    running = shingles.withColumn("feature", simhash.feature(F.col("shingle"), weight)).select(
-        "identity",
-        "tile",
-        "offset",
-        "feature",
-        F.expr(f"sum(coalesce(weight, 0)) {in_tile}").alias("known"),
-        F.expr(f"sum(coalesce(weight, {rarest_weight})) {in_tile}").alias("total"),
-        simhash.vote_sums("feature", in_tile).alias("votes"),
+def _tile_features(shingles: DataFrame, rarest_weight: int) -> DataFrame:
+    """One row per tile with its ``features`` in order, and whether each is ``known`` from some item."""
+    feature = simhash.feature(F.col("shingle"), F.coalesce("weight", F.lit(rarest_weight))).alias("feature")
+    step = F.struct("offset", feature, F.col("weight").isNotNull().alias("known"))
+    tiles = shingles.groupBy("identity", "tile").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return tiles.selectExpr(
+        "monotonically_increasing_id() AS tile_id", "identity", "tile", "steps.feature AS features", "steps.known"
+    )
+
+
+def _running_sums(tiles: DataFrame, votes: simhash.Votes) -> DataFrame:
+    """Per tile, the ``sums`` of known weight, total weight and votes before each feature and after the last."""
+    # Tiles are small but costly, so their partitions must not be coalesced by size.
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile_id")
+    in_tile = "OVER (PARTITION BY tile_id ORDER BY offset ROWS UNBOUNDED PRECEDING)"
+    sums = F.struct(
+        F.expr(f"sum(if(known[offset], feature & {simhash.MAX_WEIGHT}, 0)) {in_tile}").alias("known"),
+        F.expr(f"sum(feature & {simhash.MAX_WEIGHT}) {in_tile}").alias("total"),
+        votes.sum_of("feature", in_tile).alias("votes"),
     )
-    step = F.struct("offset", "feature", F.struct("known", "total", "votes").alias("sums"))
-    tiles = running.groupBy("identity", "tile").agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    nothing = F.expr(f"named_struct('known', 0L, 'total', 0L, 'votes', array_repeat(0L, {simhash.BITS}))")
-    unpacked = with_columns_once(tiles, features=F.col("steps.feature"), sums=F.array_prepend("steps.sums", nothing))
-    return unpacked.drop("steps")
+    running = dealt.selectExpr("*", "posexplode(features) AS (offset, feature)").withColumn("sums", sums)
+    steps = running.groupBy("tile_id").agg(F.sort_array(F.collect_list(F.struct("offset", "sums"))).alias("steps"))
+    nothing = F.expr(f"named_struct('known', 0L, 'total', 0L, 'votes', array_repeat(0L, {votes.words}))")
+    return with_columns_once(steps, sums=F.array_prepend("steps.sums", nothing)).drop("steps")
 
 
-def _windows(tiles: DataFrame, lightest: dict[int, int], threshold: float) -> DataFrame:
+def _windows(tiles: DataFrame, lightest: dict[int, int], threshold: float, votes: simhash.Votes) -> DataFrame:
     """The fingerprint of each item-sized window whose known shingles could make it similar to an item of its size."""
     sizes = ", ".join(f"named_struct('size', {size}, 'lightest', {weight}L)" for size, weight in lightest.items())
-    starts = tiles.selectExpr("*", f"explode(sequence(0, least({max(lightest)}, size(features)) - 1)) AS start")
+    starts = tiles.selectExpr("*", f"explode(sequence(0, least({max(lightest)}, size(sums)) - 1)) AS start")
     sized = starts.selectExpr("*", f"inline(array({sizes}))")
     before, after = F.get("sums", "start"), F.get("sums", F.col("start") + F.col("size"))
     known, weight = after["known"] - before["known"], after["total"] - before["total"]
     possible = sized.where(known / (weight + F.col("lightest") - known) >= threshold)
     voted = with_columns_once(possible, weight=weight, before=before["votes"], after=after["votes"])
-    return with_columns_once(voted, bits=simhash.fingerprint("after", "before")).drop("sums", "before", "after")
+    fingerprinted = with_columns_once(voted, bits=votes.fingerprint("weight", "after", "before"))
+    return fingerprinted.drop("sums", "before", "after")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int, flips: list[int]) -> DataFrame:
     """Each pair of a window and an item of its size whose fingerprints differ in at most ``radius`` bits."""
-    item_blocks = F.posexplode(simhash.blocks_of(F.col("item_bits"), blocks)).alias("block", "exact")
-    entries = items.select("item", "size", "item_bits", item_blocks).withColumn("flip", F.explode(F.lit(flips)))
-    index = lookup_table(entries.selectExpr("item", "size", "item_bits", "block", "exact ^ flip AS value"), "blocks")
+    item_keys = F.explode(simhash.block_keys(F.col("item_bits"), F.col("size"), blocks))
+    entries = items.withColumn("exact", item_keys).withColumn("flip", F.explode(F.lit(flips)))
+    index = lookup_table(entries.selectExpr("item", "item_bits", "exact ^ flip AS key"), "blocks")
 
-    probes = windows.select("*", F.posexplode(simhash.blocks_of(F.col("bits"), blocks)).alias("block", "value"))
-    met = probes.join(index, ["size", "block", "value"]).withColumn("hamming", F.expr("bit_count(bits ^ item_bits)"))
-    near = met.where(F.col("hamming") <= radius).withColumn("features", F.expr("slice(features, start + 1, size)"))
-    pair = ["identity", "tile", "start", "item"]
-    return near.select(*pair, "size", "weight", "hamming", "features").dropDuplicates(pair)
+    probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("bits"), F.col("size"), blocks)))
+    met = probes.join(index, "key").withColumn("hamming", F.expr("bit_count(bits ^ item_bits)"))
+    return met.where(F.col("hamming") <= radius).drop("key", "bits", "item_bits").distinct()
 
 
 def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
     listed = lookup_table(items.select("item", "item_id", "item_weight", "item_features"), "item-features")
-    pairs = with_columns_once(candidates.join(listed, "item"), ordered=F.sort_array("features"))
+    windows = candidates.withColumn("features", F.expr("slice(features, start + 1, size)"))
+    pairs = with_columns_once(windows.join(listed, "item"), ordered=F.sort_array("features"))
     common = simhash.total_weight(F.array_intersect(simhash.as_set(F.col("ordered")), "item_features"))
     similarity = F.expr("common / (weight + item_weight - common)")
     return with_columns_once(pairs, common=common).withColumn("similarity", similarity)

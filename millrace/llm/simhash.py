@@ -16,26 +16,39 @@ def feature(hashed: Column, weight: Column) -> Column:
     return hashed.bitwiseAND(~MAX_WEIGHT).bitwiseOR(weight.cast("long"))
 
 
-def vote_sums(features: str, over: str = "") -> Column:
-    """Aggregate, or window aggregate: per bit, the weight of the features that set it less that of the others."""
-    vote = f"({features} & {MAX_WEIGHT}) * (2 * getbit(xxhash64({features}), {{}}) - 1)"
-    return F.expr(f"array({', '.join(f'sum({vote.format(bit)}) {over}' for bit in range(BITS))})")
-
-
-def fingerprint(votes: str, votes_before: str | None = None) -> Column:
-    """The bits with a majority in ``votes``, or in what ``votes`` has gained since ``votes_before``."""
-    wins = [f"{votes}[{bit}] > " + (f"{votes_before}[{bit}]" if votes_before else "0") for bit in range(BITS)]
-    terms = [f"shiftleft(CAST({win} AS BIGINT), {bit})" for bit, win in enumerate(wins)]
-    # A balanced tree of operators lets the generated code be split into methods small enough to be compiled.
-    while len(terms) > 1:
-        terms = [f"({low} | {high})" for low, high in zip(terms[0::2], terms[1::2])]
-    return F.expr(terms[0])
+class Votes:
+    """Per fingerprint bit, the weight of the features that set it, as an array of numbers that each pack several sums.
 
+    ``capacity`` is the greatest total weight that will be summed. It decides the packing, not the fingerprints.
+    """
 
-def blocks_of(bits: Column, blocks: int) -> Column:
-    """A fingerprint cut into ``blocks`` equal pieces."""
+    def __init__(self, capacity: int):
+        self.words = next(lane for lane in (16, 32, 64) if capacity < 2 ** (lane - 1))
+        self._ones = sum(1 << bit for bit in range(0, BITS, self.words))
+
+    def sum_of(self, features: str, over: str = "") -> Column:
+        """An aggregate, or with an ``OVER`` clause a window aggregate."""
+        weight, bits = f"({features} & {MAX_WEIGHT})", f"xxhash64({features})"
+        sums = [f"sum({weight} * (shiftright({bits}, {word}) & {self._ones}L)) {over}" for word in range(self.words)]
+        return F.expr(f"array({', '.join(sums)})")
+
+    def fingerprint(self, weight: str, votes: str, votes_before: str | None = None) -> Column:
+        """The bits with more than half of ``weight`` in ``votes``, or in what they gained since ``votes_before``."""
+        # Adding what a majority lacks to a power of two carries every majority into the same bit of its lane.
+        carry = self.words - 2
+        lacking = f"({2**carry - 1}L - shiftright({weight}, 1)) * {self._ones}L"
+        terms = []
+        for word in range(self.words):
+            gained = f"get({votes}, {word})" + (f" - get({votes_before}, {word})" if votes_before else "")
+            terms.append(f"shiftleft(shiftright({gained} + {lacking}, {carry}) & {self._ones}L, {word})")
+        return F.expr(" | ".join(terms))
+
+
+def block_keys(bits: Column, size: Column, blocks: int) -> Column:
+    """One number per block of a fingerprint: the block's bits, above them its place, and above that ``size``."""
     width = BITS // blocks
-    return F.array(*(F.shiftrightunsigned(bits, width * block).bitwiseAND(2**width - 1) for block in range(blocks)))
+    values = [F.shiftrightunsigned(bits, width * block).bitwiseAND(2**width - 1) for block in range(blocks)]
+    return F.array(*(F.shiftleft(size.cast("long") * blocks + at, width) + value for at, value in enumerate(values)))
 
 
 def block_flips(radius: int, blocks: int) -> list[int]:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from millrace.llm.decontamination import drop_leaks, find_leaks
-from millrace.llm.simhash import block_flips
+from millrace.llm.simhash import Votes, block_flips
 from tests.llm.samples import awkward_rows, documents, edited, in_order, prose, with_clashing_columns
 from tests.support import frame, physical_plan, tuples
 
@@ -62,6 +62,16 @@ def test_fingerprints_within_the_radius_always_meet_in_some_block(radius, blocks
         assert any(difference >> width * block & (2**width - 1) in flips for block in range(blocks))
 
 
+def test_a_fingerprint_does_not_depend_on_how_its_votes_are_packed(spark):
+    # The second group has one feature as often as the narrowest lanes can hold.
+    features = spark.range(2 * 4681).selectExpr("id % 2 AS part", "xxhash64(if(part = 0, id, 0)) & -16 | 7 AS feature")
+    fingerprints = []
+    for votes in map(Votes, [4681 * 7, 2**15, 2**31]):
+        summed = features.groupBy("part").agg(votes.sum_of("feature").alias("votes"))
+        fingerprints.append(tuples(summed.select("part", votes.fingerprint("4681 * 7", "votes").alias("bits"))))
+    assert fingerprints[0] == fingerprints[1] == fingerprints[2]
+
+
 @pytest.mark.parametrize(("threshold", "radius", "blocks"), [(0.6, 15, 8), (0.3, 11, 4)])
 def test_matches_are_those_of_fingerprinting_every_window(spark, threshold, radius, blocks):
     random = Random(radius)
@@ -102,6 +112,13 @@ def test_awkward_documents_and_items(spark):
     assert tuples(kept, "doc_id", "text") == in_order(rows[number] for number in (0, 1, 2, 6, 8))
 
 
+def test_a_very_long_item_is_found_beside_a_short_one(spark):
+    words = prose(Random(1), 9000)
+    items = benchmark(spark, [(1, " ".join(words[5:8505])), (2, " ".join(words[-9:]))])
+    found = find_leaks(documents(spark, [(1, " ".join(words))]), items)
+    assert tuples(found) == [(1, 1, 5, 8500, 0, 1.0), (1, 2, 8991, 9, 0, 1.0)]
+
+
 def test_an_empty_benchmark_leaks_nothing_and_the_plan_has_no_python(spark):
     found = find_leaks(documents(spark, [(1, "some words of a text")]), benchmark(spark, []))
     assert not any(node in physical_plan(found) for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
