@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.corpus import map_batches
+from millrace.llm.corpus import lookup_table, map_batches
 
 # The opening and closing marker of each role.
 INSTRUCTION_MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -33,7 +33,7 @@ ROLE_START, ROLE_TEXT, ROLE_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 _ESCAPE = re.compile(r"&#([0-9]{1,4});")
 
 _PARTS = (
-    "conv_id long, section long, part int, n_turns long, escaped_turns long, text string, "
+    "conv_id long, section long, part int, is_whole boolean, n_turns long, escaped_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>"
 )
 _DIGESTS = (
@@ -41,7 +41,7 @@ _DIGESTS = (
     "escaped_turns long"
 )
 
-_OUTPUT_BATCH_CHARS = 2**22
+_OUTPUT_BATCH_CHARS = 2**20
 
 
 class Turn(NamedTuple):
@@ -120,9 +120,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as ``text``, with the ``loss_spans`` of the trained role's content.
 
-    Spans are half-open and count code points. A conversation of ordinary size is one row. A huge one is dealt over
-    tasks in sections of ``section_turns`` turn numbers, and a new part begins after ``part_chars`` characters; its
-    text is that of its rows in the order of ``section, part``. No turn is ever cut.
+    Spans are half-open and count code points. A conversation of ordinary size is one row that ``is_whole``. A huge one
+    is dealt over tasks in sections of ``section_turns`` turn numbers, and a new part begins after ``part_chars``
+    characters; its text is that of its rows in the order of ``section, part``. No turn is ever cut.
 
     Null texts and roles are empty. Turns without a number come last, equal numbers are ordered by role and text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are not read.
@@ -133,7 +133,9 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in Turn._fields),
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns).drop("turn")
+    extents = rows.groupBy(F.struct("conv_id").alias("key")).agg((F.min("section") < F.max("section")).alias("is_cut"))
+    marked = rows.join(lookup_table(extents.where("is_cut"), "cut-chats"), F.struct("conv_id") == F.col("key"), "left")
+    ordered = marked.repartition("conv_id", "section").sortWithinPartitions(*rows.columns).drop("turn", "key")
     return _map_rows(ordered, partial(_render_parts, template or ChatTemplate(), part_chars), _PARTS)
 
 
@@ -141,19 +143,21 @@ def read_back(formatted: DataFrame, template: ChatTemplate | None = None) -> Dat
     """Audit formatted conversations from their text and spans alone, with one row per conversation.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each parsed turn. ``loss_chars`` and
-    ``loss_sha256`` describe the unescaped text under the spans. A digest is sequential by nature, so the parts of a
-    conversation stream through one task, which holds one part at a time.
+    ``loss_sha256`` describe the unescaped text under the spans. Whole conversations are digested where they are. A
+    digest is sequential by nature, so the parts of any other stream through one task, which holds one at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    parts = ordered.select("conv_id", "text", "loss_spans", "escaped_turns")
-    return _map_rows(parts, partial(_digest_conversations, template or ChatTemplate()), _DIGESTS)
+    template = template or ChatTemplate()
+    audited = _map_rows(formatted, partial(_digest_whole_rows, template), f"{_PARTS}, digests struct<{_DIGESTS}>")
+    ordered = audited.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _map_rows(ordered, partial(_digest_cut_rows, template), _DIGESTS)
 
 
 def _render_parts(template: ChatTemplate, part_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
-    for (conv_id, section), own_rows in groupby(rows, itemgetter("conv_id", "section")):
-        for part, part_rows in enumerate(_in_portions(own_rows, part_chars)):
-            turns = [Turn(row["role"], row["text"]) for row in part_rows]
-            yield {"conv_id": conv_id, "section": section, "part": part, **_render_part(template, turns)}
+    for (conv_id, section, is_cut), own_rows in groupby(rows, itemgetter("conv_id", "section", "is_cut")):
+        for part, (portion, following) in enumerate(pairwise(chain(_in_portions(own_rows, part_chars), [None]))):
+            rendered = _render_part(template, [Turn(row["role"], row["text"]) for row in portion])
+            is_whole = not (is_cut or part or following)
+            yield {"conv_id": conv_id, "section": section, "part": part, "is_whole": is_whole, **rendered}
 
 
 def _render_part(template: ChatTemplate, turns: list[Turn]) -> dict:
@@ -171,29 +175,39 @@ def _render_part(template: ChatTemplate, turns: list[Turn]) -> dict:
     return {"n_turns": len(turns), "escaped_turns": escaped_turns, "text": text, "loss_spans": spans}
 
 
-def _digest_conversations(template: ChatTemplate, rows: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        all_turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "escaped_turns"], 0)
-        for part in parts:
-            for turn in template.parse(part["text"]):
-                all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                totals["n_turns"] += 1
-            for span in part["loss_spans"]:
-                trained = unescape(part["text"][span["start"] : span["end"]])
-                loss.update(trained.encode())
-                totals["loss_chars"] += len(trained)
-            totals["formatted_chars"] += len(part["text"])
-            totals["escaped_turns"] += part["escaped_turns"]
-        yield {"conv_id": conv_id, "turns_sha256": all_turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
+def _digest_whole_rows(template: ChatTemplate, rows: Iterator[dict]) -> Iterator[dict]:
+    for row in rows:
+        yield {"conv_id": row["conv_id"], "digests": _digests(template, [row])} if row["is_whole"] else row
+
+
+def _digest_cut_rows(template: ChatTemplate, rows: Iterator[dict]) -> Iterator[dict]:
+    for (_, digests), parts in groupby(rows, itemgetter("conv_id", "digests")):
+        yield digests or _digests(template, parts)
+
+
+def _digests(template: ChatTemplate, parts: Iterable[dict]) -> dict:
+    all_turns, loss = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "escaped_turns"], 0)
+    for part in parts:
+        for turn in template.parse(part["text"]):
+            all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            totals["n_turns"] += 1
+        for span in part["loss_spans"]:
+            trained = unescape(part["text"][span["start"] : span["end"]])
+            loss.update(trained.encode())
+            totals["loss_chars"] += len(trained)
+        totals["formatted_chars"] += len(part["text"])
+        totals["escaped_turns"] += part["escaped_turns"]
+        totals["conv_id"] = part["conv_id"]
+    return {"turns_sha256": all_turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
 
 
 def _in_portions(rows: Iterable[dict], chars: int) -> Iterator[list[dict]]:
-    """Consecutive rows, cut as soon as their strings reach ``chars``. Any other value counts as one character."""
+    """Consecutive rows, cut once their strings reach ``chars``. Any other value counts as 32 characters."""
     portion, size = [], 0
     for row in rows:
         portion.append(row)
-        size += sum(len(value) if isinstance(value, str) else 1 for value in row.values())
+        size += sum(len(value) if isinstance(value, str) else 32 for value in row.values())
         if size >= chars:
             yield portion
             portion, size = [], 0

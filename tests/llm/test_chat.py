@@ -80,9 +80,12 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
 def test_a_huge_conversation_is_cut_into_parts_that_read_back_as_one(spark):
     roles = ("user", "assistant")
     turns = conversations(spark, *((1, turn, roles[turn % 2], f"<s>{turn}") for turn in range(-90, 400)))
-    parts = format_conversations(turns, section_turns=50, part_chars=200)
-    assert max(tuples(parts, "n_turns"))[0] < 25
-    assert tuples(read_back(parts)) == tuples(read_back(format_conversations(turns)))
+    whole = format_conversations(turns)
+    assert tuples(whole, "is_whole") == [(True,)]
+    for limit in ({"section_turns": 12}, {"part_chars": 2000}):
+        parts = format_conversations(turns, **limit)
+        assert all(n_turns < 25 and not is_whole for n_turns, is_whole in tuples(parts, "n_turns", "is_whole"))
+        assert tuples(read_back(parts)) == tuples(read_back(whole))
 
 
 def test_no_turns_give_no_conversation(spark):
