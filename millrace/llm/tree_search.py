@@ -34,18 +34,19 @@ _MIXED = -1
 
 
 def linked_components(sets: DataFrame, threshold: Fraction, tree_sets: int = TREE_SETS) -> DataFrame:
-    """``node, root`` for each of the stored ``node, n_shingles, shingles`` that links lead to a smaller node from."""
+    """Given stored ``node, n_shingles, shingles``: each ``node`` linked to a smaller one, and the smallest ``root``."""
     load = F.least(F.greatest(F.lit(1 / tree_sets), F.col("n_shingles") / TREE_SHINGLES), F.lit(1.0))
     postings = _postings(sets, threshold)
     visits = stored(_cell_visits(postings).withColumn("load", load), "visits")
+    cells = visits.where("home").groupBy("cell").agg(F.sum("load").alias("load"), F.max("load").alias("heaviest"))
+    crowded = lookup_table(cells.where("load > 1").selectExpr("cell", "floor(1 / heaviest) AS seats"), "crowded")
 
-    first_trees = stored(_first_trees(visits, tree_sets), "first-trees")
+    first_trees = stored(_first_trees(visits.join(crowded, "cell", "left")), "first-trees")
     roots = smallest_reachable(_search(first_trees, sets, threshold))
-    crowded = first_trees.where("home AND NOT indexed").select("cell").distinct()
     if crowded.isEmpty():
         return roots
 
-    rest = first_trees.where("NOT indexed").join(lookup_table(crowded, "crowded"), "cell").drop("tree", "indexed")
+    rest = first_trees.where("seats IS NOT NULL AND NOT indexed").drop("tree", "seats", "indexed")
     rest = stored(rest.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rest")
     further_trees = _further_trees(_unsettled_groups(rest, postings), threshold)
     return smallest_reachable(roots.union(_search(further_trees, sets, threshold)))
@@ -85,11 +86,11 @@ def _cell_visits(postings: DataFrame) -> DataFrame:
     return met.groupBy(cell, home, "node", "n_shingles").agg(F.max("remaining").alias("remaining"), centrality)
 
 
-def _first_trees(visits: DataFrame, tree_sets: int) -> DataFrame:
-    """Mark as ``indexed`` the residents with the fewest shingles of their own, as many as fit a tree."""
-    most_central_first = Window.partitionBy("cell").orderBy(F.desc("centrality"), "node")
-    ranked = visits.where("home").withColumn("rank", F.row_number().over(most_central_first))
-    central = ranked.where(F.col("rank") <= tree_sets).where("(rank - 1) * load < 1")
+def _first_trees(visits: DataFrame) -> DataFrame:
+    """Mark residents as ``indexed``. Of rivals for a seat, that with the fewest shingles of its own wins."""
+    seat = F.coalesce(F.pmod(F.xxhash64("node"), "seats"), "node")
+    most_central = F.max_by("node", F.struct("centrality", -F.col("node"))).alias("node")
+    central = visits.where("home").groupBy("cell", seat).agg(most_central)
     marked = visits.join(central.select("cell", "node", F.lit(True).alias("indexed")), ["cell", "node"], "left")
     return marked.fillna({"indexed": False}).withColumn("tree", F.col("cell")).drop("centrality")
 

@@ -71,8 +71,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, width, percent, tree_se
 @pytest.mark.usefixtures("either_join")
 def test_awkward_rows_and_pairs_exactly_at_the_threshold(spark):
     words = [f"Word{number}" for number in range(23)]
-    rows = [(1, " ".join(words)), (2, "\n".join(words[:20]).upper()), (3, " ".join(words[4:])), (4, "É b"), (5, "é B")]
-    rows += awkward_rows()
+    rows = [(1, " ".join(words)), (2, "\n".join(words[:20]).upper()), (3, " ".join(words[4:]))]
+    rows += [(4, "É b"), (5, "é B"), *awkward_rows()]
     rows.append((6, rows[8][1] + " and a new ending"))
     result = tuples(similarity_classes(documents(spark, rows), 4, 0.85))
     assert {(2, 17, 1), (3, 16, 3), (5, 1, 5)} <= set(result)
