@@ -121,7 +121,10 @@ def fit_toxicity(
     usable label the model scores every text 0.5, and so rejects none.
     """
     sample = training_sample(docs, labels, label, max_rows, max_bytes)
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), seed)
+    model = train(sample["text"].combine_chunks(), sample["label"].to_numpy(), seed)
+    # Arrow would keep the working memory of training for as long as the job runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
