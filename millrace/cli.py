@@ -20,16 +20,17 @@ from millrace.ml import inspection, registry
 from millrace.named_queries import QUERIES
 from millrace.plans.articles import schedule
 from millrace.plans.bots import detection, selection
+from millrace.plans.credit import logged_search, offers
 from millrace.plans.credit import models as credit
 from millrace.plans.flights import delay_model, feed_checks, publishing, store
 from millrace.plans.flowers import species
 from millrace.plans.insurance import lifecycle
-from millrace.plans.locations import catalog, top_table
+from millrace.plans.locations import catalog, snapshots, top_table
 from millrace.plans.locations import reports as crawls
 from millrace.plans.passengers import survival
 from millrace.plans.runs import exports
 from millrace.plans.taxi import loading, tip_model, tips
-from millrace.plans.users import cleaning, monitoring
+from millrace.plans.users import cleaning, monitoring, suggested_rules
 from millrace.session import create_session
 from millrace.sources import versioned
 from millrace.sources.parquet import write_parquet
@@ -64,6 +65,7 @@ JOBS: Mapping[str, Mapping[str, Job]] = {
         "top-three": top_table.load_top_three,
         "backfill-top-three": top_table.backfill_top_three,
         "catalog": catalog.load_catalog,
+        "listings": snapshots.load_listings,
     },
     "articles": {"backfill": schedule.backfill_articles},
     "users": {
@@ -71,6 +73,8 @@ JOBS: Mapping[str, Mapping[str, Job]] = {
         "check": monitoring.publish_checks,
         "history": monitoring.update_history,
         "publish": cleaning.publish_clean_users,
+        "suggest-rules": suggested_rules.derive_rules,
+        "verify-rules": suggested_rules.verify_loads,
     },
     "bots": {
         "select": selection.select_model,
@@ -82,7 +86,12 @@ JOBS: Mapping[str, Mapping[str, Job]] = {
         "predict": lifecycle.predict_accidents,
         "retrain": lifecycle.retrain_and_predict,
     },
-    "credit": {"fit-closure": credit.train_closure_model, "fit-amount": credit.train_amount_model},
+    "credit": {
+        "fit-closure": credit.train_closure_model,
+        "fit-amount": credit.train_amount_model,
+        "search-autologged": logged_search.log_closure_search,
+        "offers": offers.publish_offers,
+    },
     "passengers": {"fit": survival.fit_survival_model, "fit-autologged": survival.fit_survival_model_autologged},
     "flowers": {"score": species.score_with_model_file, "fit": species.fit_species_tree},
     "models": {

@@ -19,7 +19,7 @@ from millrace.ml.evaluation import task_metrics
 from millrace.ml.nested import with_staged_predictions
 from millrace.ml.scoring import with_outputs
 from millrace.ml.task import Task
-from millrace.ml.tracking import autolog_model
+from millrace.ml.tracking import Run, autolog_model, autologged_run
 from millrace.ml.training import Learner, TrainingSet
 from millrace.operators.execution import in_parallel
 from millrace.operators.splits import DEFAULT_SEED, uniform_draw
@@ -119,7 +119,10 @@ def best_setting(trials: Sequence[Trial], family: Family, metric: str) -> dict:
 
 
 def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column], metric: str) -> list[Tuned]:
-    """Find each family's best setting and refit it on all rows. Automatic logging records the best of them."""
+    """Find each family's best setting and refit it on all rows.
+
+    Automatic logging records every setting as a trial, and the best of all with its model as the search's own run.
+    """
     trials = run_trials(data, families, folds)
 
     def refit(family: Family) -> Tuned:
@@ -127,8 +130,19 @@ def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column],
         model = data.pipeline(data.fit(family.learner.with_params(**setting)))
         return Tuned(family.name, setting, mean_score(trials, family, setting, metric), model)
 
+    def record(run: Run, family: Family, setting: dict) -> None:
+        score = mean_score(trials, family, setting, metric)
+        run.log_params({"family": family.name, **setting_columns({**family.learner.params, **setting})})
+        run.log_metrics({f"validation_{metric}": score, "training_rows": data.size})
+
     tuned = in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
-    autolog_model(_best_by(metric)(tuned, key=lambda each: each.validation_score).model, data.size)
+    if search_run := autologged_run():
+        for family in families:
+            for setting in family.settings:
+                record(search_run.start_trial(), family, setting)
+        family, best = _best_by(metric)(zip(families, tuned), key=lambda pair: pair[1].validation_score)
+        record(search_run, family, best.setting)
+        autolog_model(best.model, data.size)
     return tuned
 
 

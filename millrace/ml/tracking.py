@@ -12,8 +12,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import ModelNotFoundError
 from millrace.ml.inspection import describe_stage, stage_params
-from millrace.ml.scoring import save_model
+from millrace.ml.scoring import load_model, save_model
 from millrace.sources.local import local_frame
 from millrace.sources.versioned import VersionedTable
 
@@ -36,6 +37,7 @@ class Run:
     params: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, float] = field(default_factory=dict)
     model_path: str | None = None
+    trials: list["Run"] = field(default_factory=list)
 
     def log_params(self, params: Mapping) -> None:
         self.params.update({name: str(value) for name, value in params.items() if value is not None})
@@ -43,6 +45,13 @@ class Run:
     def log_metrics(self, metrics: Mapping) -> None:
         self.metrics.update({name: float(value) for name, value in metrics.items() if value is not None})
 
+    def start_trial(self) -> "Run":
+        """A numbered run under this one, which is stored together with it."""
+        trial = Run(uuid.uuid4().hex, f"{self.folder}/trial_{len(self.trials) + 1}")
+        self.trials.append(trial)
+        trial.log_params({"parent_run_id": self.run_id, "trial": len(self.trials)})
+        return trial
+
     def log_model(self, model: PipelineModel, all_params: bool = False) -> None:
         """Save the model, and log each stage's type, inputs and output, and on request all its parameters."""
         for index, stage in enumerate(model.stages):
@@ -86,8 +95,9 @@ class RunLog:
             yield run
             status = FINISHED
         finally:
+            trials = [row | asdict(trial) | {"run_name": None, "status": FINISHED} for trial in run.trials]
             row.update(asdict(run), status=status, duration_seconds=time.monotonic() - started)
-            self._table.commit(local_frame(self._table.spark, [row], RUN_SCHEMA))
+            self._table.commit(local_frame(self._table.spark, [row, *trials], RUN_SCHEMA))
 
     @contextmanager
     def autolog(self, experiment: str, run_name: str | None = None) -> Iterator[Run]:
@@ -102,6 +112,12 @@ class RunLog:
     def runs(self) -> DataFrame:
         return self._table.read()
 
+    def load_model(self, run_id: str) -> PipelineModel:
+        run = self.runs().where((F.col("run_id") == run_id) & F.col("model_path").isNotNull()).first()
+        if run is None:
+            raise ModelNotFoundError(f"No model was logged by run {run_id}")
+        return load_model(run.model_path)
+
     def finished_run(self, experiment: str, run_name: str) -> Row | None:
         """The first run of that name that finished, if any."""
         named = self.runs().where((F.col("experiment") == experiment) & (F.col("run_name") == run_name))

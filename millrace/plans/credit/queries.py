@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.credit import models
-from millrace.sources.parquet import read_datasets, read_table
+from millrace.errors import NothingToLearnError
+from millrace.ml.scoring import load_model
+from millrace.plans.credit import logged_search, models, offers
+from millrace.sources.parquet import read_datasets, read_table, write_parquet
+from millrace.sources.workspace import run_folder
 
 TABLE = "credit_records"
 
@@ -26,3 +29,21 @@ def credit_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the group-average baseline for credit amounts."""
     return models.baseline_errors(read_table(spark, data_dir, TABLE))
+
+
+def credit_search_autolog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that automatic logging records while the repayment forest is tuned."""
+    (train,) = read_datasets(spark, data_dir, TABLE, "train")
+    return logged_search.tune_autologged(train, run_folder(spark, "credit_tracking"))
+
+
+def credit_offer_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every credit outside training, the amount that would be offered and the chance that it is repaid."""
+    (train,) = read_datasets(spark, data_dir, TABLE, "train")
+    applicants, folder = read_table(spark, data_dir, TABLE).where("dataset != 'train'"), run_folder(spark, "offers")
+    model_paths = f"{folder}/amount_model", f"{folder}/closure_model"
+    try:
+        offers.save_offer_models(train, *model_paths)
+    except NothingToLearnError:
+        return offers.offers(applicants, None, None)
+    return write_parquet(offers.offers(applicants, *map(load_model, model_paths)), f"{folder}/offers")

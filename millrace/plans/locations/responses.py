@@ -120,12 +120,12 @@ def is_entry(location: Column) -> Column:
     return location["id"].isNotNull() & location["resident_cnt"].isNotNull()
 
 
-def entries_of(responses: DataFrame) -> DataFrame:
+def entries_of(responses: DataFrame, *further_columns: str) -> DataFrame:
     """One row per entry. ``position`` counts the skipped elements too."""
     return (
-        responses.select("page_id", "fetched_at", "crawl_date", F.posexplode("results").alias("position", "location"))
+        responses.select("*", F.posexplode("results").alias("position", "location"))
         .where(is_entry(F.col("location")))
-        .select(*ENTRY_ORDER, "crawl_date", "location.*")
+        .select(*ENTRY_ORDER, "crawl_date", *further_columns, "location.*")
         .withColumnRenamed("id", "location_id")
     )
 

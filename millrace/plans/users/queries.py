@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.masking import mask_card, mask_card_with_pandas
-from millrace.plans.users import cleaning, monitoring, standards
+from millrace.plans.users import cleaning, monitoring, standards, suggested_rules
 from millrace.quality.checks import verify
 from millrace.quality.profiling import column_profile, repeated_keys
 from millrace.sources.parquet import read_table, table_path
@@ -76,3 +76,8 @@ def users_clean_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE).select("id", "card_number")
+
+
+def users_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that the first week of loads suggests, and how the later loads fare under them."""
+    return suggested_rules.derive_rules(spark, table_path(data_dir, TABLE), run_folder(spark, "suggested_rules"))

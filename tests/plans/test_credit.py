@@ -7,9 +7,10 @@ import pytest
 
 from millrace.errors import NothingToLearnError
 from millrace.ml.training import TrainingSet
-from millrace.plans.credit import models, queries
+from millrace.plans.credit import models, offers, queries
 from millrace.plans.credit.models import AMOUNT_TASK, CLOSURE_TASK
-from tests.brute_force import errors_of_guessing, rmse, scorable, usable
+from millrace.sources.parquet import read_datasets
+from tests.brute_force import area_under_roc, errors_of_guessing, rmse, scorable, usable
 from tests.support import table_rows, tuples
 
 
@@ -61,3 +62,32 @@ def test_without_training_rows_nothing_is_predicted_or_saved(spark, tmp_path, em
     with pytest.raises(NothingToLearnError):
         models.train_closure_model(spark, *files, tmp_path / "model")
     assert not (tmp_path / "model").exists()
+
+
+def test_automatic_logging_records_every_setting_under_the_search(spark, learnable_dir, empty_dir):
+    size = len(training_and_test(learnable_dir, CLOSURE_TASK)[0])
+    chosen, *trials = runs = sorted(queries.credit_search_autolog(spark, learnable_dir).collect())
+    assert [run.trial for run in runs] == list(range(13)) and len({run.run_id for run in runs}) == 13
+    settings = product([2, 3, 4, 5], [2, 3, 4])
+    assert [trial[2:7] for trial in trials] == [(chosen.run_id, size, 20, *setting) for setting in settings]
+    assert chosen[2:8] == (None, *max(trials, key=lambda trial: trial.validation_accuracy)[3:8])
+    assert min(chosen[7:]) >= 0.72 and {trial.model_accuracy for trial in trials} == {None}
+    assert queries.credit_search_autolog(spark, empty_dir).isEmpty()
+
+
+def test_offers_follow_amounts_and_outcomes_that_the_models_never_see(spark, tmp_path, medium_dir, monkeypatch):
+    monkeypatch.setattr(queries, "run_folder", lambda *_: str(tmp_path))
+    found = tuples(queries.credit_offer_scoring(spark, medium_dir))
+    offered = {credit_id: results for credit_id, scored, *results in found if scored}
+    credits = table_rows(medium_dir, "credit_records")
+    mean = fmean(row["credit_amount"] for row in usable(credits, CLOSURE_TASK, "train"))
+    test = [(row, *offered[row["credit_id"]]) for row in usable(credits, CLOSURE_TASK, "test")]
+    amounts = [(row["credit_amount"], amount) for row, amount, _ in test]
+    assert rmse(amounts) <= 0.7 * rmse((amount, mean) for amount, _ in amounts)
+    assert area_under_roc([(row["is_credit_closed"], chance) for row, _, chance in test]) >= 0.8
+    assert {row[2:] for row in found if not row[1]} == {(None, None)}
+
+    (applicants,) = read_datasets(spark, medium_dir, queries.TABLE, "test")
+    applicants.drop("credit_amount", "is_credit_closed").write.parquet(str(tmp_path / "applicants"))
+    paths = (tmp_path / name for name in ("applicants", "amount_model", "closure_model", "offers"))
+    assert tuples(offers.publish_offers(spark, *paths)) == found

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.errors import EmptyInputError
-from millrace.plans.locations import catalog, queries, reports, responses, top_table
+from millrace.plans.locations import catalog, queries, reports, responses, snapshots, top_table
 from millrace.sources import schemas
 from millrace.sources.files import StoragePath
 from millrace.sources.versioned import read_versioned
@@ -118,3 +118,24 @@ def test_one_page_leaves_nearly_all_of_a_large_catalog_untouched(spark, tmp_path
     before = table.version.number
     catalog.upsert_entries(table, entry.withColumn("location_id", F.expr("explode(sequence(5110L, 5129))")))
     assert table.read(table.changed_since(before)).count() < table.read().count() / 100 == 4000
+
+
+def test_a_listing_takes_each_last_readable_page_and_a_new_run_replaces_only_its_days(spark, tmp_path):
+    def load(folder, files):
+        (tmp_path / folder).mkdir()
+        for name, results in files.items():
+            (tmp_path / folder / f"{name}.json").write_text(json.dumps({"results": results}, indent=1))
+        listings = snapshots.load_listings(spark, tmp_path / folder, tmp_path / "listings", tmp_path / "unreadable")
+        return [(day.day, *rest) for day, *rest in tuples(listings, "crawl_date", "listing_no", "location_id")]
+
+    files = {
+        "2024-06-03_09-00-00_10_1": [location(1), location(None), location(1)],
+        "2024-06-03_09-00-00.5_9_2": [location(2)],
+        "2024-06-03_09-00-00_9_3": [location(3)],
+        "2024-06-03_10-00-00_9_4": None,
+        "2024-06-04_09-00-00_1_5": [location(5)],
+        "misnamed": [location(6)],
+    }
+    assert load("first", files) == [(3, 1, 2), (3, 2, 1), (3, 3, 1), (4, 1, 5)]
+    assert spark.read.parquet(str(tmp_path / "unreadable")).count() == 2
+    assert load("again", {"2024-06-03_11-00-00_1_6": []}) == [(4, 1, 5)]
