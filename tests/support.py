@@ -80,9 +80,12 @@ def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     first_job = context.dagScheduler().numTotalJobs()
     work()
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
-    stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = map(tracker.getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
+    # Spark soon forgets the stages that it skipped.
+    ran = [stage.stageId for stage in stages if stage and stage.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
 def data_files(path: Path | str) -> list[Path]:
