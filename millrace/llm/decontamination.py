@@ -1,8 +1,8 @@
-"""Finding benchmark items inside documents by SimHash, with DataFrame functions only.
+"""Finding benchmark items inside documents, with DataFrame functions only.
 
 An item is compared with the windows of a document that have exactly as many words, at every offset. A window matches
-if its SimHash is within ``radius`` bits of the item's, which a multi-index over blocks of the fingerprint finds
-without fail, and if the exact weighted Jaccard similarity of their shingles then reaches ``threshold``.
+if the exact weighted Jaccard similarity of their shingles reaches ``threshold``. An index of each item's rarest shingles
+finds every such window. The distance of their SimHashes is reported, but similarity puts no bound on it.
 
 A shingle weighs the less the more items have it, so a question template that many items share makes no match.
 Windows are as many as words times item sizes. Those made mostly of shingles that no item has could never be verified,
@@ -26,7 +26,7 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 3,
     threshold: float = 0.6,
-    radius: int = 15,
+    radius: int | None = None,
     blocks: int = 8,
 ) -> DataFrame:
     """One row per document and item (``item_id, text``) that it contains, verbatim or slightly edited.
@@ -36,6 +36,9 @@ def find_leaks(
 
     Null texts, and items of fewer than ``shingle_words`` words, match nothing. Neither does a document with fewer words
     than the item. Repeated rows of either table are reported once, and null ids are reported as null.
+
+    A ``radius`` asks only for the windows whose SimHash is also within so many bits of the item's, which a multi-index
+    over ``blocks`` parts of the fingerprint finds. That leaves out some edited items that are similar enough.
     """
     return _leaks(docs, benchmark, shingle_words, threshold, radius, blocks).drop("identity")
 
@@ -45,17 +48,19 @@ def drop_leaks(
     benchmark: DataFrame,
     shingle_words: int = 3,
     threshold: float = 0.6,
-    radius: int = 15,
+    radius: int | None = None,
     blocks: int = 8,
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_leaks` finds no item."""
     return without(docs, _leaks(docs, benchmark, shingle_words, threshold, radius, blocks))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, radius: int, blocks: int) -> DataFrame:
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, radius: int | None, blocks: int
+) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    flips = simhash.block_flips(radius, blocks)
+    flips = [] if radius is None else simhash.block_flips(radius, blocks)
     items, weights, rarest_weight = _weighted_items(benchmark, width)
     # One row per distinct size: a benchmark of n words has fewer than the square root of 2n.
     lightest = dict(items.groupBy("size").min("item_weight").orderBy("size").collect()) or {1: 1}
@@ -66,9 +71,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float,
     tiles = stored(_tile_features(shingles.join(weights, "shingle", "left"), rarest_weight), "tiles")
 
     votes = simhash.Votes(capacity=2 * max(lightest) * rarest_weight)
-    windows = _windows(_running_sums(tiles, votes), lightest, threshold, votes)
-    candidates = _within_radius(windows, items, radius, blocks, flips).join(tiles.hint("merge"), "tile_id")
-    matches = _with_similarity(candidates, items).where(F.col("similarity") >= threshold)
+    sums, listed = _running_sums(tiles, votes), lookup_table(items, "item-features")
+    if radius is None:
+        sized = sums.join(_items_in_tiles(tiles, items, listed, threshold).hint("merge"), "tile_id")
+        pairs = _with_hamming(_windows(sized, max(lightest), threshold, votes))
+    else:
+        windows = _windows(_with_every_size(sums, lightest), max(lightest), threshold, votes)
+        pairs = _within_radius(windows, items, radius, blocks, flips)
+    candidates = pairs.join(tiles.hint("merge"), "tile_id")
+    matches = _with_similarity(candidates, listed).where(F.col("similarity") >= threshold)
 
     start = (F.col("tile") * max(lightest) + F.col("start")).cast("long").alias("start_word")
     words = (F.col("size") + width - 1).cast("long").alias("n_words")
@@ -154,11 +165,36 @@ def _running_sums(tiles: DataFrame, votes: simhash.Votes) -> DataFrame:
     return with_columns_once(steps, sums=F.array_prepend("steps.sums", nothing)).drop("steps")
 
 
-def _windows(tiles: DataFrame, lightest: dict[int, int], threshold: float, votes: simhash.Votes) -> DataFrame:
-    """The fingerprint of each item-sized window whose known shingles could make it similar to an item of its size."""
+def _items_in_tiles(tiles: DataFrame, items: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+    """Each pair of a tile and an item with the share ``threshold`` of its weight in that tile, as any match needs."""
+    ordered = with_columns_once(tiles, ordered=F.sort_array("features"))
+    sets = with_columns_once(ordered, held=simhash.as_set(F.col("ordered"))).select("tile_id", "held")
+    probes = sets.select("tile_id", F.explode("held").alias("feature"))
+    met = probes.join(_rarest_features(items, threshold), "feature").select("tile_id", "item").distinct()
+    pairs = met.join(sets.hint("merge"), "tile_id").join(listed, "item")
+    common = simhash.total_weight(F.array_intersect("held", "item_features"))
+    enough = with_columns_once(pairs, common=common).where(F.expr("common / item_weight") >= threshold)
+    return enough.selectExpr("tile_id", "item", "item_bits", "size", "item_weight AS lightest")
+
+
+def _rarest_features(items: DataFrame, threshold: float) -> DataFrame:
+    """``item, feature`` for so many of each item's heaviest features that its others are too light to make a match."""
+    weight = F.col("feature").bitwiseAND(simhash.MAX_WEIGHT)
+    so_far = Window.partitionBy("item").orderBy(weight, "feature")
+    features = items.select("item", "item_weight", F.explode("item_features").alias("feature"))
+    shares = features.withColumn("share", F.sum(weight).over(so_far) / F.col("item_weight"))
+    return lookup_table(shares.where(F.col("share") >= threshold).select("item", "feature"), "rarest-features")
+
+
+def _with_every_size(tiles: DataFrame, lightest: dict[int, int]) -> DataFrame:
+    """One row per tile and item ``size``, with the weight of the ``lightest`` item of that size."""
     sizes = ", ".join(f"named_struct('size', {size}, 'lightest', {weight}L)" for size, weight in lightest.items())
-    starts = tiles.selectExpr("*", f"explode(sequence(0, least({max(lightest)}, size(sums)) - 1)) AS start")
-    sized = starts.selectExpr("*", f"inline(array({sizes}))")
+    return tiles.selectExpr("*", f"inline(array({sizes}))")
+
+
+def _windows(tiles: DataFrame, longest: int, threshold: float, votes: simhash.Votes) -> DataFrame:
+    """The fingerprint of each window of ``size`` whose known shingles could match an item as light as ``lightest``."""
+    sized = tiles.selectExpr("*", f"explode(sequence(0, least({longest}, size(sums)) - 1)) AS start")
     before, after = F.get("sums", "start"), F.get("sums", F.col("start") + F.col("size"))
     known, weight = after["known"] - before["known"], after["total"] - before["total"]
     possible = sized.where(known / (weight + F.col("lightest") - known) >= threshold)
@@ -174,14 +210,17 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: in
     index = lookup_table(entries.selectExpr("item", "item_bits", "exact ^ flip AS key"), "blocks")
 
     probes = windows.withColumn("key", F.explode(simhash.block_keys(F.col("bits"), F.col("size"), blocks)))
-    met = probes.join(index, "key").withColumn("hamming", F.expr("bit_count(bits ^ item_bits)"))
-    return met.where(F.col("hamming") <= radius).drop("key", "bits", "item_bits").distinct()
+    return _with_hamming(probes.join(index, "key")).where(F.col("hamming") <= radius).drop("key").distinct()
+
+
+def _with_hamming(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("hamming", F.expr("bit_count(bits ^ item_bits)")).drop("bits", "item_bits")
 
 
-def _with_similarity(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    listed = lookup_table(items.select("item", "item_id", "item_weight", "item_features"), "item-features")
+def _with_similarity(candidates: DataFrame, listed: DataFrame) -> DataFrame:
+    items = listed.select("item", "item_id", "item_weight", "item_features")
     windows = candidates.withColumn("features", F.expr("slice(features, start + 1, size)"))
-    pairs = with_columns_once(windows.join(listed, "item"), ordered=F.sort_array("features"))
+    pairs = with_columns_once(windows.join(items, "item"), ordered=F.sort_array("features"))
     common = simhash.total_weight(F.array_intersect(simhash.as_set(F.col("ordered")), "item_features"))
     similarity = F.expr("common / (weight + item_weight - common)")
     return with_columns_once(pairs, common=common).withColumn("similarity", similarity)

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from millrace.llm.decontamination import drop_leaks, find_leaks
-from millrace.llm.simhash import Votes, block_flips
+from millrace.llm.simhash import BITS, Votes, block_flips
 from tests.llm.samples import awkward_rows, documents, edited, in_order, prose, with_clashing_columns
 from tests.support import frame, physical_plan, tuples
 
@@ -95,6 +95,25 @@ def test_matches_are_those_of_fingerprinting_every_window(spark, threshold, radi
     assert sum(match[-1] < 1 for match in expected) > 10 and expected[-1][0] == 51
 
 
+@pytest.mark.usefixtures("either_join")
+def test_every_similar_window_is_found_however_far_its_fingerprint(spark):
+    # The items and their corrupted copies are made up for the test.
+    random = Random(3)
+    template = prose(random, 8)
+    items = [template * (number % 2) + prose(random, random.randrange(12, 30)) for number in range(7)]
+    items.append(["la", "di"] * 9 + prose(random, 4))
+    docs = [
+        prose(random, random.randrange(40)) + edited(random, items[number % 8], 1 + number % 3) + prose(random, 5)
+        for number in range(160)
+    ]
+    expected = sorted(brute_force(docs, items, 0.6, radius=BITS))
+    assert sum(match[4] > 15 for match in expected) > 5
+    tables = documents(spark, enumerate(map(" ".join, docs))), benchmark(spark, enumerate(map(" ".join, items)))
+    assert tuples(find_leaks(*tables)) == expected
+    clean = sorted({(doc_id,) for doc_id in range(len(docs))} - {match[:1] for match in expected})
+    assert clean and tuples(drop_leaks(*tables), "doc_id") == clean
+
+
 @pytest.mark.usefixtures("either_join")
 def test_awkward_documents_and_items(spark):
     rows = awkward_rows()
