@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-An item is compared with the windows of a document that have exactly as many words, at every offset. A window matches
-if the exact weighted Jaccard similarity of their shingles reaches ``threshold``. An index of each item's rarest shingles
-finds every such window. The distance of their SimHashes is reported, but similarity puts no bound on it.
+An item is compared with the windows of a document that have exactly as many words, at every offset, or with the whole
+document if that is shorter. A window matches if the exact weighted Jaccard similarity of their shingles reaches
+``threshold``. An index of each item's rarest shingles finds every such window. The distance of their SimHashes is
+reported, but similarity puts no bound on it.
 
 A shingle weighs the less the more items have it, so a question template that many items share makes no match.
 Windows are as many as words times item sizes. Those made mostly of shingles that no item has could never be verified,
@@ -34,8 +35,8 @@ def find_leaks(
     The columns are ``doc_id, item_id`` and, for the most similar and then earliest window, ``start_word, n_words,
     hamming, similarity``. Clean documents have no row. Words are runs of letters and digits in any case.
 
-    Null texts, and items of fewer than ``shingle_words`` words, match nothing. Neither does a document with fewer words
-    than the item. Repeated rows of either table are reported once, and null ids are reported as null.
+    Null texts, and items of fewer than ``shingle_words`` words, match nothing. A document with fewer words than the
+    item is one window. Repeated rows of either table are reported once, and null ids are reported as null.
 
     A ``radius`` asks only for the windows whose SimHash is also within so many bits of the item's, which a multi-index
     over ``blocks`` parts of the fingerprint finds. That leaves out some edited items that are similar enough.
@@ -66,7 +67,9 @@ def _leaks(
     lightest = dict(items.groupBy("size").min("item_weight").orderBy("size").collect()) or {1: 1}
 
     texts = texts_of(docs).drop("doc_id")
-    promising = _promising_tiles(texts, weights, width, threshold, min(lightest), max(lightest))
+    # A short document may hold only an item's heaviest shingles, so weight, not size, says how few can match.
+    needed = max(1, math.floor(threshold * min(lightest.values()) / rarest_weight))
+    promising = _promising_tiles(texts, weights, width, threshold, needed, max(lightest))
     shingles = _tile_shingles(texts.join(lookup_table(promising, "promising"), "identity"), width, max(lightest))
     tiles = stored(_tile_features(shingles.join(weights, "shingle", "left"), rarest_weight), "tiles")
 
@@ -82,7 +85,7 @@ def _leaks(
     matches = _with_similarity(candidates, listed).where(F.col("similarity") >= threshold)
 
     start = (F.col("tile") * max(lightest) + F.col("start")).cast("long").alias("start_word")
-    words = (F.col("size") + width - 1).cast("long").alias("n_words")
+    words = (F.size("features") + width - 1).cast("long").alias("n_words")
     best = F.min(F.struct(-F.col("similarity"), start, words, "hamming", "similarity")).alias("best")
     found = matches.groupBy("identity", "item_id").agg(best)
     return found.select(
@@ -115,14 +118,14 @@ def _weighted_items(benchmark: DataFrame, width: int) -> tuple[DataFrame, DataFr
 
 
 def _promising_tiles(
-    texts: DataFrame, weights: DataFrame, width: int, threshold: float, shortest: int, longest: int
+    texts: DataFrame, weights: DataFrame, width: int, threshold: float, needed: int, longest: int
 ) -> DataFrame:
     """Per document, the ``tiles`` of ``longest`` offsets at which a window with enough known shingles may start.
 
     Unknown shingles have the greatest weight, so at least the share ``threshold`` of a matching window's shingles are
-    known. Cut into groups of ``needed``, one such group spans fewer than ``2 * needed / threshold`` offsets.
+    known, and never fewer than ``needed``. Cut into groups of that many, one such group spans fewer than
+    ``2 * needed / threshold`` offsets.
     """
-    needed = max(1, math.floor(threshold * shortest))
     known = _all_shingles(texts, width).join(weights, "shingle", "left_semi")
     span = F.lead("offset", needed - 1).over(Window.partitionBy("identity").orderBy("offset")) - F.col("offset")
     dense = known.withColumn("span", span).where(F.col("span") < 2 * needed / threshold)
@@ -160,7 +163,8 @@ def _running_sums(tiles: DataFrame, votes: simhash.Votes) -> DataFrame:
         votes.sum_of("feature", in_tile).alias("votes"),
     )
     running = dealt.selectExpr("*", "posexplode(features) AS (offset, feature)").withColumn("sums", sums)
-    steps = running.groupBy("tile_id").agg(F.sort_array(F.collect_list(F.struct("offset", "sums"))).alias("steps"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "sums")))
+    steps = running.groupBy("tile_id", "tile").agg(in_order.alias("steps"))
     nothing = F.expr(f"named_struct('known', 0L, 'total', 0L, 'votes', array_repeat(0L, {votes.words}))")
     return with_columns_once(steps, sums=F.array_prepend("steps.sums", nothing)).drop("steps")
 
@@ -195,12 +199,14 @@ def _with_every_size(tiles: DataFrame, lightest: dict[int, int]) -> DataFrame:
 def _windows(tiles: DataFrame, longest: int, threshold: float, votes: simhash.Votes) -> DataFrame:
     """The fingerprint of each window of ``size`` whose known shingles could match an item as light as ``lightest``."""
     sized = tiles.selectExpr("*", f"explode(sequence(0, least({longest}, size(sums)) - 1)) AS start")
-    before, after = F.get("sums", "start"), F.get("sums", F.col("start") + F.col("size"))
+    # A first tile that is shorter than an item holds the whole document.
+    end = F.expr("if(tile = 0 AND start = 0, least(size, size(sums) - 1), start + size)")
+    before, after = F.get("sums", "start"), F.get("sums", end)
     known, weight = after["known"] - before["known"], after["total"] - before["total"]
     possible = sized.where(known / (weight + F.col("lightest") - known) >= threshold)
     voted = with_columns_once(possible, weight=weight, before=before["votes"], after=after["votes"])
     fingerprinted = with_columns_once(voted, bits=votes.fingerprint("weight", "after", "before"))
-    return fingerprinted.drop("sums", "before", "after")
+    return fingerprinted.drop("tile", "sums", "before", "after")
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int, flips: list[int]) -> DataFrame:

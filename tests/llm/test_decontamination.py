@@ -28,7 +28,7 @@ def shingles(words):
 
 
 def brute_force(docs, items, threshold, radius):
-    """Fingerprint every item-sized window of every document, and compare it with the item."""
+    """Fingerprint every item-sized window of every document, or all of a shorter one, and compare with the item."""
     holders = Counter(shingle for words in items for shingle in set(shingles(words)))
 
     def weight(shingle):
@@ -43,12 +43,12 @@ def brute_force(docs, items, threshold, radius):
         own, own_votes = shingles(words), votes(shingles(words))
         for item_id, item in enumerate(map(shingles, items)):
             item_bits, matches = votes(item).sum(axis=0) > 0, []
-            for start in range(len(own) - len(item) + 1):
+            for start in range(max(len(own) - len(item), 0) + 1):
                 hamming = int(((own_votes[start : start + len(item)].sum(axis=0) > 0) != item_bits).sum())
                 window, wanted = Counter(own[start : start + len(item)]), Counter(item)
                 common, either = (sum(map(weight, bag.elements())) for bag in (window & wanted, window | wanted))
                 if hamming <= radius and common / either >= threshold:
-                    matches.append((doc_id, item_id, start, len(item) + 2, hamming, common / either))
+                    matches.append((doc_id, item_id, start, window.total() + 2, hamming, common / either))
             if matches:
                 yield max(matches, key=lambda match: (match[-1], -match[2]))
 
@@ -114,6 +114,33 @@ def test_every_similar_window_is_found_however_far_its_fingerprint(spark):
     assert clean and tuples(drop_leaks(*tables), "doc_id") == clean
 
 
+@pytest.mark.parametrize("radius", [None, 15])
+def test_a_document_shorter_than_an_item_is_compared_as_a_whole(spark, radius):
+    # The items and their cut copies are made up for the test.
+    random = Random(5)
+    item, other = prose(random, 40), prose(random, 20)
+    docs = [item[:-1], item[3:], item[:25], item[:24], other[1:-1], prose(random, 38) + item[:26]]
+    found = find_leaks(
+        documents(spark, enumerate(map(" ".join, docs))),
+        benchmark(spark, enumerate(map(" ".join, [item, other]))),
+        radius=radius,
+    )
+    similar = [match[:4] for match in brute_force(docs, [item, other], 0.6, BITS)]
+    assert similar == [(0, 0, 0, 39), (1, 0, 0, 37), (2, 0, 0, 25), (4, 1, 0, 18)]
+    assert tuples(found) == sorted(brute_force(docs, [item, other], 0.6, radius or BITS))
+
+
+def test_a_question_that_stands_alone_without_its_long_template_is_found(spark):
+    # The template and the questions are made up for the test.
+    random = Random(6)
+    template = prose(random, 30)
+    questions = [prose(random, 12) for _ in range(64)]
+    items = benchmark(spark, enumerate(" ".join(template + question) for question in questions))
+    docs = documents(spark, [(1, " ".join(questions[9])), (2, " ".join(template))])
+    assert tuples(find_leaks(docs, items), "doc_id", "item_id", "n_words", "similarity") == [(1, 9, 12, 70 / 112)]
+    assert tuples(drop_leaks(docs, items), "doc_id") == [(2,)]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_awkward_documents_and_items(spark):
     rows = awkward_rows()
