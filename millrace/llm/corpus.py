@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -163,16 +164,32 @@ def number_across_tasks(rows: DataFrame, *groups: str) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` on small batches."""
+    """``mapInArrow`` on small batches, by tasks that give their working memory back."""
     use_small_batches(rows)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: freeing_memory(function(batches)), schema)
+
+
+def freeing_memory(results: Iterator) -> Iterator:
+    """Produce a task's results, and then return the memory that it has freed to the system.
+
+    A Python worker outlives its tasks, and each allocator in it keeps the most that it was ever asked for. So Arrow
+    shares numpy's allocator during the task, and no step of a job pays for the steps before it.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        shared.release_unused()
 
 
 def use_small_batches(rows: DataFrame) -> None:
-    """Unless the session says otherwise, have Spark hand 2 MB at a time to Python.
+    """Unless the session says otherwise, have Spark hand 1 MB at a time to Python.
 
     Its default of 64 MB is buffered several times over outside the heap, which is more than a small executor has.
     """
     settings = rows.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, "2m")
+        settings.set(_ARROW_BATCH_BYTES, "1m")

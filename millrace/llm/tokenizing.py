@@ -1,9 +1,8 @@
 """Token ids of many texts at once."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
@@ -38,17 +37,23 @@ class BatchTokenizer:
         is_cut = _is_word_end(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        ids = self._look_up(_strings(data, cuts))
+        fragments = _strings(data, cuts).dictionary_encode()
+        ids = self._look_up(fragments.dictionary).take(fragments.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, fragments: pa.Array) -> pa.LargeListArray:
+    def _look_up(self, distinct: pa.Array) -> pa.LargeListArray:
+        """Only the batch's fragments go into a hash table: one of all known ones would take many times their size."""
         kept = len(self._known)
         while kept > _MAX_KNOWN_FRAGMENTS or self._known[:kept].nbytes > _MAX_KNOWN_BYTES:
             kept //= 2
-        numbered = pa.concat_arrays([self._known[:kept], fragments]).dictionary_encode()
-        self._known = numbered.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids[:kept], self._encode_fragments(self._known[kept:])])
-        return self._known_ids.take(numbered.indices[kept:])
+        met = pc.index_in(self._known[:kept], distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = kept + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known[:kept], new])
+        self._known_ids = pa.concat_arrays([self._known_ids[:kept], self._encode_fragments(new)])
+        return self._known_ids.take(places)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.LargeListArray:
         """Fragments that meet at a word end are encoded in one call, and told apart by the bytes their tokens cover."""
@@ -60,8 +65,8 @@ class BatchTokenizer:
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast
-        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.array([*map(len, ids)], np.int64))
+        ids = [np.array(encode([text.as_py()], add_special_tokens=False)[0].ids, np.uint32) for text in texts]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), bounds_of(np.array([*map(len, ids)], np.int64))
 
 
 def _stops_at_word_ends(tokenizer: Tokenizer) -> bool:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import spread, use_small_batches, whole_text
+from millrace.llm.corpus import freeing_memory, spread, use_small_batches, whole_text
 from millrace.llm.learning import Adam, sigmoid, sum_by, training_sample
 from millrace.llm.recurrent import AttentiveGru
 from millrace.llm.words import (
@@ -143,10 +143,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    def scores(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0), *(model.scores(texts[part]) for part in slices_of(texts))]))
+
     @F.arrow_udf("double")
     def worst_window(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(np.concatenate([np.empty(0), *(model.scores(texts[part]) for part in slices_of(texts))]))
+        yield from freeing_memory(map(scores, batches))
 
     use_small_batches(docs)
     return worst_window(F.make_valid_utf8(whole_text(docs)))

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from millrace.llm import tokenizing
+from millrace.llm.corpus import map_batches
 from millrace.llm.packing import pack_documents, write_buckets
 from millrace.llm.queries import tokenizer_path
 from millrace.llm.tokenizing import BatchTokenizer
@@ -18,6 +19,9 @@ from tests.support import dicts, tuples
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　é東🙂.,'7a", "  ", "\n\n", "'s", "word", "<|endoftext|>"]
 
+# A pool has to outlive every array that was taken from it.
+COUNTING_POOL = pa.proxy_memory_pool(pa.system_memory_pool())
+
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both_tokenizers(request):
@@ -44,6 +48,27 @@ def test_forgetting_fragments_changes_no_id(both_tokenizers, monkeypatch):
         assert_same_ids(both_tokenizers, [" ".join(prose(Random(seed), 900, 700))])
 
 
+def test_a_short_text_needs_little_memory_however_many_fragments_are_known():
+    tokenizer, usual = BatchTokenizer(Path(tokenizer_path()).read_text(encoding="utf-8")), pa.default_memory_pool()
+    tokenizer.encode(pa.array([" ".join(map(str, range(200_000)))]))
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        tokenizer.encode(pa.array(["one of 1000 short texts"]))
+    finally:
+        pa.set_memory_pool(usual)
+    assert 0 < COUNTING_POOL.max_memory() < 10 * 2**20
+
+
+def test_arrow_shares_the_system_allocator_only_while_a_task_runs(spark):
+    def allocator(batches):
+        for _ in batches:
+            yield pa.record_batch({"name": [pa.default_memory_pool().backend_name]})
+
+    rows = spark.range(16, numPartitions=16)
+    assert set(tuples(map_batches(rows, allocator, "name string"))) == {("system",)}
+    assert set(tuples(rows.mapInArrow(allocator, "name string"))) == {(pa.default_memory_pool().backend_name,)}
+
+
 def test_a_document_is_cut_along_the_binary_digits_of_its_length(spark):
     pieces = pack_documents(documents(spark, [(1, " a" * 42), (2, None)]), tokenizer_path(), end_id=1, max_length=16)
     expected = [(1, 0, 16, 4), (1, 16, 16, 4), (1, 32, 8, 3), (1, 40, 2, 1), (1, 42, 1, 0), (2, 0, 1, 0)]
