@@ -98,6 +98,11 @@ def deal_folds(data: TrainingSet, folds: Sequence[Column]) -> list[Column]:
 
 def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column]) -> list[Trial]:
     """Score every setting of every family on every fold. Fails if there are too few rows to fill the folds."""
+    with data.cached():
+        return _run_trials(data, families, folds)
+
+
+def _run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column]) -> list[Trial]:
     folds = deal_folds(data, folds)
     spark, outside = data.vectors.sparkSession, data.outside(folds)
 
@@ -106,7 +111,8 @@ def run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[Co
 
     fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold)]
     fits.sort(key=lambda fit: fit.passes, reverse=True)
-    return [trial for trials in in_parallel(spark, run, fits, data.parallel_fits) for trial in trials]
+    side_by_side = min(rows.parallel_fits for rows in outside)
+    return [trial for trials in in_parallel(spark, run, fits, side_by_side) for trial in trials]
 
 
 def mean_score(trials: Sequence[Trial], family: Family, setting: dict, metric: str) -> float:
@@ -123,7 +129,6 @@ def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column],
 
     Automatic logging records every setting as a trial, and the best of all with its model as the search's own run.
     """
-    trials = run_trials(data, families, folds)
 
     def refit(family: Family) -> Tuned:
         setting = best_setting(trials, family, metric)
@@ -135,7 +140,9 @@ def tune(data: TrainingSet, families: Sequence[Family], folds: Sequence[Column],
         run.log_params({"family": family.name, **setting_columns({**family.learner.params, **setting})})
         run.log_metrics({f"validation_{metric}": score, "training_rows": data.size})
 
-    tuned = in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
+    with data.cached():
+        trials = _run_trials(data, families, folds)
+        tuned = in_parallel(data.vectors.sparkSession, refit, families, data.parallel_fits)
     if search_run := autologged_run():
         for family in families:
             for setting in family.settings:

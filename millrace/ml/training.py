@@ -1,9 +1,11 @@
 """Preparing training rows once and fitting any number of models to them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -60,6 +62,19 @@ class TrainingSet:
         room = self.vectors.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
         return min(max(room // self.size, 1), DEFAULT_PARALLEL_JOBS)
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the vectors in column batches on the executors' disks, which leaves their memory to the learners.
+
+        A tree learner reads its input three times, and the checkpoint is deserialized row by row. The cache has the
+        same partitions and order, so it gives the same models.
+        """
+        self.vectors.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            self.vectors.unpersist()
+
     def outside(self, folds: Sequence[Column]) -> list["TrainingSet"]:
         """For each fold, the rows that are not in it."""
         sizes = self.vectors.agg(*(F.count_if(~fold) for fold in folds)).first()

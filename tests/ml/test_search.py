@@ -1,4 +1,5 @@
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -6,11 +7,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from millrace.errors import NothingToLearnError
-from millrace.ml import search
+from millrace.ml import search, training
 from millrace.ml.evaluation import evaluate
 from millrace.ml.search import Family, Trial
 from millrace.ml.tracking import RunLog
-from millrace.ml.training import Learner, training_set
+from millrace.ml.training import Learner, TrainingSet, training_set
+from tests.support import physical_plan
 
 TREES = Family("tree", Learner(DecisionTreeClassifier), {"maxDepth": [1, 2]})
 FORESTS = Family("forest", Learner(RandomForestClassifier, {"numTrees": 5}), {"maxDepth": [4, 1], "maxBins": [2, 8]})
@@ -46,6 +48,26 @@ def test_the_best_setting_is_refitted_on_all_rows(data, task):
     assert tuned.model.stages[-1].featureImportances == on_all_rows.featureImportances
 
 
+def test_trials_and_refits_read_one_cache_that_is_released_afterwards(data, task, monkeypatch):
+    plans, fit = [], TrainingSet.fit
+
+    def recorded(rows, learner):
+        plans.append(physical_plan(rows.vectors.select("features")))
+        return fit(rows, learner)
+
+    monkeypatch.setattr(TrainingSet, "fit", recorded)
+    search.tune(data, [TREES], search.cross_validation_folds(task, 2), "f1")
+    assert len(plans) == 5 and all("InMemoryTableScan" in plan for plan in plans)
+    assert not data.vectors.storageLevel.useDisk
+
+
+def test_two_fits_on_half_of_the_rows_take_the_room_of_one_on_all(spark, data, task, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", 800 // spark.sparkContext.defaultParallelism)
+    with patch.object(search, "in_parallel", wraps=search.in_parallel) as in_parallel:
+        search.run_trials(data, [TREES], search.cross_validation_folds(task, 2))
+    assert (data.parallel_fits, in_parallel.call_args.args[-1]) == (1, 2)
+
+
 def test_errors_are_minimised_and_ties_go_to_the_earlier_setting():
     trials = [Trial("tree", {"maxDepth": depth}, 0, {"f1": 0.5, "rmse": 1 / depth}) for depth in (2, 1)]
     assert search.best_setting(trials, TREES, "f1") == {"maxDepth": 1}
