@@ -7,8 +7,9 @@ from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from millrace.errors import NothingToLearnError
 from millrace.ml.task import Task
 from millrace.ml.tracking import autolog_model
 from millrace.operators.categories import Vocabulary, vocabularies
-from millrace.operators.execution import DEFAULT_PARALLEL_JOBS
+from millrace.operators.execution import DEFAULT_PARALLEL_JOBS, Reservations, storage_memory
 from millrace.operators.splits import DEFAULT_SEED
 from millrace.sources.workspace import checkpoint
 
@@ -25,6 +26,12 @@ from millrace.sources.workspace import checkpoint
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# From this depth on, keeping each row's node in every tree costs less than walking down to it again at each level.
+MIN_DEPTH_FOR_NODE_IDS = 8
+
+# Fits that run side by side leave some of the memory free, since executors hold unequal numbers of partitions.
+SHARED_MEMORY_FRACTION = 0.75
+
 
 @dataclass(frozen=True)
 class Learner:
@@ -40,6 +47,21 @@ class Learner:
     def with_params(self, **params) -> "Learner":
         return Learner(self.estimator, {**self.params, **params})
 
+    def with_node_ids(self) -> "Learner":
+        """The same model, learned faster in more memory if it is a deep forest. Explicit parameters are kept."""
+        is_forest = self.estimator in (RandomForestClassifier, RandomForestRegressor)
+        if not is_forest or self.params.get("maxDepth", 0) < MIN_DEPTH_FOR_NODE_IDS:
+            return self
+        # The ids' lineage is no longer than a tree is deep, so it needs no checkpoint.
+        return Learner(self.estimator, {"cacheNodeIds": True, "checkpointInterval": -1, **self.params})
+
+    def cached_bytes(self, rows: int, features: int) -> int:
+        """Roughly what a fit caches: binned rows with a count per tree, and node ids or boosting's running errors."""
+        trees = self.params.get("numTrees", 20 if hasattr(self.estimator, "numTrees") else 1)
+        node_ids = 3 * (20 + 4 * trees) if self.params.get("cacheNodeIds") else 0
+        errors = 120 if self.is_boosting else 0
+        return rows * (100 + 4 * (features + trees) + node_ids + errors)
+
     def build(self, label: str) -> Estimator:
         """The estimator, always seeded: MLlib's default seed differs between Python processes."""
         seed = {"seed": DEFAULT_SEED} if hasattr(self.estimator, "seed") else {}
@@ -55,6 +77,7 @@ class TrainingSet:
     encoders: list[Transformer]
     vectors: DataFrame
     size: int
+    reservations: Reservations = field(default_factory=Reservations, compare=False, repr=False)
 
     @property
     def parallel_fits(self) -> int:
@@ -81,8 +104,16 @@ class TrainingSet:
         return [replace(self, vectors=self.vectors.where(~fold), size=size) for fold, size in zip(folds, sizes)]
 
     def fit(self, learner: Learner) -> Model:
-        """Fit the predictor alone, straight on :attr:`vectors`."""
-        return learner.build(self.task.label).fit(self.vectors)
+        """Fit the predictor alone, straight on :attr:`vectors`.
+
+        A cache that overflows to disk is deserialized at every tree level. So a forest keeps node ids only if they
+        fit into memory, and a fit waits until the others on these rows leave room for it.
+        """
+        memory, shape = storage_memory(self.vectors.sparkSession), (self.size, len(self.task.features))
+        if learner.with_node_ids().cached_bytes(*shape) <= memory:
+            learner = learner.with_node_ids()
+        with self.reservations.hold(learner.cached_bytes(*shape), memory * SHARED_MEMORY_FRACTION):
+            return learner.build(self.task.label).fit(self.vectors)
 
     def pipeline(self, predictor: Model) -> PipelineModel:
         """The predictor behind its encoders, so that it applies to raw rows and is saved with its category codes."""

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from statistics import median_low
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,35 @@ def stored_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def storage_memory(spark: SparkSession) -> int:
+    """The bytes of memory that all executors together have for cached rows."""
+    reports = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().toList()
+    sizes = [reports.apply(place)._1() for place in range(reports.size())]
+    # Executors are alike. One report comes from the submitting process, which caches rows only in a local session.
+    return median_low(sizes) * max(len(sizes) - 1, 1)
+
+
+class Reservations:
+    """The bytes that jobs running side by side have set aside."""
+
+    def __init__(self):
+        self._taken = 0
+        self._freed = Condition()
+
+    @contextmanager
+    def hold(self, size: int, limit: float) -> Iterator[None]:
+        """Wait until ``size`` more bytes stay within the limit, or until no other job holds any."""
+        with self._freed:
+            self._freed.wait_for(lambda: self._taken == 0 or self._taken + size <= limit)
+            self._taken += size
+        try:
+            yield
+        finally:
+            with self._freed:
+                self._taken -= size
+                self._freed.notify_all()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lineage stays, so blocks of a lost executor are recomputed."""

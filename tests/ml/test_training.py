@@ -1,19 +1,23 @@
 import math
+from threading import Barrier, BrokenBarrierError
 
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
 from millrace.errors import JobError, NothingToLearnError
 from millrace.ml import training
 from millrace.ml.scoring import load_model, model_features, model_vocabulary, save_model, score
 from millrace.ml.training import Learner, fit_if_possible, fit_model, training_set
 from millrace.ml.tree_rules import leaf_rules
+from millrace.operators.execution import in_parallel
 from tests.support import frame, tuples
 
 SCHEMA = "id bigint, colour string, size double, label int"
 UNUSABLE = [(-1, None, 1.0, 1), (-2, "pink", math.nan, 1), (-3, "pink", math.inf, 0), (-4, "pink", 1.0, 2)]
 TREE = Learner(DecisionTreeClassifier, {"maxDepth": 3})
+DEEP_FOREST = Learner(RandomForestClassifier, {"numTrees": 3, "maxDepth": 10})
 
 
 def test_unusable_rows_add_neither_rows_nor_categories(spark, samples, task, data):
@@ -65,6 +69,51 @@ def test_boosting_reads_the_prepared_vectors_as_they_are_partitioned(samples, ta
     assert seen is data.vectors and seen.rdd.getNumPartitions() == 3
 
 
+@pytest.mark.parametrize("estimator", [RandomForestClassifier, RandomForestRegressor])
+def test_a_deep_forest_keeps_node_ids_and_grows_the_same_trees(samples, task, estimator):
+    data = training_set(samples.withColumn("size", samples["size"] + samples["id"] / 600), task)
+    learner = Learner(estimator, DEEP_FOREST.params).with_params(featureSubsetStrategy="all", maxBins=256)
+    found, plain = data.fit(learner), learner.build(task.label).fit(data.vectors)
+    assert found.getCacheNodeIds() and not plain.getCacheNodeIds()
+    assert max(tree.depth for tree in found.trees) == 10
+    assert found.toDebugString.splitlines()[1:] == plain.toDebugString.splitlines()[1:]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        DEEP_FOREST.with_params(maxDepth=5),
+        DEEP_FOREST.with_params(cacheNodeIds=False),
+        Learner(GBTClassifier, {"maxDepth": 10, "maxIter": 1}),
+    ],
+    ids=["shallow", "declined", "boosted"],
+)
+def test_other_learners_keep_no_node_ids(data, learner):
+    assert not data.fit(learner).getCacheNodeIds()
+
+
+@pytest.mark.parametrize("spare", [0, -1])
+def test_node_ids_are_kept_only_if_they_fit_into_memory(data, monkeypatch, spare):
+    needed = DEEP_FOREST.with_node_ids().cached_bytes(data.size, 2)
+    monkeypatch.setattr(training, "storage_memory", lambda _: needed + spare)
+    assert data.fit(DEEP_FOREST).getCacheNodeIds() == (spare == 0)
+
+
+@pytest.mark.parametrize(("trees", "together"), [(3, True), (50, False)])
+def test_forests_run_side_by_side_only_while_their_caches_fit(spark, data, monkeypatch, trees, together):
+    both = Barrier(2, timeout=30 if together else 1)
+
+    def meets_the_other(*_):
+        try:
+            return both.wait() >= 0
+        except BrokenBarrierError:
+            return False
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", meets_the_other)
+    monkeypatch.setattr(training, "storage_memory", lambda _: 1000 * data.size)
+    assert in_parallel(spark, data.fit, [DEEP_FOREST.with_params(numTrees=trees)] * 2) == [together] * 2
+
+
 def test_a_loaded_model_keeps_its_codes_and_declines_rows_it_cannot_judge(spark, tmp_path, data):
     for depth in (1, 3):
         save_model(data.pipeline(data.fit(TREE.with_params(maxDepth=depth))), tmp_path / "model")

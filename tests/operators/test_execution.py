@@ -1,7 +1,16 @@
+from threading import Event, Thread
+
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.execution import cached, in_parallel, spread_if_small, with_columns_once
+from millrace.operators.execution import (
+    Reservations,
+    cached,
+    in_parallel,
+    spread_if_small,
+    storage_memory,
+    with_columns_once,
+)
 from tests.support import Stop, physical_plan, shuffle_count
 
 
@@ -27,3 +36,21 @@ def test_parallel_work_keeps_its_order_and_passes_on_failures(spark):
     assert in_parallel(spark, lambda size: spark.range(size).count(), [30, 10, 20]) == [30, 10, 20]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_a_local_session_caches_in_a_share_of_its_own_heap(spark):
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    assert heap / 4 < storage_memory(spark) < heap
+
+
+def test_a_failed_job_gives_its_reservation_back():
+    reservations, admitted = Reservations(), Event()
+
+    def next_job():
+        with reservations.hold(8, limit=10):
+            admitted.set()
+
+    with pytest.raises(ValueError), reservations.hold(8, limit=10):
+        raise ValueError
+    Thread(target=next_job, daemon=True).start()
+    assert admitted.wait(30)
