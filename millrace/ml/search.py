@@ -26,6 +26,9 @@ from millrace.operators.splits import DEFAULT_SEED, uniform_draw
 
 VALIDATION_SHARE = 0.2
 
+# However large a fit is, the last tasks of each tree level leave cores idle. A second fit uses them if memory allows.
+MIN_PARALLEL_TRIALS = 2
+
 _LOWER_IS_BETTER = {"rmse", "error_rate"}
 _COLUMN_NAMES = {
     "maxDepth": "max_depth",
@@ -111,7 +114,7 @@ def _run_trials(data: TrainingSet, families: Sequence[Family], folds: Sequence[C
 
     fits = [fit for family in families for fold in range(len(folds)) for fit in _fits(family, fold)]
     fits.sort(key=lambda fit: fit.passes, reverse=True)
-    side_by_side = min(rows.parallel_fits for rows in outside)
+    side_by_side = max(min(rows.parallel_fits for rows in outside), MIN_PARALLEL_TRIALS)
     return [trial for trials in in_parallel(spark, run, fits, side_by_side) for trial in trials]
 
 

@@ -68,6 +68,14 @@ def test_two_fits_on_half_of_the_rows_take_the_room_of_one_on_all(spark, data, t
     assert (data.parallel_fits, in_parallel.call_args.args[-1]) == (1, 2)
 
 
+@pytest.mark.parametrize(("room", "side_by_side"), [(300, 2), (1400, 4)])
+def test_as_many_trials_run_as_there_is_room_for_but_at_least_two(spark, data, task, monkeypatch, room, side_by_side):
+    monkeypatch.setattr(training, "MAX_ROWS_PER_TASK", room // spark.sparkContext.defaultParallelism)
+    with patch.object(search, "in_parallel", wraps=search.in_parallel) as in_parallel:
+        search.run_trials(data, [TREES], search.cross_validation_folds(task, 2))
+    assert in_parallel.call_args.args[-1] == side_by_side
+
+
 def test_errors_are_minimised_and_ties_go_to_the_earlier_setting():
     trials = [Trial("tree", {"maxDepth": depth}, 0, {"f1": 0.5, "rmse": 1 / depth}) for depth in (2, 1)]
     assert search.best_setting(trials, TREES, "f1") == {"maxDepth": 1}
