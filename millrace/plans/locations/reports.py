Shuffle resident lists as text in location_resident_changes

Symptom: location_resident_changes wrote and read 54 MB of shuffle for 10 MB of pages.
Evidence: Two shuffles of 21 and 16 MB carried the lists as arrays, with an offset and padding for every resident.
Fix: Each list crosses both as one escaped text and is split only if it differs from the crawl before. Map tasks still keep one entry per location and day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 181 -> 198 s, shuffle 0.57 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 508 -> 465 s, shuffle 3.44 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 171 -> 184 s, shuffle 0.57 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.texts import join_list, split_list
 from millrace.operators.execution import cached, with_columns_once
 from millrace.operators.ranking import top_per_group
 from millrace.plans.locations.responses import (
@@ -62,20 +63,23 @@ def crawl_audit(pages: DataFrame) -> DataFrame:
 def resident_changes(pages: DataFrame) -> DataFrame:
     """The locations whose set of residents differs from the last crawl day that listed them."""
     entries = entries_of(parse_responses(pages, keep_residents=True))
-    daily = last_entries(entries, ["location_id", "crawl_date"], "residents")
+    # A list crosses both shuffles as one text. An array would add an offset per resident, which compresses poorly.
+    as_text = entries.withColumn("residents", join_list(F.col("residents")))
+    daily = last_entries(as_text, ["location_id", "crawl_date"], "residents")
     # After the reduction above, a location has at most one row per day in this window.
     history = Window.partitionBy("location_id").orderBy("crawl_date")
+    previous = {"previous_date": F.lag("crawl_date").over(history), "before": F.lag("residents").over(history)}
     paired = (
-        daily.withColumn("residents", F.array_distinct(F.array_compact("residents")))
-        .withColumns({"previous_date": F.lag("crawl_date").over(history), "before": F.lag("residents").over(history)})
+        daily.withColumns(previous)
         .where(F.col("residents") != F.col("before"))
+        .withColumns({name: split_list(F.col(name)) for name in ("residents", "before")})
     )
     moves = with_columns_once(
         paired,
         arrived=F.array_size(F.array_except("residents", "before")),
         departed=F.array_size(F.array_except("before", "residents")),
     )
-    resident_count = F.array_size("residents").alias("resident_count")
+    resident_count = F.array_size(F.array_distinct("residents")).alias("resident_count")
     changed = moves.where((F.col("arrived") > 0) | (F.col("departed") > 0))
     return changed.select("location_id", "crawl_date", "previous_date", "arrived", "departed", resident_count)
 

@@ -12,7 +12,16 @@ from millrace.sources.files import StoragePath
 from millrace.sources.versioned import read_versioned
 from millrace.sql_definitions import sql_definition
 from tests.odd_tables import location, page
-from tests.support import Stop, assert_same_rows, run_sql, stop_at_call, tuples, write_rows
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    is_cut_down_before_shuffle,
+    run_sql,
+    shuffled_columns,
+    stop_at_call,
+    tuples,
+    write_rows,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 6, day, 12) for day in (3, 4, 5))
 TOO_LONG = "x" * 101
@@ -139,3 +148,32 @@ def test_a_listing_takes_each_last_readable_page_and_a_new_run_replaces_only_its
     assert load("first", files) == [(3, 1, 2), (3, 2, 1), (3, 3, 1), (4, 1, 5)]
     assert spark.read.parquet(str(tmp_path / "unreadable")).count() == 2
     assert load("again", {"2024-06-03_11-00-00_1_6": []}) == [(4, 1, 5)]
+
+
+def test_resident_sets_are_shuffled_as_text_and_cut_down_first(spark, small_dir):
+    changes = queries.location_resident_changes(spark, small_dir)
+    assert {columns["residents"] for columns in shuffled_columns(changes) if "residents" in columns} == {"string"}
+    assert is_cut_down_before_shuffle(changes)
+
+
+def test_resident_changes_compare_odd_texts_exactly_and_take_the_last_of_repeated_ids(spark, tmp_path):
+    def home(location_id, *residents):
+        return location(location_id) | {"residents": list(residents)}
+
+    # These awkward resident names are made up for the test.
+    odd = ["", " ", "null", "a", "A", "a ", "|", "^", "^b", "\n", "\0", "\\", "é", "e\u0301", "😀"]
+    monday = [home(1, *odd), home(2, "a", "b"), home(3, None), home(4, "a"), home(5, "a|b"), home(None, "a")]
+    tuesday = [home(1), home(2, "b", None, "a", "a"), home(3, "null", ""), home(4, "b"), home(4, "a"), home(None)]
+    pages = [
+        page(1, None, home(1, *odd[::2])),
+        page(2, MONDAY, *monday),
+        *[page(3, TUESDAY, *tuesday)] * 2,
+        page(4, WEDNESDAY, home(1, None), home(5, "a", "b"), location(2) | {"residents": None}),
+    ]
+    write_rows(tmp_path / "location_pages.parquet", schemas.LOCATION_PAGES, pages)
+    assert tuples(queries.location_resident_changes(spark, tmp_path)) == [
+        (1, MONDAY.date(), None, 7, 0, 15),
+        (1, TUESDAY.date(), MONDAY.date(), 0, 15, 0),
+        (3, TUESDAY.date(), MONDAY.date(), 2, 0, 2),
+        (5, WEDNESDAY.date(), MONDAY.date(), 2, 1, 2),
+    ]

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -67,6 +68,23 @@ def shuffle_count(rows: DataFrame) -> int:
     return physical_plan(rows).count(") Exchange\n")
 
 
+def shuffled_columns(rows: DataFrame) -> list[dict[str, str]]:
+    """For each planned shuffle, earliest first, the names and types of the columns that cross it."""
+
+    def shuffles(node) -> Iterable[dict[str, str]]:
+        for place in range(node.children().size()):
+            yield from shuffles(node.children().apply(place))
+        if node.nodeName() == "Exchange":
+            yield {field.name(): field.dataType().simpleString() for field in node.schema().fields()}
+
+    return list(shuffles(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def is_cut_down_before_shuffle(rows: DataFrame) -> bool:
+    """Whether map tasks pass on only their top rows per key, which keeps a hot key from gathering in one task."""
+    return bool(re.search(r"Exchange \(\d+\)[\s:]+\+- WindowGroupLimit", physical_plan(rows)))
+
+
 def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     before = scheduler.numTotalJobs()
