Parse finely split pages in place in location_resident_changes

Symptom: location_resident_changes shuffled every raw response before parsing, even if the files already divided the work among all cores.
Evidence: On 99 MB of pages, 26 scan tasks wrote 174 MB of shuffle only to feed 6 larger parsing tasks.
Fix: The report skips that shuffle if no scan task reads more than one core's share of the files. Few or uneven files are still dealt out, and other jobs are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 181 -> 198 s, shuffle 0.57 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 508 -> 465 s, shuffle 3.44 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 171 -> 184 s, shuffle 0.57 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -38,6 +38,19 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if stored_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
+def is_finely_split(rows: DataFrame) -> bool:
+    """True for an unfiltered scan of files in which no task reads more than one core's share. This starts no job."""
+    sources = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    if sources.size() != 1 or sources.head().getClass().getSimpleName() != "FileSourceScanExec":
+        return False
+    scan = sources.head()
+    if scan.dataFilters().nonEmpty() or scan.partitionFilters().nonEmpty():
+        return False
+    share = scan.relation().sizeInBytes() / rows.sparkSession.sparkContext.defaultParallelism
+    # A split counts as its whole file, since it may hold the file's only row group.
+    return all(sum(split.fileSize() for split in task.files()) <= share for task in scan.inputRDD().partitions())
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which for a plain table is the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -62,7 +62,7 @@ def crawl_audit(pages: DataFrame) -> DataFrame:
 
 def resident_changes(pages: DataFrame) -> DataFrame:
     """The locations whose set of residents differs from the last crawl day that listed them."""
-    entries = entries_of(parse_responses(pages, keep_residents=True))
+    entries = entries_of(parse_responses(pages, keep_residents=True, keep_splits=True))
     # A list crosses both shuffles as one text. An array would add an offset per resident, which compresses poorly.
     as_text = entries.withColumn("residents", join_list(F.col("residents")))
     daily = last_entries(as_text, ["location_id", "crawl_date"], "residents")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import in_periods
-from millrace.operators.execution import spread_if_small, with_columns_once
+from millrace.operators.execution import is_finely_split, spread_if_small, with_columns_once
 from millrace.operators.merging import pending_loads
 from millrace.operators.ranking import latest_per_key
 from millrace.sources import schemas
@@ -87,11 +87,14 @@ def parse_results(body: Column) -> Column:
     return F.when(is_one_value, F.coalesce(_parse_page(body, LOCATION_TYPE), one_by_one))
 
 
-def parse_responses(pages: DataFrame, keep_residents: bool = False) -> DataFrame:
+def parse_responses(pages: DataFrame, keep_residents: bool = False, keep_splits: bool = False) -> DataFrame:
     """Add ``crawl_date``, the parsed ``results`` and an ``outcome``: failed, broken, empty or good.
 
     To keep the rows light, only unreadable responses retain their body, and locations carry ``resident_cnt`` in
     place of the list unless ``keep_residents`` is set.
+
+    A small input is first dealt over the cores. ``keep_splits`` saves that shuffle if its files divide the work as
+    finely already. That can leave many small tasks, so it does not suit jobs that write the responses to files.
     """
 
     def with_count(location: Column) -> Column:
@@ -100,7 +103,9 @@ def parse_responses(pages: DataFrame, keep_residents: bool = False) -> DataFrame
 
     succeeded, results = F.col("status_code") == HTTP_OK, F.col("results")
     locations = F.when(succeeded, F.transform(parse_results(F.col("body")), with_count))
-    parsed = with_columns_once(spread_if_small(pages, "page_id"), results=locations)
+    dealt = spread_if_small(pages, "page_id")
+    needless = keep_splits and dealt is not pages and is_finely_split(pages)
+    parsed = with_columns_once(pages if needless else dealt, results=locations)
     outcome = F.when(~succeeded, "failed").when(results.isNull(), "broken").when(F.array_size(results) == 0, "empty")
     return parsed.withColumns(
         {

@@ -7,11 +7,12 @@ from millrace.operators.execution import (
     Reservations,
     cached,
     in_parallel,
+    is_finely_split,
     spread_if_small,
     storage_memory,
     with_columns_once,
 )
-from tests.support import Stop, physical_plan, shuffle_count
+from tests.support import Stop, jobs_started_by, physical_plan, shuffle_count, write_rows
 
 
 def test_a_costly_column_is_not_copied_into_later_filters(spark):
@@ -24,6 +25,26 @@ def test_only_a_small_input_is_spread(spark):
     assert shuffle_count(spread_if_small(spark.range(10**13), "id")) == 0
 
 
+def test_many_splits_of_one_file_do_not_count_as_a_fine_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    rows = session.read.parquet(write_rows(tmp_path / "one.parquet", "id int", ({"id": n} for n in range(5000))))
+    assert not is_finely_split(rows)
+    assert not is_finely_split(session.range(1000))
+    assert jobs_started_by(session, lambda: is_finely_split(rows.distinct())) == 0
+
+
+def test_a_filter_may_leave_all_rows_to_one_task_so_its_scan_is_not_finely_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    for day in range(2 * session.sparkContext.defaultParallelism):
+        write_rows(tmp_path / f"day={day}/rows.parquet", "id int", [{"id": day}])
+    rows = session.read.parquet(str(tmp_path))
+    assert is_finely_split(rows)
+    assert not is_finely_split(rows.where("id = 1"))
+    assert not is_finely_split(rows.where("day = (SELECT max(id) FROM range(2))"))
+
+
 def test_a_cache_is_released_when_its_block_fails(spark):
     rows = spark.range(10)
     with pytest.raises(Stop), cached(rows):

@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     is_cut_down_before_shuffle,
     run_sql,
+    shuffle_count,
     shuffled_columns,
     stop_at_call,
     tuples,
@@ -177,3 +178,24 @@ def test_resident_changes_compare_odd_texts_exactly_and_take_the_last_of_repeate
         (3, TUESDAY.date(), MONDAY.date(), 2, 0, 2),
         (5, WEDNESDAY.date(), MONDAY.date(), 2, 1, 2),
     ]
+
+
+def test_resident_changes_deal_out_pages_only_if_a_task_would_get_more_than_its_share(spark, tmp_path):
+    def land(name, pages):
+        write_rows(tmp_path / f"location_pages.parquet/{name}.parquet", schemas.LOCATION_PAGES, pages)
+
+    def check(shuffles):
+        changes = queries.location_resident_changes(spark, tmp_path)
+        assert shuffle_count(changes) == shuffles
+        assert is_cut_down_before_shuffle(changes)
+        assert_same_rows(changes, run_sql(tmp_path, sql_definition(queries.location_resident_changes)))
+
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    files = 2 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        listed = [location(1, number), location(None, 1), location(number // 2, number % 3)]
+        land(number, [page(number, (MONDAY, TUESDAY)[number % 2], *listed), page(-1 - number, MONDAY, body=None)])
+    check(shuffles=2)
+    land("large", [page(number, WEDNESDAY, location(number)) for number in range(files, 200 * files)])
+    check(shuffles=3)
