@@ -51,18 +51,26 @@ def route_map(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def aircraft_utilization(flights: DataFrame) -> DataFrame:
     """Per aircraft and month: its flights, and the minutes, miles and days of the completed ones."""
-    completed = measures.is_completed()
+    # Every flight is shuffled, so it is first cut down to what is counted. It has minutes exactly if it was completed.
+    versions = flights.withColumns(
+        {
+            "day": F.to_date("scheduled_departure"),
+            "air_minutes": F.when(measures.is_completed(), F.coalesce("air_time", F.lit(0))),
+            "miles": F.when(measures.is_completed(), F.col("distance")),
+        }
+    )
+    completed = F.col("air_minutes").isNotNull()
     # One bit per day of the month counts the different days without a second shuffle.
-    day_bit = F.expr("shiftleft(1L, dayofmonth(scheduled_departure))")
+    day_bit = F.expr("shiftleft(1L, dayofmonth(day))")
     return (
-        current_flights(flights, "tail_number", "scheduled_departure", "air_time", "distance", "diverted", "cancelled")
-        .dropna(subset=["tail_number", "scheduled_departure"])
-        .groupBy("tail_number", month_start("scheduled_departure").alias("month"))
+        current_flights(versions, "tail_number", "day", "air_minutes", "miles")
+        .dropna(subset=["tail_number", "day"])
+        .groupBy("tail_number", month_start("day").alias("month"))
         .agg(
             F.count("*").alias("flight_count"),
             F.count_if(completed).alias("completed_count"),
-            F.sum(F.when(completed, F.col("air_time"))).alias("air_minutes"),
-            F.sum(F.when(completed, F.col("distance"))).alias("miles"),
+            F.sum("air_minutes").alias("air_minutes"),
+            F.sum("miles").alias("miles"),
             F.bit_count(F.bit_or(F.when(completed, day_bit))).cast("bigint").alias("active_days"),
         )
         .withColumn("month", month_label("month"))

@@ -17,9 +17,11 @@ from tests.support import (
     Stop,
     assert_same_rows,
     data_files,
+    is_cut_down_before_shuffle,
     physical_plan,
     run_sql,
     shuffle_count,
+    shuffled_columns,
     stop_at_call,
     table_rows,
     tuples,
@@ -48,6 +50,34 @@ def test_the_flight_dashboard_needs_no_shuffle(spark, small_dir):
     assert shuffle_count(reports.flight_dashboard(*read_tables(spark, small_dir, *queries.ALL_TABLES))) == 0
 
 
+def test_utilization_shuffles_neither_the_time_of_day_nor_the_flags(spark, small_dir):
+    utilization = queries.aircraft_utilization(spark, small_dir)
+    versions, _ = shuffled_columns(utilization)
+    assert set(versions) == {"flight_id", "loaded_at", "tail_number", "day", "air_minutes", "miles"}
+    assert versions["day"] == "date"
+    assert is_cut_down_before_shuffle(utilization)
+
+
+def test_utilization_counts_only_latest_versions_also_where_they_lack_values(spark, tmp_path):
+    flown = {"tail_number": "N1", "air_time": 10, "distance": 100, "diverted": 0, "cancelled": 0}
+    corrections = [
+        *({name: None} for name in [*flown, "scheduled_departure"]),
+        {"scheduled_departure": datetime(2023, 1, 31, 23, 59, 59), "air_time": -3},
+        {"scheduled_departure": datetime(2023, 2, 1), "air_time": None, "distance": None},
+        {"tail_number": "", "cancelled": 1},
+    ]
+    feed = [flight(None, 3, 3, **flown), flight(None, 4, 4, **flown), flight(0, 5, 5, **flown, loaded_at=None)]
+    for number, correction in enumerate(corrections):
+        feed += [flight(number, 1, 1, **flown), *[flight(number, 1, 2, **flown | correction)] * 2]
+    write_rows(tmp_path / "flights.parquet", schemas.FLIGHTS, feed)
+    assert tuples(queries.aircraft_utilization(spark, tmp_path)) == [
+        ("", "2023-01", 1, 0, 0, 0, 0),
+        ("N1", "2023-01", 5, 3, 7, 200, 2),
+        ("N1", "2023-02", 1, 1, 0, 0, 1),
+        ("N1", "2023-04", 1, 1, 10, 100, 1),
+    ]
+
+
 def test_the_carrier_dashboard_takes_upper_case_columns_and_protects_an_earlier_result(spark, tmp_path, odd_dir):
     for table in ("flights", "airlines"):
         rows = read_table(spark, odd_dir, table)
