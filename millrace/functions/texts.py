@@ -1,5 +1,7 @@
 """Several texts joined into one. Spark pads each text and stores its offset, so one is cheaper to sort and shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,26 @@ def _escaped(text: Column) -> Column:
     return F.when(text == "", "^").otherwise(replaced)
 
 
+def _unescaped(text: Column) -> Column:
+    restored = F.replace(F.replace(text, F.lit("^b"), F.lit("|")), F.lit("^c"), F.lit("^"))
+    return F.when(text == "^", "").otherwise(restored)
+
+
+def join_columns(names: Sequence[str]) -> Column:
+    """Text columns as one text, such as ``JFK|LAX|AA``. A null leaves its place empty."""
+    return F.concat_ws("|", *(F.coalesce(_escaped(F.col(name)), F.lit("")) for name in names))
+
+
+def split_columns(joined: Column, names: Sequence[str]) -> dict[str, Column]:
+    """The columns that :func:`join_columns` joined, exactly as they were."""
+
+    def column(place: int) -> Column:
+        part = F.substring_index(F.substring_index(joined, "|", place), "|", -1)
+        return F.when(part != "", _unescaped(part))
+
+    return {name: column(place) for place, name in enumerate(names, 1)}
+
+
 def join_list(texts: Column) -> Column:
     """The non-null texts of an array as one text."""
     # Most lists have nothing to escape, and one look at the whole list is cheaper than escaping each text.

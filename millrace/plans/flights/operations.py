@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.dates import month_label, month_start
 from millrace.functions.numeric import mean_parts, merged_mean
+from millrace.functions.texts import join_columns, split_columns
 from millrace.plans.flights import measures
 from millrace.plans.flights.measures import ROUTE, current_flights
 
@@ -31,10 +32,13 @@ def airport_delay_board(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def route_map(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """One map line per route between listed airports, with its traffic and its leading carrier."""
+    # Every flight is shuffled, so its three short codes travel as one key until they have been counted.
+    codes = [*ROUTE, "airline"]
     per_carrier = (
-        current_flights(flights, *ROUTE, "airline", "air_time")
-        .groupBy(*ROUTE, "airline")
+        current_flights(flights.withColumn("codes", join_columns(codes)), "codes", "air_time")
+        .groupBy("codes")
         .agg(F.count("*").alias("flights"), *mean_parts("air_time"))
+        .withColumns(split_columns(F.col("codes"), codes))
     )
     precedence = F.when(F.col("airline").isNotNull(), F.struct(-F.col("flights"), "airline"))
     figures = {

@@ -2,7 +2,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from millrace.functions.texts import join_list, split_list
+from millrace.functions.texts import join_columns, join_list, split_columns, split_list
 from tests.support import frame, tuples
 
 # Every short text over the separator and the signs that escape it, made up for the test.
@@ -17,3 +17,13 @@ def test_joined_lists_keep_texts_equal_or_different_and_lose_only_nulls(spark):
     assert empty == only_null == []
     assert len(set(together)) == len(TEXTS)
     assert alone == [[text] for text in together]
+
+
+def test_joined_columns_come_back_byte_for_byte(spark):
+    # The last value is cut-off UTF-8, made up for the test.
+    values = [None, *(text.encode() for text in [*TEXTS, " ", "é"] if len(text) < 3), b"\xe2\x82"]
+    names = ["first", "second", "third"]
+    raw = frame(spark, "first binary, second binary, third binary", *product(values, repeat=3))
+    joined = raw.select(*(raw[name].cast("string") for name in names)).select(join_columns(names).alias("key"))
+    restored = split_columns(F.col("key"), names)
+    assert tuples(joined.select(*(text.cast("binary").alias(name) for name, text in restored.items()))) == tuples(raw)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from millrace.errors import EmptyInputError, MissingColumnsError
-from millrace.plans.flights import delay_model, feed_checks, publishing, queries, reports, store
+from millrace.plans.flights import delay_model, feed_checks, operations, publishing, queries, reports, store
 from millrace.sources import schemas
 from millrace.sources.files import StoragePath
 from millrace.sources.parquet import read_table, read_tables, table_paths
@@ -17,6 +17,7 @@ from tests.support import (
     Stop,
     assert_same_rows,
     data_files,
+    frame,
     is_cut_down_before_shuffle,
     physical_plan,
     run_sql,
@@ -78,6 +79,43 @@ def test_utilization_counts_only_latest_versions_also_where_they_lack_values(spa
     ]
 
 
+def test_the_route_map_shuffles_the_codes_of_a_flight_as_one_text(spark, small_dir):
+    routes = queries.route_map(spark, small_dir)
+    assert set(shuffled_columns(routes)[0]) == {"flight_id", "loaded_at", "codes", "air_time"}
+    assert is_cut_down_before_shuffle(routes)
+
+
+def test_the_route_map_keeps_odd_codes_apart_and_follows_corrections(spark, tmp_path):
+    def leg(flight_id, origin, destination, airline, air_time=None, loaded_in=1):
+        route = {"origin_airport": origin, "destination_airport": destination}
+        return flight(flight_id, 1, loaded_in, **route, airline=airline, air_time=air_time)
+
+    # These awkward codes are made up for the test.
+    listed = [(code, 1.0, None) for code in ("A", "C", "A|B", "B|C", "")]
+    feed = [
+        *[leg(1, "A|B", "C", "^b", 10)] * 2,
+        leg(2, "A|B", "C", "|", 20),
+        leg(3, "A", "B|C", None),
+        leg(4, "", "A", ""),
+        leg(5, "", "A", None, 30),
+        leg(6, None, "A", "X"),
+        leg(7, "A ", "c", "X"),
+        leg(8, "A", "C", "X"),
+        leg(8, "A", None, "X", loaded_in=2),
+        leg(None, "A", "C", "X"),
+        leg(None, "C", "A", "|", loaded_in=2),
+        leg(9, "C", "A", "a"),
+    ]
+    flights = spark.read.parquet(write_rows(tmp_path / "flights.parquet", schemas.FLIGHTS, feed))
+    routes = operations.route_map(flights, frame(spark, "iata_code string, latitude double, longitude double", *listed))
+    assert [row[:2] + row[6:] for row in tuples(routes)] == [
+        ("", "A", 2, 1, "", 30.0),
+        ("A", "B|C", 1, 0, None, None),
+        ("A|B", "C", 2, 2, "^b", 15.0),
+        ("C", "A", 2, 2, "a", None),
+    ]
+
+
 def test_the_carrier_dashboard_takes_upper_case_columns_and_protects_an_earlier_result(spark, tmp_path, odd_dir):
     for table in ("flights", "airlines"):
         rows = read_table(spark, odd_dir, table)
